@@ -120,7 +120,7 @@ def group_outcomes(county_years: DataFrame) -> DataFrame:
     )
 
 
-def bed_supply(county_years: DataFrame, providers: DataFrame, enough_per_1000: float = 10) -> DataFrame:
+def bed_supply(county_years: DataFrame, providers: DataFrame, enough_per_1000: float = 10.0) -> DataFrame:
     """Active hospital beds per 1,000 beneficiaries in each county's latest year, and who is underserved."""
     is_open = (F.col("provider_category_code") == HOSPITAL_CATEGORY) & (F.col("program_termination_code") == ACTIVE)
     supply = (

@@ -96,7 +96,7 @@ def population_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counties.group_outcomes(Dataset(spark, data_dir).county_years)
 
 
-def underserved_counties(spark: SparkSession, data_dir: str, enough_per_1000: float = 10) -> DataFrame:
+def underserved_counties(spark: SparkSession, data_dir: str, enough_per_1000: float = 10.0) -> DataFrame:
     """Each county's active hospital beds per 1,000 beneficiaries, flagging those with too few or none."""
     data = Dataset(spark, data_dir)
     return counties.bed_supply(data.county_years, data.providers, enough_per_1000)

@@ -16,7 +16,8 @@ from carestrata.sources.lakehouse import Lakehouse
 from carestrata.streaming.ingest import BronzeLoader
 from carestrata.streaming.replay import land_archive
 
-LATE_LOADS = (datetime(2020, 1, 1, tzinfo=UTC), datetime(2023, 1, 1, tzinfo=UTC))
+LATE_FROM = datetime(2020, 1, 1, tzinfo=UTC)
+LATE_UNTIL = datetime(2023, 1, 1, tzinfo=UTC)
 FIRST_BUILD = datetime(2021, 1, 1, tzinfo=UTC)
 PAST_MOMENT = datetime(2022, 1, 1, tzinfo=UTC)
 
@@ -41,12 +42,11 @@ def silver_refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def silver_readmission_upsert(
-    spark: SparkSession, data_dir: str, late_loads: tuple[datetime, datetime] = LATE_LOADS
+    spark: SparkSession, data_dir: str, late_from: datetime = LATE_FROM, late_until: datetime = LATE_UNTIL
 ) -> DataFrame:
     """Build silver readmissions by merging three batches, of which the middle years come last and twice."""
     bronze, loaded = Dataset(spark, data_dir).bronze(READMISSION), F.col("load_timestamp")
-    start, end = late_loads
-    batches = {1: loaded < start, 2: loaded >= end, 3: (loaded >= start) & (loaded < end)}
+    batches = {1: loaded < late_from, 2: loaded >= late_until, 3: (loaded >= late_from) & (loaded < late_until)}
     merged = MergedSilver(Lakehouse.scratch(spark).silver, READMISSION)
     for batch_id in (1, 2, 3, 3):
         merged.merge(bronze.where(batches[batch_id]), batch_id)

@@ -51,6 +51,8 @@ class MergedSilver:
     def merge(self, bronze: DataFrame, batch_id: int) -> None:
         """Insert new keys and replace beaten rows. A batch id that was merged before changes nothing."""
         if self.table.has_batch(batch_id):
+            # The earlier attempt may have stopped before it told the catalog.
+            self.table.declare()
             return
         incoming = materialize(self._winners(bronze, batch_id))
         years = [row.key_year for row in incoming.select("key_year").distinct().collect()]

@@ -8,6 +8,7 @@ its own file. A record is one line; quoted fields can't hold line breaks.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -64,9 +65,8 @@ class LandingZone:
             from pyarrow.fs import FileSystem
 
             def escaped(name: str) -> str:
-                # Spark takes names that start with a dot or an underscore for hidden files.
-                text = quote(name, safe="")
-                return f"%{ord(text[0]):02X}{text[1:]}" if text.startswith((".", "_")) else text
+                # Spark would skip a name like "_x" or ".x" as hidden, and try to decompress "x.gz".
+                return re.sub(r"^[._]|\.(?!csv$)", lambda mark: f"%{ord(mark[0]):02X}", quote(name, safe=""))
 
             store, root = FileSystem.from_uri(root_uri)
             for file in files:

@@ -91,11 +91,11 @@ class Table:
     def _publish(self, rows: DataFrame, target: Location, *partition_by: str) -> None:
         rows = keep_columns(rows, self.schema.names)
         self._check_types(rows, "the write")
-        draft = self.root / f"_draft-{uuid.uuid4().hex}"
+        draft = self.root / f"_drafts/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(draft.path)
         may_be_null = [name for name in self.required if rows.schema[name].nullable]
         if may_be_null or self.unique:
-            written = self.spark.read.schema(self.schema).parquet(draft.path + "/*")
+            written = self.spark.read.schema(self.schema).parquet(draft.path)
             require_filled(written, may_be_null)
             for name in self.unique:
                 require_unique(written, name)

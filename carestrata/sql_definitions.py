@@ -25,7 +25,7 @@ def defined_names() -> set[str]:
 def statement(name: str) -> str:
     """The named statement with all those that it reads in front of it, ready to run."""
     parts = ",\n".join(f"{needed} AS (\n{_texts()[needed]})" for needed in _needs(name))
-    return f"WITH RECURSIVE {parts}\nSELECT * FROM {name}"
+    return f"WITH {parts}\nSELECT * FROM {name}"
 
 
 def _needs(name: str) -> list[str]:
