@@ -59,7 +59,7 @@ MEDICARE = Feed(
         Field("er_visits_per_1000_benes", "er_visits_per_1000_beneficiaries", "double"),
     ),
     key=("performance_year", "geography_name", "beneficiary_age_level"),
-    key_year=r"\A(\d{4})\|",
+    key_year=r"\A(20\d\d)\|",
     # What the publisher writes for a missing or suppressed figure.
     null_tokens=("NA", "N/A", "NULL", "null", "", " ", "*"),
 )

@@ -89,7 +89,7 @@ READMISSION = Feed(
         "footnote",
     ),
     key=("facility_id", "condition_code", "start_date", "end_date"),
-    key_year=r"(\d{4})-\d\d-\d\d\z",
+    key_year=r"(20\d\d)-\d\d-\d\d\z",
     # What the publisher writes for a missing or suppressed figure.
     null_tokens=("NA", "N/A", "", "Too Few to Report"),
 )

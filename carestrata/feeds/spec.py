@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
 from carestrata.functions.keys import business_key, key_text
-from carestrata.functions.parsing import DATE_FORMATS
+from carestrata.functions.parsing import DATE_FORMATS, may_parse
 from carestrata.functions.text import in_case, null_if_token
 from carestrata.operators.columns import column, converted, renamed
 
@@ -158,5 +158,9 @@ class Feed:
         if isinstance(entry, Derived):
             value = entry.function(*map(column if entry.sees_tokens else self.text, entry.sources))
             return in_case(value, case) if entry.dtype == "string" else value
-        cell = in_case(self.text(entry.source), case) if entry.source_type == "string" else column(entry.source)
+        cell = column(entry.source)
+        if entry.source_type == "string":
+            # Tokens that parse to null anyway aren't tested for, which keeps the generated code short enough to JIT.
+            tokens = [token for token in self.null_tokens if self.strict or may_parse(token, entry.dtype)]
+            cell = in_case(null_if_token(cell, tokens), case)
         return converted(cell, entry.source_type, entry.dtype, date_formats=self.date_formats, strict=self.strict)

@@ -16,5 +16,6 @@ def utc_year(instant: Column) -> Column:
     return F.year(utc_date(instant))
 
 
-def utc_midnight(day: Column) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+def first_whole_day(instant: Column) -> Column:
+    """The first day that begins at or after the instant."""
+    return F.date_add(utc_date(F.timestamp_micros(F.unix_micros(instant) - 1)), 1)

@@ -49,6 +49,13 @@ def parse_as(
     return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
 
 
+def may_parse(text: str, dtype: str) -> bool:
+    """False if `parse_as` is sure to give null for this text."""
+    if dtype == "date":
+        return any(character.isdigit() for character in text)
+    return dtype not in NUMBER_SHAPES or re.search(r"(?i)\d|nan|inf", text) is not None
+
+
 def _date_in_format(text: Column, layout: str) -> Column:
     """Slice fixed-width layouts into ISO order: the general parser throws an exception for every misfit."""
     if sorted(re.findall(r"y+|M+|d+|[^-/. ]", layout)) != sorted(_DATE_PARTS):

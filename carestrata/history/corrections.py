@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds import MEDICARE, READMISSION, Feed
+from carestrata.operators.timeline import Timeline
 from carestrata.plans.silver import current_rows, rows_per_load
 
 _PUBLISHED = {
@@ -46,18 +48,16 @@ def spending_then_and_now(bronze: DataFrame, moment: datetime) -> DataFrame:
 
 def restatements(bronze: DataFrame) -> DataFrame:
     """One row for each load that changed a result's ratio, discharges or readmissions."""
-    in_order = Window.partitionBy(READMISSION.hash_column).orderBy("load_timestamp")
-    figures = {}
-    for short, name in _PUBLISHED.items():
-        figures[f"old_{short}"], figures[f"new_{short}"] = F.lag(name).over(in_order), F.col(name)
-    flipped = F.lag("is_excess_readmission").over(in_order) != F.col("is_excess_readmission")
-    compared = rows_per_load(bronze, READMISSION).select(
+    timeline = Timeline(bronze, READMISSION.hash_column, "load_timestamp")
+    published = F.struct("load_timestamp", "is_excess_readmission", *_PUBLISHED.values())
+    loads = timeline.with_lag(rows_per_load(bronze, READMISSION), "previous", published)
+    unchanged = " AND ".join(f"previous.{name} <=> {name}" for name in _PUBLISHED.values())
+    pairs = [(f"previous.{name} AS old_{short}", f"{name} AS new_{short}") for short, name in _PUBLISHED.items()]
+    return loads.where(f"previous IS NOT NULL AND NOT ({unchanged})").selectExpr(
         READMISSION.hash_column,
         "load_timestamp",
-        F.lag("load_timestamp").over(in_order).alias("previous_load"),
+        "previous.load_timestamp AS previous_load",
         "facility_id",
-        *(value.alias(name) for name, value in figures.items()),
-        F.coalesce(flipped, F.lit(False)).alias("flag_flipped"),
+        *chain.from_iterable(pairs),
+        "(previous.is_excess_readmission != is_excess_readmission) IS TRUE AS flag_flipped",
     )
-    unchanged = " AND ".join(f"old_{short} <=> new_{short}" for short in _PUBLISHED)
-    return compared.where(f"previous_load IS NOT NULL AND NOT ({unchanged})")

@@ -13,6 +13,7 @@ from carestrata.plans import silver
 from carestrata.plans.dataset import Dataset
 from carestrata.plans.incremental import MergedSilver
 from carestrata.sources.lakehouse import Lakehouse
+from carestrata.sources.scratch import materialize
 from carestrata.streaming.ingest import BronzeLoader
 from carestrata.streaming.replay import land_archive
 
@@ -83,13 +84,13 @@ def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def readmission_provider_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result with its provider's attributes as they were known when its period ended."""
     data = Dataset(spark, data_dir)
-    return providers.attributes_as_of(data.readmissions, providers.versions(data.bronze(PROVIDER)))
+    return providers.attributes_as_of(data.readmissions, materialize(providers.versions(data.bronze(PROVIDER))))
 
 
 def hospital_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital closures and the beds lost with them, by year and rural status."""
     data = Dataset(spark, data_dir)
-    return providers.closures(providers.versions(data.bronze(PROVIDER)), data.providers)
+    return providers.closures(materialize(providers.versions(data.bronze(PROVIDER))), data.providers)
 
 
 def stale_providers(spark: SparkSession, data_dir: str, tolerated_days: int = 730) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds.provider import ACTIVE, HOSPITAL_CATEGORY, PROVIDER, area_type
-from carestrata.functions.instants import utc_date, utc_midnight, utc_year
+from carestrata.functions.instants import first_whole_day, utc_date, utc_year
 from carestrata.functions.measures import positive, total
 from carestrata.functions.text import comparable_name, null_if_empty
 from carestrata.operators.components import connected_components
 from carestrata.operators.joins import lookup_join
+from carestrata.operators.latest import latest_per_key
 from carestrata.operators.ranking import distribution
+from carestrata.operators.timeline import Timeline
 from carestrata.plans.silver import clean_rows, current_rows, rows_per_load
 from carestrata.sources.scratch import materialize
 
@@ -21,56 +23,44 @@ _IDENTIFIED = "provider_number != ''"
 
 
 def versions(bronze: DataFrame) -> DataFrame:
-    """One row per stretch of loads in which a provider's `TRACKED` values stayed the same.
-
-    The windows see one row per load, however many rows a provider number has in bronze.
-    """
-    provider = Window.partitionBy("provider_number")
-    in_order = provider.orderBy("load_timestamp")
-    tracked = F.struct(*TRACKED)
-    loads = rows_per_load(bronze, PROVIDER).where(_IDENTIFIED)
-    starts = loads.withColumns(
-        {
-            "load_number": F.row_number().over(in_order),
-            "loads": F.count("*").over(provider),
-            "is_repeat": tracked.eqNullSafe(F.lag(tracked).over(in_order)),
-        }
-    ).where("NOT is_repeat")
-    valid_to = F.lead("load_timestamp").over(in_order)
-    next_start = F.coalesce(F.lead("load_number").over(in_order), F.col("loads") + 1)
-    return starts.select(
+    """One row per stretch of loads in which a provider's `TRACKED` values stayed the same."""
+    timeline, tracked = Timeline(bronze, "provider_number", "load_timestamp"), F.struct(*TRACKED)
+    loads = timeline.with_lag(rows_per_load(bronze, PROVIDER).where(_IDENTIFIED), "previous", tracked)
+    is_start = ~tracked.eqNullSafe(F.col("previous"))
+    starts = timeline.with_sums(loads, {"loads": F.lit(1), "starts": is_start.cast("int")}).where(is_start)
+    return timeline.with_lead(starts, "next", F.struct("load_timestamp", "loads_through")).selectExpr(
         "provider_number",
-        F.row_number().over(in_order).alias("version_number"),
+        "int(starts_through) AS version_number",
         *TRACKED,
-        F.col("load_timestamp").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        (next_start - F.col("load_number")).alias("load_count"),
+        "load_timestamp AS valid_from",
+        "next.load_timestamp AS valid_to",
+        "next IS NULL AS is_current",
+        "coalesce(next.loads_through, loads_total + 1) - loads_through AS load_count",
     )
 
 
 def attributes_as_of(readmissions: DataFrame, history: DataFrame) -> DataFrame:
     """Each result with its provider's version at the start of its end date, and the indicator of today.
 
-    Past versions are filed under each year they cover, so a result meets only its own year's versions.
+    Only versions that were in force at some midnight can match, and they are filed under each year they
+    cover. A result is thus compared with one version as a rule, and never with more than a year has days.
     """
-    history = history.select(
+    spans = history.select(
         F.col("provider_number").alias("facility_id"),
         F.struct("version_number", "cbsa_urban_rural_ind_std", "bed_count").alias("version"),
-        "valid_from",
-        "valid_to",
+        first_whole_day(F.col("valid_from")).alias("first_day"),
+        F.date_sub(first_whole_day(F.col("valid_to")), 1).alias("last_day"),
+    )
+    current = spans.where("last_day IS NULL").selectExpr("facility_id", "version AS now", "first_day AS since")
+    past = spans.where("first_day <= last_day").selectExpr(
+        "*", "explode(sequence(year(first_day), year(last_day))) AS year"
     )
-    current = history.where("valid_to IS NULL").selectExpr("facility_id", "version AS now", "valid_from AS since")
-    years = F.explode(F.sequence(utc_year(F.col("valid_from")), utc_year(F.col("valid_to"))))
-    past = history.where("valid_to IS NOT NULL").withColumn("year", years)
 
-    moment = F.col("moment")
     results = readmissions.select("readmission_bk_hash", "facility_id", "end_date")
-    dated = results.withColumns({"moment": utc_midnight(F.col("end_date")), "year": F.year("end_date")})
-    in_force = (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
-    matched = lookup_join(lookup_join(dated, current, ["facility_id"]), past, ["facility_id", "year"], where=in_force)
+    known = lookup_join(results.withColumn("year", F.year("end_date")), current, ["facility_id"])
+    matched = lookup_join(known, past, ["facility_id", "year"], where=F.expr("end_date BETWEEN first_day AND last_day"))
 
-    then = F.when(F.col("since") <= moment, F.col("now")).otherwise(F.col("version"))
+    then = F.expr("IF(since <= end_date, now, version)")
     reclassified = "(indicator_then = 'R' AND indicator_now = 'U') OR (indicator_then = 'U' AND indicator_now = 'R')"
     return matched.select(
         *results.columns,
@@ -84,23 +74,23 @@ def attributes_as_of(readmissions: DataFrame, history: DataFrame) -> DataFrame:
 def closures(history: DataFrame, providers: DataFrame) -> DataFrame:
     """Hospitals that were active once and aren't now, and their beds, by year of closure and area type."""
     hospitals = providers.where(F.col("provider_category_code") == HOSPITAL_CATEGORY)
-    provider = Window.partitionBy("provider_number")
-    active_number = F.when(F.col("program_termination_code") == ACTIVE, F.col("version_number"))
-    last_active = (
-        history.where("program_termination_code != ''")
-        .withColumns(
-            {
-                "last_active": F.max(active_number).over(provider),
-                "closed_at": F.lead("valid_from").over(provider.orderBy("version_number")),
-            }
-        )
-        .where("version_number = last_active AND closed_at IS NOT NULL")
+    coded = history.where("program_termination_code != ''")
+    active = coded.where(F.col("program_termination_code") == ACTIVE).select(
+        "provider_number",
+        F.col("version_number").alias("active_version"),
+        area_type(F.col("cbsa_urban_rural_ind_std")).alias("area_type"),
+        positive(F.col("bed_count")).alias("beds"),
+    )
+    last_active = latest_per_key(active, ["provider_number"], ["active_version"])
+    closed = (
+        lookup_join(coded, last_active, ["provider_number"], "inner", where=F.expr("version_number > active_version"))
+        .groupBy("provider_number", "area_type", "beds")
+        .agg(utc_year(F.min("valid_from")).alias("closure_year"))
         .join(hospitals, "provider_number", "left_semi")
     )
-    return last_active.groupBy(
-        utc_year(F.col("closed_at")).alias("closure_year"),
-        area_type(F.col("cbsa_urban_rural_ind_std")).alias("area_type"),
-    ).agg(F.count("*").alias("closures"), total(positive(F.col("bed_count"))).alias("beds_lost"))
+    return closed.groupBy("closure_year", "area_type").agg(
+        F.count("*").alias("closures"), total("beds").alias("beds_lost")
+    )
 
 
 def stale(bronze: DataFrame, tolerated_days: int = 730) -> DataFrame:

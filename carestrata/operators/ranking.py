@@ -29,6 +29,13 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def even_slices(rows: DataFrame, value: str) -> Bucketizer:
+    """A transformer that adds `SLICE`, cutting the range of a numeric column into parts with about equal rows."""
+    count = _SLICES_PER_TASK * shuffle_width(rows)
+    cuts = rows.approxQuantile(value, [step / count for step in range(1, count)], 0.5 / count)
+    return Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=value, outputCol=SLICE)
+
+
 def accumulate(steps: DataFrame, groups: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
     """Running sums over rows that are distinct in `order` and carry a `SLICE` that rises with it.
 
@@ -61,12 +68,8 @@ def distribution(
     `w_total` (in the group).
     """
     present = rows.where(F.col(value).isNotNull())
-    count = _SLICES_PER_TASK * shuffle_width(rows)
-    cuts = present.approxQuantile(value, [step / count for step in range(1, count)], 0.5 / count)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     steps = present.groupBy(*groups, value).agg(*(F.sum(w).alias(name) for name, w in weights.items()))
-    sliced = Bucketizer(splits=splits, inputCol=value, outputCol=SLICE).transform(steps)
-    return accumulate(sliced, groups, value, list(weights))
+    return accumulate(even_slices(present, value).transform(steps), groups, value, list(weights))
 
 
 def with_running_totals(

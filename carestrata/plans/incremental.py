@@ -82,7 +82,7 @@ class MergedSilver:
         )
 
     def _key_year(self) -> Column:
-        """Four digits at most, and taken from the hashed text, so that a key never changes partition."""
+        """Taken from the hashed text, so that a key never changes partition. Keys without a year share 0."""
         if self.feed.key_year is None:
             return F.lit(0)
         return F.zeroifnull(F.regexp_extract(self.feed.key_text, self.feed.key_year, 1).try_cast("int"))

@@ -24,12 +24,12 @@ def start_merging(bronze: DataFrame, merged: MergedSilver) -> StreamingQuery:
     return start_available_now(bronze, merged.table, merged.merge)
 
 
-def condition_totals(readmissions: DataFrame) -> DataFrame:
+def condition_totals(readmissions: DataFrame, *also_by: str) -> DataFrame:
     """Results, results in excess, readmissions and discharges per year and condition."""
     return (
         readmissions.dropna(subset="performance_year")
         .fillna({"condition_name": UNKNOWN_CONDITION})
-        .groupBy("performance_year", "condition_name")
+        .groupBy("performance_year", "condition_name", *also_by)
         .agg(
             F.count("*").alias("measure_count"),
             F.count_if("is_excess_readmission").alias("excess_count"),
@@ -42,19 +42,24 @@ def condition_totals(readmissions: DataFrame) -> DataFrame:
 class ConditionTotals:
     """The `condition_totals` of each key's winning row so far, as a gold table.
 
-    After a batch the years it touched are added up again, which takes back whatever a correction replaced.
+    After a batch the partitions it touched are added up again, which takes back whatever a correction
+    replaced. A year's rows all lie in one partition, because the year is part of their key.
     """
 
     def __init__(self, lake: Lakehouse):
         self.winners = MergedSilver(lake.silver, READMISSION)
-        self.table = lake.gold.declare(SnapshotTable, "condition_totals", condition_totals(self.winners.read()).schema)
+        self.table = lake.gold.declare(SnapshotTable, "condition_totals", self._by_partition().schema)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("key_year")
 
     def start(self, bronze: DataFrame) -> StreamingQuery:
         return start_available_now(bronze, self.winners.table, self.update)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.winners.merge(batch, batch_id)
-        # A row's performance year, where it has one, is the year in its key.
-        years = self.winners.table.partitions_of(batch_id)
-        fresh = condition_totals(self.winners.read("key_year").where(F.col("key_year").isin(years)))
-        self.table.replace(self.table.read().where(~F.col("performance_year").isin(years)).unionByName(fresh))
+        touched = F.col("key_year").isin(self.winners.table.partitions_of(batch_id))
+        self.table.replace(self.table.read().where(~touched).unionByName(self._by_partition().where(touched)))
+
+    def _by_partition(self) -> DataFrame:
+        return condition_totals(self.winners.read("key_year"), "key_year")

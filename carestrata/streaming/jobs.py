@@ -90,7 +90,7 @@ def stream_condition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in range(DELIVERIES):
         replay.deliver(delivery)
         totals.start(replay.stream).awaitTermination()
-    return totals.table.read()
+    return totals.read()
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

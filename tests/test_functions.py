@@ -99,7 +99,8 @@ def test_days_are_counted_in_utc(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         days = evaluate(spark, instants.utc_date, [at(2019, 12, 31, 23), at(1969, 12, 31, 23)], "timestamp")
         assert days == [date(2019, 12, 31), date(1969, 12, 31)]
-        assert evaluate(spark, instants.utc_midnight, ["2020-06-30"], "date") == [at(2020, 6, 30)]
+        whole_days = evaluate(spark, instants.first_whole_day, [at(2020, 6, 30), at(2020, 6, 30, 1)], "timestamp")
+        assert whole_days == [date(2020, 6, 30), date(2020, 7, 1)]
 
 
 def test_constant_input_gives_no_correlation_and_no_variance(spark):

@@ -26,3 +26,9 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert [column for column in result.columns if column in wanted.column_names] == wanted.column_names
     assert set(result.columns) - set(wanted.column_names) <= OPEN_COLUMNS
     assert_same_rows(actual, records(wanted), TOLERANCES.get(name, 1e-9))
+
+
+@pytest.mark.parametrize("name", ["provider_history", "readmission_restatements"])
+def test_histories_are_the_same_when_time_is_sliced(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr("carestrata.operators.timeline.ROWS_PER_WINDOW", 0)
+    assert_same_rows(records(JOBS[name](spark, messy_dir)), records(expected(messy_dir, name)))

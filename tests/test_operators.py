@@ -19,6 +19,7 @@ from carestrata.operators.regression import fit_least_squares, fit_logistic
 from carestrata.operators.robust_lines import huber_lines
 from carestrata.operators.similarity import edit_distance_join
 from carestrata.operators.surrogate_keys import with_dense_keys, with_unique_keys
+from carestrata.operators.timeline import Timeline
 from carestrata.sources.inline import inline_table
 from carestrata.sources.scratch import materialize
 from tests.support import tuples
@@ -75,6 +76,23 @@ def test_quantiles_equal_sorting(spark, tied_values):
         assert (count, quantiles) == (len(values), pytest.approx(np.quantile(values, list(points.values()))))
 
 
+@pytest.mark.parametrize("rows_per_window", [0, 10_000])
+def test_timelines_agree_with_sorting_whether_sliced_or_not(spark, monkeypatch, rows_per_window):
+    monkeypatch.setattr("carestrata.operators.timeline.ROWS_PER_WINDOW", rows_per_window)
+    chance = random.Random(9)
+    events = [(chance.choice([None, "rare", *["hot"] * 18]), t, chance.choice([None, 1, 2])) for t in range(500)]
+    wanted = []
+    for key in (None, "hot", "rare"):
+        times, values = zip(*((t, value) for name, t, value in events if name == key), strict=True)
+        neighbours = zip(times, [None, *values], [*values[1:], None], strict=False)
+        wanted += [(key, *row, place, len(times)) for place, row in enumerate(neighbours, start=1)]
+
+    rows = frame(spark, events, "k string, t int, v int").withColumn("moment", F.timestamp_seconds("t"))
+    timeline = Timeline(rows, "k", "moment")
+    rows = timeline.with_lead(timeline.with_lag(rows, "before", F.col("v")), "after", F.col("v"))
+    assert tuples(timeline.with_sums(rows, {"n": F.lit(1)}).drop("v", "moment")) == wanted
+
+
 def test_surrogate_keys(spark):
     hashes = sorted(hashlib.md5(bytes(number)).hexdigest() for number in range(700))
     rows = frame(spark, zip(hashes), "hash string")

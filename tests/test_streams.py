@@ -47,7 +47,7 @@ def test_corrections_take_back_earlier_totals(lake, deliver):
 
     def after(*rows):
         totals.start(deliver(READMISSION, *rows)).awaitTermination()
-        return tuples(totals.table.read().select("performance_year", "readmissions"))
+        return tuples(totals.read().select("performance_year", "readmissions"))
 
     other_year = RESULT | {"end_date": "06/30/2021", "number_of_readmissions": "1"}
     assert after(RESULT | {"number_of_readmissions": "10"}, other_year) == [(2020, 10), (2021, 1)]
@@ -60,7 +60,7 @@ def test_totals_catch_up_after_a_stop_between_their_two_writes(lake, deliver, mo
     stream, totals = deliver(READMISSION, RESULT | {"number_of_readmissions": "10"}), ConditionTotals(lake)
     run_into_a_stop(monkeypatch, SnapshotTable, "replace", lambda: totals.start(stream))
     totals.start(stream).awaitTermination()
-    assert tuples(totals.table.read()) == [(2020, "Heart Failure", 1, 0, 10, 0)]
+    assert tuples(totals.read()) == [(2020, "Heart Failure", 1, 0, 10, 0)]
 
 
 @pytest.mark.parametrize("step", ["_publish", "_point_at"])
