@@ -8,10 +8,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.feeds.provider import ACTIVE, HOSPITAL_CATEGORY, county_code
+from carestrata.feeds.medicare import FROM_65, UNDER_65
+from carestrata.feeds.provider import county_code, is_active_hospital
 from carestrata.functions.measures import correlation, intercept, positive, slope, weighted_mean
 from carestrata.operators.latest import latest_per_key
 from carestrata.operators.ranking import with_running_totals
+from carestrata.plans import gold
 from carestrata.plans.gold import COUNTY_YEAR
 from carestrata.sources.scratch import materialize
 
@@ -120,11 +122,37 @@ def group_outcomes(county_years: DataFrame) -> DataFrame:
     )
 
 
+def age_gaps(medicare: DataFrame) -> DataFrame:
+    """Outcomes of beneficiaries under 65, who mostly qualify by disability, against older ones, per year and band.
+
+    Each outcome uses the counties that publish it for both ages, and both sides weigh by the number of younger
+    beneficiaries, so that the gap doesn't come from where the two groups live.
+    """
+
+    def outcomes(age_level: str, side: str, *also: str) -> DataFrame:
+        named = [F.col(source).alias(name) for name, source in _OUTCOMES.items()]
+        return gold.county_years(medicare, age_level).unpivot([*COUNTY_YEAR, *also], named, "outcome", side).dropna()
+
+    weight = F.col("ffs_beneficiaries_count")
+    return (
+        outcomes(UNDER_65, "younger", "ffs_beneficiaries_count")
+        .where(weight > 0)
+        .join(outcomes(FROM_65, "older"), [*COUNTY_YEAR, "outcome"])
+        .join(gold.county_years(medicare).select(*COUNTY_YEAR, "dual_band"), list(COUNTY_YEAR), "left")
+        .fillna({"dual_band": "unknown"})
+        .groupBy("performance_year", "dual_band", "outcome")
+        .agg(
+            F.count("*").alias("county_count"),
+            *(weighted_mean(F.col(side), weight).alias(f"{side}_mean") for side in ("younger", "older")),
+        )
+        .withColumn("gap", F.col("younger_mean") - F.col("older_mean"))
+    )
+
+
 def bed_supply(county_years: DataFrame, providers: DataFrame, enough_per_1000: float = 10.0) -> DataFrame:
     """Active hospital beds per 1,000 beneficiaries in each county's latest year, and who is underserved."""
-    is_open = (F.col("provider_category_code") == HOSPITAL_CATEGORY) & (F.col("program_termination_code") == ACTIVE)
     supply = (
-        providers.where(is_open)
+        providers.where(is_active_hospital())
         .groupBy(county_code())
         .agg(F.count("*").alias("active_hospitals"), F.sum(positive(F.col("bed_count"))).alias("beds"))
     )

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import finite, positive
+from carestrata.functions.measures import finite, positive, weighted_mean
 from carestrata.operators.joins import lookup_join
-from carestrata.operators.ranking import distribution, with_running_totals
-from carestrata.plans.gold import rated_results
+from carestrata.operators.ranking import distribution, exact_quantiles, with_running_totals
+from carestrata.plans.gold import UNKNOWN_CONDITION, rated_results
 from carestrata.sources.scratch import materialize
 
 
@@ -104,3 +104,38 @@ def excess_concentration(readmissions: DataFrame) -> DataFrame:
         "excess_readmissions / held_total AS share_of_year",
         "least(held_through / held_total, 1) AS cumulative_share",
     )
+
+
+def peer_group_excess(fact: DataFrame, peer_groups: int = 5, fewest_discharges: int = 25) -> DataFrame:
+    """Each hospital-year's excess against a ratio of 1, and against hospitals with a like Medicaid share.
+
+    This follows the readmission programme, which sorts a year's hospitals into equal peer groups by
+    dual-eligible share and holds each condition against the group's median. Conditions with fewer than
+    `fewest_discharges` don't count, and the others weigh by their discharges. `relief` is the excess that
+    the peer comparison takes away, negative where it adds some.
+    """
+    hospital, peers = ["facility_id", "performance_year"], ["performance_year", "peer_group", "condition_name"]
+    ratio, discharges = F.col("ratio"), F.col("number_of_discharges")
+    measures = materialize(
+        fact.where((discharges >= fewest_discharges) & (F.col("condition_name") != UNKNOWN_CONDITION))
+        .dropna(subset=["ratio", "dual_eligible_pct"])
+        .groupBy(*hospital, "area_type", "dual_eligible_pct", "condition_name")
+        .agg(weighted_mean(ratio, discharges).alias("ratio"), F.sum(discharges).alias("number_of_discharges"))
+    )
+    share = ["performance_year", "dual_eligible_pct"]
+    hospitals = materialize(measures.select("facility_id", *share).distinct())
+    groups = distribution(hospitals, share[:1], share[1], {"n": F.lit(1)}).selectExpr(
+        *share, f"int({peer_groups} * (n_through - n) DIV n_total + 1) AS peer_group"
+    )
+    grouped = materialize(lookup_join(measures, groups, share))
+    medians = exact_quantiles(grouped, peers, "ratio", {"peer_median": 0.5})
+    return (
+        lookup_join(grouped, medians, peers)
+        .groupBy(*hospital, "area_type", "peer_group")
+        .agg(
+            F.count("*").alias("condition_count"),
+            weighted_mean(F.expr("greatest(ratio - 1, 0)"), discharges).alias("national_excess"),
+            weighted_mean(F.expr("greatest(ratio - peer_median, 0)"), discharges).alias("peer_excess"),
+        )
+        .withColumn("relief", F.col("national_excess") - F.col("peer_excess"))
+    )

@@ -71,6 +71,11 @@ def excess_readmission_concentration(spark: SparkSession, data_dir: str) -> Data
     return hospitals.excess_concentration(Dataset(spark, data_dir).readmissions)
 
 
+def medicaid_peer_group_excess(spark: SparkSession, data_dir: str, peer_groups: int = 5) -> DataFrame:
+    """How much of each hospital's excess remains when it is held against hospitals of like Medicaid share."""
+    return hospitals.peer_group_excess(Dataset(spark, data_dir).fact, peer_groups)
+
+
 def condition_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether hospitals that do badly on one condition also do badly on others."""
     return conditions.pair_correlations(Dataset(spark, data_dir).scorecard)
@@ -96,6 +101,11 @@ def population_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counties.group_outcomes(Dataset(spark, data_dir).county_years)
 
 
+def age_group_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmissions, spending and emergency use of beneficiaries under 65 against older ones, by Medicaid band."""
+    return counties.age_gaps(Dataset(spark, data_dir).medicare)
+
+
 def underserved_counties(spark: SparkSession, data_dir: str, enough_per_1000: float = 10.0) -> DataFrame:
     """Each county's active hospital beds per 1,000 beneficiaries, flagging those with too few or none."""
     data = Dataset(spark, data_dir)

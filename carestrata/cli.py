@@ -18,7 +18,7 @@ from carestrata.sources.lakehouse import LAYERS, Lakehouse
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.storage import Location
 
-STEPS = ("setup", *LAYERS)
+USUAL_STEPS = ("setup", *LAYERS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,12 +35,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(str(error))
         _run_job(build_session(options.master), options, parameters)
+    elif not options.root and not all(getattr(options, f"{layer}_root") for layer in LAYERS):
+        parser.error("give --root, or a root for each layer")
+    elif options.command == "superseded":
+        for folder in _lakehouse(options).superseded():
+            print(folder.path)
+    elif "bronze" in options.steps and not options.landing:
+        parser.error("the bronze step needs --landing")
     else:
-        if not options.root and not all(getattr(options, f"{layer}_root") for layer in LAYERS):
-            parser.error("give --root, or a root for each layer")
-        if "bronze" in options.steps and not options.landing:
-            parser.error("the bronze step needs --landing")
-        _run_layers(build_session(options.master), options)
+        _run_steps(_lakehouse(options), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,15 +58,18 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
 
-    layers = commands.add_parser("run", help="take landed files through the layers")
-    layers.add_argument("--root", help="holds the folders bronze, silver and gold")
+    roots = argparse.ArgumentParser(add_help=False)
+    roots.add_argument("--root", help="holds the folders bronze, silver and gold")
     for layer in LAYERS:
-        layers.add_argument(f"--{layer}-root", help=f"a separate root for {layer}")
-    layers.add_argument("--landing", help="holds one folder of CSV files per feed")
-    layers.add_argument("--prefix", default="", help="goes in front of the database names")
-    layers.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
-    layers.add_argument("--feeds", nargs="+", choices=[feed.name for feed in FEEDS], help="by default all")
-    layers.add_argument("--stable-keys", action="store_true", help="keep surrogate keys across refreshes")
+        roots.add_argument(f"--{layer}-root", help=f"a separate root for {layer}")
+    roots.add_argument("--prefix", default="", help="goes in front of the database names")
+    commands.add_parser("superseded", parents=[roots], help="list the folders that no table reads any more")
+
+    steps = commands.add_parser("run", parents=[roots], help="take landed files through the layers")
+    steps.add_argument("--landing", help="holds one folder of CSV files per feed")
+    steps.add_argument("--steps", nargs="+", choices=[*USUAL_STEPS, "streams"], default=USUAL_STEPS)
+    steps.add_argument("--feeds", nargs="+", choices=[feed.name for feed in FEEDS], help="by default all")
+    steps.add_argument("--stable-keys", action="store_true", help="keep surrogate keys across refreshes")
     return parser
 
 
@@ -90,16 +96,21 @@ def _run_job(spark: SparkSession, options: argparse.Namespace, parameters: dict)
         result.show(truncate=40)
 
 
-def _run_layers(spark: SparkSession, options: argparse.Namespace) -> None:
+def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     roots = (getattr(options, f"{layer}_root") or f"{options.root}/{layer}" for layer in LAYERS)
-    lake = Lakehouse.at(spark, *roots, prefix=options.prefix)
+    return Lakehouse.at(build_session(options.master), *roots, prefix=options.prefix)
+
+
+def _run_steps(lake: Lakehouse, options: argparse.Namespace) -> None:
     feeds = [feed for feed in FEEDS if not options.feeds or feed.name in options.feeds]
     if "setup" in options.steps:
         run.set_up(lake, feeds)
     if "bronze" in options.steps:
-        run.load_bronze(lake, LandingZone(Location(spark, options.landing)), feeds)
+        run.load_bronze(lake, LandingZone(Location(lake.spark, options.landing)), feeds)
     if "silver" in options.steps:
         run.build_silver(lake, feeds, stable_keys=options.stable_keys)
     if "gold" in options.steps:
         run.build_gold(lake)
         run.build_dashboard(lake)
+    if "streams" in options.steps:
+        run.follow_bronze(lake)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from carestrata.feeds.spec import Derived, Feed, Field
 from carestrata.functions.text import is_word
 
-# The age level that covers everyone, and the name of the nation's rows.
+# The feed's age levels, and the name of the nation's rows.
 ALL_AGES = "All"
+UNDER_65 = "<65"
+FROM_65 = ">=65"
 NATION = "National"
 
 

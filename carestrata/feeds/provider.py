@@ -27,6 +27,10 @@ def area_type(standard: Column) -> Column:
     return F.coalesce(label_of(standard, AREA_TYPES), F.lit("unknown"))
 
 
+def is_active_hospital() -> Column:
+    return (F.col("provider_category_code") == HOSPITAL_CATEGORY) & (F.col("program_termination_code") == ACTIVE)
+
+
 def county_code() -> Column:
     """The code of a silver provider's county, as the spending feed writes it."""
     return F.concat("fips_state_code", "fips_county_code").alias("county_code")

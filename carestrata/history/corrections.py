@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.feeds import MEDICARE, READMISSION, Feed
+from carestrata.functions.instants import utc_date
 from carestrata.operators.timeline import Timeline
-from carestrata.plans.silver import current_rows, rows_per_load
+from carestrata.plans.silver import clean_rows, current_rows, rows_per_load
 
 _PUBLISHED = {
     "ratio": "excess_readmission_ratio",
@@ -61,3 +62,20 @@ def restatements(bronze: DataFrame) -> DataFrame:
         *chain.from_iterable(pairs),
         "(previous.is_excess_readmission != is_excess_readmission) IS TRUE AS flag_flipped",
     )
+
+
+def arrival_lags(bronze: DataFrame) -> DataFrame:
+    """For each year in which periods end, how many results first arrived how many calendar months later.
+
+    `arrived_share` is the part of the year's results known by then, which tells when a year is safe to report.
+    """
+    first_seen = (
+        clean_rows(bronze, READMISSION)
+        .dropna(subset="end_date")
+        .groupBy(READMISSION.hash_column, "end_date")
+        .agg(utc_date(F.min("load_timestamp")).alias("arrived"))
+    )
+    months = F.expr("12 * (year(arrived) - year(end_date)) + month(arrived) - month(end_date) AS lag_months")
+    lags = first_seen.groupBy(F.year("end_date").alias("period_year"), months).agg(F.count("*").alias("results"))
+    year, results = Window.partitionBy("period_year"), F.sum("results")
+    return lags.withColumn("arrived_share", results.over(year.orderBy("lag_months")) / results.over(year))

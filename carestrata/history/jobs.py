@@ -75,6 +75,11 @@ def readmission_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.restatements(Dataset(spark, data_dir).bronze(READMISSION))
 
 
+def result_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their period's end results first arrive, and how complete a year is by then."""
+    return corrections.arrival_lags(Dataset(spark, data_dir).bronze(READMISSION))
+
+
 def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the provider history: one row per version, with the period in which it was valid."""
     versions = providers.versions(Dataset(spark, data_dir).bronze(PROVIDER))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.models import counties, hospital_effects, prediction, rural_gap
 from carestrata.plans.dataset import Dataset
+from carestrata.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
@@ -44,22 +45,23 @@ def county_spending_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_risk_model(spark: SparkSession, data_dir: str, last_training_year: int = 2022) -> DataFrame:
     """Learn from the earlier years how likely a result is to be in excess, and score the later years."""
-    return _reported("excess risk", prediction.excess_risk(Dataset(spark, data_dir).fact, last_training_year))
+    return _reported("excess_risk", prediction.excess_risk(Dataset(spark, data_dir).fact, last_training_year))
 
 
 def next_year_ratio_forecast(spark: SparkSession, data_dir: str, target_year: int = 2024) -> DataFrame:
     """Forecast each hospital's mean ratio from its own history, beside what happened."""
-    return _reported("ratio forecast", prediction.ratio_forecast(Dataset(spark, data_dir).scorecard, target_year))
+    return _reported("ratio_forecast", prediction.ratio_forecast(Dataset(spark, data_dir).scorecard, target_year))
 
 
 def county_rate_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing county readmission rates from the counties' other figures."""
-    return _reported("rate imputation", prediction.imputed_rates(Dataset(spark, data_dir).county_years))
+    return _reported("rate_imputation", prediction.imputed_rates(Dataset(spark, data_dir).county_years))
 
 
 def _reported(model: str, outcome: prediction.Prediction) -> DataFrame:
-    """Log the held-out error, as a warning if the model does no better than its baseline."""
-    tested, error, baseline = outcome.errors.first()
+    """Store the held-out error and log it, as a warning if the model does no better than its baseline."""
+    gold = Lakehouse.scratch(outcome.rows.sparkSession).gold
+    tested, error, baseline = gold.replace(f"{model}_errors", outcome.errors).first()
     level = logging.WARNING if error is not None and error >= baseline else logging.INFO
     log.log(level, "%s: mean squared error %s against a baseline of %s on %d rows", model, error, baseline, tested)
     return outcome.rows

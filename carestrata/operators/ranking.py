@@ -21,6 +21,7 @@ from carestrata.operators.joins import lookup_join
 
 SLICE = "_slice"
 _SLICES_PER_TASK = 4
+_MOST_SLICES = 8192
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -31,7 +32,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 def even_slices(rows: DataFrame, value: str) -> Bucketizer:
     """A transformer that adds `SLICE`, cutting the range of a numeric column into parts with about equal rows."""
-    count = _SLICES_PER_TASK * shuffle_width(rows)
+    count = min(_SLICES_PER_TASK * shuffle_width(rows), _MOST_SLICES)
     cuts = rows.approxQuantile(value, [step / count for step in range(1, count)], 0.5 / count)
     return Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=value, outputCol=SLICE)
 

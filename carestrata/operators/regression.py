@@ -12,6 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.measures import finite, varies
+
 # Directions with less than this share of the largest variance count as collinear.
 _COLLINEAR = 1e-12
 
@@ -25,8 +27,8 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
-        moments = (f"struct(avg({f}), IF(min({f}) < max({f}), stddev_pop({f}), NULL))" for f in features)
-        row_count, *found = rows.selectExpr("count(*)", *moments).first()
+        moments = (F.struct(F.avg(f), F.when(varies(F.col(f)), finite(F.stddev_pop(f)))) for f in features)
+        row_count, *found = rows.agg(F.count("*"), *moments).first()
         return cls(row_count, dict(zip(features, map(tuple, found), strict=True)))
 
     def terms(self) -> list[str]:

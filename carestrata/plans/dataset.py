@@ -14,6 +14,7 @@ from carestrata.plans.silver import current_rows
 from carestrata.sources.extracts import read_extract
 from carestrata.sources.storage import Location
 from carestrata.sources.tables import AppendTable, newest_version
+from carestrata.streaming.ingest import stored_schema
 
 
 class Dataset:
@@ -26,16 +27,13 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.root = Location(spark, data_dir)
-        self._bronze: dict[str, DataFrame] = {}
-
-    def bronze(self, feed: Feed) -> DataFrame:
-        if feed.name not in self._bronze:
-            stored = self.root / f"bronze/{feed.name}"
-            if stored.exists():
-                self._bronze[feed.name] = self.spark.read.parquet(stored.path).drop(AppendTable.BATCH_COLUMN)
-            else:
-                self._bronze[feed.name] = read_extract(self.spark, self.root.path, f"raw_{feed.name}", spread=True)
-        return self._bronze[feed.name]
+
+    def bronze(self, feed: Feed, *, spread: bool = True) -> DataFrame:
+        """The feed's whole history. Readers that do little per row should turn `spread` off."""
+        stored = self.root / f"bronze/{feed.name}"
+        if stored.exists():
+            return self.spark.read.schema(stored_schema(stored)).parquet(stored.path).drop(AppendTable.BATCH_COLUMN)
+        return read_extract(self.spark, self.root.path, f"raw_{feed.name}", spread=spread)
 
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's hash and business columns, one row per key."""

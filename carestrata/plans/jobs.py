@@ -63,7 +63,7 @@ def configured_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure name ever delivered, with its condition code and name."""
-    return dimensions.conditions(Dataset(spark, data_dir).bronze(READMISSION))
+    return dimensions.conditions(Dataset(spark, data_dir).bronze(READMISSION, spread=False))
 
 
 def geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

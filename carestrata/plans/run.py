@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.feeds import FEEDS, MEDICARE, PROVIDER, READMISSION, Feed
 from carestrata.plans import gold, silver
+from carestrata.plans.incremental import MergedSilver
 from carestrata.sources.lakehouse import Lakehouse
 from carestrata.sources.landing import LandingZone
+from carestrata.streaming.alerts import ExcessAlerts
+from carestrata.streaming.current import ConditionTotals, start_merging
 from carestrata.streaming.ingest import BronzeLoader, bronze_table
+from carestrata.streaming.monitor import LoadMonitor
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable]) -> list:
@@ -66,6 +70,19 @@ def build_dashboard(lake: Lakehouse) -> None:
     lake.gold.replace("dashboard_cube", gold.dashboard_cube(gold.hospital_results(readmissions, providers)))
 
 
+def follow_bronze(lake: Lakehouse) -> None:
+    """Bring the streamed tables up to date with the bronze batches that they haven't seen."""
+    streams = {feed: bronze_table(lake.bronze, feed.name, feed.sources).stream() for feed in FEEDS}
+    alerts = ExcessAlerts(lake.gold, silver.declare_table(lake.silver, PROVIDER).read())
+    queries = [
+        LoadMonitor(lake.gold, streams).start(),
+        alerts.start(streams[READMISSION]),
+        ConditionTotals(lake).start(streams[READMISSION]),
+        *(start_merging(streams[feed], MergedSilver(lake.silver, feed)) for feed in (PROVIDER, MEDICARE)),
+    ]
+    side_by_side(lake.spark, [query.awaitTermination for query in queries])
+
+
 def run_all(lake: Lakehouse, zone: LandingZone, *, stable_keys: bool = False) -> DataFrame:
     """Take the landed files of all feeds to the gold county and fact tables, and return the fact table."""
     set_up(lake)

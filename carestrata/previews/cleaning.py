@@ -94,7 +94,7 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider history's lineage as a silver run at the time of the latest load would stamp it."""
-    bronze = Dataset(spark, data_dir).bronze(PROVIDER)
+    bronze = Dataset(spark, data_dir).bronze(PROVIDER, spread=False)
     latest_load = bronze.agg(F.max("load_timestamp")).scalar()
     return columns.with_audit_stamp(bronze.select("prvdr_num", *PROVIDER.lineage), "bronze.provider", latest_load)
 
@@ -112,9 +112,9 @@ def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _renamed(data: Dataset, feed: Feed) -> DataFrame:
-    kept = columns.keep_columns(data.bronze(feed), feed.sources)
+    kept = columns.keep_columns(data.bronze(feed, spread=False), feed.sources)
     return columns.rename(kept, {field.source: field.name for field in feed.fields})
 
 
 def _beside(data: Dataset, feed: Feed, delivered: list[str], *computed: str) -> DataFrame:
-    return data.bronze(feed).select(*delivered, *(feed.values[name] for name in computed))
+    return data.bronze(feed, spread=False).select(*delivered, *(feed.values[name] for name in computed))

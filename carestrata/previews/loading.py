@@ -12,7 +12,7 @@ from carestrata.functions.delimited import first_line, header_names, split_field
 from carestrata.plans import run, silver
 from carestrata.plans.dataset import Dataset, for_each_feed
 from carestrata.sources.lakehouse import Lakehouse
-from carestrata.sources.landing import CsvBatch, LandingZone
+from carestrata.sources.landing import LandingZone
 from carestrata.sources.scratch import materialize
 from carestrata.sources.tables import AppendTable
 from carestrata.streaming.ingest import BronzeLoader, bronze_table
@@ -100,4 +100,4 @@ def _loader(zone: LandingZone, feed: Feed) -> BronzeLoader:
 
 
 def _dry_run(data: Dataset, feed: Feed) -> DataFrame:
-    return CsvBatch(_landed(data, feed).lines(feed.name), feed.sources).rows()
+    return _landed(data, feed).read(feed.name, feed.sources)

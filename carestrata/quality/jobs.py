@@ -18,7 +18,7 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescued_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields outside the schemas that bronze has rescued, how often and since when."""
     data = Dataset(spark, data_dir)
-    return for_each_feed(lambda feed: deliveries.rescued_fields(data.bronze(feed)))
+    return for_each_feed(lambda feed: deliveries.rescued_fields(data.bronze(feed, spread=False)))
 
 
 def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats that dates arrive in, and how many dates silver can't read."""
     data = Dataset(spark, data_dir)
-    return for_each_feed(lambda feed: cells.date_forms(data.bronze(feed), feed), (READMISSION, PROVIDER))
+    return for_each_feed(lambda feed: cells.date_forms(data.bronze(feed, spread=False), feed), (READMISSION, PROVIDER))
 
 
 def business_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.broken_links(data.readmissions, data.providers, data.medicare)
 
 
+def hospital_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of active rural and urban hospitals that have any rated result, by year."""
+    data = Dataset(spark, data_dir)
+    return links.reporting_coverage(data.scorecard, data.providers)
+
+
 def facility_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals whose name or state in the readmission feed disagrees with the register."""
     data = Dataset(spark, data_dir)
@@ -109,5 +115,5 @@ def approx_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital ids, names and states that hold 1% or more of the readmission history."""
-    bronze = Dataset(spark, data_dir).bronze(READMISSION)
+    bronze = Dataset(spark, data_dir).bronze(READMISSION, spread=False)
     return sketches.heavy_values(bronze, ["facility_id", "facility_name", "state"])

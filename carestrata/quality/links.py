@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds.medicare import is_county
-from carestrata.feeds.provider import county_code
+from carestrata.feeds.provider import area_type, county_code, is_active_hospital
 from carestrata.functions.text import comparable_code, comparable_name
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.latest import first_per_key
@@ -40,6 +40,24 @@ def broken_links(readmissions: DataFrame, providers: DataFrame, medicare: DataFr
     return facility.selectExpr("'facility' AS link_name", "*").union(county.selectExpr("'county' AS link_name", "*"))
 
 
+def reporting_coverage(scorecard: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per year and area type, how many of today's active hospitals have a rated result, and on how much.
+
+    A comparison of rural and urban hospitals says little if one side mostly goes unrated.
+    """
+    hospitals = providers.where(is_active_hospital()).select(
+        F.col("provider_number").alias("facility_id"), area_type(F.col("cbsa_urban_rural_ind_std")).alias("area_type")
+    )
+    active = hospitals.groupBy("area_type").agg(F.count("*").alias("active_hospitals"))
+    rated = (
+        scorecard.join(hospitals, "facility_id")
+        .groupBy("performance_year", "area_type")
+        .agg(F.count("*").alias("rated_hospitals"), F.avg("measure_count").alias("measures_per_hospital"))
+    )
+    share = (F.col("rated_hospitals") / F.col("active_hospitals")).alias("rated_share")
+    return rated.join(active, "area_type").select(*rated.columns, "active_hospitals", share)
+
+
 def attribute_conflicts(readmissions: DataFrame, providers: DataFrame) -> DataFrame:
     """Hospitals whose newest result has another name or state than the register, case and spacing aside."""
     newest = first_per_key(

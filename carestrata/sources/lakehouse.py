@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.sources.scratch import new_folder
 from carestrata.sources.storage import Location
-from carestrata.sources.tables import SnapshotTable, Table
+from carestrata.sources.tables import SnapshotTable, Table, superseded_folders
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -66,10 +66,19 @@ class Lakehouse:
     def spark(self) -> SparkSession:
         return self.bronze.root.spark
 
+    @property
+    def layers(self) -> tuple[Layer, ...]:
+        return self.bronze, self.silver, self.gold
+
     def create(self) -> None:
-        for layer in (self.bronze, self.silver, self.gold):
+        for layer in self.layers:
             layer.create()
 
+    def superseded(self) -> list[Location]:
+        """The folders that no table reads any more, for the storage's retention policy to expire."""
+        tables = (layer.root / name for layer in (self.silver, self.gold) for name in layer.root.names())
+        return [folder for table in tables for folder in superseded_folders(table)]
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):

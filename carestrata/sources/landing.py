@@ -50,6 +50,10 @@ class LandingZone:
         """The non-blank lines of the feed's files as they lie there now."""
         return self._lines(self.root.spark.read, feed)
 
+    def read(self, feed: str, columns: Sequence[str]) -> DataFrame:
+        """The rows that loading all of the feed's files would give, without touching any table."""
+        return CsvBatch(materialize(self.lines(feed)), columns, self.arrivals).rows()
+
     def stream_lines(self, feed: str, files_per_batch: int) -> DataFrame:
         """The non-blank lines of the feed's files as a stream; a batch always holds whole files."""
         reader = self.root.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_TOO_OLD)
@@ -93,7 +97,11 @@ class LandingZone:
 
 
 class CsvBatch:
-    """Whole files, given as their lines, to be read into `columns`."""
+    """Whole files, given as their lines, to be read into `columns`.
+
+    The lines are read twice, for the headers and for the rows, and are told apart by their place in the scan.
+    So their partitions must be fixed, as those of a micro-batch or of a materialized frame are.
+    """
 
     def __init__(self, lines: DataFrame, columns: Sequence[str], arrivals: DataFrame | None = None):
         self._columns = columns
@@ -170,7 +178,6 @@ def infer_columns(lines: DataFrame) -> list[str]:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Ids follow the order of the scan, so every pass over the same files, and every retry, repeats them."""
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 

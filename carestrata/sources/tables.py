@@ -40,6 +40,17 @@ def newest_version(root: Location) -> Location | None:
     return root / versions[-1] if versions else None
 
 
+def superseded_folders(root: Location) -> list[Location]:
+    """The versions, or partitions of versions, that the table at `root` no longer reads."""
+    written = [
+        (part, f"{version}/{part}")
+        for version in root.names(_VERSION_PREFIX)
+        for part in [name for name in (root / version).names() if "=" in name] or [""]
+    ]
+    newest = dict(written)
+    return [root / folder for part, folder in written if folder != newest[part]]
+
+
 @dataclass(frozen=True)
 class Table:
     """A name, a folder and a declared schema, with columns that must be filled or unique."""
@@ -167,10 +178,6 @@ class SnapshotTable(_VersionedTable):
         self._point_at(version)
         return self.read()
 
-    def superseded(self) -> list[Location]:
-        """Folders that the table no longer reads, for the storage's retention policy to expire."""
-        return [self.root / name for name in self._versions()[:-1]]
-
     def _point_at(self, version: Location) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {version.sql}")
 
@@ -198,13 +205,6 @@ class PartitionedTable(_VersionedTable):
         self._publish(rows, self._next_version(f"-batch-{batch_id}"), self.partition_column)
         self._point_at(self._partitions_in(self._versions()[-1:]))
 
-    def superseded(self) -> list[Location]:
-        """Folders that the table no longer reads, for the storage's retention policy to expire."""
-        versions = self._versions()
-        live = {folder.path for folder in self._partitions_in(versions).values()}
-        written = (folder for name in versions for folder in self._partitions_in([name]).values())
-        return [folder for folder in written if folder.path not in live]
-
     def _versions_of(self, batch_id: int) -> list[str]:
         return [name for name in self._versions() if name.endswith(f"-batch-{batch_id}")]
 

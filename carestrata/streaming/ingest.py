@@ -18,6 +18,7 @@ from carestrata.streaming.triggers import start_available_now
 
 FILES_PER_BATCH = 50_000
 
+_SCHEMA_FILE = "_schema.json"
 _ADDED_COLUMNS = "rescued_data string, source_data string, source_code string, load_timestamp timestamp"
 _FILE_LOG_COLUMNS = (
     "file_name string, status string, header_names string, missing_columns string, unknown_columns string, "
@@ -27,6 +28,11 @@ _FILE_LOG_COLUMNS = (
 _HISTORY_BATCH = -1
 
 
+def stored_schema(table_root: Location) -> StructType:
+    """The schema that the first load fixed for a bronze table."""
+    return StructType.fromJson(json.loads((table_root / _SCHEMA_FILE).read_text()))
+
+
 def bronze_table(layer: Layer, feed: str, columns: Sequence[str]) -> AppendTable:
     """Declare a feed's bronze table. `columns` count only the first time; then the stored schema is used."""
     schema_file = _schema_file(layer, feed)
@@ -36,7 +42,7 @@ def bronze_table(layer: Layer, feed: str, columns: Sequence[str]) -> AppendTable
         if not delivered or len(set(schema.names)) < len(schema):
             raise ValueError(f"feed {feed} needs columns that differ from each other and from {_ADDED_COLUMNS}")
         schema_file.write_text(schema.json())
-    return layer.declare(AppendTable, feed, StructType.fromJson(json.loads(schema_file.read_text())))
+    return layer.declare(AppendTable, feed, stored_schema(layer.root / feed))
 
 
 class BronzeLoader:
@@ -83,4 +89,4 @@ class BronzeLoader:
 
 
 def _schema_file(layer: Layer, feed: str) -> Location:
-    return layer.root / f"{feed}/_schema.json"
+    return layer.root / f"{feed}/{_SCHEMA_FILE}"

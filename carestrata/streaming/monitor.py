@@ -18,6 +18,9 @@ from carestrata.streaming.triggers import start_available_now
 # The delivered column without which a row of the feed can't be attributed to anything.
 IDENTIFIERS = {"readmission": "facility_id", "provider": "prvdr_num", "medicare": "bene_geo_desc"}
 
+# Every batch commits each store, and a few thousand days don't need one per core of a cluster.
+_STATE_STORES = 4
+
 
 def daily_figures(bronze: Mapping[Feed, DataFrame], tolerated_percent: float = 5) -> DataFrame:
     """Rows, rescued rows and rows without an identifier per feed and UTC load day; for tables or streams."""
@@ -47,7 +50,14 @@ class LoadMonitor:
         self.table = layer.declare(SnapshotTable, "load_monitor", self._figures.schema)
 
     def start(self) -> StreamingQuery:
-        return start_available_now(self._figures, self.table, self._store, output_mode="complete")
+        # A stream takes its number of state stores from this setting when it starts, and keeps its own copy.
+        settings, width = self.table.spark.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(width)
+        settings.set(width, _STATE_STORES)
+        try:
+            return start_available_now(self._figures, self.table, self._store, output_mode="complete")
+        finally:
+            settings.set(width, usual)
 
     def _store(self, figures: DataFrame, batch_id: int) -> None:
         self.table.replace(figures)

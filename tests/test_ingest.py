@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from carestrata.sources.landing import CsvBatch, LandingZone
+from carestrata.sources.landing import LandingZone
 from carestrata.sources.storage import Location
 from carestrata.sources.tables import AppendTable
 from carestrata.streaming.ingest import BronzeLoader
@@ -109,7 +109,7 @@ def test_a_large_file_is_split_among_tasks_and_never_shuffled(spark, folder, zon
     (folder / "large.csv").write_text("\n" * 5000 + "name,id\n" + "".join(f"n{i},{i}\n" for i in range(3000)))
     wanted = sorted((str(i), f"n{i}") for i in range(3000))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        rows = CsvBatch(zone.lines("visits"), ["id", "name"]).rows()
+        rows = zone.read("visits", ["id", "name"])
         assert rows.rdd.getNumPartitions() > 10
         assert "Exchange hashpartitioning" not in final_plan(rows)
         assert tuples(rows.select("id", "name")) == tuples(loader.run().select("id", "name")) == wanted
@@ -119,6 +119,6 @@ def test_layouts_too_large_to_broadcast_are_joined(spark, folder, zone, monkeypa
     (folder / "a.csv").write_text("name,id\na,1\n")
     monkeypatch.setattr("carestrata.sources.landing.BROADCAST_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        rows = CsvBatch(zone.lines("visits"), ["id", "name"]).rows().select("id", "name")
+        rows = zone.read("visits", ["id", "name"]).select("id", "name")
         assert "Broadcast" not in final_plan(rows)
         assert tuples(rows) == [("1", "a")]

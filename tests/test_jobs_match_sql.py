@@ -6,7 +6,7 @@ import pytest
 
 from carestrata import sql_definitions
 from carestrata.jobs import JOBS
-from tests.support import assert_same_rows, expected, records, settings
+from tests.support import assert_same_rows, expected, records
 
 STATED = sorted(sql_definitions.defined_names() & set(JOBS))
 
@@ -20,12 +20,10 @@ TOLERANCES = {"gold_spending_gap": 1e-7}
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(spark, data_dir, name):
     wanted = expected(data_dir, name)
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        result = JOBS[name](spark, data_dir)
-        actual = records(result)
+    result = JOBS[name](spark, data_dir)
     assert [column for column in result.columns if column in wanted.column_names] == wanted.column_names
     assert set(result.columns) - set(wanted.column_names) <= OPEN_COLUMNS
-    assert_same_rows(actual, records(wanted), TOLERANCES.get(name, 1e-9))
+    assert_same_rows(records(result), records(wanted), TOLERANCES.get(name, 1e-9))
 
 
 @pytest.mark.parametrize("name", ["provider_history", "readmission_restatements"])

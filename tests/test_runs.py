@@ -80,12 +80,30 @@ def test_silver_keeps_its_declared_schema_and_unique_keys(spark, sample_dir, fee
     assert stored.select(feed.surrogate_column).dropna().distinct().count() == stored.count()
 
 
-def test_the_command_line_builds_a_lakehouse_and_reports_from_it(spark, sample_dir, tmp_path):
+@pytest.fixture
+def landing(sample_dir, tmp_path) -> str:
     for file in pq.read_table(f"{sample_dir}/landing_files.parquet").to_pylist():
         (tmp_path / "landing" / file["feed"]).mkdir(parents=True, exist_ok=True)
         (tmp_path / "landing" / file["feed"] / file["file_name"]).write_bytes(file["content"].encode())
+    return str(tmp_path / "landing")
+
+
+def test_streamed_tables_agree_with_rebuilt_ones(spark, landing, tmp_path, capsys):
+    lake = ["--root", str(tmp_path / "lake"), "--prefix", "streamed_"]
+    cli.main(["run", *lake, "--landing", landing, "--steps", "bronze", "silver", "streams"])
+    for feed in FEEDS:
+        merged, rebuilt = (spark.table(f"streamed_silver.{feed.name}{suffix}") for suffix in ("_merged", ""))
+        assert_same_rows(records(merged), records(rebuilt.select(feed.hash_column, *feed.types)))
+    for table in ("load_monitor", "excess_alerts", "condition_totals"):
+        assert not spark.table(f"streamed_gold.{table}").isEmpty()
+    cli.main(["run", *lake, "--steps", "silver", "--feeds", "provider"])
+    cli.main(["superseded", *lake])
+    assert capsys.readouterr().out == f"file:{tmp_path}/lake/silver/provider/version-000000001\n"
+
+
+def test_the_command_line_builds_a_lakehouse_and_reports_from_it(spark, sample_dir, landing, tmp_path):
     root, output = str(tmp_path / "lake"), str(tmp_path / "top")
-    cli.main(["run", "--root", root, "--landing", str(tmp_path / "landing"), "--prefix", "cli_"])
+    cli.main(["run", "--root", root, "--landing", landing, "--prefix", "cli_"])
     cli.main(["job", "gold_top_hospitals", "--data", root, "--output", output, "--set", "per_year=1"])
     best = spark.sql("SELECT performance_year, max(mean_ratio) FROM cli_gold.hospital_scorecard GROUP BY 1")
     assert tuples(spark.read.parquet(output).select("performance_year", "mean_ratio")) == tuples(best) != []

@@ -36,7 +36,7 @@ def test_a_snapshot_is_replaced_by_name_and_may_read_itself(spark, lake):
     table.replace(table.read().selectExpr("name", "number + 1 AS number"))
     assert tuples(first) == [("a", 1)]
     assert tuples(spark.table(table.name)) == tuples(declare(in_new_catalog(lake.silver), SnapshotTable).read()) == [("a", 2)]
-    assert [tuples(spark.read.parquet(folder.path)) for folder in table.superseded()] == [[("a", 1)]]
+    assert [tuples(spark.read.parquet(folder.path)) for folder in lake.superseded()] == [[("a", 1)]]
 
 
 def test_refused_and_failed_writes_leave_a_snapshot_as_it_was(spark, lake):
@@ -81,7 +81,7 @@ def test_a_batch_replaces_only_its_partitions(spark, lake):
     again = declare(in_new_catalog(lake.silver), PartitionedTable)
     assert tuples(table.read()) == tuples(again.read()) == [("a", 1), ("c", 2), ("d", 3)]
     assert (table.partitions_of(5), table.has_batch(7), table.has_batch(6)) == ([2, 3], True, False)
-    assert [tuples(spark.read.parquet(folder.path)) for folder in table.superseded()] == [[("b",)]]
+    assert [tuples(spark.read.parquet(folder.path)) for folder in lake.superseded()] == [[("b",)]]
 
 
 def test_layers_lie_under_their_own_roots(spark, tmp_path):
