@@ -57,7 +57,8 @@ def medicaid_correlation(county_table: DataFrame) -> DataFrame:
 def dual_quintiles(county_years: DataFrame) -> DataFrame:
     """Outcomes per beneficiary in each fifth of a year's counties by dual share. Equal shares stay together."""
     share, weight = "dual_eligible_pct", F.col("ffs_beneficiaries_count")
-    counties = materialize(county_years.dropna(subset=share).select("performance_year", share, weight, *_OUTCOMES.values()))
+    figures = county_years.select("performance_year", share, weight, *_OUTCOMES.values())
+    counties = materialize(figures.dropna(subset=share))
     return (
         with_running_totals(counties, ["performance_year"], share, {"n": F.lit(1)})
         .groupBy("performance_year", F.expr("int(5 * (n_through - n) DIV n_total + 1) AS quintile"))
@@ -91,9 +92,10 @@ def indicator_correlations(county_years: DataFrame, indicators: Sequence[str] =
             f" {rank.format(a, b)} AS rank_a, {rank.format(b, a)} AS rank_b)"
         )
 
-    per_county = ranked.groupBy(*COUNTY_YEAR).agg(F.array(*(pair(*ab) for ab in combinations(numbers, 2))).alias("pairs"))
     return (
-        per_county.select("performance_year", F.inline("pairs"))
+        ranked.groupBy(*COUNTY_YEAR)
+        .agg(F.array(*(pair(a, b) for a, b in combinations(numbers, 2))).alias("pairs"))
+        .select("performance_year", F.inline("pairs"))
         .groupBy("performance_year", "indicator_a", "indicator_b")
         .agg(
             F.regr_count("a", "b").alias("county_count"),

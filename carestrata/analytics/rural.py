@@ -15,6 +15,8 @@ SIDES = ("rural", "urban")
 # The lowest bed count of each size band, from the largest down.
 SIZE_BANDS = {"large": 300, "medium": 100, "small": 1}
 
+_QUARTILES = {"lower_quartile": 0.25, "median_ratio": 0.5, "upper_quartile": 0.75}
+
 
 def hospital_scores(results: DataFrame, *groups: str) -> DataFrame:
     """Each rural or urban hospital's mean ratio per group, so that every hospital weighs the same."""
@@ -72,12 +74,12 @@ def gap_by_medicaid_band(fact: DataFrame) -> DataFrame:
 def gap_significance(results: DataFrame, critical_value: float = 1.96) -> DataFrame:
     """Welch's test of the gap for each year and known condition."""
     known = results.where(F.col("condition_name") != UNKNOWN_CONDITION)
-    rural, urban = (on_side(side, F.col("score")) for side in SIDES)
-    variance = F.try_divide(sample_variance(rural), F.count(rural)) + F.try_divide(sample_variance(urban), F.count(urban))
+    scores = (on_side(side, F.col("score")) for side in SIDES)
+    rural_variance, urban_variance = (F.try_divide(sample_variance(score), F.count(score)) for score in scores)
     return (
         hospital_scores(known, "performance_year", "condition_name")
         .groupBy("performance_year", "condition_name")
-        .agg(*side_sizes(), score_gap().alias("gap"), F.sqrt(variance).alias("standard_error"))
+        .agg(*side_sizes(), score_gap().alias("gap"), F.sqrt(rural_variance + urban_variance).alias("standard_error"))
         .withColumn("t_statistic", F.try_divide("gap", "standard_error"))
         .withColumn("is_significant", F.abs("t_statistic") > critical_value)
     )
@@ -98,5 +100,5 @@ def spread_by_size(results: DataFrame) -> DataFrame:
         F.avg(F.isnull("number_of_readmissions").cast("int")).alias("suppressed_share"),
         F.avg("ratio").alias("mean_ratio"),
     )
-    quartiles = exact_quantiles(rows, group, "ratio", {"lower_quartile": 0.25, "median_ratio": 0.5, "upper_quartile": 0.75})
+    quartiles = exact_quantiles(rows, group, "ratio", _QUARTILES)
     return counts.join(quartiles.drop("value_count"), group, "left")

@@ -57,7 +57,8 @@ def growth(county_years: DataFrame, medicare: DataFrame) -> DataFrame:
     nation = medicare.where((F.col("geography_name") == NATION) & (F.col("beneficiary_age_level") == ALL_AGES))
     compared = spans
     for end in ("first", "last"):
-        compared = lookup_join(compared, nation.select(year, payment).toDF(f"{end}_year", f"{end}_national"), [f"{end}_year"])
+        national = nation.select(year.alias(f"{end}_year"), payment.alias(f"{end}_national"))
+        compared = lookup_join(compared, national, [f"{end}_year"])
 
     def factor(series: str) -> Column:
         return F.expr(f"pow(last_{series} / first_{series}, 1 / (double(last_year) - first_year))")
@@ -71,9 +72,9 @@ def outliers(county_years: DataFrame, fewest_peers: int = 5, limit: float = 3.5)
     """Each county's distance from its state's median payment that year, in median absolute deviations."""
     peers = ["state_code", "performance_year"]
     counties = materialize(county_years.select(*COUNTY_YEAR, "state_code", F.col(PAYMENT).alias("payment")).dropna())
-    medians = exact_quantiles(counties, peers, "payment", {"state_median": 0.5})
+    medians = exact_quantiles(counties, peers, "payment", {"state_median": 0.5}).drop("value_count")
     offset = F.col("payment") - F.col("state_median")
-    centred = materialize(lookup_join(counties, medians.drop("value_count"), peers).withColumn("distance", F.abs(offset)))
+    centred = materialize(lookup_join(counties, medians, peers).withColumn("distance", F.abs(offset)))
     deviations = exact_quantiles(centred, peers, "distance", {"median_deviation": 0.5})
     score = F.when(F.col("value_count") >= fewest_peers, F.try_divide(_NORMAL_DEVIATION * offset, "median_deviation"))
     return lookup_join(centred, deviations, peers).select(

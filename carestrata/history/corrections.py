@@ -39,9 +39,9 @@ def spending_then_and_now(bronze: DataFrame, moment: datetime) -> DataFrame:
     def figures(when: str) -> list[str]:
         return [f"acute_readmission_pct AS rate_{when}", f"standardized_medicare_payment_per_capita AS payment_{when}"]
 
-    then = rows_as_of(bronze, MEDICARE, moment).selectExpr(
-        MEDICARE.hash_column, *MEDICARE.key, "source_data AS source_file", "load_timestamp AS loaded_at", *figures("then")
-    )
+    origin = ["source_data AS source_file", "load_timestamp AS loaded_at"]
+    past = rows_as_of(bronze, MEDICARE, moment)
+    then = past.selectExpr(MEDICARE.hash_column, *MEDICARE.key, *origin, *figures("then"))
     now = current_rows(bronze, MEDICARE).selectExpr(MEDICARE.hash_column, *figures("now"))
     restated = F.expr("NOT (rate_then <=> rate_now AND payment_then <=> payment_now)")
     return then.join(now, MEDICARE.hash_column).withColumn("is_restated", restated)

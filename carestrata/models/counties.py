@@ -14,7 +14,12 @@ from carestrata.operators.robust_lines import huber_lines
 from carestrata.plans.gold import COUNTY_YEAR
 from carestrata.sources.scratch import materialize
 
-SPENDING_FEATURES = ("performance_year", "dual_eligible_pct", "female_beneficiary_pct", "er_visits_per_1000_beneficiaries")
+SPENDING_FEATURES = (
+    "performance_year",
+    "dual_eligible_pct",
+    "female_beneficiary_pct",
+    "er_visits_per_1000_beneficiaries",
+)
 PEER_FEATURES = ("dual_eligible_pct", "acute_readmission_pct", "er_visits_per_1000_beneficiaries", PAYMENT)
 
 
@@ -31,7 +36,8 @@ def medicaid_lines(county_years: DataFrame, delta: float = 0.01, fewest_counties
 
 def expected_spending(county_years: DataFrame) -> DataFrame:
     """Each county-year's payment against what a linear model expects from its year and population."""
-    counties = materialize(county_years.select("county_code", *SPENDING_FEATURES, F.col(PAYMENT).alias("payment")).dropna())
+    figures = county_years.select("county_code", *SPENDING_FEATURES, F.col(PAYMENT).alias("payment"))
+    counties = materialize(figures.dropna())
     model = fit_least_squares(counties, SPENDING_FEATURES, "payment")
     fitted = counties.select(*COUNTY_YEAR, "payment", model.predict().alias("expected_payment"))
     return fitted.withColumn("spending_index", F.col("payment") / positive(F.col("expected_payment")))

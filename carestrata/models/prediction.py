@@ -103,7 +103,8 @@ def ratio_forecast(scorecard: DataFrame, target_year: int = 2024) -> Prediction:
     training = histories.where(next_year < target_year).dropna(subset="actual_ratio")
     model = fit_least_squares(training, list(features), "actual_ratio", ridge=10)
     forecast = F.coalesce(model.predict(), 1 + F.col("long_run")).alias("forecast_ratio")
-    rows = histories.where(next_year == target_year).select("facility_id", "history_years", "last_ratio", "actual_ratio", forecast)
+    latest = histories.where(next_year == target_year)
+    rows = latest.select("facility_id", "history_years", "last_ratio", "actual_ratio", forecast)
     return Prediction(rows, _errors(rows, F.col("actual_ratio"), F.col("forecast_ratio"), F.col("last_ratio")))
 
 

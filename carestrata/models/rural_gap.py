@@ -56,11 +56,15 @@ def matched_gap(fact: DataFrame) -> DataFrame:
     no pairs are formed. `matched_rural` counts the rural hospitals that found a match, `share_remaining` is
     `matched_gap` over `raw_gap`, and each `<trait>_gap` shows what difference the matching has left.
     """
-    means = ["score", *CLASS_WIDTHS]
+    class_numbers = [F.floor(F.col(trait) / width).alias(f"{trait}_class") for trait, width in CLASS_WIDTHS.items()]
     classes = (
         _hospital_years(fact)
-        .groupBy("performance_year", "area_type", *(F.floor(F.col(t) / w).alias(f"{t}_class") for t, w in CLASS_WIDTHS.items()))
-        .agg(F.count("*").alias("hospitals"), *(F.avg(name).alias(name) for name in means), F.avg(F.pow("score", 2)).alias("square"))
+        .groupBy("performance_year", "area_type", *class_numbers)
+        .agg(
+            F.count("*").alias("hospitals"),
+            F.avg(F.pow("score", 2)).alias("square"),
+            *(F.avg(name).alias(name) for name in ("score", *CLASS_WIDTHS)),
+        )
     )
     hospitals, weight = F.col("hospitals"), F.col("weight")
 

@@ -29,8 +29,8 @@ def number_failures(bronze: DataFrame, feed: Feed) -> DataFrame:
 
     def verdict(field: Field) -> Column:
         text = feed.text(field.source)
-        failure = F.when(parse_as(text, field.dtype).isNull(), text)
-        return F.struct(F.lit(field.source).alias("column_name"), text.isNull().alias("absent"), failure.alias("failure"))
+        failure = F.when(parse_as(text, field.dtype).isNull(), text).alias("failure")
+        return F.struct(F.lit(field.source).alias("column_name"), text.isNull().alias("absent"), failure)
 
     numeric = [field for field in feed.fields if field.dtype in NUMBER_SHAPES]
     cells = bronze.select(F.inline(F.array(*map(verdict, numeric))))

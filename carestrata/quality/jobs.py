@@ -61,9 +61,8 @@ def strict_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver readmissions from faultless rows only; returns what became of every bronze row."""
     bronze = Dataset(spark, data_dir).bronze(READMISSION)
     outcomes = quarantine.load_strictly(Lakehouse.scratch(spark).silver, bronze)
-    return outcomes.select(
-        "readmission_bk_hash", "facility_id", "excess_readmission_ratio", "source_data", "load_timestamp", "outcome", "faults"
-    )
+    shown = ["facility_id", "excess_readmission_ratio", "source_data", "load_timestamp", "outcome", "faults"]
+    return outcomes.select(READMISSION.hash_column, *shown)
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

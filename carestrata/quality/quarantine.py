@@ -46,7 +46,8 @@ def load_strictly(layer: Layer, bronze: DataFrame) -> DataFrame:
     feed = READMISSION
     keyed = silver.keyed_rows(bronze, feed, "rescued_data").withColumn("faults", faults())
     checked = materialize(with_unique_keys(keyed, "row_id"))
-    winners = materialize(latest_per_key(checked.where("faults IS NULL"), [feed.hash_column], [*feed.precedence, "row_id"]))
+    faultless = checked.where("faults IS NULL")
+    winners = materialize(latest_per_key(faultless, [feed.hash_column], [*feed.precedence, "row_id"]))
     layer.replace(f"{feed.name}_quarantine", checked.where("faults IS NOT NULL").drop("row_id"))
     silver.store(layer, feed, silver.typed_rows(winners, feed))
 

@@ -23,7 +23,9 @@ SCHEMAS = {
         )
         for feed in FEEDS
     },
-    "landing_files": pa.schema({"file_name": pa.string(), "feed": pa.string(), "arrived_at": INSTANT, "content": pa.string()}),
+    "landing_files": pa.schema(
+        {"file_name": pa.string(), "feed": pa.string(), "arrived_at": INSTANT, "content": pa.string()}
+    ),
     "orders": pa.schema(
         {
             "o_orderkey": pa.int64(),
@@ -37,10 +39,12 @@ SCHEMAS = {
 }
 
 BAD_TEXT = [None, "", " ", "NA", "N/A", "n/a", " N/A", "N", "n", "*", "NULL", "null", "Too Few to Report", "a|b", "É 😀"]
-BAD_NUMBERS = ["1,234", "12.0", "15%", "NaN", "nan", "-NaN", "inf", "-Infinity", "-7", "0", "-0", "+3", " 8\t", "5d", "0x1p3"]
-BAD_NUMBERS += ["1", "1.00000001", "1e1", ".5", "2.", "٣", "\xa04"]
-BAD_DATES = ["2020-06-30", "6/30/2020", "02/30/2020", " 06/30/2020", "06/30/2020\n", "00000101", "+12020/06/30", "15000101"]
-NAMES = ["MT. KEL'S HEART-LUNG", "Mt.  Kel's Heart-Lung ", "MT KELS HEART-LUNG", "CLÍNICA ÑANDÚ", "CLINICA ÑANDU", "A", "AB"]
+BAD_NUMBERS = ["1,234", "12.0", "15%", "NaN", "nan", "-NaN", "inf", "-Infinity", "-7", "0", "-0", "+3", " 8\t"]
+BAD_NUMBERS += ["5d", "0x1p3", "1", "1.00000001", "1e1", ".5", "2.", "٣", "\xa04"]
+BAD_DATES = ["2020-06-30", "6/30/2020", "02/30/2020", " 06/30/2020", "06/30/2020\n"]
+BAD_DATES += ["00000101", "+12020/06/30", "15000101"]
+NAMES = ["MT. KEL'S HEART-LUNG", "Mt.  Kel's Heart-Lung ", "MT KELS HEART-LUNG"]
+NAMES += ["CLÍNICA ÑANDÚ", "CLINICA ÑANDU", "A", "AB"]
 NAMES += ['THE "OLD" WARD, INC', "THE OLD WARD, INC", "ST\xa0ORM", "ST ORM", "LONG " * 60, "LONG " * 59 + "LUNG"]
 RESCUED = ['{"Peer Group": "2"}', '{"a": null, "a": 1, "b": {"c": []}}', "{}", "[1]", "null", "", "x,y,z", "{'a': 1}"]
 RESCUED += ['{"a": 1} x', '{"a": 1}]', '{"a": 1},{"b": 2}', ' {"\\u00e9": 1} ']
@@ -65,7 +69,8 @@ def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
 def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Few keys, so that they collide; loads on the edges of days and years, so that time zones would show."""
     chance = random.Random(seed)
-    loads = [at(2017, 6, 30), at(2019, 12, 31, 23), at(2020), at(2020, 6, 30), at(2021), at(2022), at(2023), at(2025, 3, 1, 2)]
+    loads = [at(2017, 6, 30), at(2019, 12, 31, 23), at(2020), at(2020, 6, 30)]
+    loads += [at(2021), at(2022), at(2023), at(2025, 3, 1, 2)]
     tables = {"landing_files": _files(chance), "orders": _orders(chance)}
     for feed, count in zip(FEEDS, (2500, 160, 1200), strict=True):
         rows = [
@@ -86,7 +91,8 @@ def _cells(chance: random.Random, feed: Feed) -> dict:
     plausible = {"readmission": _result, "provider": _provider, "medicare": _region}[feed.name](chance)
     cells = {}
     for field, value in zip(feed.fields, plausible, strict=True):
-        dirt = BAD_TEXT + {"string": [f" {value}", str(value).lower()] * 4, "date": BAD_DATES * 2}.get(field.dtype, BAD_NUMBERS)
+        by_type = {"string": [f" {value}", str(value).lower()] * 4, "date": BAD_DATES * 2}
+        dirt = BAD_TEXT + by_type.get(field.dtype, BAD_NUMBERS)
         if field.dtype in ("int", "bigint"):
             dirt += ["99999999999", "9" * 20]
         cells[field.source] = chance.choice(dirt) if chance.random() < 0.08 else str(value)
@@ -144,13 +150,15 @@ def _provider(chance: random.Random) -> list:
 def _region(chance: random.Random) -> list:
     county = chance.randrange(20)
     state, state_code = ["QA", "ZA"][county % 2], f"{county % 2 + 1:02d}"
-    name = [f"{state}-Kel-Dor", f"{state}-Twin", "Nowhere", f"{state}-Twin"][county] if county < 4 else f"{state}-C{county}"
-    places = [("County", name, f"{state_code}{county:05d}")] * 12 + [("State", state, state_code), ("National", "National", "")]
+    odd_names = [f"{state}-Kel-Dor", f"{state}-Twin", "Nowhere", f"{state}-Twin"]
+    name = odd_names[county] if county < len(odd_names) else f"{state}-C{county}"
+    places = [("County", name, f"{state_code}{county:05d}")] * 12
+    places += [("State", state, state_code), ("National", "National", "")]
     dual, female = chance.choice([0.15, 0.25, round(chance.uniform(0.05, 0.5), 3)]), round(chance.uniform(0.4, 0.6), 3)
     return [
         chance.randrange(2017, 2025),
         *chance.choice(places),
-        chance.choice(["All", "All", "<65"]),
+        chance.choice(["All", "All", "All", "<65", ">=65"]),
         chance.randrange(900, 9000),
         chance.randrange(100, 1000),
         dual,
@@ -179,7 +187,8 @@ def _files(chance: random.Random) -> list[dict]:
             "unnamed.csv": [*names, "%"],
         }
         contents = {name: _file(chance, feed, header) for name, header in headers.items()}
-        contents |= {"copy.csv": contents["plain.csv"], "empty.csv": "", "blank.csv": "\ufeff \r\n\t\n", "header.csv": ",".join(names)}
+        contents |= {"copy.csv": contents["plain.csv"], "empty.csv": ""}
+        contents |= {"blank.csv": "﻿ \r\n\t\n", "header.csv": ",".join(names)}
         files += [
             {"file_name": name.replace(".csv", f"-{feed.name}.csv"), "feed": feed.name, "content": content}
             | {"arrived_at": chance.choice([at(2026, 3, 31, 23), at(2026, 4, 1), at(2026, 5, 1)])}
@@ -191,7 +200,8 @@ def _files(chance: random.Random) -> list[dict]:
 def _file(chance: random.Random, feed: Feed, header: list[str]) -> str:
     text = io.StringIO()
     text.write(chance.choice(["", "\ufeff", "\ufeff\r\n \n"]))
-    writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    ending, quoting = chance.choice(["\n", "\r\n"]), chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=ending, quoting=quoting)
     writer.writerow(header)
     for _ in range(30):
         cells = {name: (cell or "").replace("\n", "") for name, cell in _cells(chance, feed).items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -44,10 +45,11 @@ def assert_same_rows(actual: list[dict], wanted: list[dict], tolerance: float =
         return
     reals = {name for record in wanted for name, value in record.items() if isinstance(value, float)}
     names = sorted(wanted[0], key=lambda name: name in reals)
-    got, want = (sorted((tuple(row[name] for name in names) for row in side), key=_sort_key) for side in (actual, wanted))
+    got, want = (sorted(([row[name] for name in names] for row in side), key=_sort_key) for side in (actual, wanted))
     for left, right in zip(got, want, strict=True):
         if left != right:
-            differing = {name: (a, b) for name, a, b in zip(names, left, right, strict=True) if not _close(a, b, tolerance)}
+            cells = zip(names, left, right, strict=True)
+            differing = {name: (a, b) for name, a, b in cells if not _close(a, b, tolerance)}
             assert not differing, f"{differing} in {dict(zip(names, right, strict=True))}"
 
 
@@ -69,7 +71,7 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
-def _sort_key(row: tuple) -> list:
+def _sort_key(row: Sequence) -> list:
     def comparable(value):
         if isinstance(value, float):
             return (2, 0) if math.isnan(value) else (1, float(f"{value:.7g}"))

@@ -53,4 +53,5 @@ def test_types_of_any_kind(spark):
 
 def test_audit_stamp_replaces_the_origin_and_keeps_the_feed(spark):
     rows = spark.sql("VALUES ('provider', 'a.csv', now())").toDF("source_code", "source_data", "load_timestamp")
-    assert tuples(columns.with_audit_stamp(rows, "bronze.provider", at(2030))) == [("provider", "bronze.provider", at(2030))]
+    stamped = columns.with_audit_stamp(rows, "bronze.provider", at(2030))
+    assert tuples(stamped) == [("provider", "bronze.provider", at(2030))]

@@ -19,7 +19,8 @@ def test_distinct_estimates_are_close_at_every_grain(spark, data_dir):
     groups = defaultdict(list)
     for row in records(expected(data_dir, "clean_readmission")):
         if (state := row["state_code"]) is not None:
-            for group in [("state_year", state, row["load_timestamp"].year), ("state", state, None), ("all", None, None)]:
+            year = row["load_timestamp"].year
+            for group in [("state_year", state, year), ("state", state, None), ("all", None, None)]:
                 groups[group].append(row)
     found = tuples(JOBS["approx_distinct_facilities"](spark, data_dir))
     assert Counter(row[:3] for row in found) == Counter(groups.keys())
@@ -43,7 +44,8 @@ def test_ratio_benchmarks_are_real_ratios_of_nearly_the_right_rank(spark, data_d
         if None not in (*group, ratio) and math.isfinite(ratio):
             groups[group].append(ratio)
     found = tuples(JOBS["approx_ratio_quantiles"](spark, data_dir))
-    assert [row[:3] for row in found] == [(*group, point) for group in sorted(groups) for point in (10, 25, 50, 75, 90, 99)]
+    points = (10, 25, 50, 75, 90, 99)
+    assert [row[:3] for row in found] == [(*group, point) for group in sorted(groups) for point in points]
     for year, condition, point, count, estimate in found:
         ratios = groups[year, condition]
         assert count == len(ratios) and estimate in ratios
@@ -62,9 +64,10 @@ def test_heavy_keys_of_the_history(spark, data_dir):
 
 
 def test_heavy_values_among_far_more_values_than_a_summary_holds(spark):
-    value = "CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 4100 THEN 'early' WHEN id % 205 = 1 THEN 'light' ELSE string(id) END"
+    value = """CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 4100 THEN 'early'
+                    WHEN id % 205 = 1 THEN 'light' ELSE string(id) END"""
     found = tuples(sketches.heavy_values(spark.range(0, 400_000, 1, 9).selectExpr(f"{value} AS v"), ["v"]))
-    assert [(row[1], row[2]) for row in found] == [("early", pytest.approx(4059, abs=1000)), ("spread", pytest.approx(4000, abs=1000))]
+    assert {row[1]: row[2] for row in found} == pytest.approx({"early": 4059, "spread": 4000}, abs=1000)
 
 
 def test_column_profile(spark, data_dir):

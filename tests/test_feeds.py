@@ -18,8 +18,16 @@ from tests.support import assert_same_rows, records, tuples
 @pytest.mark.parametrize(
     ("feed", "delivered", "cleaned"),
     [
-        (READMISSION, {"measure_name": "x READM-30-HIP-KNEE-HRRP"}, {"condition_name": "Total Hip and/or Total Knee Arthroplasty"}),
-        (READMISSION, {"measure_name": "READM-30-HF-HRRP-V2-HRRP"}, {"condition_code": "HF-HRRP-V2", "condition_name": None}),
+        (
+            READMISSION,
+            {"measure_name": "x READM-30-HIP-KNEE-HRRP"},
+            {"condition_name": "Total Hip and/or Total Knee Arthroplasty"},
+        ),
+        (
+            READMISSION,
+            {"measure_name": "READM-30-HF-HRRP-V2-HRRP"},
+            {"condition_code": "HF-HRRP-V2", "condition_name": None},
+        ),
         (READMISSION, {"measure_name": "OTHER"}, {"condition_code": "", "condition_name": None}),
         (READMISSION, {"measure_name": "N/A"}, {"condition_code": None}),
         (READMISSION, {"end_date": "06/30/2023"}, {"performance_year": 2023}),
@@ -36,8 +44,16 @@ from tests.support import assert_same_rows, records, tuples
         (PROVIDER, {"cbsa_urbn_rrl_ind": "002"}, {"cbsa_urban_rural_ind": "002", "cbsa_urban_rural_ind_std": "R"}),
         (PROVIDER, {"cbsa_urbn_rrl_ind": "N"}, {"cbsa_urban_rural_ind": None, "cbsa_urban_rural_ind_std": "N"}),
         (PROVIDER, {"zip_cd": "", "prvdr_num": "010001"}, {"zip_code": "", "provider_number": "010001"}),
-        (MEDICARE, {"bene_geo_lvl": "COUNTY", "bene_geo_desc": "QA-Kel-Dor"}, {"state_code": "QA", "county_name": "Kel"}),
-        (MEDICARE, {"bene_geo_lvl": "County", "bene_geo_desc": "Unknown"}, {"state_code": "Unknown", "county_name": None}),
+        (
+            MEDICARE,
+            {"bene_geo_lvl": "COUNTY", "bene_geo_desc": "QA-Kel-Dor"},
+            {"state_code": "QA", "county_name": "Kel"},
+        ),
+        (
+            MEDICARE,
+            {"bene_geo_lvl": "County", "bene_geo_desc": "Unknown"},
+            {"state_code": "Unknown", "county_name": None},
+        ),
         (MEDICARE, {"bene_geo_lvl": "state", "bene_geo_desc": "NA"}, {"state_code": "NA", "geography_name": None}),
         (MEDICARE, {"bene_geo_lvl": "County ", "bene_geo_desc": "QA-Kel"}, {"state_code": None, "county_name": None}),
     ],
@@ -74,7 +90,8 @@ def test_a_missing_column_stops_the_build(spark):
 
 
 def test_variants_of_a_feed(spark):
-    rows = bronze(spark, READMISSION, {"start_date": "06/30/2020"}, {"end_date": "06/30/2020", "number_of_discharges": "1,2"})
+    only_start, only_end = {"start_date": "06/30/2020"}, {"end_date": "06/30/2020"}
+    rows = bronze(spark, READMISSION, only_start, only_end | {"number_of_discharges": "1,2"})
     assert silver.current_rows(rows, READMISSION).count() == 1
     assert silver.current_rows(rows, replace(READMISSION, unambiguous_key=True)).count() == 2
     with pytest.raises(PySparkException, match="not readable as int: 1,2"):

@@ -28,7 +28,8 @@ def evaluate(spark, function, values, dtype="string") -> list:
         ("int", {"12": 12, " 12\t": 12, "+007": 7, "12.0": None, "1,234": None, "1e2": None, "2147483648": None}),
         ("int", {"": None, "-": None, "\x0112": None, "\xa012": None, "١٢": None, None: None}),
         ("bigint", {"2147483648": 2147483648, "9" * 20: None}),
-        ("double", {"1e2": 100.0, ".5": 0.5, " 5. ": 5.0, " -INF ": -math.inf, "Infinity": math.inf, "1e400": math.inf}),
+        ("double", {"1e2": 100.0, ".5": 0.5, " 5. ": 5.0}),
+        ("double", {" -INF ": -math.inf, "Infinity": math.inf, "1e400": math.inf}),
         ("double", {"15%": None, "1,05": None, "5d": None, "1.5F": None, "0x1p3": None, "-NaN": None, ".": None}),
         ("float", {"1.00000001": 1.0, "1e39": math.inf}),
         ("date", dict.fromkeys(["07/01/2020", "2020/07/01", "20200701"], date(2020, 7, 1))),
@@ -61,7 +62,8 @@ def test_null_tokens_match_whole_cells_exactly(spark):
 
 def test_proper_case_starts_words_only_after_plain_spaces(spark):
     names = ["ST. MARY'S WINSTON-SALEM", "ÉCOLE\xa0DU  ÑU"]
-    assert evaluate(spark, lambda cell: text.in_case(cell, "proper"), names) == ["St. Mary's Winston-salem", "École\xa0du  Ñu"]
+    proper = evaluate(spark, lambda cell: text.in_case(cell, "proper"), names)
+    assert proper == ["St. Mary's Winston-salem", "École\xa0du  Ñu"]
 
 
 def test_comparable_forms(spark):
@@ -72,7 +74,8 @@ def test_comparable_forms(spark):
 def test_business_keys_skip_nulls_unless_unambiguous(spark):
     rows = spark.sql("VALUES ('a', NULL, 'b'), ('a', 'b', NULL), ('a|b', NULL, NULL), (NULL, NULL, NULL)")
     parts = [F.col(name) for name in rows.columns]
-    plain, safe = zip(*rows.select(keys.business_key(parts), keys.business_key(parts, unambiguous=True)).collect(), strict=True)
+    hashes = rows.select(keys.business_key(parts), keys.business_key(parts, unambiguous=True))
+    plain, safe = zip(*hashes.collect(), strict=True)
     assert list(plain) == [hashlib.md5(key).hexdigest() for key in (b"a|b", b"a|b", b"a|b", b"")]
     assert len(set(safe)) == 4
 
@@ -80,7 +83,8 @@ def test_business_keys_skip_nulls_unless_unambiguous(spark):
 def test_fields_survive_being_written_and_split(spark):
     chance = random.Random(3)
     records = [
-        ["".join(chance.choices('a ,"\\é', k=chance.randrange(5))) for _ in range(chance.randrange(1, 5))] for _ in range(150)
+        ["".join(chance.choices('a ,"\\é', k=chance.randrange(5))) for _ in range(chance.randrange(1, 5))]
+        for _ in range(150)
     ]
     records.append(['"x",' * 20_000, "end"])
     lines = io.StringIO()

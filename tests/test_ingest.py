@@ -32,7 +32,8 @@ def loader(lake, zone) -> BronzeLoader:
 
 
 def test_fields_bind_by_name_and_misfits_are_rescued(folder, loader):
-    (folder / "a 100%+.csv").write_text('\ufeff\r\n ID ,Name\r\n010, p \r\n \t\n2,"q, ""r""",extra\n3\n4,""\n5,a\rb\n ID ,Name', "utf-8")
+    untidy = '﻿\r\n ID ,Name\r\n010, p \r\n \t\n2,"q, ""r""",extra\n3\n4,""\n5,a\rb\n ID ,Name'
+    (folder / "a 100%+.csv").write_bytes(untidy.encode())
     (folder / "b.csv").write_text("NAME,Peer Group,id\ns,,6\nt,x,7\n")
     (folder / "c.csv.gz").write_bytes(gzip.compress(b"id\n8\n"))
     assert tuples(loader.run().select("id", "name", "rescued_data", "source_data", "source_code")) == [
@@ -77,7 +78,8 @@ def test_the_first_headers_fix_the_schema(lake, folder, zone):
     for columns in ([], ["ward"]):
         later = BronzeLoader(lake.bronze, zone, "visits", columns)
         assert later.columns == ["visit_id", "name"]
-    assert tuples(later.run().select("visit_id", "name", "rescued_data")) == [("1", "a", None), ("2", None, '{"ward":"w"}')]
+    rows = later.run().select("visit_id", "name", "rescued_data")
+    assert tuples(rows) == [("1", "a", None), ("2", None, '{"ward":"w"}')]
 
 
 def test_columns_may_not_shadow_lineage(lake, zone):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from carestrata import sql_definitions
@@ -17,13 +19,25 @@ OPEN_COLUMNS = {"readmission_sk", "provider_sk", "medicare_sk", "load_timestamp"
 TOLERANCES = {"gold_spending_gap": 1e-7}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The selected jobs' columns, rows and SQL results, computed side by side since each leaves most cores idle."""
+
+    def outcome(name: str):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, records(result), expected(data_dir, name)
+
+    tests = (item for item in request.session.items if item.originalname == test_job_matches_its_sql.__name__)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(outcome, name) for name in sorted({test.callspec.params["name"] for test in tests})}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    wanted = expected(data_dir, name)
-    result = JOBS[name](spark, data_dir)
-    assert [column for column in result.columns if column in wanted.column_names] == wanted.column_names
-    assert set(result.columns) - set(wanted.column_names) <= OPEN_COLUMNS
-    assert_same_rows(records(result), records(wanted), TOLERANCES.get(name, 1e-9))
+def test_job_matches_its_sql(outcomes, name):
+    columns, rows, wanted = outcomes[name].result()
+    assert [column for column in columns if column in wanted.column_names] == wanted.column_names
+    assert set(columns) - set(wanted.column_names) <= OPEN_COLUMNS
+    assert_same_rows(rows, records(wanted), TOLERANCES.get(name, 1e-9))
 
 
 @pytest.mark.parametrize("name", ["provider_history", "readmission_restatements"])

@@ -24,12 +24,17 @@ def result(spark, data_dir: str, job: str) -> pd.DataFrame:
     return JOBS[job](spark, data_dir).toArrow().to_pandas()
 
 
+def squared_errors(actual: pd.Series, *guesses) -> list[float]:
+    return [((guess - actual) ** 2).mean() for guess in guesses]
+
+
 def test_hospital_effects_solve_the_whole_penalized_problem(spark, data_dir):
     rows = table(data_dir, "rated_results", "condition_name")
     found = result(spark, data_dir, "hospital_adjusted_effects").set_index("facility_id").sort_index()
     hospitals = pd.get_dummies(rows.facility_id, dtype=float)
     assert list(found.index) == list(hospitals.columns)
-    design = np.hstack([hospitals, pd.get_dummies(rows.condition_name + rows.performance_year.astype(str), dtype=float)])
+    cells = pd.get_dummies(rows.condition_name + rows.performance_year.astype(str), dtype=float)
+    design = np.hstack([hospitals, cells])
     penalty = np.diag(5.0 * (np.arange(design.shape[1]) < len(found)))
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ rows.ratio)[: len(found)]
     assert found.adjusted_ratio.to_numpy() == pytest.approx(rows.ratio.mean() + effects, abs=1e-9)
@@ -59,11 +64,12 @@ def test_medicaid_lines_have_no_gradient_left(spark, data_dir):
         residuals = y - intercept - slope * x
         pull = residuals.clip(-0.01, 0.01)
         assert (pull.sum(), pull @ x) == pytest.approx((0, 0), abs=1e-6)
-        assert total_loss == pytest.approx(np.where(abs(residuals) <= 0.01, residuals**2 / 2, 0.01 * (abs(residuals) - 0.005)).sum())
+        losses = np.where(abs(residuals) <= 0.01, residuals**2 / 2, 0.01 * (abs(residuals) - 0.005))
+        assert total_loss == pytest.approx(losses.sum())
 
 
 def test_a_year_needs_three_counties_and_two_shares_for_a_line(spark):
-    points = [(2020, 0.1, 0.1), (2020, 0.2, 0.3), (2021, 0.1, 0.1), (2021, 0.1, 0.2), (2021, 0.1, 0.3), (2022, None, 0.1)]
+    points = [(2020, 0.1, 0.1), (2020, 0.2, 0.3), (2022, None, 0.1), *((2021, 0.1, y) for y in (0.1, 0.2, 0.3))]
     rows = inline_table(spark, points, "performance_year int, dual_eligible_pct double, acute_readmission_pct double")
     assert tuples(counties.medicaid_lines(rows)) == [(2020, 2, None, None, None), (2021, 3, None, None, None)]
 
@@ -83,7 +89,8 @@ def test_peer_clusters_are_settled_and_tighter_than_bands(spark, data_dir):
 
 
 def test_bootstrap_intervals_agree_with_normal_theory(spark, data_dir):
-    rows = table(data_dir, "gold_readmission_fact", "ratio").query("area_type != 'unknown' and condition_name != 'Unknown'")
+    rated = table(data_dir, "gold_readmission_fact", "ratio")
+    rows = rated.query("area_type != 'unknown' and condition_name != 'Unknown'")
     scores = rows.groupby(["condition_name", "area_type", "facility_id"]).ratio.mean()
     found = tuples(JOBS["bootstrap_rural_gap"](spark, data_dir))
     assert [row[0] for row in found] == sorted(set(rows.condition_name))
@@ -106,10 +113,12 @@ def test_matching_removes_what_size_and_medicaid_explain(spark):
     mix = {("rural", 20, 0.31): 6, ("rural", 300, 0.11): 2, ("rural", 25, 0.31): 1, ("rural", 5000, None): 1}
     mix |= {("urban", 20, 0.31): 2, ("urban", 300, 0.11): 9, ("urban", 20, 0.11): 4, ("unknown", 20, 0.31): 3}
     hospitals = [traits for traits, count in mix.items() for _ in range(count)]
-    ratios = [0.9 + 0.02 * (area == "rural") + 0.1 * (beds < 100) + 0.05 * (dual == 0.31) for area, beds, dual in hospitals]
+    ratios = [
+        0.9 + 0.02 * (area == "rural") + 0.1 * (beds < 100) + 0.05 * (dual == 0.31) for area, beds, dual in hospitals
+    ]
     fact = inline_table(
         spark,
-        [(str(i), 2020, "Pneumonia", 10, ratio, *traits) for i, (ratio, traits) in enumerate(zip(ratios, hospitals, strict=True))],
+        [(str(i), 2020, "Pneumonia", 10, ratios[i], *traits) for i, traits in enumerate(hospitals)],
         "facility_id string, performance_year int, condition_name string, number_of_discharges int, ratio double, "
         "area_type string, bed_count int, dual_eligible_pct double",
     )
@@ -132,16 +141,16 @@ def test_matching_starts_from_the_plain_gap(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "scope", "key", "predicted"),
+    ("job", "source", "years", "key", "predicted"),
     [
-        ("excess_risk_model", "gold_readmission_fact", "performance_year >= 2023", ["readmission_bk_hash"], "excess_probability"),
-        ("next_year_ratio_forecast", "gold_hospital_scorecard", "performance_year == 2023", ["facility_id"], "forecast_ratio"),
-        ("county_rate_imputation", "county_years", "county_code == county_code", ["county_code", "performance_year"], "estimated_rate"),
+        ("excess_risk_model", "gold_readmission_fact", ">= 2023", ["readmission_bk_hash"], "excess_probability"),
+        ("next_year_ratio_forecast", "gold_hospital_scorecard", "== 2023", ["facility_id"], "forecast_ratio"),
+        ("county_rate_imputation", "county_years", "< inf", ["county_code", "performance_year"], "estimated_rate"),
     ],
 )
-def test_every_row_in_scope_gets_a_prediction(spark, data_dir, job, source, scope, key, predicted):
-    found = result(spark, data_dir, job)
-    assert sorted(found[key].values.tolist()) == sorted(table(data_dir, source).query(scope)[key].values.tolist())
+def test_every_row_in_scope_gets_a_prediction(spark, data_dir, job, source, years, key, predicted):
+    found, in_scope = result(spark, data_dir, job), table(data_dir, source).query(f"performance_year {years}")
+    assert sorted(found[key].values.tolist()) == sorted(in_scope[key].values.tolist())
     assert np.isfinite(found[predicted]).all()
     assert predicted == "forecast_ratio" or found[predicted].between(0, 1).all()
 
@@ -150,8 +159,9 @@ def test_excess_risk_beats_the_base_rate_without_seeing_later_labels(spark, samp
     fact = materialize(Dataset(spark, sample_dir).fact)
     rows, errors = prediction.excess_risk(fact)
     tested = rows.dropna().toPandas()
-    base_rate = table(sample_dir, "gold_readmission_fact", "is_excess").query("performance_year <= 2022").is_excess.mean()
-    error, baseline = (((guess - tested.is_excess) ** 2).mean() for guess in (tested.excess_probability, base_rate))
+    labelled = table(sample_dir, "gold_readmission_fact", "is_excess")
+    base_rate = labelled.query("performance_year <= 2022").is_excess.mean()
+    error, baseline = squared_errors(tested.is_excess, tested.excess_probability, base_rate)
     assert tuple(errors.first()) == pytest.approx((len(tested), error, baseline)) and error < 0.95 * baseline
     flipped = prediction.excess_risk(fact.withColumn("is_excess", F.expr("is_excess != (performance_year > 2022)")))
     assert_same_rows(records(flipped.rows), records(rows.drop("is_excess")))
@@ -161,7 +171,7 @@ def test_forecast_beats_the_last_ratio_without_seeing_the_target_year(spark, sam
     scorecard = materialize(Dataset(spark, sample_dir).scorecard)
     rows, errors = prediction.ratio_forecast(scorecard)
     tested = rows.dropna().toPandas()
-    error, baseline = (((tested[guess] - tested.actual_ratio) ** 2).mean() for guess in ("forecast_ratio", "last_ratio"))
+    error, baseline = squared_errors(tested.actual_ratio, tested.forecast_ratio, tested.last_ratio)
     assert tuple(errors.first()) == pytest.approx((len(tested), error, baseline)) and error < 0.9 * baseline
     blind = prediction.ratio_forecast(scorecard.where("performance_year < 2024"))
     assert_same_rows(records(blind.rows), records(rows.drop("actual_ratio")))
@@ -176,7 +186,7 @@ def test_imputation_beats_the_mean_without_seeing_held_out_rates(spark, sample_d
     county_years = materialize(Dataset(spark, sample_dir).county_years)
     rows, errors = prediction.imputed_rates(county_years)
     tested, training = (rows.where(F.col("row_role") == role).toPandas() for role in ("held_out", "training"))
-    error, baseline = (((guess - tested.observed_rate) ** 2).mean() for guess in (tested.estimated_rate, training.observed_rate.mean()))
+    error, baseline = squared_errors(tested.observed_rate, tested.estimated_rate, training.observed_rate.mean())
     assert tuple(errors.first()) == pytest.approx((len(tested), error, baseline)) and error < 0.5 * baseline
     changed = F.expr("acute_readmission_pct * IF(performance_year % 4 = 0, 3, 1)")
     misled = prediction.imputed_rates(county_years.withColumn("acute_readmission_pct", changed))

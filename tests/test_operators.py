@@ -30,16 +30,25 @@ def frame(spark, rows, schema):
 
 
 def test_latest_row_wins_whole_and_nulls_lose(spark):
-    rows = frame(spark, [("k", 1, "z"), ("k", 2, None), ("k", None, "z"), (None, 1, "a"), (None, 1, "b")], "k string, t int, _place string")
+    values = [("k", 1, "z"), ("k", 2, None), ("k", None, "z"), (None, 1, "a"), (None, 1, "b")]
+    rows = frame(spark, values, "k string, t int, _place string")
     assert tuples(latest_per_key(rows, ["k"], ["t", "_place"])) == [(None, 1, "b"), ("k", 2, None)]
 
 
 def test_merge_replaces_only_beaten_rows(spark):
-    schema = "k string, t int, origin string, n int"
-    stored = frame(spark, [("kept", 1, "old", 1), ("beaten", None, "old", 1), ("tied", 1, "old", 1), ("newer", 3, "old", 1)], schema)
-    incoming = frame(spark, [("added", 1, "new", 1), ("beaten", 0, "new", 1), ("tied", 1, "new", 1), ("newer", 2, "new", 1)], schema)
+    def side(origin: str, **times):
+        return frame(spark, [(key, t, origin, 1) for key, t in times.items()], "k string, t int, origin string, n int")
+
+    stored = side("old", kept=1, beaten=None, tied=1, newer=3)
+    incoming = side("new", added=1, beaten=0, tied=1, newer=2)
     merged = merge_latest(stored, incoming, "k", ["t"], {"n": lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)})
-    assert tuples(merged.drop("t")) == [("added", "new", 1), ("beaten", "new", 2), ("kept", "old", 1), ("newer", "old", 2), ("tied", "old", 2)]
+    assert tuples(merged.drop("t")) == [
+        ("added", "new", 1),
+        ("beaten", "new", 2),
+        ("kept", "old", 1),
+        ("newer", "old", 2),
+        ("tied", "old", 2),
+    ]
 
 
 def test_lookups_keep_unmatched_rows_and_match_nulls_only_on_request(spark):
@@ -54,13 +63,16 @@ def test_lookups_keep_unmatched_rows_and_match_nulls_only_on_request(spark):
 def tied_values() -> list[tuple]:
     chance = random.Random(5)
     values = [None, 0.0, -0.0, 1.0, 1.0, 1.0, -1e300, 1e300]
-    return [("lone", 4.0), *((chance.choice(["a", "a", "b", None]), chance.choice([*values, *[chance.gauss(0, 9)] * 9])) for _ in range(600))]
+    groups = chance.choices(["a", "a", "b", None], k=600)
+    return [("lone", 4.0), *((group, chance.choice([*values, *[chance.gauss(0, 9)] * 9])) for group in groups)]
 
 
 def test_running_totals_equal_counting(spark, tied_values):
     def figures(group, value):
         peers = [other for name, other in tied_values if name == group and other is not None]
-        return (None,) * 3 if value is None else (peers.count(value), sum(other <= value for other in peers), len(peers))
+        if value is None:
+            return None, None, None
+        return peers.count(value), sum(other <= value for other in peers), len(peers)
 
     found = tuples(with_running_totals(frame(spark, tied_values, "g string, v double"), ["g"], "v", {"n": F.lit(1)}))
     assert len(found) == len(tied_values)
@@ -190,7 +202,8 @@ def test_clusters_find_separate_blobs_whatever_the_partitioning(spark):
     chance = random.Random(13)
     points = [(blob, blob * 10 + chance.random(), chance.random()) for blob in range(3) for _ in range(20 + 10 * blob)]
     rows = frame(spark, points, "blob int, x double, y double")
-    found = [tuples(with_clusters(rows.repartition(n), ["x", "y"], 3).select("blob", "cluster_id").distinct()) for n in (1, 5)]
+    clustered = (with_clusters(rows.repartition(count), ["x", "y"], 3) for count in (1, 5))
+    found = [tuples(result.select("blob", "cluster_id").distinct()) for result in clustered]
     assert found == [[(0, 0), (1, 1), (2, 2)]] * 2
 
 

@@ -23,7 +23,8 @@ def after_loading(data_dir: str, name: str, *, with_history: bool) -> list[dict]
             f"""CREATE TABLE all_{feed.name} AS
                 SELECT * FROM raw_{feed.name} WHERE {with_history}
                 UNION ALL
-                SELECT loaded.* EXCLUDE (is_rescued), arrived_at FROM loaded JOIN landing_files ON file_name = source_data;
+                SELECT loaded.* EXCLUDE (is_rescued), arrived_at
+                FROM loaded JOIN landing_files ON file_name = source_data;
                 CREATE OR REPLACE VIEW raw_{feed.name} AS SELECT * FROM all_{feed.name}"""
         )
     return records(connection.sql(sql_definitions.statement(name)).to_arrow_table())
@@ -62,7 +63,9 @@ def test_a_full_refresh_holds_history_and_delivery(spark, data_dir):
     assert_same_rows(records(result), [{name: row[name] for name in result.columns} for row in wanted])
 
 
-@pytest.mark.parametrize(("job", "layer", "columns"), [("setup_layers_and_tables", "silver", 70), ("table_declared_schema", "bronze", 63)])
+@pytest.mark.parametrize(
+    ("job", "layer", "columns"), [("setup_layers_and_tables", "silver", 70), ("table_declared_schema", "bronze", 63)]
+)
 def test_declared_tables_are_described_as_stored(spark, data_dir, job, layer, columns):
     described = records(JOBS[job](spark, data_dir))
     assert len(described) == columns

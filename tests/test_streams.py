@@ -88,16 +88,19 @@ def test_merging_in_any_order_equals_a_rebuild(spark, lake, messy_dir):
 
 
 def test_each_high_ratio_raises_one_alert(spark, lake, deliver, monkeypatch):
-    providers = bronze(spark, PROVIDER, {"prvdr_num": "1", "cbsa_urbn_rrl_ind": "002"}, {"prvdr_num": "2", "cbsa_urbn_rrl_ind": "U"})
+    rural, urban = {"prvdr_num": "1", "cbsa_urbn_rrl_ind": "002"}, {"prvdr_num": "2", "cbsa_urbn_rrl_ind": "U"}
+    providers = bronze(spark, PROVIDER, rural, urban)
     alerts = ExcessAlerts(lake.gold, silver.current_rows(providers, PROVIDER))
 
     def results(*ratios):
-        return deliver(READMISSION, *(RESULT | {"facility_id": i, "excess_readmission_ratio": r} for r in ratios for i in "12"))
+        rows = (RESULT | {"facility_id": i, "excess_readmission_ratio": ratio} for ratio in ratios for i in "12")
+        return deliver(READMISSION, *rows)
 
     stream = results("1.1", "1.10", "1.0999", "inf", "NaN")
     run_into_a_stop(monkeypatch, AppendTable, "_add_partitions", lambda: alerts.start(stream))
     alerts.start(results(" 1.1", "1.25", "0.9")).awaitTermination()
-    assert tuples(alerts.table.read().select("facility_id", "excess_readmission_ratio")) == [("1", pytest.approx(1.1)), ("1", 1.25)]
+    raised = alerts.table.read().select("facility_id", "excess_readmission_ratio")
+    assert tuples(raised) == [("1", pytest.approx(1.1)), ("1", 1.25)]
 
 
 def test_the_monitor_counts_late_rows_and_survives_a_stop(lake, deliver, monkeypatch):

@@ -35,7 +35,8 @@ def test_a_snapshot_is_replaced_by_name_and_may_read_itself(spark, lake):
     first = table.replace(things(spark, "('a', 1)").selectExpr("0 AS other", "number", "name"))
     table.replace(table.read().selectExpr("name", "number + 1 AS number"))
     assert tuples(first) == [("a", 1)]
-    assert tuples(spark.table(table.name)) == tuples(declare(in_new_catalog(lake.silver), SnapshotTable).read()) == [("a", 2)]
+    again = declare(in_new_catalog(lake.silver), SnapshotTable)
+    assert tuples(spark.table(table.name)) == tuples(again.read()) == [("a", 2)]
     assert [tuples(spark.read.parquet(folder.path)) for folder in lake.superseded()] == [[("a", 1)]]
 
 
@@ -69,7 +70,8 @@ def test_an_append_counts_once_and_only_when_complete(spark, lake):
         table.append(failing(spark), 1)
     assert tuples(table.read()) == tuples(spark.read.parquet(table.root.path)) == [("a", 1, 0)]
     table.append(things(spark, "('b', 2)"), 1)
-    assert tuples(table.read()) == tuples(declare(in_new_catalog(lake.bronze), AppendTable).read()) == [("a", 1, 0), ("b", 2, 1)]
+    again = declare(in_new_catalog(lake.bronze), AppendTable)
+    assert tuples(table.read()) == tuples(again.read()) == [("a", 1, 0), ("b", 2, 1)]
 
 
 def test_a_batch_replaces_only_its_partitions(spark, lake):
