@@ -8,7 +8,6 @@ its size is bounded by the six conditions and four-digit years, however many hos
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.gold import rated_results
-from carestrata.sources.inline import inline_table
+from carestrata.sources.inline import constant, inline_table
 from carestrata.sources.scratch import materialize
 
 _CELL = ["condition_name", "performance_year"]
@@ -79,7 +78,7 @@ def adjusted_ratios(readmissions: DataFrame, penalty: float = 5.0) -> DataFrame:
 
 def _level_sum(levels: np.ndarray) -> Column:
     """The sum of the levels over a hospital's rows."""
-    vector = F.from_json(F.lit(json.dumps(levels.tolist())), "array<double>")
+    vector = constant(levels.tolist(), "array<double>")
     return F.aggregate("cells", F.lit(0.0), lambda total, entry: total + entry["n"] * F.get(vector, entry["cell"]))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carestrata.analytics.rural import SIDES, hospital_scores, on_side, score_gap, side_sizes
 from carestrata.feeds.readmission import CONDITION_NAMES
 from carestrata.functions.measures import positive, weighted_mean
-from carestrata.operators.ranking import shuffle_width
+from carestrata.operators.partitioning import spread_for_copies
 from carestrata.plans.gold import UNKNOWN_CONDITION
 from carestrata.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def bootstrap_intervals(results: DataFrame, resamples: int = 400, confidence: fl
     scores = materialize(hospital_scores(results.where(F.col("condition_name") != UNKNOWN_CONDITION), "condition_name"))
     observed = scores.groupBy("condition_name").agg(*side_sizes(), score_gap().alias("gap"))
     draws = (
-        scores.repartition(shuffle_width(scores), "facility_id")
+        spread_for_copies(scores, resamples)
         .withColumn("hospital", F.xxhash64(F.lit(seed), "facility_id", "condition_name"))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("times", _poisson(F.xxhash64("hospital", "resample")))

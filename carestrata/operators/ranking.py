@@ -18,18 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
+from carestrata.operators.partitioning import shuffle_width
 
 SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 8192
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def even_slices(rows: DataFrame, value: str) -> Bucketizer:
     """A transformer that adds `SLICE`, cutting the range of a numeric column into parts with about equal rows."""
     count = min(_SLICES_PER_TASK * shuffle_width(rows), _MOST_SLICES)

@@ -5,18 +5,24 @@ distance k agrees with the target on everything outside some k segments. Each ta
 one signature per choice of k blanked segments, and each probe looks up the signatures it would have if those
 segments had grown or shrunk. Texts meet only if they agree on nearly all their characters, so a common word
 such as "HOSPITAL" makes no large bucket, and a long text has no more signatures than a short one.
+
+Texts that differ only in a short stretch, like the numbered campuses of a network, still share a bucket. Such
+a bucket is divided further: its texts meet only if deleting up to k characters from each makes what they have
+inside the blanks equal.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.ranking import shuffle_width
+from carestrata.operators.joins import lookup_join
+from carestrata.operators.partitioning import spread_for_copies
+from carestrata.sources.inline import constant
+from carestrata.sources.scratch import materialize
 
 
 def edit_distance_join(
@@ -26,40 +32,67 @@ def edit_distance_join(
     text: str,
     max_distance: int = 2,
     segments: int = 12,
+    crowded_above: int = 100,
 ) -> DataFrame:
     """All distinct pairs of texts that agree in `blocks` and lie within the Levenshtein distance.
 
     Returns the blocks, `probe_text`, `target_text` and `edit_distance`. Nulls match nothing. A probe costs
-    about ten times as much as a target, so `probes` should be the smaller side.
+    about ten times as much as a target, so `probes` should be the smaller side. A bucket is divided if both
+    sides have more than `crowded_above` texts in it; like `segments`, this only steers the work.
     """
-    if not 0 <= max_distance <= segments:
-        raise ValueError("the distance must lie between 0 and the number of segments")
-    choices = list(combinations(range(segments), max_distance))
+    if not 0 <= max_distance < segments:
+        raise ValueError("the distance must be at least 0 and less than the number of segments")
     changes = product(range(-max_distance, max_distance + 1), repeat=max_distance)
     growths = [growth for growth in changes if sum(map(abs, growth)) <= max_distance]
+    asking = _signed(probes.select(*blocks, F.col(text).alias("probe_text")), growths, segments)
+    filed = _signed(targets.select(*blocks, F.col(text).alias("target_text")), [(0,) * max_distance], segments)
 
-    def signed(rows: DataFrame, name: str, allowed_growths: Sequence[tuple[int, ...]]) -> DataFrame:
-        masks = [{"blank": blank, "growth": growth} for blank in choices for growth in allowed_growths]
-        mask = F.inline(F.from_json(F.lit(json.dumps(masks)), "array<struct<blank:array<int>,growth:array<int>>>"))
-        texts = rows.select(*blocks, F.col(text).alias(name)).dropna().distinct()
-        masked = texts.repartition(shuffle_width(texts), name).select("*", mask)
-        return masked.selectExpr(*blocks, name, f"{_signature(name, max_distance, segments)} AS signature")
+    def large_buckets(side: DataFrame) -> DataFrame:
+        return materialize(side.groupBy("signature").count().where(F.col("count") > crowded_above).drop("count"))
 
-    filed = signed(targets, "target_text", [(0,) * max_distance])
-    met = signed(probes, "probe_text", growths).join(filed.hint("merge"), ["signature", *blocks])
-    candidates = met.drop("signature").distinct()
+    crowded = large_buckets(filed)
+    if not crowded.isEmpty():
+        crowded = large_buckets(lookup_join(asking, crowded, ["signature"], "left_semi"))
+        asking, filed = (_divided(side, crowded, max_distance) for side in (asking, filed))
+    # Spark's size estimate overlooks the many signatures per text, and might broadcast a side that is too large.
+    met = asking.join(filed.hint("merge"), ["signature", *blocks]).select(*blocks, "probe_text", "target_text")
     distance = F.levenshtein("probe_text", "target_text", max_distance)
-    return candidates.withColumn("edit_distance", distance).where("edit_distance >= 0")
-
-
-def _signature(text: str, blanks: int, segments: int) -> str:
-    """SQL for the hash of what lies outside the `blank` segments once each has changed by its `growth`."""
-    target_length = " - ".join([f"length({text})", *(f"growth[{i}]" for i in range(blanks))])
-    pieces, start, shift = [], "0", "0"
-    for i in range(blanks):
-        end = f"blank[{i}] * ({target_length}) DIV {segments} + {shift}"
-        pieces.append(f"substring({text}, int({start} + 1), int({end} - ({start})))")
-        shift += f" + growth[{i}]"
-        start = f"(blank[{i}] + 1) * ({target_length}) DIV {segments} + {shift}"
-    pieces.append(f"substring({text}, int({start} + 1))")
-    return f"xxhash64({target_length}, blank, {', '.join(pieces)})"
+    return met.withColumn("edit_distance", distance).where("edit_distance >= 0").distinct()
+
+
+def _signed(rows: DataFrame, growths: Sequence[tuple[int, ...]], segments: int) -> DataFrame:
+    """One row per text, choice of blanked segments and growth of those segments. The text is the last column.
+
+    The blocks and what lies outside the blanks are hashed into `signature`; what lies inside is `blanked`.
+    """
+    *blocks, text = rows.columns
+    blanks = len(growths[0])
+    choices = product(combinations(range(segments), blanks), growths)
+    masks = [{"blank": blank, "growth": growth} for blank, growth in choices]
+    texts = spread_for_copies(materialize(rows.dropna().distinct()), len(masks))
+    masked = texts.select("*", F.inline(constant(masks, "array<struct<blank:array<int>,growth:array<int>>>")))
+
+    def grown_by(count: int) -> str:
+        return " + ".join(["0", *(f"growth[{i}]" for i in range(count))])
+
+    # The places at which the text passes into and out of a blank, from the length that the target must have.
+    length = f"(length({text}) - ({grown_by(blanks)}))"
+    edges = [
+        f"int((blank[{i}] + {end}) * {length} DIV {segments} + {grown_by(i + end)})"
+        for i in range(blanks)
+        for end in (0, 1)
+    ]
+    spans = zip(["0", *edges], [*edges, f"length({text})"], strict=True)
+    pieces = [F.expr(f"substring({text}, {start} + 1, {stop} - {start})") for start, stop in spans]
+    signature = F.xxhash64(*blocks, F.expr(length), "blank", *pieces[::2])
+    return masked.select(*rows.columns, signature.alias("signature"), F.concat(*pieces[1::2]).alias("blanked"))
+
+
+def _divided(signed: DataFrame, crowded: DataFrame, deletions: int) -> DataFrame:
+    """Replace each crowded signature by one per way of deleting up to `deletions` blanked characters."""
+    rows = lookup_join(signed, crowded.withColumn("place", F.lit(0)), ["signature"])
+    for _ in range(deletions):
+        rows = rows.withColumn("place", F.explode_outer(F.sequence("place", F.length("blanked"))))
+        rows = rows.withColumn("blanked", F.overlay("blanked", F.lit(""), F.col("place") + 1, 1))
+    # The other rows have no place, which keeps them single and leaves only their signature to be hashed.
+    return rows.withColumn("signature", F.xxhash64("signature", "blanked"))

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.ranking import SLICE, accumulate, shuffle_width
+from carestrata.operators.partitioning import shuffle_width
+from carestrata.operators.ranking import SLICE, accumulate
 from carestrata.sources.scratch import materialize
 
 

@@ -1,17 +1,22 @@
-"""Small tables made of settings, such as code lists or a model's parameters."""
+"""Settings, such as code lists or a model's parameters, as constants of a plan."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def constant(values: list, dtype: ArrayType | str) -> Column:
+    """A list of texts, numbers or records, handed to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values)), dtype)
+
+
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Rows of text and numbers as a constant of the plan, so that reading them starts no Python worker."""
+    """A small table of texts and numbers. Reading it starts no Python worker."""
     row_type = StructType.fromDDL(schema)
-    document = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(document), ArrayType(row_type))))
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, ArrayType(row_type))))

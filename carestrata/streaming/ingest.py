@@ -74,9 +74,7 @@ class BronzeLoader:
         """Start loading the files not loaded before. `after_batch` is told the id of each stored batch."""
 
         def append(lines: DataFrame, batch_id: int) -> None:
-            batch = CsvBatch(lines, self.columns, self.zone.arrivals)
-            self.table.append(batch.rows().withColumn("source_code", F.lit(self.feed)), batch_id)
-            self.file_log.append(batch.files, batch_id)
+            self._store(lines, batch_id)
             if after_batch:
                 after_batch(batch_id)
 
@@ -87,6 +85,15 @@ class BronzeLoader:
         self.start(files_per_batch).awaitTermination()
         return self.table.read()
 
+    def _store(self, lines: DataFrame, batch_id: int) -> None:
+        if self.file_log.has_batch(batch_id):
+            # The log is written last, so at most its entry in the catalog is still missing.
+            self.file_log.declare()
+            return
+        batch = CsvBatch(lines, self.columns, self.zone.arrivals)
+        self.table.append(batch.rows().withColumn("source_code", F.lit(self.feed)), batch_id)
+        self.file_log.append(batch.files, batch_id)
+
 
 def _schema_file(layer: Layer, feed: str) -> Location:
     return layer.root / f"{feed}/{_SCHEMA_FILE}"

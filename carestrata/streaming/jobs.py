@@ -125,13 +125,13 @@ def _loaded_twice(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def _break_off_and_resume(loader: BronzeLoader) -> None:
-    """Stop at the most delicate moment: a batch is stored, but the stream hasn't recorded that yet."""
+    """Stop after one file, at the most delicate moment: it is stored, but the stream hasn't recorded that yet."""
 
     def stop(batch_id: int) -> None:
         raise PlannedStop(f"{loader.feed} load stopped in batch {batch_id}")
 
     try:
-        loader.start(after_batch=stop).awaitTermination()
+        loader.start(files_per_batch=1, after_batch=stop).awaitTermination()
     except StreamingQueryException as error:
         if PlannedStop.__name__ not in str(error):
             raise

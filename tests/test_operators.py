@@ -135,8 +135,11 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_distance", "segments"), [(2, 12), (2, 3), (1, 12), (3, 5), (0, 4)])
-def test_edit_distance_join_misses_nothing(spark, max_distance, segments):
+@pytest.mark.parametrize(
+    ("max_distance", "segments", "crowded_above"),
+    [(2, 12, 100), (2, 3, 100), (1, 12, 100), (3, 5, 100), (0, 4, 0), (2, 5, 0), (1, 3, 1)],
+)
+def test_edit_distance_join_misses_nothing(spark, max_distance, segments, crowded_above):
     chance = random.Random(11)
 
     def mistyped(text: str) -> str:
@@ -149,10 +152,19 @@ def test_edit_distance_join_misses_nothing(spark, max_distance, segments):
     probes, targets = ({(chance.choice("xxy"), mistyped(text)) for text in originals * 10} for _ in range(2))
     pairs = ((b, p, t, levenshtein(p, t)) for (b, p), (block, t) in product(probes, targets) if b == block)
     sides = (frame(spark, [*side, (None, "a"), ("x", None)], "block string, name string") for side in (probes, targets))
-    found = edit_distance_join(*sides, ["block"], "name", max_distance, segments)
+    found = edit_distance_join(*sides, ["block"], "name", max_distance, segments, crowded_above)
     assert tuples(found) == sorted(pair for pair in pairs if pair[3] <= max_distance)
 
 
+def test_numbered_campuses_are_matched_exactly(spark):
+    network = "A HEALTH NETWORK WITH A RATHER LONG NAME, AND ITS OUTLYING CAMPUS NUMBER "
+    numbers = [str(number) for number in random.Random(17).sample(range(10**5, 10**7), 900)]
+    probes, targets = numbers[:300], numbers[250:]
+    sides = (frame(spark, [(network + number,) for number in side], "name string") for side in (probes, targets))
+    pairs = ((network + p, network + t, levenshtein(p, t)) for p, t in product(probes, targets))
+    assert tuples(edit_distance_join(*sides, [], "name")) == sorted(pair for pair in pairs if pair[2] <= 2)
+
+
 def test_least_squares_with_constant_and_collinear_features(spark):
     chance = np.random.default_rng(1)
     a, year = chance.normal(size=50), chance.integers(2015, 2025, 50).astype(float)
