@@ -71,7 +71,10 @@ def build_dashboard(lake: Lakehouse) -> None:
 
 
 def follow_bronze(lake: Lakehouse) -> None:
-    """Bring the streamed tables up to date with the bronze batches that they haven't seen."""
+    """Bring the streamed tables up to date with the bronze batches that they haven't seen.
+
+    Alerts go by the silver providers as they are now, so build those first.
+    """
     streams = {feed: bronze_table(lake.bronze, feed.name, feed.sources).stream() for feed in FEEDS}
     alerts = ExcessAlerts(lake.gold, silver.declare_table(lake.silver, PROVIDER).read())
     queries = [

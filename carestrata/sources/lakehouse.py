@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.sources.scratch import new_folder
 from carestrata.sources.storage import Location
-from carestrata.sources.tables import SnapshotTable, Table, superseded_folders
+from carestrata.sources.tables import SnapshotTable, Table, newest_version, superseded_folders
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -35,6 +35,13 @@ class Layer:
         self.create()
         return kind(f"{self.database}.{_identifier(name)}", self.root / name, schema, **constraints).declare()
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a replaced table, even in a session whose catalog has never heard of it."""
+        version = newest_version(self.root / name)
+        if version is None:
+            raise FileNotFoundError(f"no table {name} has been written under {self.root.path}")
+        return self.root.spark.read.parquet(version.path)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole contents of a table and return them as stored."""
         return self.declare(SnapshotTable, name, rows.schema).replace(rows)

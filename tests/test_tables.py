@@ -40,6 +40,14 @@ def test_a_snapshot_is_replaced_by_name_and_may_read_itself(spark, lake):
     assert [tuples(spark.read.parquet(folder.path)) for folder in lake.superseded()] == [[("a", 1)]]
 
 
+def test_a_layer_reads_its_tables_without_the_catalog(spark, lake):
+    with pytest.raises(FileNotFoundError):
+        lake.gold.read("things")
+    for values in ("('a', 1)", "('b', 2)"):
+        lake.gold.replace("things", things(spark, values))
+    assert tuples(in_new_catalog(lake.gold).read("things")) == [("b", 2)]
+
+
 def test_refused_and_failed_writes_leave_a_snapshot_as_it_was(spark, lake):
     table = declare(lake.silver, SnapshotTable, required=("name",), unique=("number",))
     table.replace(things(spark, "('a', 1)"))
