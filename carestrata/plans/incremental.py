@@ -49,7 +49,10 @@ class MergedSilver:
         return self.table.read().select(*names)
 
     def merge(self, bronze: DataFrame, batch_id: int) -> None:
-        """Insert new keys and replace beaten rows. A batch id that was merged before changes nothing."""
+        """Insert new keys and replace beaten rows.
+
+        A batch id that was merged before changes nothing, so all ids must come from one stream or one caller.
+        """
         if self.table.has_batch(batch_id):
             # The earlier attempt may have stopped before it told the catalog.
             self.table.declare()

@@ -63,11 +63,9 @@ def ingest_incremental(spark: SparkSession, data_dir: str, second_wave: datetime
 
 
 def ingest_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spending file's bronze rows after a load, and after the same files were sent and loaded again."""
-    files = Dataset(spark, data_dir).archive.where(F.col("feed") == MEDICARE.name)
-    loader = _loader(land_archive(files), MEDICARE)
+    """Each spending file's bronze rows after a load, and after another load of the same folder."""
+    loader = _loader(_landed(Dataset(spark, data_dir), MEDICARE), MEDICARE)
     first = materialize(loader.run().groupBy("source_data").agg(F.count("*").alias("rows_after_load")))
-    loader.zone.unpack(files)
     second = loader.run().groupBy("source_data").agg(F.count("*").alias("rows_after_rerun"))
     return first.join(second, "source_data", "full")
 

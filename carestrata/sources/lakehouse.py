@@ -6,6 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,8 +28,12 @@ class Layer:
     root: Location
 
     def create(self) -> None:
-        statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {self.root.sql}"
-        self.root.spark.sql(statement)
+        """Create the database if it is absent. One that lies elsewhere belongs to another lakehouse."""
+        spark = self.root.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {self.root.sql}")
+        found = Location(spark, unquote(spark.catalog.getDatabase(self.database).locationUri))
+        if found.path != self.root.path:
+            raise ValueError(f"database {self.database} lies at {found.path}, not {self.root.path}; use a prefix")
 
     def declare(self, kind: type[TableKind], name: str, schema: StructType, **constraints) -> TableKind:
         """Create the database and the table if they are absent. Stored rows are left as they are."""

@@ -60,7 +60,7 @@ class LandingZone:
         return self._lines(reader, feed)
 
     def unpack(self, archive: DataFrame) -> None:
-        """Land archived files (feed, file_name, content). The executors write them, and may do so again."""
+        """Land archived files (feed, file_name, content). The executors write them; none is replaced."""
         if not self.escaped_names:
             raise ValueError("archived names can be any text, so they need a zone with escaped names")
         root_uri = self.root.uri
@@ -75,11 +75,13 @@ class LandingZone:
             store, root = FileSystem.from_uri(root_uri)
             for file in files:
                 folder = f"{root}/{escaped(file.feed)}"
-                draft = f"{folder}/.{uuid.uuid4().hex}"
+                draft, target = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{escaped(file.file_name)}"
+                if store.get_file_info(target).is_file:
+                    continue
                 store.create_dir(folder)
                 with store.open_output_stream(draft, compression=None) as stream:
                     stream.write(file.content.encode())
-                store.move(draft, f"{folder}/{escaped(file.file_name)}")
+                store.move(draft, target)
 
         archive.select("feed", "file_name", "content").foreachPartition(land)
 

@@ -9,6 +9,7 @@ from carestrata.feeds import MEDICARE, PROVIDER, READMISSION
 from carestrata.plans import silver
 from carestrata.plans.dataset import Dataset
 from carestrata.plans.incremental import MergedSilver
+from carestrata.sources.storage import Location
 from carestrata.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 from carestrata.streaming.alerts import ExcessAlerts
 from carestrata.streaming.current import ConditionTotals, start_merging
@@ -33,10 +34,11 @@ def deliver(spark, lake):
     return append
 
 
-def run_into_a_stop(monkeypatch, owner, step, start):
-    def stop(*arguments):
-        raise OSError("power cut")
+def stop(*arguments):
+    raise OSError("power cut")
+
 
+def run_into_a_stop(monkeypatch, owner, step, start):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(owner, step, stop)
         start().awaitTermination()
@@ -73,6 +75,15 @@ def test_a_stopped_merge_counts_its_rows_once(lake, deliver, monkeypatch, step):
     assert tuples(merged.table.read().select("provider_number", "rows_seen")) == [("1", 3)]
 
 
+def test_a_stream_never_sees_an_unpublished_write(lake, deliver, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "rename_to", stop)
+        deliver(PROVIDER, {"prvdr_num": "written, but not published"})
+    merged = MergedSilver(lake.silver, PROVIDER)
+    start_merging(deliver(PROVIDER, {"prvdr_num": "1"}), merged).awaitTermination()
+    assert tuples(merged.read().select("provider_number")) == [("1",)]
+
+
 def test_a_merge_rewrites_only_the_years_it_covers(spark, lake):
     merged = MergedSilver(lake.silver, READMISSION)
     merged.merge(bronze(spark, READMISSION, RESULT, RESULT | {"end_date": "06/30/2021"}), 1)

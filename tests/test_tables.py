@@ -103,6 +103,12 @@ def test_layers_lie_under_their_own_roots(spark, tmp_path):
     assert [bool(list(root.rglob("*.parquet"))) for root in roots] == [False, True, False]
 
 
+def test_another_root_cannot_take_over_a_database(spark, lake, tmp_path):
+    lake.create()
+    with pytest.raises(ValueError, match="use a prefix"):
+        declare(Layer(lake.silver.database, Location(spark, str(tmp_path))), SnapshotTable)
+
+
 def test_names_are_checked_before_they_reach_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="not a valid"):
         Lakehouse.under(spark, str(tmp_path), prefix="a; DROP ").create()
