@@ -35,3 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, for a frame that is read repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: its readers skip the columns they don't need and know its size."""
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder.path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder.path)
