@@ -106,18 +106,18 @@ def excess_concentration(readmissions: DataFrame) -> DataFrame:
     )
 
 
-def peer_group_excess(fact: DataFrame, peer_groups: int = 5, fewest_discharges: int = 25) -> DataFrame:
+def peer_group_excess(fact: DataFrame, peer_groups: int = 5) -> DataFrame:
     """Each hospital-year's excess against a ratio of 1, and against hospitals with a like Medicaid share.
 
     This follows the readmission programme, which sorts a year's hospitals into equal peer groups by
-    dual-eligible share and holds each condition against the group's median. Conditions with fewer than
-    `fewest_discharges` don't count, and the others weigh by their discharges. `relief` is the excess that
-    the peer comparison takes away, negative where it adds some.
+    dual-eligible share and holds each condition against the group's median. Results weigh by their
+    discharges, however few. `relief` is the excess that the peer comparison takes away, negative where it
+    adds some.
     """
     hospital, peers = ["facility_id", "performance_year"], ["performance_year", "peer_group", "condition_name"]
     ratio, discharges = F.col("ratio"), F.col("number_of_discharges")
     measures = materialize(
-        fact.where((discharges >= fewest_discharges) & (F.col("condition_name") != UNKNOWN_CONDITION))
+        fact.where((discharges > 0) & (F.col("condition_name") != UNKNOWN_CONDITION))
         .dropna(subset=["ratio", "dual_eligible_pct"])
         .groupBy(*hospital, "area_type", "dual_eligible_pct", "condition_name")
         .agg(weighted_mean(ratio, discharges).alias("ratio"), F.sum(discharges).alias("number_of_discharges"))

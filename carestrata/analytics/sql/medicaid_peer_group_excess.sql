@@ -2,7 +2,7 @@ WITH measures AS (
     SELECT facility_id, performance_year, area_type, dual_eligible_pct, condition_name,
            sum(ratio * number_of_discharges) / sum(number_of_discharges) AS score, sum(number_of_discharges) AS weight
     FROM gold_readmission_fact
-    WHERE number_of_discharges >= 25 AND condition_name <> 'Unknown' AND ratio + dual_eligible_pct IS NOT NULL
+    WHERE number_of_discharges > 0 AND condition_name <> 'Unknown' AND ratio + dual_eligible_pct IS NOT NULL
     GROUP BY ALL
 ), peers AS (
     SELECT facility_id, performance_year,
