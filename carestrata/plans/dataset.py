@@ -28,12 +28,12 @@ class Dataset:
         self.spark = spark
         self.root = Location(spark, data_dir)
 
-    def bronze(self, feed: Feed, *, spread: bool = True) -> DataFrame:
-        """The feed's whole history. Readers that do little per row should turn `spread` off."""
+    def bronze(self, feed: Feed) -> DataFrame:
+        """The feed's whole history."""
         stored = self.root / f"bronze/{feed.name}"
         if stored.exists():
             return self.spark.read.schema(stored_schema(stored)).parquet(stored.path).drop(AppendTable.BATCH_COLUMN)
-        return read_extract(self.spark, self.root.path, f"raw_{feed.name}", spread=spread)
+        return read_extract(self.spark, self.root.path, f"raw_{feed.name}")
 
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's hash and business columns, one row per key."""

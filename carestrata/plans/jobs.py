@@ -55,7 +55,7 @@ def normalize_provider_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configured_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed that exists only as a settings file: each customer's latest order in each status."""
-    orders = read_extract(spark, data_dir, "orders", spread=True)
+    orders = read_extract(spark, data_dir, "orders")
     config = json.loads(resources.files("carestrata.feeds").joinpath("orders.json").read_text())
     feed = Feed.from_config(config, orders.schema)
     return with_audit_stamp(silver.current_rows(orders, feed), f"bronze.{feed.name}")
@@ -63,7 +63,7 @@ def configured_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure name ever delivered, with its condition code and name."""
-    return dimensions.conditions(Dataset(spark, data_dir).bronze(READMISSION, spread=False))
+    return dimensions.conditions(Dataset(spark, data_dir).bronze(READMISSION))
 
 
 def geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

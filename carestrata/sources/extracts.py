@@ -3,24 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carestrata.sources.storage import Location
 
-# A file in this range of bytes is worth several cores but has too few row groups to be split among them.
-_SPREAD_SIZES = range(512 << 10, 32 << 20)
-_ROWS_KEPT_TOGETHER = 256
-
-
-def read_extract(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table, which may be one file or a folder of files.
-
-    `spread` deals a single small file out to all cores, which pays before costly per-row work. Larger
-    tables are split by the scan itself and are never shuffled for this.
-    """
-    location = Location(spark, f"{data_dir}/{name}.parquet")
-    rows = spark.read.parquet(location.path)
-    if spread and (location.file_size() or 0) in _SPREAD_SIZES:
-        run = F.expr(f"_metadata.row_index DIV {_ROWS_KEPT_TOGETHER}")
-        return rows.repartition(spark.sparkContext.defaultParallelism, run)
-    return rows
+def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, which may be one file or a folder of files."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -40,11 +40,6 @@ class Location:
         if not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
 
-    def file_size(self) -> int | None:
-        """The length in bytes, or None for a folder."""
-        status = self._files.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else None
-
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`; none if the folder is absent."""
         if not self.exists():
