@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds.medicare import is_county
-from carestrata.feeds.provider import area_type, county_code, is_active_hospital
+from carestrata.feeds.provider import AREA_TYPES, area_type, county_code, is_active_hospital
 from carestrata.functions.text import comparable_code, comparable_name
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.latest import first_per_key
@@ -43,16 +43,24 @@ def broken_links(readmissions: DataFrame, providers: DataFrame, medicare: DataFr
 def reporting_coverage(scorecard: DataFrame, providers: DataFrame) -> DataFrame:
     """Per year and area type, how many of today's active hospitals have a rated result, and on how much.
 
-    A comparison of rural and urban hospitals says little if one side mostly goes unrated.
+    A comparison of rural and urban hospitals says little if one side mostly goes unrated, so every year lists
+    every area type that has active hospitals, even if none of them is rated.
     """
     hospitals = providers.where(is_active_hospital()).select(
         F.col("provider_number").alias("facility_id"), area_type(F.col("cbsa_urban_rural_ind_std")).alias("area_type")
     )
     active = hospitals.groupBy("area_type").agg(F.count("*").alias("active_hospitals"))
+
+    def figures(side: str) -> Column:
+        measures = F.when(F.col("area_type") == side, F.col("measure_count"))
+        counted = F.count(measures).alias("rated_hospitals"), F.avg(measures).alias("measures_per_hospital")
+        return F.struct(F.lit(side).alias("area_type"), *counted)
+
     rated = (
-        scorecard.join(hospitals, "facility_id")
-        .groupBy("performance_year", "area_type")
-        .agg(F.count("*").alias("rated_hospitals"), F.avg("measure_count").alias("measures_per_hospital"))
+        scorecard.join(hospitals, "facility_id", "left")
+        .groupBy("performance_year")
+        .agg(F.array(*map(figures, [*AREA_TYPES.values(), "unknown"])).alias("sides"))
+        .select("performance_year", F.inline("sides"))
     )
     share = (F.col("rated_hospitals") / F.col("active_hospitals")).alias("rated_share")
     return rated.join(active, "area_type").select(*rated.columns, "active_hospitals", share)
