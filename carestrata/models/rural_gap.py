@@ -54,7 +54,8 @@ def matched_gap(fact: DataFrame) -> DataFrame:
     Each rural hospital is compared with the mean of all urban hospitals of its year in the same class of
     size, case mix (the surgical share of discharges) and Medicaid share. Only class totals are compared, so
     no pairs are formed. `matched_rural` counts the rural hospitals that found a match, `share_remaining` is
-    `matched_gap` over `raw_gap`, and each `<trait>_gap` shows what difference the matching has left.
+    `matched_gap` over `raw_gap`, and each `<trait>_gap` shows what difference the matching has left. Hospitals
+    with an unknown trait can't be called alike; they are counted as `incomplete_<side>` and never matched.
     """
     class_numbers = [F.floor(F.col(trait) / width).alias(f"{trait}_class") for trait, width in CLASS_WIDTHS.items()]
     classes = (
@@ -67,6 +68,7 @@ def matched_gap(fact: DataFrame) -> DataFrame:
         )
     )
     hospitals, weight = F.col("hospitals"), F.col("weight")
+    incomplete = F.when(~_has_all_traits(), hospitals)
 
     def gap(name: str, by: Column) -> Column:
         rural, urban = (weighted_mean(on_side(side, F.col(name)), by) for side in SIDES)
@@ -84,6 +86,7 @@ def matched_gap(fact: DataFrame) -> DataFrame:
         .agg(
             *(F.zeroifnull(F.sum(on_side(side, hospitals))).alias(f"{side}_hospitals") for side in SIDES),
             F.zeroifnull(F.sum(on_side("rural", weight))).cast("bigint").alias("matched_rural"),
+            *(F.zeroifnull(F.sum(on_side(side, incomplete))).alias(f"incomplete_{side}") for side in SIDES),
             gap("score", hospitals).alias("raw_gap"),
             gap("score", weight).alias("matched_gap"),
             F.sqrt(variance_of_mean("rural") + variance_of_mean("urban")).alias("standard_error"),
@@ -108,12 +111,14 @@ def _hospital_years(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_matching_weights(classes: DataFrame) -> DataFrame:
-    """Add `weight`: a rural class's matched hospitals, or the rural hospitals that an urban class stands in for.
+def _has_all_traits() -> Column:
+    return F.expr(" AND ".join(f"{trait}_class IS NOT NULL" for trait in CLASS_WIDTHS))
 
-    An unknown trait is a class of its own.
-    """
-    is_rural, hospitals, weight = F.col("area_type") == "rural", F.col("hospitals"), F.col("weight")
+
+def _with_matching_weights(classes: DataFrame) -> DataFrame:
+    """Add `weight`: a rural class's matched hospitals, or the rural hospitals that an urban class stands in for."""
+    is_rural, weight = F.col("area_type") == "rural", F.col("weight")
+    hospitals = F.when(_has_all_traits(), F.col("hospitals"))
     classes = classes.withColumn("weight", F.lit(0.0))
     for widening in _WIDENINGS:
         alike = Window.partitionBy("performance_year", *(F.floor(F.col(f"{t}_class") / widening) for t in CLASS_WIDTHS))
