@@ -25,7 +25,9 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns are ignored, and no rows give no rows.
     """
     counter = documents.sparkSession.sparkContext.broadcast(_Counter(vocabulary, whole_tokens(vocabulary)))
-    texts = documents.select("doc_id", F.octet_length(utf8("text")).cast("long").alias("n_bytes"), utf8("text").alias("text"))
+    texts = documents.select(
+        "doc_id", F.octet_length(utf8("text")).cast("long").alias("n_bytes"), utf8("text").alias("text")
+    )
     return map_texts(texts, lambda batch: {"n_tokens": counter.value.count(batch)}, "n_tokens long")
 
 

@@ -44,7 +44,9 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, *, capacity: int,
             )
 
     texts = documents.select("doc_id", utf8("text").alias("text"))
-    return map_partitions(texts, cut, f"{schema_text(texts.drop('text'))}, piece int, start long, length long, ids binary")
+    return map_partitions(
+        texts, cut, f"{schema_text(texts.drop('text'))}, piece int, start long, length long, ids binary"
+    )
 
 
 class _Encoder(WordTokenizer):

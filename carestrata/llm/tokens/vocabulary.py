@@ -25,6 +25,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_BYTES = 128 << 20
 
 _ENTRY_OVERHEAD_BYTES = 150
+_MARKS = '.,;:!?)"#$%&*'
+_IS_MARK = bytes(chr(code) in _MARKS for code in range(256))
 
 # The pre-tokenizer pattern of vocabularies that mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,19 +71,14 @@ class Vocabulary:
     def cut(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The distinct words, the index of each occurrence among them, and the bounds between the texts.
 
-        A word ends at white space, and at a full stop or comma after an ASCII letter. With a tokenizer that isn't
-        known to start a new token there, each text is one word.
+        A word ends at white space, and at a punctuation mark after a letter. With a tokenizer that isn't known to
+        start a new token there, each text is one word.
         """
         content, text_bounds = from_binary(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
         if self.keeps_words_apart:
-            gaps = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-            second_last = content.take(gaps - 2, mode="clip")
-            is_cut[gaps[(content[gaps - 1] > ord(" ")) & ~np.isin(second_last, _WIDE_SPACE_BYTES)]] = True
-            stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
-            last = content[stops - 1] | 0x20
-            is_cut[stops[(last >= ord("a")) & (last <= ord("z"))]] = True
+            is_cut[_word_starts(content)] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(content, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -155,10 +152,28 @@ class WordTokenizer(ABC):
         return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    def at(places: np.ndarray) -> np.ndarray:
+        return content.take(places, mode="clip")
+
+    def is_ascii_letter(codes: np.ndarray) -> np.ndarray:
+        return (codes | 0x20) - np.uint8(ord("a")) < 26
+
+    gaps = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+    gaps = gaps[(at(gaps - 1) > ord(" ")) & ~np.isin(at(gaps - 2), _WIDE_SPACE_BYTES)]
+    after_breaks = gaps[content[gaps] == ord("\n")] + 1
+    marks = np.flatnonzero(np.frombuffer(content.tobytes().translate(_IS_MARK), bool))
+    # The characters that start with C3 are the accented Latin letters, × and ÷.
+    after_accented = (at(marks - 2) == 0xC3) & ((at(marks - 1) | 0x20) >= 0xA0) & ((at(marks - 1) | 0x20) != 0xB7)
+    return np.concatenate(
+        [gaps, after_breaks[is_ascii_letter(at(after_breaks))], marks[is_ascii_letter(at(marks - 1)) | after_accented]]
+    )
+
+
 def _keeps_words_apart(settings: dict) -> bool:
     normalizers, splitters = _steps(settings["normalizer"]), _steps(settings["pre_tokenizer"])
     for token in settings["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"]):
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(f"{_MARKS} \n"):
             return False
     match splitters:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
