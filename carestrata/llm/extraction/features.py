@@ -36,7 +36,9 @@ _LONGEST_REMEMBERED = 300
 def node_features(nodes: list[Node]) -> list[list[str]]:
     """The names of the features that each node has."""
     chars, linked = [len(node.text) for node in nodes], [node.linked_chars for node in nodes]
-    has_title, has_control = ([node.tag in tags for node in nodes] for tags in (("h1",), ("input", "button")))
+    has_title, has_control, has_article = (
+        [node.tag in tags for node in nodes] for tags in (("h1",), ("input", "button"), ("article", "main"))
+    )
     paragraphs, heaviest_child = [0] * len(nodes), [0] * len(nodes)
     for index in range(len(nodes) - 1, 0, -1):
         parent = nodes[index].parent
@@ -44,19 +46,29 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
         linked[parent] += linked[index]
         has_title[parent] |= has_title[index]
         has_control[parent] |= has_control[index]
+        has_article[parent] |= has_article[index]
         paragraphs[parent] += nodes[index].tag in ("p", TEXT)
         heaviest_child[parent] = max(heaviest_child[parent], chars[index] - linked[index])
     page_prose = max(chars[0] - linked[0], 1)
     title = max((index for index, node in enumerate(nodes) if node.tag == "h1"), default=None)
     markup = [_markup_features(node) for node in nodes]
     alike = Counter(zip((node.parent for node in nodes), markup, strict=True))
+    marks_article = any(
+        titled and node.tag in ("article", "main") for node, titled in zip(nodes, has_title, strict=True)
+    )
 
-    described = []
+    described, settings = [], [(None, False)] * len(nodes)
     for index, node in enumerate(nodes):
         kind = "text" if node.tag == TEXT else "paragraph" if node.tag == "p" else "box"
         prose = chars[index] - linked[index]
+        # Repeated for every node, so that the markup around many paragraphs weighs as much as they do together.
+        furniture, in_article = settings[node.parent]
+        if "cue furniture" in markup[index]:
+            furniture, in_article = "untitled" if title is None else "wrapper" if has_title[index] else "apart", False
+        settings[index] = furniture, in_article or "cue article" in markup[index]
         features = [
             *markup[index],
+            "within furniture {} article {}".format(*settings[index]),
             f"{kind} size {min(chars[index].bit_length() // 2, 5)}",
             f"{kind} links {-(-4 * linked[index] // max(chars[index], 1))}",
         ]
@@ -72,6 +84,8 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
             ]
         if title is not None:
             features.append("holds title" if has_title[index] else "before title" if index < title else "after title")
+        if marks_article and not has_article[index] and not settings[index][1]:
+            features.append("outside the marked article")
         described.append(features)
     return described
 

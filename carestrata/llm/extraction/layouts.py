@@ -35,15 +35,22 @@ class _Layout:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._style = self._pick("semantic", "semantic", "named", "named", "bare")
+        self._paragraph_tag = self._pick(*["p"] * 7, "div")
         self._blocks: list[str] = []
 
     def page(self) -> dict[str, str]:
         before = self._some(self._header, self._menu, self._notice, self._advert, self._form)
         middle = self._article() if self._chance(0.96) else ""
+        if "<article" in middle and "<h1" in middle and self._chance(0.25):
+            self._style = "bare"
         middle = self._wrapped(middle + self._some(self._comments, self._sidebar, self._advert, chance=0.3))
         columns = self._random.sample([middle, self._some(self._sidebar), self._some(self._menu, chance=0.15)], 3)
-        after = self._some(self._comments, self._form, self._notice, chance=0.25) + self._some(self._footer, chance=0.85)
+        after = self._some(
+            self._comments, self._form, self._notice, chance=0.25
+        ) + self._some(self._footer, chance=0.85)
         body = self._wrapped(before + self._wrapped("".join(columns)) + after)
+        if self._chance(0.1):
+            body = f"<table><tr><td>{before}<tr><td>{'<td>'.join(columns)}<tr><td>{after}</table>"
         html = f'<html><body class="{self._pick(*_WRAPPER_NAMES)}">{body}</body></html>'
         return {"html": html if self._chance(0.9) else body, "main_text": BLOCK_SEPARATOR.join(self._blocks)}
 
@@ -56,9 +63,11 @@ class _Layout:
         lengths = (1, 1, 2, 3, 5, 8, 14) if is_marked else (3, 5, 8, 14)
         body = "".join(self._article_part() for _ in range(self._pick(*lengths)))
         body = self._box("article", body, "div") if self._chance(0.35) else body
-        tail = self._some(self._byline, self._comments, self._sidebar, self._footer, self._form, chance=0.12 * is_marked)
-        tag = self._pick("article", "article", "main") if self._style == "semantic" else self._pick("div", "div", "td")
-        return self._box("article", head + body + tail, tag)
+        tail = self._some(
+            self._byline, self._comments, self._sidebar, self._footer, self._form, chance=0.12 * is_marked
+        )
+        tag = self._pick("article", "article", "main") if self._style == "semantic" else "div"
+        return self._box("article", head + body + tail, tag) if self._chance(0.93) else head + body + tail
 
     def _article_part(self) -> str:
         match self._pick(*["paragraph"] * 14, "heading", "list", "quote", "table", "loose", "section", "inset"):
@@ -77,14 +86,16 @@ class _Layout:
             case "loose":
                 return self._content(self._pick("span", "div", "blockquote", "pre"), self._prose()) + "<br><br>"
             case "section":
-                return f"<section>{self._content('h2', self._words(1, 6))}{self._paragraph()}{self._paragraph()}</section>"
+                heading = self._content("h2", self._words(1, 6))
+                return f"<section>{heading}{self._paragraph()}{self._paragraph()}</section>"
             case "inset" if self._style != "bare":
                 inset = self._pick(self._advert, self._advert, self._sidebar, self._form, self._notice, self._menu)
                 return self._paragraph() + inset()
         return self._paragraph()
 
     def _paragraph(self) -> str:
-        return self._content("p", self._prose() if self._chance(0.75) else self._words(1, 8) + self._pick(".", ""))
+        text = self._prose() if self._chance(0.75) else self._words(1, 8) + self._pick(".", "")
+        return self._content(self._paragraph_tag, text)
 
     def _content(self, tag: str, text: str) -> str:
         self._blocks.append(text)
@@ -101,15 +112,19 @@ class _Layout:
         return self._box("menu", self._links(1, 2))
 
     def _sidebar(self) -> str:
-        about = self._line if self._style == "bare" else lambda: self._remarks(self._pick(1, 1, 3))
-        return self._box("sidebar", self._some(self._caption, lambda: self._links(2, 9), about, self._advert, chance=0.6))
+        about = self._line if self._style == "bare" else lambda: self._remarks(self._pick(1, 1, 3, 15))
+        return self._box(
+            "sidebar", self._some(self._caption, lambda: self._links(2, 9), about, self._advert, chance=0.6)
+        )
 
     def _notice(self) -> str:
         inner = self._pick(self._line(), self._words(8, 40) + ".", self._remarks(1))
         if self._chance(0.2):
             return f"<div {self._pick('hidden', 'style=display:none')}>{inner}</div>"
         button = f"<button>{self._words(1, 2)}</button>"
-        return self._box("notice", inner + (button if self._style == "bare" else self._pick("", button, self._link(1, 3))))
+        return self._box(
+            "notice", inner + (button if self._style == "bare" else self._pick("", button, self._link(1, 3)))
+        )
 
     def _advert(self) -> str:
         if self._style == "bare":
@@ -130,15 +145,19 @@ class _Layout:
         opening = f'<{tag} class="comment">' if self._style != "bare" and self._chance(0.7) else f"<{tag}>"
         is_signed = self._style == "bare" or self._chance(0.6)
         entries = ""
-        for _ in range(self._pick(1, 2, 3, 7)):
+        for _ in range(self._pick(1, 2, 3, 7, 7 if self._style == "bare" else 25)):
             signature = f"<div>{self._pick(self._link(1, 2), self._words(1, 4))}</div>" * is_signed
             entries += f"{opening}{signature}{self._remarks(self._pick(1, 1, 2))}</{tag}>"
         entries = f"<ol>{entries}</ol>" if tag == "li" else entries
+        if not is_signed and self._chance(0.4):
+            entries = self._remarks(self._pick(1, 4, 25))
         return self._box("comments", self._some(self._caption) + entries + self._some(self._form, chance=0.3))
 
     def _footer(self) -> str:
         rights = self._pick("© ", "© ", "") + self._words(2, 25) + self._pick(".", "")
-        return self._box("footer", self._some(self._menu, self._line, chance=0.3) + self._pick(rights, f"<p>{rights}</p>"))
+        return self._box(
+            "footer", self._some(self._menu, self._line, chance=0.3) + self._pick(rights, f"<p>{rights}</p>")
+        )
 
     def _box(self, cue: str, inner: str, tag: str | None = None) -> str:
         if tag is None:

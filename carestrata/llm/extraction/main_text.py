@@ -69,4 +69,6 @@ def node_states(tree: list[Node], main_text: str) -> np.ndarray:
 
 
 def _joined(tree: list[Node], is_content: Sequence[bool]) -> str:
-    return BLOCK_SEPARATOR.join(node.text for node, wanted in zip(tree, is_content, strict=True) if wanted and node.text)
+    return BLOCK_SEPARATOR.join(
+        node.text for node, wanted in zip(tree, is_content, strict=True) if wanted and node.text
+    )

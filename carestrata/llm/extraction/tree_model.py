@@ -98,7 +98,9 @@ class TreeModel:
         children = np.setdiff1d(nodes, forest.levels[0])
         node_excess[nodes, states] -= 1
         edge_excess[children, states[forest.parents[children]], states[children]] -= 1
-        by_feature = _sums(forest.features, np.repeat(node_excess, np.diff(forest.feature_bounds), axis=0), self.node_weights)
+        by_feature = _sums(
+            forest.features, np.repeat(node_excess, np.diff(forest.feature_bounds), axis=0), self.node_weights
+        )
         excesses = by_feature, edge_excess.sum(axis=0), _sums(forest.tags, edge_excess, self.tag_edge_weights)
         weights = self.node_weights, self.edge_weights, self.tag_edge_weights
         return [excess / len(forest.levels[0]) + _SHRINKAGE * weight for excess, weight in zip(excesses, weights)]
