@@ -14,7 +14,9 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*[^/?#:.])"
 
 def page_evidence(url: str = "url", html: str = "html") -> list[Column]:
     """A page's text outside its menus and markup, the language that its markup declares, and its address's host."""
-    declarations = (F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in (_ROOT_LANGUAGE, _META_LANGUAGE))
+    declarations = (
+        F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in (_ROOT_LANGUAGE, _META_LANGUAGE)
+    )
     return [
         F.regexp_replace(html, _MARKUP, " ").alias("text"),
         F.coalesce(*declarations).alias("declared"),

@@ -5,7 +5,7 @@
 The last two factors are estimated from the rows themselves by grouped aggregation, each text voting with its
 likelihoods. A host's votes are smoothed toward its domain's other hosts, those toward the suffix's other domains,
 and those toward the corpus and the suffix's country. Above the host every member has one vote, so a huge host
-doesn't speak for its neighbours, and no text counts toward its own host's prior.
+doesn't speak for its neighbours, and no text's vote counts toward its own factors.
 """
 
 from __future__ import annotations
@@ -79,15 +79,18 @@ def identify_languages(
         utf8("text").alias("text"),
     )
     shared = evidence.sparkSession.sparkContext.broadcast(model)
-    rows = stored(map_texts(texts, lambda batch: shared.value.likelihoods(batch), "has_letters boolean, likelihood array<double>"))
+    rows = stored(
+        map_texts(texts, lambda batch: shared.value.likelihoods(batch), "has_letters boolean, likelihood array<double>")
+    )
     voters = rows.where("has_letters")
-    corpus_shares, declaration_odds = _corpus_estimates(voters, len(model.classes), smoothing)
+    votes = _votes_by_declaration(voters, len(model.classes))
+    corpus_shares = (votes.sum(axis=0) + 1) / (votes.sum() + len(model.classes))
 
     located = lookup_join(rows, _host_expectations(voters, model.classes, corpus_shares, smoothing), ["host"])
     own_vote = F.transform("likelihood", lambda share: share * F.col("has_letters").cast("int"))
     by_host = _smoothed("host", own_vote, F.col("has_letters").cast("int"), F.col("expected"), smoothing)
     prior = F.coalesce(by_host, constant(corpus_shares.tolist(), "array<double>"))
-    by_declaration = constant(declaration_odds.tolist(), "array<array<double>>")[F.coalesce("declared", F.size(classes))]
+    by_declaration = _declaration_likelihood(votes[:-1], own_vote, smoothing)
     joint = F.zip_with(
         F.zip_with("likelihood", by_declaration, lambda text, markup: text * markup),
         prior,
@@ -131,14 +134,23 @@ def _smoothed(level: str, own_vote: Column, own_count: Column | int, parent: Col
     return F.zip_with(others, parent, lambda votes, share: (votes + smoothing * share) / weight)
 
 
-def _corpus_estimates(voters: DataFrame, size: int, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each class's share of the corpus, and P(declared | class) by declaration, with a last row of 1 for none."""
+def _votes_by_declaration(voters: DataFrame, size: int) -> np.ndarray:
+    """Each class's votes by declared class, with a last row for the texts that declare none."""
     votes = np.zeros((size + 1, size))
     for declared, summed, _ in _tally(voters, "declared", F.col("likelihood"), size).collect():
         votes[size if declared is None else declared] = summed
-    trust = _DECLARATION_TRUST * np.eye(size) + (1 - _DECLARATION_TRUST) / size
-    odds = (votes[:size] + smoothing * trust) / (votes[:size].sum(axis=0) + smoothing)
-    return (votes.sum(axis=0) + 1) / (votes.sum() + size), np.vstack([np.maximum(odds, _LEAST_PRIOR), np.ones(size)])
+    return votes
+
+
+def _declaration_likelihood(votes: np.ndarray, own_vote: Column, smoothing: float) -> Column:
+    """P(declared | class) by how each class's other texts are declared; 1 without a declaration."""
+    size = len(votes)
+    expected = votes + smoothing * (_DECLARATION_TRUST * np.eye(size) + (1 - _DECLARATION_TRUST) / size)
+    alike = constant(expected.tolist(), "array<array<double>>")[F.col("declared")]
+    every = constant(expected.sum(axis=0).tolist(), "array<double>")
+    others = (F.zip_with(counts, own_vote, lambda count, own: count - own) for counts in (alike, every))
+    shares = F.zip_with(*others, lambda part, whole: F.greatest(part / whole, F.lit(_LEAST_PRIOR)))
+    return F.coalesce(shares, F.array_repeat(F.lit(1.0), size))
 
 
 def _host_expectations(

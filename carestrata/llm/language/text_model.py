@@ -69,7 +69,9 @@ def train_text_model(documents: DataFrame) -> TextModel:
             np.add.at(totals, np.repeat(batch["language"].to_numpy() * _BUCKETS, np.diff(bounds)) + buckets, 1)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    numbered = labelled.select((F.array_position(constant(languages, "array<string>"), F.col("code")) - 1).alias("language"), "text")
+    numbered = labelled.select(
+        (F.array_position(constant(languages, "array<string>"), F.col("code")) - 1).alias("language"), "text"
+    )
     summed = map_partitions(numbered, count, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(languages), _BUCKETS), np.float32)
     counts.flat[summed[0].to_numpy()] = summed[1].to_numpy()
