@@ -169,7 +169,9 @@ def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _per_document(occurrences: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("row").orderBy("start")
     covered_to = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    opening = occurrences.withColumn("opening", F.when(F.col("start") > F.coalesce(covered_to, F.lit(-1)), F.col("start")))
+    opening = occurrences.withColumn(
+        "opening", F.when(F.col("start") > F.coalesce(covered_to, F.lit(-1)), F.col("start"))
+    )
     spans = (
         opening.withColumn("start", F.max("opening").over(in_order))
         .groupBy("row", "start")

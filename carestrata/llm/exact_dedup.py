@@ -113,7 +113,9 @@ def _merge_salted(local: DataFrame, salts: int) -> DataFrame:
 def _combine_winners(salted: DataFrame) -> DataFrame:
     """Let the salts' winners meet. The other rows stay apart by salt, which spares a second pass over the texts."""
     group = Window.partitionBy("digest", F.expr("IF(advances, NULL, salt)"), "content")
-    outcome = F.struct(F.min(F.struct("winner", "salt")).over(group).alias("best"), F.sum("size").over(group).alias("size"))
+    outcome = F.struct(
+        F.min(F.struct("winner", "salt")).over(group).alias("best"), F.sum("size").over(group).alias("size")
+    )
     return salted.withColumn("outcome", F.when(F.col("advances"), outcome)).drop("content", "size")
 
 

@@ -72,7 +72,9 @@ def _entries(sets: DataFrame, *carried: str) -> DataFrame:
 def _open_entries(sets: DataFrame, percent: int) -> DataFrame:
     """The entries of buckets with several groups, but for those too late to match even their bucket's smallest set."""
     entries = _entries(sets, "group")
-    buckets = entries.groupBy("shingle").agg(F.expr("min(size) AS smallest"), F.expr("min(group) < max(group) AS mixed"))
+    buckets = entries.groupBy("shingle").agg(
+        F.expr("min(size) AS smallest"), F.expr("min(group) < max(group) AS mixed")
+    )
     in_mixed = lookup_join(entries, buckets.where("mixed"), ["shingle"], "inner")
     in_reach = in_mixed.where(is_enough(F.col("rest"), F.col("size") + F.col("smallest"), percent))
     sketches = sets.select("node", "unshared", "sketch")

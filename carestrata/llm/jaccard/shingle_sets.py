@@ -66,7 +66,9 @@ class Shingling:
         dealt = packed.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks))).repartition("block").distinct()
         answers = (
             dealt.groupBy("block")
-            .applyInArrow(lambda block: self._ask(block, tallies), "asker long, tally long, tails binary, counts binary")
+            .applyInArrow(
+                lambda block: self._ask(block, tallies), "asker long, tally long, tails binary, counts binary"
+            )
             .groupBy("tally")
             .applyInArrow(_answer, "asker long, tally long, levels binary")
         )

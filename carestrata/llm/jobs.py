@@ -98,7 +98,9 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(evidence, train_text_model(documents))
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than `limit` tokens."""
     counts = count_tokens(read_extract(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -33,7 +33,11 @@ FORMS = (
     Form("card", r"(?<!\d[.,])", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"),
     Form("national_id", "", r"\d{3}-\d{2}-\d{4}"),
     Form("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Form("ipv6", "", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}|\p{XDigit}{4}(?=[\p{XDigit}:]{0,30}::)(?:::?\p{XDigit}{1,4}+){1,6}"),
+    Form(
+        "ipv6",
+        "",
+        r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}|\p{XDigit}{4}(?=[\p{XDigit}:]{0,30}::)(?:::?\p{XDigit}{1,4}+){1,6}",
+    ),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
 )
@@ -81,15 +85,22 @@ def describe_mentions(mentions: DataFrame) -> DataFrame:
     mention = F.col("mention")
     shapes = [rf"^({form.lead})(?:{form.value})\z" for form in FORMS]
     bearers = F.filter("people", lambda person: _bears_as_given_name(person, mention))
-    as_name = F.struct(F.when(F.size(bearers) > 0, "given_name").otherwise("surname").alias("kind"), F.lit("").alias("lead"))
+    as_name = F.struct(
+        F.when(F.size(bearers) > 0, "given_name").otherwise("surname").alias("kind"), F.lit("").alias("lead")
+    )
     readings = (
-        F.when(mention.rlike(shape), F.struct(F.lit(form.kind).alias("kind"), F.regexp_extract(mention, shape, 1).alias("lead")))
+        F.when(
+            mention.rlike(shape),
+            F.struct(F.lit(form.kind).alias("kind"), F.regexp_extract(mention, shape, 1).alias("lead")),
+        )
         for form, shape in zip(FORMS, shapes, strict=True)
     )
     read = mentions.select("*", F.inline(F.array(F.coalesce(*readings, as_name))))
     value = F.substr(mention, F.length("lead") + 1)
     bare = F.when(F.col("kind").isin(*LAID_OUT_KINDS), F.regexp_replace(value, r"\W", "")).otherwise(value)
-    by_name = (F.when(F.lower(mention).isin([name.lower() for name in names]), sex) for sex, names in _GIVEN_NAMES.items())
+    by_name = (
+        F.when(F.lower(mention).isin([name.lower() for name in names]), sex) for sex, names in _GIVEN_NAMES.items()
+    )
     by_title = (F.when(F.array_join(bearers, ",").rlike(_TITLE[sex]), sex) for sex in _GIVEN_NAMES)
     by_ending = F.when(F.lower(mention).rlike("[aаяαηή]$"), "female").otherwise("male")
     gender = F.when(F.col("kind") == "given_name", F.coalesce(*by_name, *by_title, by_ending)).otherwise("")

@@ -88,7 +88,9 @@ def _card(identity: Column) -> Column:
         def weight(digit: Column, place: Column) -> Column:
             return F.when(place % 2 == 1, F.translate(digit, "123456789", "246813579")).otherwise(digit).cast("int")
 
-        return F.aggregate(F.transform(F.split(F.reverse(number), ""), weight), F.lit(0), lambda total, part: total + part)
+        return F.aggregate(
+            F.transform(F.split(F.reverse(number), ""), weight), F.lit(0), lambda total, part: total + part
+        )
 
     body = F.concat(F.substring(identity, 1, 2), _alike(F.substr(identity, F.lit(3), F.length(identity) - 3)))
     return F.concat(body, F.pmod(luhn_sum(identity) - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
@@ -114,7 +116,9 @@ def _ipv4(identity: Column, widening: Column) -> Column:
 
 
 def _by_script(identity: Column, make) -> Column:
-    others = (F.when(identity.rlike(rf"^\p{{Is{name}}}"), make(script)) for name, script in SCRIPTS.items() if name != "Latin")
+    others = (
+        F.when(identity.rlike(rf"^\p{{Is{name}}}"), make(script)) for name, script in SCRIPTS.items() if name != "Latin"
+    )
     return F.coalesce(*others, make(SCRIPTS["Latin"]))
 
 
@@ -137,4 +141,6 @@ def _given_name(script: Script, widening: Column) -> Column:
 
 
 def _surname(script: Script, identity: Column, widening: Column) -> Column:
-    return F.concat(_stem(script, widening + 2), _by_gender(identity.rlike(script.female_surname), script.surname_endings))
+    return F.concat(
+        _stem(script, widening + 2), _by_gender(identity.rlike(script.female_surname), script.surname_endings)
+    )

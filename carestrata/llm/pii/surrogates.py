@@ -53,7 +53,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     assigned = None
     for first, last in _PASSES:
         attempts = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        claims = stored(with_proposals(attempts, key)).groupBy("surrogate").agg(F.min(F.struct("attempt", *ENTITY)).alias("claim"))
+        claims = stored(with_proposals(attempts, key)).groupBy("surrogate").agg(
+            F.min(F.struct("attempt", *ENTITY)).alias("claim")
+        )
         granted = claims.join(taken, "surrogate", "left_anti").select("surrogate", "claim.*")
         chosen = stored(granted.groupBy(ENTITY).agg(F.min_by("surrogate", "attempt").alias("surrogate")))
         assigned = chosen if assigned is None else assigned.union(chosen)
@@ -67,7 +69,9 @@ def _per_document(replaced: DataFrame) -> DataFrame:
     written = replaced.select("row", "place", "gap", "kind", "lead", _as_written().alias("written"))
     end = F.sum(F.col("gap") + F.length("lead") + F.length("written")).over(Window.partitionBy("row").orderBy("place"))
     located = written.withColumn("length", F.length("written")).withColumn("start", end - F.col("length"))
-    entry = F.struct("place", F.concat("lead", "written").alias("insert"), F.struct("kind", "start", "length").alias("entity"))
+    entry = F.struct(
+        "place", F.concat("lead", "written").alias("insert"), F.struct("kind", "start", "length").alias("entity")
+    )
     in_order = located.groupBy("row").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return in_order.selectExpr("row", "entries.insert AS inserts", "entries.entity AS entities")
 

@@ -28,9 +28,13 @@ HOP_BY_HOP = (
     "trailer",
     "upgrade",
 )
-BOUND_TO_PAYLOAD = ("content-encoding", "content-length", "content-md5", "content-range", "content-type", "transfer-encoding")
+BOUND_TO_PAYLOAD = (
+    "content-encoding", "content-length", "content-md5", "content-range", "content-type", "transfer-encoding"
+)
 
-_FIELDS = ("record_id", "target_uri", "warc_date", "refers_to", "payload_digest", "http_status", "http_headers", "payload")
+_FIELDS = (
+    "record_id", "target_uri", "warc_date", "refers_to", "payload_digest", "http_status", "http_headers", "payload"
+)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -70,7 +74,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("original.record_id").alias("original_id"),
         F.col("original.warc_date").alias("original_date"),
         F.when(is_resolved, F.col("original.http_status")).alias("http_status"),
-        F.when(is_resolved, merged_headers(F.col("original.http_headers"), F.col("http_headers"))).alias("http_headers"),
+        F.when(
+            is_resolved, merged_headers(F.col("original.http_headers"), F.col("http_headers"))
+        ).alias("http_headers"),
         F.when(is_resolved, F.col("original.payload")).alias("payload"),
     )
 
@@ -87,7 +93,9 @@ def merged_headers(kept: Column, fresh: Column) -> Column:
 
     def merge(barred: Column) -> Column:
         updates = F.filter(fresh, lambda line: ~F.array_contains(barred, name(line)))
-        left = F.aggregate(updates, kept, lambda lines, update: F.filter(lines, lambda line: name(line) != name(update)))
+        left = F.aggregate(
+            updates, kept, lambda lines, update: F.filter(lines, lambda line: name(line) != name(update))
+        )
         return F.concat(left, updates)
 
     return F.aggregate(fresh, F.split(F.lit(" ".join(HOP_BY_HOP + BOUND_TO_PAYLOAD)), " "), add_named, merge)
@@ -101,7 +109,9 @@ def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
     """
     dated = captures.where("canonical_url IS NOT NULL AND moment IS NOT NULL")
     response = F.when(~F.col("is_revisit"), F.struct("moment", "record_id", "content_hash", "capture"))
-    moments = dated.groupBy("canonical_url", "moment").agg(F.max(response).alias("response"), F.bool_or("is_revisit").alias("asked"))
+    moments = dated.groupBy("canonical_url", "moment").agg(
+        F.max(response).alias("response"), F.bool_or("is_revisit").alias("asked")
+    )
     sliced = even_slices(dated, "moment").transform(moments)
 
     def latest_before(column: str, order: str, *group: str) -> Column:
@@ -116,7 +126,9 @@ def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
 
 def _spread_unmatched(matched: DataFrame) -> DataFrame:
     """Give revisits without an original negative numbers, which match nothing and don't gather in one task."""
-    return matched.withColumn("capture", F.coalesce("capture", -1 - F.shiftrightunsigned(F.xxhash64("record_id", "moment"), 1)))
+    return matched.withColumn(
+        "capture", F.coalesce("capture", -1 - F.shiftrightunsigned(F.xxhash64("record_id", "moment"), 1))
+    )
 
 
 def _outcome() -> Column:
