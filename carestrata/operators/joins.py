@@ -25,13 +25,16 @@ def lookup_join(
 
     Adaptive execution broadcasts a lookup that turns out small, and otherwise splits a hot key's partition
     among many tasks. It gives up the split when an aggregation before or after the join shares the join's
-    shuffle. Joining on the keys packed into a struct rules that sharing out.
+    shuffle. Joining on the keys' hash as well rules that sharing out, while a filter on a key still reaches
+    both sides.
     """
-    if not match_nulls:
-        lookup = lookup.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    packed = lookup.withColumn("_lookup_key", F.struct(*keys)).drop(*keys)
-    same_key = F.struct(*keys) == F.col("_lookup_key")
-    return rows.join(packed, same_key if where is None else same_key & where, how).drop("_lookup_key")
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    equals = "<=>" if match_nulls else "="
+    same_key = F.expr(" AND ".join(f"`{key}` {equals} `{their}`" for key, their in theirs.items()))
+    types = dict(rows.dtypes)
+    same_key &= F.hash(*keys) == F.hash(*(F.col(their).try_cast(types[key]) for key, their in theirs.items()))
+    joined = rows.join(lookup.withColumnsRenamed(theirs), same_key if where is None else same_key & where, how)
+    return joined.drop(*theirs.values())
 
 
 def attach_labels(rows: DataFrame, code: str, labels: Mapping[str, str], label: str) -> DataFrame:
