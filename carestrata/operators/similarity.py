@@ -9,6 +9,8 @@ such as "HOSPITAL" makes no large bucket, and a long text has no more signatures
 Texts that differ only in a short stretch, like the numbered campuses of a network, still share a bucket. Such
 a bucket is divided further: its texts meet only if deleting up to k characters from each makes what they have
 inside the blanks equal.
+
+Only signatures and the texts' numbers are shuffled, and each pair that meets is measured once.
 """
 
 from __future__ import annotations
@@ -16,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.partitioning import spread_for_copies
 from carestrata.sources.inline import constant
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import materialize, stored
 
 
 def edit_distance_join(
@@ -44,33 +46,62 @@ def edit_distance_join(
         raise ValueError("the distance must be at least 0 and less than the number of segments")
     changes = product(range(-max_distance, max_distance + 1), repeat=max_distance)
     growths = [growth for growth in changes if sum(map(abs, growth)) <= max_distance]
-    asking = _signed(probes.select(*blocks, F.col(text).alias("probe_text")), growths, segments)
-    filed = _signed(targets.select(*blocks, F.col(text).alias("target_text")), [(0,) * max_distance], segments)
+    probes, targets = (
+        materialize(
+            side.select(*blocks, text).dropna().distinct().withColumn("_text_id", F.monotonically_increasing_id())
+        )
+        for side in (probes, targets)
+    )
+    sides = [(probes, _masks(growths, segments)), (targets, _masks([(0,) * max_distance], segments))]
+
+    def signatures(texts: DataFrame, masks: list[dict]) -> DataFrame:
+        masked = spread_for_copies(texts, len(masks)).select("*", F.posexplode(_listed(masks)).alias("mask_id", "mask"))
+        return _signed(masked, blocks, text, max_distance, segments).select("_text_id", "mask_id", "signature")
 
     def large_buckets(side: DataFrame) -> DataFrame:
         return materialize(side.groupBy("signature").count().where(F.col("count") > crowded_above).drop("count"))
 
+    def divided(side: DataFrame, texts: DataFrame, masks: list[dict]) -> DataFrame:
+        crowd = lookup_join(side, crowded, ["signature"], "left_semi").groupBy("_text_id").agg(
+            F.collect_list("mask_id").alias("mask_ids")
+        )
+        masked = texts.join(crowd, "_text_id").withColumn("mask_id", F.explode("mask_ids"))
+        signed = _signed(
+            masked.withColumn("mask", _listed(masks)[F.col("mask_id")]), blocks, text, max_distance, segments
+        )
+        others = lookup_join(side, crowded, ["signature"], "left_anti").drop("mask_id")
+        return others.union(_with_deletions(signed, max_distance).select(others.columns))
+
+    asking = stored(signatures(*sides[0]))
+    filed = stored(lookup_join(signatures(*sides[1]), asking.select("signature"), ["signature"], "left_semi"))
     crowded = large_buckets(filed)
     if not crowded.isEmpty():
         crowded = large_buckets(lookup_join(asking, crowded, ["signature"], "left_semi"))
-        asking, filed = (_divided(side, crowded, max_distance) for side in (asking, filed))
-    # Spark's size estimate overlooks the many signatures per text, and might broadcast a side that is too large.
-    met = asking.join(filed.hint("merge"), ["signature", *blocks]).select(*blocks, "probe_text", "target_text")
-    distance = F.levenshtein("probe_text", "target_text", max_distance)
-    return met.withColumn("edit_distance", distance).where("edit_distance >= 0").distinct()
+        asking, filed = divided(asking, *sides[0]), divided(filed, *sides[1])
+    pairs = (
+        asking.selectExpr("signature", "_text_id AS probe_id")
+        .join(filed.selectExpr("signature", "_text_id AS target_id"), "signature")
+        .select("probe_id", "target_id")
+        .distinct()
+    )
+    pairs = lookup_join(pairs, probes.toDF(*blocks, "probe_text", "probe_id"), ["probe_id"], "inner")
+    pairs = lookup_join(pairs, targets.toDF(*blocks, "target_text", "target_id"), ["target_id", *blocks], "inner")
+    distance = F.levenshtein("probe_text", "target_text", max_distance).alias("edit_distance")
+    return pairs.select(*blocks, "probe_text", "target_text", distance).where("edit_distance >= 0")
 
 
-def _signed(rows: DataFrame, growths: Sequence[tuple[int, ...]], segments: int) -> DataFrame:
-    """One row per text, choice of blanked segments and growth of those segments. The text is the last column.
+def _masks(growths: Sequence[tuple[int, ...]], segments: int) -> list[dict]:
+    """Every choice of blanked segments with every growth of those segments."""
+    choices = product(combinations(range(segments), len(growths[0])), growths)
+    return [{"blank": blank, "growth": growth} for blank, growth in choices]
 
-    The blocks and what lies outside the blanks are hashed into `signature`; what lies inside is `blanked`.
-    """
-    *blocks, text = rows.columns
-    blanks = len(growths[0])
-    choices = product(combinations(range(segments), blanks), growths)
-    masks = [{"blank": blank, "growth": growth} for blank, growth in choices]
-    texts = spread_for_copies(materialize(rows.dropna().distinct()), len(masks))
-    masked = texts.select("*", F.inline(constant(masks, "array<struct<blank:array<int>,growth:array<int>>>")))
+
+def _listed(masks: list[dict]) -> Column:
+    return constant(masks, "array<struct<blank:array<int>,growth:array<int>>>")
+
+
+def _signed(masked: DataFrame, blocks: Sequence[str], text: str, blanks: int, segments: int) -> DataFrame:
+    """Hash the blocks and what lies outside a row's `mask` into `signature`; what lies inside is `blanked`."""
 
     def grown_by(count: int) -> str:
         return " + ".join(["0", *(f"growth[{i}]" for i in range(count))])
@@ -85,14 +116,13 @@ def _signed(rows: DataFrame, growths: Sequence[tuple[int, ...]], segments: int)
     spans = zip(["0", *edges], [*edges, f"length({text})"], strict=True)
     pieces = [F.expr(f"substring({text}, {start} + 1, {stop} - {start})") for start, stop in spans]
     signature = F.xxhash64(*blocks, F.expr(length), "blank", *pieces[::2])
-    return masked.select(*rows.columns, signature.alias("signature"), F.concat(*pieces[1::2]).alias("blanked"))
+    inside = F.concat(*pieces[1::2]).alias("blanked")
+    return masked.select("*", "mask.*").select("_text_id", "mask_id", signature.alias("signature"), inside)
 
 
-def _divided(signed: DataFrame, crowded: DataFrame, deletions: int) -> DataFrame:
-    """Replace each crowded signature by one per way of deleting up to `deletions` blanked characters."""
-    rows = lookup_join(signed, crowded.withColumn("place", F.lit(0)), ["signature"])
+def _with_deletions(rows: DataFrame, deletions: int) -> DataFrame:
+    """Replace each signature by one per way of deleting up to `deletions` blanked characters."""
     for _ in range(deletions):
-        rows = rows.withColumn("place", F.explode_outer(F.sequence("place", F.length("blanked"))))
+        rows = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("blanked"))))
         rows = rows.withColumn("blanked", F.overlay("blanked", F.lit(""), F.col("place") + 1, 1))
-    # The other rows have no place, which keeps them single and leaves only their signature to be hashed.
     return rows.withColumn("signature", F.xxhash64("signature", "blanked"))
