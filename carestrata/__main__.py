@@ -1,3 +1,5 @@
+import sys
+
 from carestrata.cli import main
 
-main()
+sys.exit(main())

@@ -5,7 +5,7 @@ Windows over one hospital run on the scorecard, where even the largest has one r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import finite, positive, weighted_mean
@@ -86,13 +86,19 @@ def peer_percentiles(readmissions: DataFrame) -> DataFrame:
     )
 
 
+def excess_points() -> Column:
+    """A silver result's readmissions beyond expectation, times 100; null if it has none.
+
+    The rates are percentages. Dividing last keeps sums exact, so ties don't depend on the order of rows.
+    """
+    predicted, expected = (positive(finite(F.col(f"{kind}_readmission_rate"))) for kind in ("predicted", "expected"))
+    return (positive(F.col("number_of_discharges")) * positive(predicted - expected)).alias("points")
+
+
 def excess_concentration(readmissions: DataFrame) -> DataFrame:
     """Each hospital's readmissions beyond expectation, and the share of the year held by it and all above it."""
-    predicted, expected = (positive(finite(F.col(f"{kind}_readmission_rate"))) for kind in ("predicted", "expected"))
-    # The rates are percentages. Dividing last keeps the sum exact, so ties don't depend on the order of rows.
-    points = positive(F.col("number_of_discharges")) * positive(predicted - expected)
     hospitals = materialize(
-        readmissions.select("performance_year", "facility_id", points.alias("points"))
+        readmissions.select("performance_year", "facility_id", excess_points())
         .groupBy("performance_year", "facility_id")
         .agg(F.count("points").alias("measures_in_excess"), (F.sum("points") / 100).alias("excess_readmissions"))
         .dropna()

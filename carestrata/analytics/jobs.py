@@ -4,120 +4,123 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.analytics import conditions, counties, hospitals, rural, spending
-from carestrata.plans import gold
-from carestrata.plans.dataset import Dataset
+from carestrata.analytics import conditions, costs, counties, hospitals, rural, spending
+from carestrata.plans.dataset import Dataset, Source
 
 
-def gold_top_hospitals(spark: SparkSession, data_dir: str, per_year: int = 20) -> DataFrame:
+def gold_top_hospitals(spark: SparkSession, data_dir: Source, per_year: int = 20) -> DataFrame:
     """The hospitals with the highest mean excess ratio in each year."""
     return hospitals.highest_ratios(Dataset(spark, data_dir).scorecard, per_year)
 
 
-def gold_rural_vs_urban(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_rural_vs_urban(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Ratios and shares in excess of rural and urban hospitals, by year."""
     return rural.area_comparison(Dataset(spark, data_dir).results)
 
 
-def gold_condition_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_condition_drivers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The conditions behind the most readmissions: totals, shares, rates and ranks by year."""
     return conditions.readmission_shares(Dataset(spark, data_dir).readmissions)
 
 
-def gold_medicaid_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_medicaid_correlation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How county outcomes go with the Medicaid share, by year."""
-    data = Dataset(spark, data_dir)
-    return counties.medicaid_correlation(gold.county_table(data.county_years, data.providers, data.readmissions))
+    return counties.medicaid_correlation(Dataset(spark, data_dir).county_table)
 
 
-def gold_spending_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_spending_gap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How much more or less is spent per head in each kind of county than overall."""
-    data = Dataset(spark, data_dir)
-    return spending.gap_by_county_type(gold.with_county_types(data.county_years, data.providers))
+    return spending.gap_by_county_type(Dataset(spark, data_dir).typed_counties)
 
 
-def gold_rural_medicaid_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_rural_medicaid_gap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The yearly gap between rural and urban hospitals in each Medicaid band, and how long it has lasted."""
     return rural.gap_by_medicaid_band(Dataset(spark, data_dir).fact)
 
 
-def rural_gap_by_bed_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def rural_gap_by_bed_size(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The spread of ratios among rural and urban hospitals of like size."""
     return rural.spread_by_size(Dataset(spark, data_dir).results)
 
 
-def rural_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rural_gap_significance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether the rural gap of each year and condition is larger than chance."""
     return rural.gap_significance(Dataset(spark, data_dir).results)
 
 
-def persistent_excess_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistent_excess_streaks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Hospitals whose readmissions stay above expectation for three years or more."""
     return hospitals.excess_streaks(Dataset(spark, data_dir).scorecard)
 
 
-def hospital_ratio_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_ratio_trends(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether each hospital is improving: yearly change, three-year mean and long-run slope."""
     return hospitals.ratio_trends(Dataset(spark, data_dir).scorecard)
 
 
-def hospital_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_peer_percentiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each hospital's place among its national and state peers, per year and condition."""
     return hospitals.peer_percentiles(Dataset(spark, data_dir).readmissions)
 
 
-def excess_readmission_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_readmission_concentration(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How few hospitals account for most of the readmissions beyond expectation."""
     return hospitals.excess_concentration(Dataset(spark, data_dir).readmissions)
 
 
-def medicaid_peer_group_excess(spark: SparkSession, data_dir: str, peer_groups: int = 5) -> DataFrame:
+def excess_readmission_cost(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """What each hospital's excess readmissions cost per year, beside its payments and its own Medicaid share."""
+    data = Dataset(spark, data_dir)
+    return costs.excess_costs(data.readmissions, data.extract("hospital_payments"))
+
+
+def medicaid_peer_group_excess(spark: SparkSession, data_dir: Source, peer_groups: int = 5) -> DataFrame:
     """How much of each hospital's excess remains when it is held against hospitals of like Medicaid share."""
     return hospitals.peer_group_excess(Dataset(spark, data_dir).fact, peer_groups)
 
 
-def condition_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_pair_correlation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether hospitals that do badly on one condition also do badly on others."""
     return conditions.pair_correlations(Dataset(spark, data_dir).scorecard)
 
 
-def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ratio_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Benchmark quantiles of the excess ratio for each year and condition."""
     return conditions.ratio_benchmarks(Dataset(spark, data_dir).readmissions)
 
 
-def county_dual_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_dual_quintiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Readmissions, spending and emergency use across fifths of counties by Medicaid share."""
     return counties.dual_quintiles(Dataset(spark, data_dir).county_years)
 
 
-def county_indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_indicator_correlations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Linear and rank correlations among county demographics, emergency use, readmissions and spending."""
     return counties.indicator_correlations(Dataset(spark, data_dir).county_years)
 
 
-def population_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_group_outcomes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The county readmission rate that each population group lives with, against the overall rate."""
     return counties.group_outcomes(Dataset(spark, data_dir).county_years)
 
 
-def age_group_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_group_gaps(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Readmissions, spending and emergency use of beneficiaries under 65 against older ones, by Medicaid band."""
     return counties.age_gaps(Dataset(spark, data_dir).medicare)
 
 
-def underserved_counties(spark: SparkSession, data_dir: str, enough_per_1000: float = 10.0) -> DataFrame:
+def underserved_counties(spark: SparkSession, data_dir: Source, enough_per_1000: float = 10.0) -> DataFrame:
     """Each county's active hospital beds per 1,000 beneficiaries, flagging those with too few or none."""
     data = Dataset(spark, data_dir)
     return counties.bed_supply(data.county_years, data.providers, enough_per_1000)
 
 
-def county_spending_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_spending_growth(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How fast each county's spending per head grows, against the nation's."""
     data = Dataset(spark, data_dir)
     return spending.growth(data.county_years, data.medicare)
 
 
-def county_spending_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_spending_outliers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Counties whose spending per head is far from the rest of their state."""
     return spending.outliers(Dataset(spark, data_dir).county_years)

@@ -1,116 +1,221 @@
-"""The command line: run the layers of a lakehouse, or any single job."""
+"""The command line: run the layers of a lakehouse, repair it, or run any single job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from carestrata.feeds import FEEDS
+from carestrata.feeds import FEEDS, Feed
 from carestrata.jobs import JOBS
-from carestrata.plans import run
+from carestrata.operators.constraints import ConstraintViolation
+from carestrata.plans import repairs, run, side_tables
+from carestrata.plans.dataset import Dataset
+from carestrata.plans.keyed_tables import KEY_BUCKETS
 from carestrata.session import build_session
+from carestrata.sources.extracts import read_extract
+from carestrata.sources.inline import inline_table
 from carestrata.sources.lakehouse import LAYERS, Lakehouse
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.storage import Location
+from carestrata.streaming.replay import land_archive
+
+log = logging.getLogger(__name__)
 
 USUAL_STEPS = ("setup", *LAYERS)
+# The exit status when a table refuses the rows that it was to take.
+REFUSED = 3
+
 
+class _UsageError(Exception):
+    """The options don't fit together."""
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command, in the given session or in one that is started when needed, and return its exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    options.session = lambda: spark or build_session(options.master)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carestrata").setLevel(logging.INFO)
-    if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:34} {inspect.getdoc(job)}")
-    elif options.command == "job":
-        try:
-            parameters = _job_parameters(JOBS[options.name], options.set)
-        except ValueError as error:
-            parser.error(str(error))
-        _run_job(build_session(options.master), options, parameters)
-    elif not options.root and not all(getattr(options, f"{layer}_root") for layer in LAYERS):
-        parser.error("give --root, or a root for each layer")
-    elif options.command == "superseded":
-        for folder in _lakehouse(options).superseded():
-            print(folder.path)
-    elif "bronze" in options.steps and not options.landing:
-        parser.error("the bronze step needs --landing")
-    else:
-        _run_steps(_lakehouse(options), options)
+    try:
+        options.command(options)
+    except _UsageError as error:
+        parser.error(str(error))
+    except ConstraintViolation as refusal:
+        log.error("refused, and the stored table is as it was: %s", refusal)
+        return REFUSED
+    return 0
+
+
+def lakehouse_arguments(lake: Lakehouse) -> list[str]:
+    """The options that name this lakehouse."""
+    roots = [f"--{name}-root={layer.root.path}" for name, layer in zip(LAYERS, lake.layers, strict=True)]
+    return [*roots, f"--prefix={lake.bronze.database.removesuffix('bronze')}"]
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carestrata", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of the environment")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=inspect.getdoc(action))
+        added.set_defaults(command=action)
+        return added
+
+    command("list", _list_jobs)
 
-    job = commands.add_parser("job", help="run one job")
+    job = _with_lakehouse(_with_lakehouse(command("job", _run_job)), "into-")
     job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("--data", required=True, help="a lakehouse root or a folder of Parquet extracts")
+    job.add_argument("--data", help="a lakehouse root or a folder of Parquet extracts, in place of the layers' roots")
     job.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
 
-    roots = argparse.ArgumentParser(add_help=False)
-    roots.add_argument("--root", help="holds the folders bronze, silver and gold")
-    for layer in LAYERS:
-        roots.add_argument(f"--{layer}-root", help=f"a separate root for {layer}")
-    roots.add_argument("--prefix", default="", help="goes in front of the database names")
-    commands.add_parser("superseded", parents=[roots], help="list the folders that no table reads any more")
-
-    steps = commands.add_parser("run", parents=[roots], help="take landed files through the layers")
+    steps = _with_feeds(_with_lakehouse(command("run", _run_steps)))
     steps.add_argument("--landing", help="holds one folder of CSV files per feed")
-    steps.add_argument("--steps", nargs="+", choices=[*USUAL_STEPS, "streams"], default=USUAL_STEPS)
-    steps.add_argument("--feeds", nargs="+", choices=[feed.name for feed in FEEDS], help="by default all")
+    steps.add_argument("--archive", help="holds landing_files.parquet, whose files are loaded as of their arrival")
+    steps.add_argument("--steps", nargs="+", choices=[*USUAL_STEPS, "streams", "side-tables"])
     steps.add_argument("--stable-keys", action="store_true", help="keep surrogate keys across refreshes")
+    steps.add_argument("--strict", action="store_true", help="refuse to write silver if bronze has unreadable cells")
+    steps.add_argument("--buckets", type=int, default=KEY_BUCKETS, help="hash ranges per year in new streamed tables")
+
+    _with_feeds(_with_lakehouse(command("promote", _promote))).add_argument("--column", required=True)
+    _with_feeds(_with_lakehouse(command("withdraw", _withdraw))).add_argument("--files", nargs="+", required=True)
+    _with_lakehouse(command("superseded", _list_superseded))
     return parser
 
 
+def _with_lakehouse(parser: argparse.ArgumentParser, role: str = "") -> argparse.ArgumentParser:
+    group = parser.add_argument_group("the lakehouse that a job stores its tables in" if role else "the lakehouse")
+    group.add_argument(f"--{role}root", help="holds the folders bronze, silver and gold")
+    for layer in LAYERS:
+        group.add_argument(f"--{role}{layer}-root", help=f"a separate root for {layer}")
+    group.add_argument(f"--{role}prefix", default="", help="goes in front of the database names")
+    return parser
+
+
+def _with_feeds(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--feeds", nargs="+", default=[], choices=[feed.name for feed in FEEDS])
+    parser.add_argument("--feed-config", nargs="+", default=[], metavar="FILE", help="JSON settings of further feeds")
+    return parser
+
+
+def _list_jobs(options: argparse.Namespace) -> None:
+    """List the jobs."""
+    for name, job in JOBS.items():
+        print(f"{name:34} {inspect.getdoc(job)}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    """Run one job."""
+    job = JOBS[options.name]
+    parameters = _job_parameters(job, options.set)
+    if any(_roots(options, "into_")):
+        if "target" not in inspect.signature(job).parameters:
+            raise _UsageError(f"{options.name} stores no lasting table; use --output")
+        parameters["target"] = _lakehouse(options, "into_")
+    source = options.data or _lakehouse(options)
+    result = job(options.session(), source, **parameters)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _run_steps(options: argparse.Namespace) -> None:
+    """Take landed files through the layers."""
+    only_configured = options.feed_config and not options.feeds
+    steps = options.steps or [step for step in USUAL_STEPS if step != "gold" or not only_configured]
+    if "bronze" in steps and bool(options.landing) == bool(options.archive):
+        raise _UsageError("the bronze step needs either --landing or --archive")
+    lake = _lakehouse(options)
+    feeds = [replace(feed, strict=True) if options.strict else feed for feed in _feeds(options) or FEEDS]
+    if "setup" in steps:
+        run.set_up(lake, feeds)
+    if "bronze" in steps:
+        run.load_bronze(lake, _landing_zone(options, feeds), feeds)
+    if "silver" in steps:
+        run.build_silver(lake, feeds, stable_keys=options.stable_keys)
+    if "gold" in steps:
+        run.build_gold(lake)
+        run.build_dashboard(lake)
+    if "streams" in steps:
+        run.follow_bronze(lake, options.buckets)
+    if "side-tables" in steps:
+        side_tables.publish(Dataset(lake.spark, lake), lake)
+
+
+def _promote(options: argparse.Namespace) -> None:
+    """Make a rescued field a bronze column, past rows included."""
+    repairs.promote_column(_lakehouse(options), _one_feed(options), options.column)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take delivered files back out of silver."""
+    files = inline_table(options.session(), zip(options.files), "file_name string")
+    repairs.withdraw_files(_lakehouse(options), _one_feed(options), files)
+
+
+def _list_superseded(options: argparse.Namespace) -> None:
+    """List the folders that no table reads any more."""
+    for folder in _lakehouse(options).superseded():
+        print(folder.path)
+
+
 def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict:
-    """Each value is read as the type of the parameter's default; moments are ISO 8601, in UTC unless they say."""
-    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
+    """Values take their default's type. Moments are ISO 8601, in UTC unless they say, and lists are comma-separated."""
+    declared = inspect.signature(job).parameters.items()
+    defaults = {name: p.default for name, p in declared if p.default is not p.empty and name != "target"}
     parameters = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in defaults:
-            raise ValueError(f"{job.__name__} has no parameter {name}; it has {sorted(defaults)}")
-        if isinstance(defaults[name], datetime):
-            moment = datetime.fromisoformat(text)
-            parameters[name] = moment.replace(tzinfo=moment.tzinfo or UTC)
-        else:
-            parameters[name] = type(defaults[name])(text)
+            raise _UsageError(f"{job.__name__} has no parameter {name}; it has {sorted(defaults)}")
+        try:
+            parameters[name] = _like(defaults[name], text)
+        except ValueError as error:
+            raise _UsageError(f"{name}: {error}") from error
     return parameters
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace, parameters: dict) -> None:
-    result = JOBS[options.name](spark, options.data, **parameters)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+def _like(default: object, text: str) -> object:
+    if isinstance(default, datetime):
+        moment = datetime.fromisoformat(text)
+        return moment.replace(tzinfo=moment.tzinfo or UTC)
+    return [part for part in text.split(",") if part] if default is None else type(default)(text)
 
 
-def _lakehouse(options: argparse.Namespace) -> Lakehouse:
-    roots = (getattr(options, f"{layer}_root") or f"{options.root}/{layer}" for layer in LAYERS)
-    return Lakehouse.at(build_session(options.master), *roots, prefix=options.prefix)
+def _roots(options: argparse.Namespace, role: str) -> list[str | None]:
+    root = getattr(options, f"{role}root")
+    return [getattr(options, f"{role}{layer}_root") or (root and f"{root}/{layer}") for layer in LAYERS]
 
 
-def _run_steps(lake: Lakehouse, options: argparse.Namespace) -> None:
-    feeds = [feed for feed in FEEDS if not options.feeds or feed.name in options.feeds]
-    if "setup" in options.steps:
-        run.set_up(lake, feeds)
-    if "bronze" in options.steps:
-        run.load_bronze(lake, LandingZone(Location(lake.spark, options.landing)), feeds)
-    if "silver" in options.steps:
-        run.build_silver(lake, feeds, stable_keys=options.stable_keys)
-    if "gold" in options.steps:
-        run.build_gold(lake)
-        run.build_dashboard(lake)
-    if "streams" in options.steps:
-        run.follow_bronze(lake)
+def _lakehouse(options: argparse.Namespace, role: str = "") -> Lakehouse:
+    if not all(_roots(options, role)):
+        raise _UsageError("give the lakehouse's root, or a root for each layer")
+    return Lakehouse.at(options.session(), *_roots(options, role), prefix=getattr(options, f"{role}prefix"))
+
+
+def _feeds(options: argparse.Namespace) -> list[Feed]:
+    settings = (json.loads(Location(options.session(), path).read_text()) for path in options.feed_config)
+    return [*(feed for feed in FEEDS if feed.name in options.feeds), *map(Feed.from_config, settings)]
+
+
+def _one_feed(options: argparse.Namespace) -> Feed:
+    feeds = _feeds(options)
+    if len(feeds) != 1:
+        raise _UsageError("name exactly one feed, by --feeds or --feed-config")
+    return feeds[0]
+
+
+def _landing_zone(options: argparse.Namespace, feeds: Sequence[Feed]) -> LandingZone:
+    if options.landing:
+        return LandingZone(Location(options.session(), options.landing))
+    files = read_extract(options.session(), options.archive, "landing_files")
+    return land_archive(files.where(files["feed"].isin([feed.folder or feed.name for feed in feeds])), dated=True)

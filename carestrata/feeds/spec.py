@@ -17,6 +17,9 @@ from carestrata.operators.columns import column, converted, renamed
 
 LINEAGE = {"source_code": "string", "source_data": "string", "load_timestamp": "timestamp"}
 
+_LIST_SETTINGS = ("null_tokens", "recency", "tie_breakers", "date_formats", "strict_columns", "delivered_columns")
+_PLAIN_SETTINGS = {"folder": str, "key_year": str, "strict": bool, "unambiguous_key": bool}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -49,11 +52,15 @@ class Feed:
         null_tokens: whole cells that stand for a missing value.
         case_rules: `upper`, `lower` or `proper` by silver name, applied before keys are hashed.
         layout: the order of the silver columns, if it isn't that of `columns`.
-        recency: the bronze columns that decide which row of a key wins; the fields break what ties remain.
+        recency: the bronze columns that decide which row of a key wins.
+        tie_breakers: the silver columns whose greatest value wins next; the fields break what ties remain.
         lineage: the lineage columns that bronze has.
         key_year: a pattern whose first group finds a year in the key's text, to partition merged tables by.
         unambiguous_key: hash keys so that nulls and separators can't make two of them alike.
         strict: fail on unreadable numbers and dates instead of giving null.
+        strict_columns: the silver columns to which `strict` applies, if not to all.
+        folder: the landing zone's subfolder with the feed's files, if it isn't named after the feed.
+        delivered_columns: the columns that bronze keeps, if they are more than silver needs.
     """
 
     name: str
@@ -68,6 +75,10 @@ class Feed:
     date_formats: tuple[str, ...] = DATE_FORMATS
     unambiguous_key: bool = False
     strict: bool = False
+    strict_columns: tuple[str, ...] = ()
+    tie_breakers: tuple[str, ...] = ()
+    folder: str = ""
+    delivered_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         names = [entry.name for entry in self.columns]
@@ -75,18 +86,27 @@ class Feed:
             raise ValueError(f"feed {self.name} must name each silver column once")
         if not self.key or not set(self.key) <= set(names):
             raise ValueError(f"the key of feed {self.name} must consist of its silver columns")
+        if unknown := {*self.tie_breakers, *self.strict_columns} - set(names):
+            raise ValueError(f"feed {self.name} has no silver columns {sorted(unknown)}")
 
     @classmethod
-    def from_config(cls, config: Mapping[str, Any], schema: StructType) -> Feed:
-        """A feed from plain settings, such as parsed JSON, for a bronze table with the given schema.
+    def from_config(cls, config: Mapping[str, Any], schema: StructType | None = None) -> Feed:
+        """A feed from plain settings, such as parsed JSON, for landed files or a table with the given schema.
 
-        `name`, `columns` and `key` are needed; `null_tokens`, `renames`, `case_rules`, `types` and `recency`
-        are optional. Kept columns must exist, while rules for absent columns are passed over.
+        `name`, `columns` and `key` are needed; `renames`, `types` and the other attributes but `layout` and
+        `lineage` are optional. Kept columns must exist, while rules for absent columns are passed over.
         """
-        options = ("null_tokens", "recency")
-        if unknown := set(config) - {"name", "columns", "key", "renames", "case_rules", "types", *options}:
+        known = {"name", "columns", "key", "renames", "case_rules", "types", *_LIST_SETTINGS, *_PLAIN_SETTINGS}
+        if unknown := set(config) - known:
             raise ValueError(f"unknown feed settings: {sorted(unknown)}")
-        found = {entry.name: entry.dataType.simpleString() for entry in schema}
+        if mistyped := [
+            name for name, kind in _PLAIN_SETTINGS.items() if not isinstance(config.get(name, kind()), kind)
+        ]:
+            raise ValueError(f"feed settings of the wrong type: {mistyped}")
+        if schema is None:
+            found = dict.fromkeys(config.get("delivered_columns", config["columns"]), "string") | LINEAGE
+        else:
+            found = {entry.name: entry.dataType.simpleString() for entry in schema}
         if missing := [source for source in config["columns"] if source not in found]:
             raise ValueError(f"missing columns: {missing}")
         names = {source: renamed(source, config.get("renames", {})) for source in config["columns"]}
@@ -97,7 +117,8 @@ class Feed:
             key=tuple(config["key"]),
             case_rules=dict(config.get("case_rules", {})),
             lineage=tuple(name for name in LINEAGE if name in found),
-            **{option: tuple(config[option]) for option in options if option in config},
+            **{option: tuple(config[option]) for option in _LIST_SETTINGS if option in config},
+            **{option: config[option] for option in _PLAIN_SETTINGS if option in config},
         )
 
     @property
@@ -111,8 +132,16 @@ class Feed:
 
     @property
     def precedence(self) -> list[str]:
-        """The bronze columns by which the greatest row of a key wins."""
-        return list(dict.fromkeys([*self.recency, *self.sources]))
+        """The columns of a keyed bronze row by which the greatest row of a key wins."""
+        return list(dict.fromkeys([*self.recency, *self.tie_values, *self.sources]))
+
+    @property
+    def tie_values(self) -> dict[str, Column]:
+        return {f"_tie_{name}": self.values[name] for name in self.tie_breakers}
+
+    @property
+    def strict_fields(self) -> list[Field]:
+        return [entry for entry in self.fields if self.strict and entry.name in (self.strict_columns or self.types)]
 
     @property
     def hash_column(self) -> str:
@@ -158,9 +187,9 @@ class Feed:
         if isinstance(entry, Derived):
             value = entry.function(*map(column if entry.sees_tokens else self.text, entry.sources))
             return in_case(value, case) if entry.dtype == "string" else value
-        cell = column(entry.source)
+        cell, strict = column(entry.source), entry in self.strict_fields
         if entry.source_type == "string":
             # Tokens that parse to null anyway aren't tested for, which keeps the generated code short enough to JIT.
-            tokens = [token for token in self.null_tokens if self.strict or may_parse(token, entry.dtype)]
+            tokens = [token for token in self.null_tokens if strict or may_parse(token, entry.dtype)]
             cell = in_case(null_if_token(cell, tokens), case)
-        return converted(cell, entry.source_type, entry.dtype, date_formats=self.date_formats, strict=self.strict)
+        return converted(cell, entry.source_type, entry.dtype, date_formats=self.date_formats, strict=strict)

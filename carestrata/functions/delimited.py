@@ -39,12 +39,14 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def normal_name(header: Column) -> Column:
+    """`normalize_name` for a column of headers."""
+    return F.btrim(F.regexp_replace(F.lower(header), _NAME_SEPARATORS, "_"), F.lit("_"))
+
+
 def header_names(line: Column) -> Column:
-    """The names in a header line, each normalized as by `normalize_name`."""
-    return F.transform(
-        split_fields(F.lower(line)),
-        lambda name: F.btrim(F.regexp_replace(name, _NAME_SEPARATORS, "_"), F.lit("_")),
-    )
+    """The normalized names in a header line."""
+    return F.transform(split_fields(line), normal_name)
 
 
 def name_array(names: Sequence[str]) -> Column:

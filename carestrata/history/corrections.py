@@ -33,6 +33,23 @@ def with_changes(before: DataFrame, after: DataFrame, feed: Feed) -> DataFrame:
     return after.join(earlier, feed.hash_column, "left").withColumn("change_type", change)
 
 
+def withdrawal_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a withdrawal did to each winning result: `kept`, `restored` from another file, or `removed`."""
+
+    def figures(winners: DataFrame, when: str, *also: str) -> DataFrame:
+        return winners.selectExpr(
+            READMISSION.hash_column,
+            *also,
+            f"source_data AS file_{when}",
+            f"excess_readmission_ratio AS ratio_{when}",
+            f"number_of_readmissions AS readmissions_{when}",
+        )
+
+    both = figures(before, "before", "facility_id").join(figures(after, "after"), READMISSION.hash_column, "left")
+    outcome = F.when(F.isnull("file_after"), "removed").when(F.expr("file_after = file_before"), "kept")
+    return both.select(*both.columns[:2], outcome.otherwise("restored").alias("outcome"), *both.columns[2:])
+
+
 def spending_then_and_now(bronze: DataFrame, moment: datetime) -> DataFrame:
     """The spending rows known at a past moment, with their rate and payment then and today."""
 

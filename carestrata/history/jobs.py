@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.feeds import MEDICARE, PROVIDER, READMISSION
-from carestrata.history import corrections, providers
-from carestrata.plans import silver
-from carestrata.plans.dataset import Dataset
+from carestrata.history import corrections, providers, spillover
+from carestrata.plans import repairs, run, silver
+from carestrata.plans.dataset import Dataset, Source
 from carestrata.plans.incremental import MergedSilver
+from carestrata.sources.inline import inline_table
 from carestrata.sources.lakehouse import Lakehouse
-from carestrata.sources.scratch import materialize
-from carestrata.streaming.ingest import BronzeLoader
+from carestrata.sources.scratch import materialize, stored
+from carestrata.streaming.ingest import BronzeLoader, import_history
 from carestrata.streaming.replay import land_archive
 
 LATE_FROM = datetime(2020, 1, 1, tzinfo=UTC)
 LATE_UNTIL = datetime(2023, 1, 1, tzinfo=UTC)
 FIRST_BUILD = datetime(2021, 1, 1, tzinfo=UTC)
 PAST_MOMENT = datetime(2022, 1, 1, tzinfo=UTC)
+FAULTY_FROM = datetime(2023, 1, 1, tzinfo=UTC)
+FAULTY_UNTIL = datetime(2023, 4, 1, tzinfo=UTC)
 
 
-def silver_refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_refresh_after_delivery(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Add the archived readmission files to the bronze history, rebuild silver and show what changed."""
     lake, data = Lakehouse.scratch(spark), Dataset(spark, data_dir)
     zone = land_archive(data.archive.where(F.col("feed") == READMISSION.name), dated=True)
     loader = BronzeLoader(lake.bronze, zone, READMISSION.name, READMISSION.sources)
-    loader.import_history(data.bronze(READMISSION))
+    import_history(loader.table, data.bronze(READMISSION))
     before = silver.rebuild(lake.silver, READMISSION, loader.table.read())
     after = silver.rebuild(lake.silver, READMISSION, loader.run())
     return corrections.with_changes(before, after, READMISSION).select(
@@ -43,7 +47,7 @@ def silver_refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def silver_readmission_upsert(
-    spark: SparkSession, data_dir: str, late_from: datetime = LATE_FROM, late_until: datetime = LATE_UNTIL
+    spark: SparkSession, data_dir: Source, late_from: datetime = LATE_FROM, late_until: datetime = LATE_UNTIL
 ) -> DataFrame:
     """Build silver readmissions by merging three batches, of which the middle years come last and twice."""
     bronze, loaded = Dataset(spark, data_dir).bronze(READMISSION), F.col("load_timestamp")
@@ -54,7 +58,40 @@ def silver_readmission_upsert(
     return merged.read("inserted_batch", "winning_batch")
 
 
-def stable_provider_keys(spark: SparkSession, data_dir: str, first_build: datetime = FIRST_BUILD) -> DataFrame:
+def rescued_column_backfill(
+    spark: SparkSession, data_dir: Source, column: str = "peer_group", target: Lakehouse | None = None
+) -> DataFrame:
+    """Promote a rescued readmission field to a bronze column, recover its past values and load the archived files."""
+    lake, data, feed = target or Lakehouse.scratch(spark), Dataset(spark, data_dir), READMISSION
+    import_history(run.history_table(lake, feed), data.bronze(feed))
+    repairs.promote_column(lake, feed, column)
+    run.load_bronze(lake, land_archive(data.archive.where(F.col("feed") == feed.name)), [feed])
+    shown = dict.fromkeys(["facility_id", "measure_name", "start_date", "end_date", column, "source_data"])
+    return run.history_table(lake, feed).read().select(*shown, F.isnotnull("rescued_data").alias("is_rescued"))
+
+
+def withdraw_bad_deliveries(
+    spark: SparkSession,
+    data_dir: Source,
+    files: Sequence[str] | None = None,
+    loaded_from: datetime = FAULTY_FROM,
+    loaded_until: datetime = FAULTY_UNTIL,
+    target: Lakehouse | None = None,
+) -> DataFrame:
+    """Take readmission files, by default all that were loaded in a period, back out of silver and show the effect."""
+    lake, feed, loaded = target or Lakehouse.scratch(spark), READMISSION, F.col("load_timestamp")
+    table = run.history_table(lake, feed)
+    import_history(table, Dataset(spark, data_dir).bronze(feed))
+    before = stored(silver.current_rows(silver.standing_rows(lake.silver, feed, table.read()), feed))
+    silver.store(lake.silver, feed, before)
+    if files is None:
+        faulty = table.read().where((loaded >= loaded_from) & (loaded < loaded_until)).select("source_data")
+    else:
+        faulty = inline_table(spark, zip(files), "source_data string")
+    return corrections.withdrawal_outcomes(before, repairs.withdraw_files(lake, feed, faulty))
+
+
+def stable_provider_keys(spark: SparkSession, data_dir: Source, first_build: datetime = FIRST_BUILD) -> DataFrame:
     """Build silver providers for a past moment and for today, and show that surrogate keys carry over."""
     bronze, layer = Dataset(spark, data_dir).bronze(PROVIDER), Lakehouse.scratch(spark).silver
     first = silver.rebuild(layer, PROVIDER, bronze.where(F.col("load_timestamp") < first_build), stable_keys=True)
@@ -65,44 +102,53 @@ def stable_provider_keys(spark: SparkSession, data_dir: str, first_build: dateti
     )
 
 
-def silver_medicare_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
+def silver_medicare_as_of(spark: SparkSession, data_dir: Source, moment: datetime = PAST_MOMENT) -> DataFrame:
     """The spending table as it stood at a past moment, and which figures were restated since."""
     return corrections.spending_then_and_now(Dataset(spark, data_dir).bronze(MEDICARE), moment)
 
 
-def readmission_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_restatements(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every correction that a later load made to a published ratio or count."""
     return corrections.restatements(Dataset(spark, data_dir).bronze(READMISSION))
 
 
-def result_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_arrival_lags(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many months after their period's end results first arrive, and how complete a year is by then."""
     return corrections.arrival_lags(Dataset(spark, data_dir).bronze(READMISSION))
 
 
-def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_history(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Store the provider history: one row per version, with the period in which it was valid."""
     versions = providers.versions(Dataset(spark, data_dir).bronze(PROVIDER))
-    return Lakehouse.scratch(spark).silver.replace("provider_history", versions)
+    return (target or Lakehouse.scratch(spark)).silver.replace("provider_history", versions)
 
 
-def readmission_provider_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_provider_as_of(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each result with its provider's attributes as they were known when its period ended."""
     data = Dataset(spark, data_dir)
     return providers.attributes_as_of(data.readmissions, materialize(providers.versions(data.bronze(PROVIDER))))
 
 
-def hospital_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_closures(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Hospital closures and the beds lost with them, by year and rural status."""
+    return providers.closures(_closed_hospitals(Dataset(spark, data_dir)))
+
+
+def closure_spillover(spark: SparkSession, data_dir: Source, years: int = 2) -> DataFrame:
+    """How a county's readmissions and emergency use change after it loses a hospital, against counties that don't."""
     data = Dataset(spark, data_dir)
-    return providers.closures(materialize(providers.versions(data.bronze(PROVIDER))), data.providers)
+    return spillover.closure_effects(_closed_hospitals(data), data.county_years, data.providers, years)
 
 
-def stale_providers(spark: SparkSession, data_dir: str, tolerated_days: int = 730) -> DataFrame:
+def stale_providers(spark: SparkSession, data_dir: Source, tolerated_days: int = 730) -> DataFrame:
     """Providers that still count as active although the extracts stopped listing them long ago."""
     return providers.stale(Dataset(spark, data_dir).bronze(PROVIDER), tolerated_days)
 
 
-def provider_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_identity_groups(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The provider numbers that belong to one site, across renumberings and renamings."""
     return providers.identity_groups(Dataset(spark, data_dir).bronze(PROVIDER))
+
+
+def _closed_hospitals(data: Dataset) -> DataFrame:
+    return providers.closed_hospitals(materialize(providers.versions(data.bronze(PROVIDER))), data.providers)

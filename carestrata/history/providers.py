@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.feeds.provider import ACTIVE, HOSPITAL_CATEGORY, PROVIDER, area_type
+from carestrata.feeds.provider import ACTIVE, HOSPITAL_CATEGORY, PROVIDER, area_type, county_code
 from carestrata.functions.instants import first_whole_day, utc_date, utc_year
 from carestrata.functions.measures import positive, total
 from carestrata.functions.text import comparable_name, null_if_empty
@@ -71,8 +71,8 @@ def attributes_as_of(readmissions: DataFrame, history: DataFrame) -> DataFrame:
     ).withColumn("is_reclassified", F.expr(f"({reclassified}) IS TRUE"))
 
 
-def closures(history: DataFrame, providers: DataFrame) -> DataFrame:
-    """Hospitals that were active once and aren't now, and their beds, by year of closure and area type."""
+def closed_hospitals(history: DataFrame, providers: DataFrame) -> DataFrame:
+    """The hospitals that were active once and aren't now: area type and beds then, `closure_year` and county."""
     hospitals = providers.where(F.col("provider_category_code") == HOSPITAL_CATEGORY)
     coded = history.where("program_termination_code != ''")
     active = coded.where(F.col("program_termination_code") == ACTIVE).select(
@@ -82,12 +82,16 @@ def closures(history: DataFrame, providers: DataFrame) -> DataFrame:
         positive(F.col("bed_count")).alias("beds"),
     )
     last_active = latest_per_key(active, ["provider_number"], ["active_version"])
-    closed = (
+    return (
         lookup_join(coded, last_active, ["provider_number"], "inner", where=F.expr("version_number > active_version"))
         .groupBy("provider_number", "area_type", "beds")
         .agg(utc_year(F.min("valid_from")).alias("closure_year"))
-        .join(hospitals, "provider_number", "left_semi")
+        .join(hospitals.select("provider_number", county_code()), "provider_number")
     )
+
+
+def closures(closed: DataFrame) -> DataFrame:
+    """The `closed_hospitals` and their beds, by year of closure and area type."""
     return closed.groupBy("closure_year", "area_type").agg(
         F.count("*").alias("closures"), total("beds").alias("beds_lost")
     )

@@ -1,14 +1,3 @@
-SELECT year(make_timestamp(epoch_us(closed_at)))::INT AS closure_year,
-       CASE indicator WHEN 'R' THEN 'rural' WHEN 'U' THEN 'urban' ELSE 'unknown' END AS area_type,
+SELECT closure_year, CASE indicator WHEN 'R' THEN 'rural' WHEN 'U' THEN 'urban' ELSE 'unknown' END AS area_type,
        count(*) AS closures, coalesce(sum(beds) FILTER (beds > 0), 0)::BIGINT AS beds_lost
-FROM (
-    SELECT provider_number, active.cbsa_urban_rural_ind_std AS indicator, active.bed_count AS beds,
-           min(later.valid_from) AS closed_at
-    FROM (
-        SELECT * FROM provider_history WHERE program_termination_code = '00'
-        QUALIFY version_number = max(version_number) OVER (PARTITION BY provider_number)
-    ) active JOIN provider_history later USING (provider_number)
-    WHERE later.version_number > active.version_number AND later.program_termination_code <> ''
-      AND provider_number IN (SELECT provider_number FROM silver_provider WHERE provider_category_code = '01')
-    GROUP BY ALL
-) GROUP BY ALL
+FROM closed_hospitals GROUP BY ALL

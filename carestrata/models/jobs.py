@@ -2,66 +2,60 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.models import counties, hospital_effects, prediction, rural_gap
-from carestrata.plans.dataset import Dataset
+from carestrata.plans.dataset import Dataset, Source
 from carestrata.sources.lakehouse import Lakehouse
 
-log = logging.getLogger(__name__)
-
 
-def hospital_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_adjusted_effects(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Hospital ratios net of condition and year, pulled toward the average where results are few."""
     return hospital_effects.adjusted_ratios(Dataset(spark, data_dir).readmissions)
 
 
-def bootstrap_rural_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_rural_gap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """A resampled 95% interval for each condition's gap between rural and urban hospitals."""
     return rural_gap.bootstrap_intervals(Dataset(spark, data_dir).results)
 
 
-def rural_effect_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+def rural_effect_matched(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How much of each year's rural gap remains among hospitals of like size, case mix and Medicaid share."""
     return rural_gap.matched_gap(Dataset(spark, data_dir).fact)
 
 
-def robust_medicaid_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_medicaid_slope(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each year's line of county readmission rate on Medicaid share, which extreme counties can't decide."""
     return counties.medicaid_lines(Dataset(spark, data_dir).county_years)
 
 
-def county_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_peer_clusters(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Five peer groups of counties by Medicaid share, readmissions, emergency use and spending."""
     return counties.peer_clusters(Dataset(spark, data_dir).county_years)
 
 
-def county_spending_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_spending_model(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each county's spending against what its population and the year lead one to expect."""
     return counties.expected_spending(Dataset(spark, data_dir).county_years)
 
 
-def excess_risk_model(spark: SparkSession, data_dir: str, last_training_year: int = 2022) -> DataFrame:
+def excess_risk_model(
+    spark: SparkSession, data_dir: Source, last_training_year: int = 2022, target: Lakehouse | None = None
+) -> DataFrame:
     """Learn from the earlier years how likely a result is to be in excess, and score the later years."""
-    return _reported("excess_risk", prediction.excess_risk(Dataset(spark, data_dir).fact, last_training_year))
+    outcome = prediction.excess_risk(Dataset(spark, data_dir).fact, last_training_year)
+    return outcome.report((target or Lakehouse.scratch(spark)).gold, "excess_risk_model")
 
 
-def next_year_ratio_forecast(spark: SparkSession, data_dir: str, target_year: int = 2024) -> DataFrame:
+def next_year_ratio_forecast(
+    spark: SparkSession, data_dir: Source, target_year: int = 2024, target: Lakehouse | None = None
+) -> DataFrame:
     """Forecast each hospital's mean ratio from its own history, beside what happened."""
-    return _reported("ratio_forecast", prediction.ratio_forecast(Dataset(spark, data_dir).scorecard, target_year))
+    outcome = prediction.ratio_forecast(Dataset(spark, data_dir).scorecard, target_year)
+    return outcome.report((target or Lakehouse.scratch(spark)).gold, "next_year_ratio_forecast")
 
 
-def county_rate_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_rate_imputation(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Fill in missing county readmission rates from the counties' other figures."""
-    return _reported("rate_imputation", prediction.imputed_rates(Dataset(spark, data_dir).county_years))
-
-
-def _reported(model: str, outcome: prediction.Prediction) -> DataFrame:
-    """Store the held-out error and log it, as a warning if the model does no better than its baseline."""
-    gold = Lakehouse.scratch(outcome.rows.sparkSession).gold
-    tested, error, baseline = gold.replace(f"{model}_errors", outcome.errors).first()
-    level = logging.WARNING if error is not None and error >= baseline else logging.INFO
-    log.log(level, "%s: mean squared error %s against a baseline of %s on %d rows", model, error, baseline, tested)
-    return outcome.rows
+    outcome = prediction.imputed_rates(Dataset(spark, data_dir).county_years)
+    return outcome.report((target or Lakehouse.scratch(spark)).gold, "county_rate_imputation")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,11 @@ from carestrata.functions.measures import positive
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.regression import fit_least_squares, fit_logistic
 from carestrata.plans.gold import COUNTY_YEAR
+from carestrata.sources.lakehouse import Layer
 from carestrata.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 RATE_FEATURES = (
     "performance_year",
     "dual_eligible_pct",
@@ -30,6 +34,13 @@ class Prediction(NamedTuple):
     rows: DataFrame
     errors: DataFrame
 
+    def report(self, layer: Layer, model: str) -> DataFrame:
+        """Store the errors as `<model>_errors` and return the rows; warns if the baseline isn't beaten."""
+        tested, error, baseline = layer.replace(f"{model}_errors", self.errors).first()
+        level = logging.WARNING if None not in (error, baseline) and error >= baseline else logging.INFO
+        log.log(level, "%s: mean squared error %s against a baseline of %s on %d rows", model, error, baseline, tested)
+        return self.rows
+
 
 def excess_risk(fact: DataFrame, last_training_year: int = 2022, prior_rows: int = 50) -> Prediction:
     """The probability that a result of the later years is in excess, from hospital and county traits.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,42 +11,56 @@ from pyspark.sql import functions as F
 
 from carestrata.feeds import FEEDS, MEDICARE, PROVIDER, READMISSION, Feed
 from carestrata.plans import gold
-from carestrata.plans.silver import current_rows
+from carestrata.plans.silver import current_rows, standing_rows
 from carestrata.sources.extracts import read_extract
-from carestrata.sources.storage import Location
-from carestrata.sources.tables import AppendTable, newest_version
+from carestrata.sources.lakehouse import Lakehouse, Layer
+from carestrata.sources.tables import batch_folders, read_folders
 from carestrata.streaming.ingest import stored_schema
 
+Source = str | Lakehouse
+
 
 class Dataset:
-    """A lakehouse root, or a folder of extracts named `raw_<feed>.parquet` and `landing_files.parquet`.
+    """A lakehouse, given as such or by its root, or a folder of extracts such as `raw_<feed>.parquet`.
 
-    A lakehouse's stored silver tables are read as they are. For extracts, silver is derived from bronze as
-    part of each query's plan, and nothing is written.
+    A lakehouse's stored silver and gold tables are read as they are. What isn't stored is derived from the layer
+    below as part of each query's plan, and nothing is written. Without `stored_gold`, gold is always derived; with
+    `loaded_before`, everything is, from the bronze rows of earlier loads.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self, spark: SparkSession, source: Source, *, stored_gold: bool = True, loaded_before: datetime | None = None
+    ):
         self.spark = spark
-        self.root = Location(spark, data_dir)
+        self.lake = source if isinstance(source, Lakehouse) else Lakehouse.under(spark, source)
+        self._extracts = source.bronze.root.path if isinstance(source, Lakehouse) else source
+        self._loaded_before = loaded_before
+        self._stored_gold = stored_gold
+
+    def extract(self, name: str) -> DataFrame:
+        """A table that is no feed. Where the layers have separate roots, it lies in that of bronze."""
+        return read_extract(self.spark, self._extracts, name)
 
     def bronze(self, feed: Feed) -> DataFrame:
         """The feed's whole history."""
-        stored = self.root / f"bronze/{feed.name}"
-        if stored.exists():
-            return self.spark.read.schema(stored_schema(stored)).parquet(stored.path).drop(AppendTable.BATCH_COLUMN)
-        return read_extract(self.spark, self.root.path, f"raw_{feed.name}")
+        root = self.lake.bronze.root / feed.name
+        schema = stored_schema(root)
+        rows = read_folders(root, batch_folders(root).values(), schema) if schema else self.extract(f"raw_{feed.name}")
+        return rows.where(F.col("load_timestamp") < self._loaded_before) if self._loaded_before else rows
+
+    def standing(self, feed: Feed) -> DataFrame:
+        """The feed's history without the files that were withdrawn."""
+        return standing_rows(self.lake.silver, feed, self.bronze(feed))
 
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's hash and business columns, one row per key."""
-        stored = newest_version(self.root / f"silver/{feed.name}")
-        rows = self.spark.read.parquet(stored.path) if stored else current_rows(self.bronze(feed), feed)
+        rows = self._stored(self.lake.silver, feed.name) or current_rows(self.standing(feed), feed)
         return rows.drop(feed.surrogate_column, *feed.lineage)
 
     @cached_property
     def archive(self) -> DataFrame:
         """The delivered files of the known feeds: file_name, feed, arrived_at and content."""
-        files = read_extract(self.spark, self.root.path, "landing_files")
-        return files.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+        return self.extract("landing_files").where(F.col("feed").isin([feed.name for feed in FEEDS]))
 
     @cached_property
     def readmissions(self) -> DataFrame:
@@ -65,15 +80,31 @@ class Dataset:
 
     @cached_property
     def results(self) -> DataFrame:
-        return gold.hospital_results(self.readmissions, self.providers)
+        fact = self._stored(self.lake.gold, "readmission_fact")
+        return fact or gold.hospital_results(self.readmissions, self.providers)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return gold.readmission_fact(self.results, self.county_years)
+        return self._stored(self.lake.gold, "readmission_fact") or gold.readmission_fact(
+            self.results, self.county_years
+        )
+
+    @cached_property
+    def typed_counties(self) -> DataFrame:
+        return self._stored(self.lake.gold, "county_year") or gold.with_county_types(self.county_years, self.providers)
+
+    @cached_property
+    def county_table(self) -> DataFrame:
+        counties = self._stored(self.lake.gold, "county_year")
+        return counties or gold.county_table(self.county_years, self.providers, self.readmissions)
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        return gold.hospital_scorecard(self.readmissions)
+        return self._stored(self.lake.gold, "hospital_scorecard") or gold.hospital_scorecard(self.readmissions)
+
+    def _stored(self, layer: Layer, name: str) -> DataFrame | None:
+        is_wanted = not self._loaded_before and (self._stored_gold or layer is not self.lake.gold)
+        return layer.read(name) if is_wanted and layer.has(name) else None
 
 
 def for_each_feed(build: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS, label: str = "feed") -> DataFrame:

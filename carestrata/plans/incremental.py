@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carestrata.feeds.spec import Feed
+from carestrata.operators.joins import BROADCAST_BYTES
 from carestrata.operators.latest import merge_latest
+from carestrata.plans.keyed_tables import KEY_BUCKETS, KeyedTable
 from carestrata.plans.silver import keyed_rows
 from carestrata.sources.lakehouse import Layer
 from carestrata.sources.scratch import materialize
-from carestrata.sources.tables import PartitionedTable
 
+_BYTES_PER_KEY = 64
 _COMBINED = {
     "inserted_batch": F.coalesce,
     "rows_seen": lambda stored, incoming: F.zeroifnull(stored) + F.zeroifnull(incoming),
@@ -23,11 +26,11 @@ class MergedSilver:
     """One row per key, equal to what a rebuild gives, whatever the order of the batches.
 
     Beside the business columns a row keeps its origin (`source_file`, `loaded_at` and the `delivered` text,
-    which together settle later comparisons), `inserted_batch`, `winning_batch` and `rows_seen`. The table is
-    partitioned by the year in the key, so a delivery reads and rewrites only the years it covers.
+    which together settle later comparisons), `inserted_batch`, `winning_batch` and `rows_seen`. A batch reads and
+    rewrites only the partitions that its keys lie in, and compares only the stored rows that have those keys.
     """
 
-    def __init__(self, layer: Layer, feed: Feed):
+    def __init__(self, layer: Layer, feed: Feed, buckets: int = KEY_BUCKETS):
         self.feed = feed
         columns = {
             feed.hash_column: "string",
@@ -38,31 +41,36 @@ class MergedSilver:
             "inserted_batch": "int",
             "winning_batch": "int",
             "rows_seen": "bigint",
-            "key_year": "int",
         }
-        schema = StructType.fromDDL(", ".join(f"{name} {dtype}" for name, dtype in columns.items()))
-        self.table = layer.declare(PartitionedTable, f"{feed.name}_merged", schema)
+        self._keyed = KeyedTable(layer, f"{feed.name}_merged", feed, columns, buckets)
+        self.table = self._keyed.table
 
     def read(self, *bookkeeping: str) -> DataFrame:
         """Hash, business columns, origin and the named bookkeeping columns."""
         names = [self.feed.hash_column, *self.feed.types, "source_file", "loaded_at", *bookkeeping]
         return self.table.read().select(*names)
 
-    def merge(self, bronze: DataFrame, batch_id: int) -> None:
-        """Insert new keys and replace beaten rows.
+    def merge(
+        self, bronze: DataFrame, batch_id: int, summarize: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Insert new keys and replace beaten rows, in one commit.
 
         A batch id that was merged before changes nothing, so all ids must come from one stream or one caller.
+        `summarize` gets the compared rows before and after, and its result is committed as the batch's companion.
         """
         if self.table.has_batch(batch_id):
             # The earlier attempt may have stopped before it told the catalog.
             self.table.declare()
             return
-        incoming = materialize(self._winners(bronze, batch_id))
-        years = [row.key_year for row in incoming.select("key_year").distinct().collect()]
-        stored = self.table.read().where(F.col("key_year").isin(years))
-        precedence = ["loaded_at", "source_file", "delivered"]
-        merged = merge_latest(stored, incoming, self.feed.hash_column, precedence, _COMBINED)
-        self.table.replace_partitions(merged, batch_id)
+        key, incoming = self.feed.hash_column, materialize(self._winners(bronze, batch_id))
+        compared, key_count = self._keyed.rows_beside(incoming)
+        copied = compared.limit(0)
+        if key_count * _BYTES_PER_KEY <= BROADCAST_BYTES:
+            keys = F.broadcast(incoming.select(key))
+            compared, copied = compared.join(keys, key, "left_semi"), compared.join(keys, key, "left_anti")
+        precedence = ["loaded_at", "source_file", *self.feed.tie_breakers, "delivered"]
+        merged = merge_latest(compared, incoming, key, precedence, _COMBINED)
+        self._keyed.replace(copied, merged, batch_id, summarize and summarize(compared, merged))
 
     def _winners(self, bronze: DataFrame, batch_id: int) -> DataFrame:
         feed = self.feed
@@ -81,11 +89,5 @@ class MergedSilver:
             F.lit(batch_id).alias("inserted_batch"),
             F.lit(batch_id).alias("winning_batch"),
             "rows_seen",
-            self._key_year().alias("key_year"),
+            *self._keyed.partition_values(),
         )
-
-    def _key_year(self) -> Column:
-        """Taken from the hashed text, so that a key never changes partition. Keys without a year share 0."""
-        if self.feed.key_year is None:
-            return F.lit(0)
-        return F.zeroifnull(F.regexp_extract(self.feed.key_text, self.feed.key_year, 1).try_cast("int"))

@@ -1,24 +1,31 @@
-"""Jobs that build the silver and gold tables for a data folder. Each writes to scratch layers of its own."""
+"""Jobs that build the silver and gold tables for a data folder, in a `target` lakehouse or in scratch layers."""
 
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime
 from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carestrata.analytics import key_questions
 from carestrata.feeds import FEEDS, MEDICARE, PROVIDER, READMISSION, Feed
 from carestrata.feeds.provider import CASED_PROVIDER
 from carestrata.operators.columns import with_audit_stamp
-from carestrata.plans import dimensions, gold, run, silver
-from carestrata.plans.dataset import Dataset, for_each_feed
-from carestrata.sources.extracts import read_extract
-from carestrata.sources.lakehouse import Lakehouse
+from carestrata.plans import dimensions, gold, run, side_tables, silver
+from carestrata.plans.dataset import Dataset, Source, for_each_feed
+from carestrata.plans.silver import YEAR
+from carestrata.sources.lakehouse import Lakehouse, Layer
+from carestrata.sources.scratch import materialize
+from carestrata.streaming.ingest import import_history
 from carestrata.streaming.replay import land_archive
 
+FIRST_PUBLICATION = datetime(2025, 7, 1, tzinfo=UTC)
 
-def setup_layers_and_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def setup_layers_and_tables(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Set up the layers, fill silver and set up again; lists each stored column and how well it is filled."""
     lake, data = Lakehouse.scratch(spark), Dataset(spark, data_dir)
     run.set_up(lake)
@@ -27,72 +34,116 @@ def setup_layers_and_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(lambda feed: silver.declare_table(lake.silver, feed).describe(), label="table_name")
 
 
-def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_to_gold_run(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Backfill empty layers from the archived files, dated by their arrival; returns the stored fact table."""
     zone = land_archive(Dataset(spark, data_dir).archive, dated=True)
-    return run.run_all(Lakehouse.scratch(spark), zone)
+    return run.run_all(target or Lakehouse.scratch(spark), zone)
 
 
-def silver_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_readmission(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Rebuild silver readmissions: the latest typed row per hospital, condition and period."""
-    return _rebuilt(spark, data_dir, READMISSION)
+    return _rebuilt(spark, data_dir, READMISSION, target)
 
 
-def silver_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_provider(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Rebuild silver providers: the latest typed row per provider number."""
-    return _rebuilt(spark, data_dir, PROVIDER)
+    return _rebuilt(spark, data_dir, PROVIDER, target)
 
 
-def silver_medicare(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_medicare(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Rebuild silver spending: the latest typed row per year, geography name and age level."""
-    return _rebuilt(spark, data_dir, MEDICARE)
+    return _rebuilt(spark, data_dir, MEDICARE, target)
 
 
-def normalize_provider_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_provider_case(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The current providers with codes in upper case and names in proper case."""
     return silver.current_rows(Dataset(spark, data_dir).bronze(PROVIDER), CASED_PROVIDER).drop(*PROVIDER.lineage)
 
 
-def configured_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_orders_feed(spark: SparkSession, data_dir: Source) -> DataFrame:
     """A feed that exists only as a settings file: each customer's latest order in each status."""
-    orders = read_extract(spark, data_dir, "orders")
+    orders = Dataset(spark, data_dir).extract("orders")
     config = json.loads(resources.files("carestrata.feeds").joinpath("orders.json").read_text())
     feed = Feed.from_config(config, orders.schema)
     return with_audit_stamp(silver.current_rows(orders, feed), f"bronze.{feed.name}")
 
 
-def condition_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_dimension(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every measure name ever delivered, with its condition code and name."""
     return dimensions.conditions(Dataset(spark, data_dir).bronze(READMISSION))
 
 
-def geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_dimension(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every state and county code ever delivered, with its latest whole name."""
     return dimensions.geographies(Dataset(spark, data_dir).bronze(MEDICARE))
 
 
-def gold_readmission_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_readmission_fact(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Store the fact table: each result with its provider's rural status and its county's Medicaid share."""
-    return Lakehouse.scratch(spark).gold.replace("readmission_fact", Dataset(spark, data_dir).fact)
+    return _gold(spark, target).replace("readmission_fact", Dataset(spark, data_dir, stored_gold=False).fact, YEAR)
 
 
-def gold_county_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_county_year(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Store the county table: population, spending, rural status and mean hospital ratio per county and year."""
-    data = Dataset(spark, data_dir)
-    counties = gold.county_table(data.county_years, data.providers, data.readmissions)
-    return Lakehouse.scratch(spark).gold.replace("county_year", counties)
+    return _gold(spark, target).replace("county_year", Dataset(spark, data_dir, stored_gold=False).county_table, YEAR)
 
 
-def gold_hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hospital_scorecard(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Store the scorecard: each hospital's overall and per-condition ratios by year."""
-    return Lakehouse.scratch(spark).gold.replace("hospital_scorecard", Dataset(spark, data_dir).scorecard)
+    scorecard = Dataset(spark, data_dir, stored_gold=False).scorecard
+    return _gold(spark, target).replace("hospital_scorecard", scorecard, YEAR)
 
 
-def gold_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dashboard_cube(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Store the dashboard's summary: every subtotal over year, state, rural status and condition."""
-    cube = gold.dashboard_cube(Dataset(spark, data_dir).results)
-    return Lakehouse.scratch(spark).gold.replace("dashboard_cube", cube)
+    cube = gold.dashboard_cube(Dataset(spark, data_dir, stored_gold=False).results)
+    return _gold(spark, target).replace("dashboard_cube", cube)
 
 
-def _rebuilt(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return silver.rebuild(Lakehouse.scratch(spark).silver, feed, Dataset(spark, data_dir).bronze(feed))
+def key_questions_report(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
+    """Answer the key questions per year from stored gold; data without gold are first taken through the layers."""
+    data = Dataset(spark, data_dir)
+    lake, tables = data.lake, ("readmission_fact", "county_year", "hospital_scorecard")
+    if target or not all(map(lake.gold.has, tables)):
+        lake = target or Lakehouse.scattered(spark)
+        run.set_up(lake)
+        imports = [partial(import_history, run.history_table(lake, feed), data.standing(feed)) for feed in FEEDS]
+        run.side_by_side(spark, imports)
+        run.build_silver(lake)
+        run.side_by_side(spark, [partial(run.build_gold, lake), partial(run.build_dashboard, lake)])
+    reopened = Lakehouse.at(spark, *(layer.root.path for layer in lake.layers))
+    return key_questions.yearly_answers(*map(reopened.gold.read, tables))
+
+
+def publish_side_tables(
+    spark: SparkSession, data_dir: Source, first_until: datetime = FIRST_PUBLICATION, target: Lakehouse | None = None
+) -> DataFrame:
+    """Publish the history, strict load, summaries and model errors twice, and list each table's name and rows."""
+    lake = target or Lakehouse.scratch(spark)
+    side_tables.publish(Dataset(spark, data_dir, loaded_before=first_until), lake)
+    first = materialize(side_tables.row_counts(lake, "first_rows"))
+    side_tables.publish(Dataset(spark, data_dir), lake)
+    return first.join(side_tables.row_counts(lake, "final_rows"), ["table_name", "stored_as"])
+
+
+def configured_feed_run(spark: SparkSession, data_dir: str, target: Lakehouse | None = None) -> DataFrame:
+    """Run a feed known only from a settings file through the command line, then strictly; returns its silver rows."""
+    # The command line lists all jobs, so it can only be imported once this module is complete.
+    from carestrata import cli
+
+    lake = target or Lakehouse.scratch(spark)
+    with resources.as_file(resources.files("carestrata.feeds") / "certification.json") as settings:
+        feed = Feed.from_config(json.loads(settings.read_text()))
+        command = ["run", "--archive", data_dir, "--feed-config", settings.as_uri(), *cli.lakehouse_arguments(lake)]
+        cli.main(command, spark)
+        refused = cli.main([*command, "--strict"], spark) == cli.REFUSED
+    rows = lake.silver.read(feed.name).drop(feed.surrogate_column, "load_timestamp")
+    return rows.withColumn("strict_refused", F.lit(refused))
+
+
+def _rebuilt(spark: SparkSession, data_dir: Source, feed: Feed, target: Lakehouse | None) -> DataFrame:
+    return silver.rebuild((target or Lakehouse.scratch(spark)).silver, feed, Dataset(spark, data_dir).standing(feed))
+
+
+def _gold(spark: SparkSession, target: Lakehouse | None) -> Layer:
+    return (target or Lakehouse.scratch(spark)).gold

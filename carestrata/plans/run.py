@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata.feeds import FEEDS, MEDICARE, PROVIDER, READMISSION, Feed
 from carestrata.plans import gold, silver
 from carestrata.plans.incremental import MergedSilver
+from carestrata.plans.keyed_tables import KEY_BUCKETS
+from carestrata.plans.silver import YEAR
 from carestrata.sources.lakehouse import Lakehouse
 from carestrata.sources.landing import LandingZone
+from carestrata.sources.tables import AppendTable
 from carestrata.streaming.alerts import ExcessAlerts
 from carestrata.streaming.current import ConditionTotals, start_merging
 from carestrata.streaming.ingest import BronzeLoader, bronze_table
@@ -37,9 +40,13 @@ def set_up(lake: Lakehouse, feeds: Sequence[Feed] = FEEDS) -> None:
         silver.declare_table(lake.silver, feed)
 
 
+def history_table(lake: Lakehouse, feed: Feed) -> AppendTable:
+    return bronze_table(lake.bronze, feed.name, _columns(feed))
+
+
 def load_bronze(lake: Lakehouse, zone: LandingZone, feeds: Sequence[Feed] = FEEDS) -> None:
     """Append the files that have landed since the last load."""
-    loaders = [BronzeLoader(lake.bronze, zone, feed.name, feed.sources) for feed in feeds]
+    loaders = [BronzeLoader(lake.bronze, zone, feed.name, _columns(feed), feed.folder) for feed in feeds]
     side_by_side(lake.spark, [loader.run for loader in loaders])
 
 
@@ -47,7 +54,7 @@ def build_silver(lake: Lakehouse, feeds: Sequence[Feed] = FEEDS, *, stable_keys:
     """Rebuild the silver tables from the whole of bronze."""
 
     def rebuild(feed: Feed) -> None:
-        history = bronze_table(lake.bronze, feed.name, feed.sources).read()
+        history = history_table(lake, feed).read()
         silver.rebuild(lake.silver, feed, history, stable_keys=stable_keys)
 
     side_by_side(lake.spark, [partial(rebuild, feed) for feed in feeds])
@@ -58,30 +65,31 @@ def build_gold(lake: Lakehouse) -> DataFrame:
     readmissions, providers, medicare = (
         silver.declare_table(lake.silver, feed).read() for feed in (READMISSION, PROVIDER, MEDICARE)
     )
-    counties = lake.gold.replace("county_year", gold.county_table(gold.county_years(medicare), providers, readmissions))
+    counties = gold.county_table(gold.county_years(medicare), providers, readmissions)
+    counties = lake.gold.replace("county_year", counties, YEAR)
     results = gold.hospital_results(readmissions, providers)
-    return lake.gold.replace("readmission_fact", gold.readmission_fact(results, counties))
+    return lake.gold.replace("readmission_fact", gold.readmission_fact(results, counties), YEAR)
 
 
 def build_dashboard(lake: Lakehouse) -> None:
     """Replace the scorecard and summary tables that the dashboard reads."""
     readmissions, providers = (silver.declare_table(lake.silver, feed).read() for feed in (READMISSION, PROVIDER))
-    lake.gold.replace("hospital_scorecard", gold.hospital_scorecard(readmissions))
+    lake.gold.replace("hospital_scorecard", gold.hospital_scorecard(readmissions), YEAR)
     lake.gold.replace("dashboard_cube", gold.dashboard_cube(gold.hospital_results(readmissions, providers)))
 
 
-def follow_bronze(lake: Lakehouse) -> None:
+def follow_bronze(lake: Lakehouse, buckets: int = KEY_BUCKETS) -> None:
     """Bring the streamed tables up to date with the bronze batches that they haven't seen.
 
-    Alerts go by the silver providers as they are now, so build those first.
+    Alerts go by the silver providers as they are now, so build those first. `buckets` sizes new tables.
     """
-    streams = {feed: bronze_table(lake.bronze, feed.name, feed.sources).stream() for feed in FEEDS}
-    alerts = ExcessAlerts(lake.gold, silver.declare_table(lake.silver, PROVIDER).read())
+    streams = {feed: history_table(lake, feed).stream() for feed in FEEDS}
+    alerts = ExcessAlerts(lake.gold, silver.declare_table(lake.silver, PROVIDER).read(), buckets=buckets)
     queries = [
         LoadMonitor(lake.gold, streams).start(),
         alerts.start(streams[READMISSION]),
-        ConditionTotals(lake).start(streams[READMISSION]),
-        *(start_merging(streams[feed], MergedSilver(lake.silver, feed)) for feed in (PROVIDER, MEDICARE)),
+        ConditionTotals(lake, buckets).start(streams[READMISSION]),
+        *(start_merging(streams[feed], MergedSilver(lake.silver, feed, buckets)) for feed in (PROVIDER, MEDICARE)),
     ]
     side_by_side(lake.spark, [query.awaitTermination for query in queries])
 
@@ -92,3 +100,7 @@ def run_all(lake: Lakehouse, zone: LandingZone, *, stable_keys: bool = False) ->
     load_bronze(lake, zone)
     build_silver(lake, stable_keys=stable_keys)
     return build_gold(lake)
+
+
+def _columns(feed: Feed) -> Sequence[str]:
+    return feed.delivered_columns or feed.sources

@@ -6,22 +6,28 @@ alone, and not at all if the reader doesn't select them.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.feeds.spec import Feed
-from carestrata.operators.columns import keep_columns, with_audit_stamp
+from carestrata.operators.columns import column, keep_columns, with_audit_stamp
+from carestrata.operators.constraints import ConstraintViolation
+from carestrata.operators.joins import lookup_join
 from carestrata.operators.latest import latest_per_key
 from carestrata.operators.surrogate_keys import with_stable_keys, with_unique_keys
 from carestrata.sources.lakehouse import Layer
 from carestrata.sources.tables import SnapshotTable
 
+YEAR = "performance_year"
+
 
 def keyed_rows(bronze: DataFrame, feed: Feed, *also: str) -> DataFrame:
     """The feed's bronze columns, untouched, and each row's hash. Fails if one of them is missing."""
     names = list(dict.fromkeys([*feed.precedence, *feed.lineage, *also]))
-    return keep_columns(bronze, names).select("*", feed.key_hash)
+    return keep_columns(bronze.withColumns(feed.tie_values), names).select("*", feed.key_hash)
 
 
 def typed_rows(keyed: DataFrame, feed: Feed, *also: Column | str) -> DataFrame:
@@ -45,24 +51,54 @@ def rows_per_load(bronze: DataFrame, feed: Feed) -> DataFrame:
     return typed_rows(latest_per_key(keyed_rows(bronze, feed), keys, feed.precedence), feed)
 
 
-def declare_table(layer: Layer, feed: Feed, *, check_unique: bool = False) -> SnapshotTable:
+def withdrawals_table(feed: Feed) -> str:
+    """The name of the silver table that lists, as `source_data`, the feed's files that no longer count."""
+    return f"{feed.name}_withdrawn"
+
+
+def standing_rows(layer: Layer, feed: Feed, bronze: DataFrame) -> DataFrame:
+    """The bronze rows of all files that haven't been withdrawn."""
+    name = withdrawals_table(feed)
+    return lookup_join(bronze, layer.read(name), ["source_data"], "left_anti") if layer.has(name) else bronze
+
+
+def require_readable(bronze: DataFrame, feed: Feed) -> None:
+    """Refuse a history in which any row, even a superseded one, has an unreadable cell in a strict column."""
+    if not feed.strict_fields:
+        return
+    lenient, counts = replace(feed, strict=False), []
+    for field in feed.strict_fields:
+        cell = feed.text(field.source) if field.source_type == "string" else column(field.source)
+        counts.append(F.count_if(cell.isNotNull() & lenient.values[field.name].isNull()).alias(field.name))
+    if failures := {name: count for name, count in bronze.agg(*counts).first().asDict().items() if count}:
+        raise ConstraintViolation(f"feed {feed.name} is strict, but some cells are not readable: {failures}")
+
+
+def declare_table(layer: Layer, feed: Feed, *, name: str = "", check_unique: bool = False) -> SnapshotTable:
     return layer.declare(
         SnapshotTable,
-        feed.name,
+        name or feed.name,
         feed.silver_schema,
         required=(feed.surrogate_column, feed.hash_column),
         unique=(feed.surrogate_column,) if check_unique else (),
+        partition_by=(YEAR,) if feed.types.get(YEAR) == "int" else (),
     )
 
 
 def store(
-    layer: Layer, feed: Feed, current: DataFrame, *, stable_keys: bool = False, at: datetime | None = None
+    layer: Layer,
+    feed: Feed,
+    current: DataFrame,
+    *,
+    name: str = "",
+    stable_keys: bool = False,
+    at: datetime | None = None,
 ) -> DataFrame:
-    """Replace the feed's silver table with one row per key, and return the rows as stored.
+    """Replace the feed's silver table, or the one called `name`, with one row per key; returns the rows as stored.
 
     Surrogate keys are drawn afresh unless `stable_keys`, which costs a join with the stored table.
     """
-    table = declare_table(layer, feed, check_unique=stable_keys)
+    table = declare_table(layer, feed, name=name, check_unique=stable_keys)
     if stable_keys:
         keyed = with_stable_keys(current, table.read(), feed.surrogate_column, feed.hash_column)
     else:
@@ -73,5 +109,7 @@ def store(
 def rebuild(
     layer: Layer, feed: Feed, bronze: DataFrame, *, stable_keys: bool = False, at: datetime | None = None
 ) -> DataFrame:
-    """`store` the current rows of the whole bronze history."""
-    return store(layer, feed, current_rows(bronze, feed), stable_keys=stable_keys, at=at)
+    """`store` the current rows of the whole bronze history, less the withdrawn files."""
+    standing = standing_rows(layer, feed, bronze)
+    require_readable(standing, feed)
+    return store(layer, feed, current_rows(standing, feed), stable_keys=stable_keys, at=at)

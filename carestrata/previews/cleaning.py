@@ -14,98 +14,98 @@ from carestrata.operators.joins import attach_labels
 from carestrata.operators.latest import latest_per_key
 from carestrata.operators.surrogate_keys import with_dense_keys
 from carestrata.plans import silver
-from carestrata.plans.dataset import Dataset, for_each_feed
+from carestrata.plans.dataset import Dataset, Source, for_each_feed
 
 
-def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_rename(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The provider history cut down to the feed's columns, under their silver names."""
     return _renamed(Dataset(spark, data_dir), PROVIDER)
 
 
-def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_tokens(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The readmission history with its null tokens cleared."""
     return columns.clear_null_tokens(_renamed(Dataset(spark, data_dir), READMISSION), READMISSION.null_tokens)
 
 
-def normalize_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_case(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The provider history with codes in upper case and names in proper case."""
     return columns.set_case(_renamed(Dataset(spark, data_dir), PROVIDER), CASED_PROVIDER.case_rules)
 
 
-def typed_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_casts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The spending history in its silver types, with null for what doesn't parse."""
     return columns.set_types(_renamed(Dataset(spark, data_dir), MEDICARE), MEDICARE.types)
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The provider history's two dates, as delivered and as parsed."""
     delivered = ["prvdr_num", "crtfctn_dt", "orgnl_prtcptn_dt"]
     return _beside(Dataset(spark, data_dir), PROVIDER, delivered, "certification_date", "original_participation_date")
 
 
-def recode_urban_rural(spark: SparkSession, data_dir: str) -> DataFrame:
+def recode_urban_rural(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each delivered urban or rural indicator and its standard form."""
     return _beside(Dataset(spark, data_dir), PROVIDER, ["prvdr_num", "cbsa_urbn_rrl_ind"], "cbsa_urban_rural_ind_std")
 
 
-def geo_state_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_state_code(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each delivered geography and the state read from it."""
     return _beside(Dataset(spark, data_dir), MEDICARE, ["bene_geo_lvl", "bene_geo_desc"], "state_code")
 
 
-def geo_county_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_county_name(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each delivered geography and the county name read from it."""
     return _beside(Dataset(spark, data_dir), MEDICARE, ["bene_geo_lvl", "bene_geo_desc"], "county_name")
 
 
-def extract_condition_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_condition_code(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each delivered measure name and the condition code in it."""
     return _beside(Dataset(spark, data_dir), READMISSION, ["facility_id", "measure_name"], "condition_code")
 
 
-def lookup_condition_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_condition_name(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each delivered measure name with its condition code, joined to the list of condition names."""
     return attach_labels(extract_condition_code(spark, data_dir), "condition_code", CONDITION_NAMES, "condition_name")
 
 
-def performance_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_year(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each delivered end date and the year it counts for."""
     return _beside(Dataset(spark, data_dir), READMISSION, ["facility_id", "end_date"], "performance_year")
 
 
-def excess_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_flag(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each delivered ratio and whether it counts as an excess."""
     delivered = ["facility_id", "excess_readmission_ratio"]
     return _beside(Dataset(spark, data_dir), READMISSION, delivered, "is_excess_readmission")
 
 
-def business_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_key_hash(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each readmission row's key with its hash, and the hash that would tell null positions apart."""
     keys = silver.clean_rows(Dataset(spark, data_dir).bronze(READMISSION), READMISSION).select(*READMISSION.key)
     hashed = columns.with_business_key(keys, READMISSION.hash_column, READMISSION.key)
     return columns.with_business_key(hashed, "unambiguous_hash", READMISSION.key, unambiguous=True)
 
 
-def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_latest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The winning readmission row of each key, as it was delivered."""
     keyed = silver.keyed_rows(Dataset(spark, data_dir).bronze(READMISSION), READMISSION)
     return latest_per_key(keyed, [READMISSION.hash_column], READMISSION.precedence)
 
 
-def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_columns(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The provider history's lineage as a silver run at the time of the latest load would stamp it."""
     bronze = Dataset(spark, data_dir).bronze(PROVIDER)
     latest_load = bronze.agg(F.max("load_timestamp")).scalar()
     return columns.with_audit_stamp(bronze.select("prvdr_num", *PROVIDER.lineage), "bronze.provider", latest_load)
 
 
-def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def surrogate_keys(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The readmission keys, numbered from 1 without gaps in the order of their hashes."""
     hashes = Dataset(spark, data_dir).bronze(READMISSION).select(READMISSION.key_hash).distinct()
     return with_dense_keys(hashes, READMISSION.surrogate_column, READMISSION.hash_column)
 
 
-def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_null_check(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many silver rows a NOT NULL constraint on the hash or on each key column would refuse."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: null_counts(data.silver(feed), [feed.hash_column, *feed.key]))

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from carestrata.feeds import MEDICARE, PROVIDER, READMISSION, Feed
 from carestrata.functions.delimited import first_line, header_names, split_fields
 from carestrata.plans import run, silver
-from carestrata.plans.dataset import Dataset, for_each_feed
+from carestrata.plans.dataset import Dataset, Source, for_each_feed
 from carestrata.sources.lakehouse import Lakehouse
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.scratch import materialize
 from carestrata.sources.tables import AppendTable
-from carestrata.streaming.ingest import BronzeLoader, bronze_table
+from carestrata.streaming.ingest import BronzeLoader, bronze_table, import_history
 from carestrata.streaming.jobs import SECOND_WAVE
 from carestrata.streaming.replay import land_archive
 
 
-def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_headers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every header spelling in the archived files, the column name it becomes and how often it was sent."""
     line = first_line(F.col("content"))
     spellings = F.arrays_zip(split_fields(line).alias("header"), header_names(line).alias("column_name"))
@@ -28,31 +28,31 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.groupBy("feed", "header", "column_name").agg(F.count("*").alias("times_sent"))
 
 
-def ingest_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_strings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The archived provider files as all-string rows, read without touching any table."""
     return _dry_run(Dataset(spark, data_dir), PROVIDER).select(*PROVIDER.sources, "source_data")
 
 
-def ingest_rescued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rescued_rows(spark: SparkSession, data_dir: Source) -> DataFrame:
     """What a load would rescue from the archived readmission files."""
     rows = _dry_run(Dataset(spark, data_dir), READMISSION)
     return rows.dropna(subset="rescued_data").select("source_data", "facility_id", "measure_name", "rescued_data")
 
 
-def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_schema_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Load the archived spending files and return the loader's log of how each header met the fixed schema."""
     loader = _loader(_landed(Dataset(spark, data_dir), MEDICARE), MEDICARE)
     loader.run()
-    return loader.file_log.read().drop("load_timestamp", AppendTable.BATCH_COLUMN)
+    return loader.file_log.read().drop("load_timestamp", "file_path", AppendTable.BATCH_COLUMN)
 
 
-def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_lineage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Backfill the archived provider files, and count the bronze rows under each file, feed and load time."""
     rows = _loader(_landed(Dataset(spark, data_dir), PROVIDER, dated=True), PROVIDER).run()
     return rows.groupBy("source_data", "source_code", "load_timestamp").agg(F.count("*").alias("raw_rows"))
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str, second_wave: datetime = SECOND_WAVE) -> DataFrame:
+def ingest_incremental(spark: SparkSession, data_dir: Source, second_wave: datetime = SECOND_WAVE) -> DataFrame:
     """Load the archived readmission files in two waves, and show which batch took each file's rows."""
     files = Dataset(spark, data_dir).archive.where(F.col("feed") == READMISSION.name)
     is_early = F.col("arrived_at") < second_wave
@@ -62,7 +62,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str, second_wave: datetime
     return loader.run().groupBy("source_data", AppendTable.BATCH_COLUMN).agg(F.count("*").alias("raw_rows"))
 
 
-def ingest_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rerun_idempotent(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each spending file's bronze rows after a load, and after another load of the same folder."""
     loader = _loader(_landed(Dataset(spark, data_dir), MEDICARE), MEDICARE)
     first = materialize(loader.run().groupBy("source_data").agg(F.count("*").alias("rows_after_load")))
@@ -70,7 +70,7 @@ def ingest_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.join(second, "source_data", "full")
 
 
-def table_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_declared_schema(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Load all archived files, and list each declared bronze column with the number of rows that fill it."""
     lake = Lakehouse.scratch(spark)
     run.set_up(lake)
@@ -78,11 +78,11 @@ def table_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(lambda feed: bronze_table(lake.bronze, feed.name, feed.sources).describe(), label="table_name")
 
 
-def table_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_full_refresh(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Silver providers as stored once the archived files have joined the history and the table is rebuilt."""
     lake, data = Lakehouse.scratch(spark), Dataset(spark, data_dir)
     loader = BronzeLoader(lake.bronze, _landed(data, PROVIDER, dated=True), PROVIDER.name, PROVIDER.sources)
-    loader.import_history(data.bronze(PROVIDER))
+    import_history(loader.table, data.bronze(PROVIDER))
     run.build_silver(lake, [PROVIDER])
     loader.run()
     run.build_silver(lake, [PROVIDER])

@@ -1 +1 @@
-SELECT * EXCLUDE (feed) FROM landing_header_drift WHERE feed = 'medicare' AND status <> 'empty'
+SELECT * EXCLUDE (feed) FROM landing_header_drift WHERE feed = 'medicare'

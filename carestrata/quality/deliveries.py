@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds import FEEDS, Feed
 from carestrata.functions.delimited import first_line, header_findings, header_names, line_count, name_array
+from carestrata.functions.json_objects import object_members
 
 UNPARSED = "(unparsed)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def header_drift(archive: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """How each archived file's header compares with its feed's columns, found without loading the file."""
@@ -30,7 +29,7 @@ def header_drift(archive: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
 def rescued_fields(bronze: DataFrame) -> DataFrame:
     """How often and since when each field name was rescued; whole lines count as `UNPARSED`."""
     rescued = F.col("rescued_data")
-    names = F.coalesce(F.array_distinct(_object_keys(rescued)), F.array(F.lit(UNPARSED)))
+    names = F.coalesce(F.array_distinct(F.map_keys(object_members(rescued))), F.array(F.lit(UNPARSED)))
     return (
         bronze.where(rescued.isNotNull())
         .select(F.explode(names).alias("field_name"), "source_data", "load_timestamp")
@@ -42,14 +41,3 @@ def rescued_fields(bronze: DataFrame) -> DataFrame:
             F.max("load_timestamp").alias("last_loaded"),
         )
     )
-
-
-def _object_keys(text: Column) -> Column:
-    """The keys of a text that is exactly one JSON object, else null.
-
-    Spark's parser ignores whatever follows the first value. Text that parses both as the only element of an
-    array and as a member of an object can have nothing after it.
-    """
-    as_element = F.from_json(F.format_string("[%s]", text), "array<map<string,string>>", _STRICT_JSON)
-    as_member = F.from_json(F.format_string('{"value":%s}', text), "map<string,string>", _STRICT_JSON)
-    return F.when((F.size(as_element) == 1) & as_member.isNotNull(), F.map_keys(F.get(as_element, 0)))

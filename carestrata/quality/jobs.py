@@ -5,114 +5,115 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.feeds import MEDICARE, PROVIDER, READMISSION
-from carestrata.plans.dataset import Dataset, for_each_feed
+from carestrata.plans.dataset import Dataset, Source, for_each_feed
 from carestrata.quality import cells, deliveries, keys, links, quarantine, rules, sketches
 from carestrata.sources.lakehouse import Lakehouse
 
 
-def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_header_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Compare every archived file's header with its feed's columns, before anything is loaded."""
     return deliveries.header_drift(Dataset(spark, data_dir).archive)
 
 
-def rescued_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescued_field_inventory(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The fields outside the schemas that bronze has rescued, how often and since when."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: deliveries.rescued_fields(data.bronze(feed)))
 
 
-def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_token_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The null tokens in each delivered column, and the near misses that slip through."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: cells.null_token_counts(data.bronze(feed), feed))
 
 
-def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_failure_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The delivered numbers that silver loses because they don't parse."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: cells.number_failures(data.bronze(feed), feed))
 
 
-def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_format_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The formats that dates arrive in, and how many dates silver can't read."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: cells.date_forms(data.bronze(feed), feed), (READMISSION, PROVIDER))
 
 
-def business_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_key_collisions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Business keys under which silver merges different things, such as same-named counties."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: keys.collisions(data.bronze(feed), feed), (READMISSION, MEDICARE))
 
 
-def tied_latest_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tied_latest_conflicts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Keys whose latest load contradicts itself, so that only the tie rule decides the silver value."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: keys.tied_conflicts(data.bronze(feed), feed))
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconciliation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every loaded file, the rows it brought, the keys it introduced and the rows still in silver."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: keys.file_accounts(data.bronze(feed), feed))
 
 
-def strict_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_load_quarantine(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Load silver readmissions from faultless rows only; returns what became of every bronze row."""
-    bronze = Dataset(spark, data_dir).bronze(READMISSION)
-    outcomes = quarantine.load_strictly(Lakehouse.scratch(spark).silver, bronze)
+    bronze = Dataset(spark, data_dir).standing(READMISSION)
+    outcomes = quarantine.load_strictly((target or Lakehouse.scratch(spark)).silver, bronze)
     shown = ["facility_id", "excess_readmission_ratio", "source_data", "load_timestamp", "outcome", "faults"]
     return outcomes.select(READMISSION.hash_column, *shown)
 
 
-def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_column_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Nulls, distinct values and numeric range of every business column in silver."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: cells.column_profile(data.silver(feed).drop(feed.hash_column)))
 
 
-def value_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_rule_checks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Silver rows whose values contradict each other, with the rule that each breaks."""
     data = Dataset(spark, data_dir)
     return for_each_feed(lambda feed: rules.broken_rules(data.silver(feed), feed.hash_column, rules.RULES[feed.name]))
 
 
-def county_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_state_reconciliation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each state's published totals against the sums of its counties."""
     return rules.state_gaps(Dataset(spark, data_dir).medicare)
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Facility ids without a provider and county codes without a county, with suggested repairs."""
     data = Dataset(spark, data_dir)
     return links.broken_links(data.readmissions, data.providers, data.medicare)
 
 
-def hospital_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_reporting_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The share of active rural and urban hospitals that have any rated result, by year."""
     data = Dataset(spark, data_dir)
     return links.reporting_coverage(data.scorecard, data.providers)
 
 
-def facility_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_attribute_conflicts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Hospitals whose name or state in the readmission feed disagrees with the register."""
     data = Dataset(spark, data_dir)
     return links.attribute_conflicts(data.readmissions, data.providers)
 
 
-def orphan_facility_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_facility_matches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For hospitals whose id has no provider, the most similarly named provider in their state."""
     data = Dataset(spark, data_dir)
     return links.name_matches(data.readmissions, data.providers)
 
 
-def approx_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_facilities(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Store combinable summaries per state and load year, and estimate distinct hospitals and keys from them."""
     summaries = sketches.distinct_summaries(Dataset(spark, data_dir).bronze(READMISSION))
-    return sketches.distinct_estimates(Lakehouse.scratch(spark).gold.replace("facility_summaries", summaries))
+    lake = target or Lakehouse.scratch(spark)
+    return sketches.distinct_estimates(lake.gold.replace("facility_summaries", summaries))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The hospital ids, names and states that hold 1% or more of the readmission history."""
     bronze = Dataset(spark, data_dir).bronze(READMISSION)
     return sketches.heavy_values(bronze, ["facility_id", "facility_name", "state"])

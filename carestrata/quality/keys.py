@@ -10,6 +10,7 @@ from carestrata.functions.measures import varies
 from carestrata.functions.text import names_where
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.silver import clean_rows, keyed_rows
+from carestrata.sources.scratch import stored
 
 # The silver columns that say what a row is really about; the business keys are coarser.
 IDENTITIES = {
@@ -37,7 +38,7 @@ def collisions(bronze: DataFrame, feed: Feed) -> DataFrame:
 def tied_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The hashes whose latest load holds differing rows, and the delivered columns in which they differ."""
     load = ["bk_hash", "load_timestamp"]
-    rows = keyed_rows(bronze, feed).withColumnRenamed(feed.hash_column, "bk_hash")
+    rows = stored(keyed_rows(bronze, feed).withColumnRenamed(feed.hash_column, "bk_hash"))
     latest_loads = (
         rows.groupBy(*load)
         .count()
@@ -57,7 +58,7 @@ def tied_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def file_accounts(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Per loaded file, its rows, its keys, the keys it introduced and the keys it still wins."""
-    file_keys = (
+    file_keys = stored(
         keyed_rows(bronze, feed, "rescued_data")
         .groupBy(feed.hash_column, "source_data")
         .agg(

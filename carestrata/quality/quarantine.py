@@ -15,7 +15,10 @@ from carestrata.operators.latest import latest_per_key
 from carestrata.operators.surrogate_keys import with_unique_keys
 from carestrata.plans import silver
 from carestrata.sources.lakehouse import Layer
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import stored
+
+LOADED_TABLE = "readmission_strict"
+QUARANTINE_TABLE = "readmission_quarantine"
 
 
 def faults() -> Column:
@@ -37,20 +40,20 @@ def faults() -> Column:
 
 
 def load_strictly(layer: Layer, bronze: DataFrame) -> DataFrame:
-    """Replace `readmission` with the winners among faultless rows and `readmission_quarantine` with the rest.
+    """Replace LOADED_TABLE with the winners among faultless rows, and QUARANTINE_TABLE with the faulty raw rows.
 
     Returns every bronze row in silver form with its `faults` and `outcome`: loaded, superseded or
-    quarantined. Rows are numbered once, so that exactly one of several equal rows is the loaded one and the
-    winners are joined back on a key that can't be hot.
+    quarantined. Rows are numbered once, so that exactly one of several equal rows is the loaded one. Only
+    faultless rows, and of those only the columns that the caller reads, are joined with the winners' numbers.
     """
     feed = READMISSION
     keyed = silver.keyed_rows(bronze, feed, "rescued_data").withColumn("faults", faults())
-    checked = materialize(with_unique_keys(keyed, "row_id"))
-    faultless = checked.where("faults IS NULL")
-    winners = materialize(latest_per_key(faultless, [feed.hash_column], [*feed.precedence, "row_id"]))
-    layer.replace(f"{feed.name}_quarantine", checked.where("faults IS NOT NULL").drop("row_id"))
-    silver.store(layer, feed, silver.typed_rows(winners, feed))
-
-    judged = checked.join(winners.selectExpr("row_id", "true AS is_loaded"), "row_id", "left")
-    outcome = F.when(F.isnotnull("faults"), "quarantined").when(F.col("is_loaded"), "loaded").otherwise("superseded")
-    return silver.typed_rows(judged, feed, outcome.alias("outcome"), "faults")
+    checked = stored(with_unique_keys(keyed, "row_id").withColumn("is_faulty", F.isnotnull("faults")), "is_faulty")
+    faulty, faultless = checked.where("is_faulty"), checked.where("NOT is_faulty")
+    winners = stored(silver.typed_rows(latest_per_key(faultless, [feed.hash_column], feed.precedence), feed, "row_id"))
+    layer.replace(QUARANTINE_TABLE, faulty.drop("row_id", "is_faulty"))
+    silver.store(layer, feed, winners, name=LOADED_TABLE)
+
+    judged = faultless.join(winners.selectExpr("row_id", "'loaded' AS outcome"), "row_id", "left")
+    outcomes = judged.fillna({"outcome": "superseded"}).unionByName(faulty.withColumn("outcome", F.lit("quarantined")))
+    return silver.typed_rows(outcomes, feed, "outcome", "faults")

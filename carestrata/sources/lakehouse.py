@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.sources.scratch import new_folder
 from carestrata.sources.storage import Location
-from carestrata.sources.tables import SnapshotTable, Table, newest_version, superseded_folders
+from carestrata.sources.tables import SnapshotTable, Table, newest_version, read_version, superseded_folders
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -40,16 +40,20 @@ class Layer:
         self.create()
         return kind(f"{self.database}.{_identifier(name)}", self.root / name, schema, **constraints).declare()
 
+    def has(self, name: str) -> bool:
+        """Whether a replaced table of this name has been written."""
+        return newest_version(self.root / name) is not None
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a replaced table, even in a session whose catalog has never heard of it."""
         version = newest_version(self.root / name)
         if version is None:
             raise FileNotFoundError(f"no table {name} has been written under {self.root.path}")
-        return self.root.spark.read.parquet(version.path)
+        return read_version(version)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Store the rows as the whole contents of a table and return them as stored."""
-        return self.declare(SnapshotTable, name, rows.schema).replace(rows)
+        return self.declare(SnapshotTable, name, rows.schema, partition_by=partition_by).replace(rows)
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,12 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """Empty layers in the shared working space, under names that no other run uses."""
-        return cls.under(spark, new_folder(spark).path, prefix=f"run_{uuid.uuid4().hex[:12]}_")
+        return cls.under(spark, new_folder(spark).path, prefix=_run_prefix())
+
+    @classmethod
+    def scattered(cls, spark: SparkSession) -> Lakehouse:
+        """Like `scratch`, but with an unrelated root for each layer."""
+        return cls.at(spark, *(new_folder(spark).path for _ in LAYERS), prefix=_run_prefix())
 
     @property
     def spark(self) -> SparkSession:
@@ -92,6 +101,10 @@ class Lakehouse:
         return [folder for table in tables for folder in superseded_folders(table)]
 
 
+def _run_prefix() -> str:
+    return f"run_{uuid.uuid4().hex[:12]}_"
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"not a valid database or table name: {name!r}")

@@ -14,6 +14,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from carestrata.functions.delimited import (
     split_fields,
 )
 from carestrata.operators.joins import BROADCAST_BYTES
+from carestrata.operators.latest import first_per_key
 from carestrata.sources.scratch import materialize
 from carestrata.sources.storage import Location
 from carestrata.sources.tables import NO_FILE_IS_TOO_OLD
@@ -52,7 +55,7 @@ class LandingZone:
 
     def read(self, feed: str, columns: Sequence[str]) -> DataFrame:
         """The rows that loading all of the feed's files would give, without touching any table."""
-        return CsvBatch(materialize(self.lines(feed)), columns, self.arrivals).rows()
+        return CsvBatch(self, feed, materialize(self.lines(feed)), columns).rows()
 
     def stream_lines(self, feed: str, files_per_batch: int) -> DataFrame:
         """The non-blank lines of the feed's files as a stream; a batch always holds whole files."""
@@ -63,11 +66,9 @@ class LandingZone:
         """Land archived files (feed, file_name, content). The executors write them; none is replaced."""
         if not self.escaped_names:
             raise ValueError("archived names can be any text, so they need a zone with escaped names")
-        root_uri = self.root.uri
+        root_uri = self._arrow_uri()
 
         def land(files: Iterator[Row]) -> None:
-            from pyarrow.fs import FileSystem
-
             def escaped(name: str) -> str:
                 # Spark would skip a name like "_x" or ".x" as hidden, and try to decompress "x.gz".
                 return re.sub(r"^[._]|\.(?!csv$)", lambda mark: f"%{ord(mark[0]):02X}", quote(name, safe=""))
@@ -85,13 +86,32 @@ class LandingZone:
 
         archive.select("feed", "file_name", "content").foreachPartition(land)
 
+    def identify(self, feed: str, address: Column) -> list[Column]:
+        """A file's `file_path` within its feed's folder, which survives a move of the zone, and its `file_name`."""
+        path = _percent_decoded(
+            F.regexp_replace(address, rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{(self.root / feed).depth}}}/", "")
+        )
+        name = F.substring_index(path, "/", -1)
+        return [path.alias("file_path"), (_percent_decoded(name) if self.escaped_names else name).alias("file_name")]
+
+    def _arrow_uri(self) -> str:
+        """The zone's address for PyArrow, which writes files under exact names but has no Hadoop credentials."""
+        self.root.make_folder()
+        uri = re.sub(r"^s3[an]:", "s3:", self.root.uri)
+        try:
+            store, root = FileSystem.from_uri(uri)
+            if store.get_file_info(root).type != FileType.Directory:
+                raise FileNotFoundError(root)
+        except (ArrowException, OSError) as error:
+            advice = "give it credentials through the environment, or choose another folder"
+            raise OSError(f"archived files are landed by PyArrow, which can't reach {uri}; {advice}") from error
+        return uri
+
     def _lines(self, reader, feed: str) -> DataFrame:
         folder = self.root / feed
         folder.make_folder()
-        name = _percent_decoded(F.col("_metadata.file_name"))
         lines = reader.text(folder.path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            (_percent_decoded(name) if self.escaped_names else name).alias("file_name"),
+            F.col("_metadata.file_path").alias("address"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
         )
@@ -99,16 +119,43 @@ class LandingZone:
 
 
 class CsvBatch:
-    """Whole files, given as their lines, to be read into `columns`.
+    """Whole files of a feed's folder, given as their lines, to be read into `columns`.
+
+    `addresses` may list files beyond those that have lines, which are then found `empty`. Files whose `file_path`
+    is in `loaded` are left out.
 
     The lines are read twice, for the headers and for the rows, and are told apart by their place in the scan.
     So their partitions must be fixed, as those of a micro-batch or of a materialized frame are.
     """
 
-    def __init__(self, lines: DataFrame, columns: Sequence[str], arrivals: DataFrame | None = None):
+    def __init__(
+        self,
+        zone: LandingZone,
+        feed: str,
+        lines: DataFrame,
+        columns: Sequence[str],
+        addresses: DataFrame | None = None,
+        loaded: DataFrame | None = None,
+    ):
         self._columns = columns
         self._lines = _numbered(lines)
-        self.files = materialize(_dated(self._layouts(), arrivals))
+        identity = zone.identify(feed, F.col("address"))
+        files = _headers(self._lines).select("*", *identity)
+        if addresses is not None:
+            listed = files.unionByName(addresses.select(*identity), allowMissingColumns=True)
+            files = first_per_key(listed, ["file_path"], [F.desc("address")])
+        if loaded is not None:
+            files = files.join(loaded.select("file_path"), "file_path", "left_anti")
+        self.files = materialize(_dated(self._layouts(files), zone.arrivals))
+        self.file_count, self._layout_bytes, rejected, example = self.files.selectExpr(
+            "count(*)",
+            "sum(3 * octet_length(address) + octet_length(unknown_columns)"
+            " + 4 * size(known_at) + 24 * size(unknown_at) + 128)",
+            "count_if(status = 'rejected')",
+            "min(file_name) FILTER (WHERE status = 'rejected')",
+        ).first()
+        if rejected:
+            log.warning("%d file(s) rejected for an empty or repeated column name: %s, ...", rejected, example)
 
     def rows(self) -> DataFrame:
         """One all-string row per data line, with `rescued_data`, `source_data` and `load_timestamp`.
@@ -117,8 +164,7 @@ class CsvBatch:
         fields than its header, else the filled unknown columns as a JSON object, else null.
         """
         split = (
-            self._lines.drop("file_name")
-            .join(self._usable_layouts(), "file_path")
+            self._lines.join(self._usable_layouts(), "address")
             .where("line_id != header_id")
             .withColumn("fields", split_fields(F.col("line")))
         )
@@ -132,18 +178,19 @@ class CsvBatch:
             "load_timestamp",
         )
 
-    def _layouts(self) -> DataFrame:
+    def _layouts(self, files: DataFrame) -> DataFrame:
         names, expected = F.col("names"), name_array(self._columns)
 
         def position(name: Column) -> Column:
             return (F.array_position(names, name) - 1).cast("int")
 
         unknown = F.array_except(names, expected)
-        return _headers(self._lines).select(
+        return files.select(
+            "address",
             "file_path",
             "file_name",
             *header_findings(names, expected),
-            "data_lines",
+            F.zeroifnull("data_lines").alias("data_lines"),
             "header_id",
             F.size(names).alias("width"),
             F.transform(expected, position).alias("known_at"),
@@ -152,16 +199,8 @@ class CsvBatch:
 
     def _usable_layouts(self) -> DataFrame:
         """Sent to every task if their measured size allows, so that the lines need no shuffle."""
-        size, rejected, example = self.files.selectExpr(
-            "sum(2 * octet_length(file_path) + octet_length(unknown_columns)"
-            " + 4 * size(known_at) + 24 * size(unknown_at) + 128)",
-            "count_if(status = 'rejected')",
-            "min(file_name) FILTER (WHERE status = 'rejected')",
-        ).first()
-        if rejected:
-            log.warning("%d file(s) rejected for an empty or repeated column name: %s, ...", rejected, example)
-        usable = self.files.where("status != 'rejected'")
-        return F.broadcast(usable) if (size or 0) <= BROADCAST_BYTES else usable
+        usable = self.files.where("status NOT IN ('rejected', 'empty')")
+        return F.broadcast(usable) if (self._layout_bytes or 0) <= BROADCAST_BYTES else usable
 
 
 def infer_columns(lines: DataFrame) -> list[str]:
@@ -184,7 +223,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _headers(numbered: DataFrame) -> DataFrame:
-    first_lines = numbered.groupBy("file_path", "file_name").agg(
+    first_lines = numbered.groupBy("address").agg(
         F.min(F.struct("block_start", "line_id", "line")).alias("header"),
         (F.count("*") - 1).alias("data_lines"),
     )

@@ -37,9 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, but as a Parquet table: its readers skip the columns they don't need and know its size."""
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder.path, compression="zstd")
+    rows.write.partitionBy(*partition_by).parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def sql_text(text: str) -> str:
+    """A text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -31,7 +37,12 @@ class Location:
     @property
     def sql(self) -> str:
         """The path as an SQL string literal."""
-        return "'" + self.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return sql_text(self.path)
+
+    @property
+    def depth(self) -> int:
+        """The number of names in the path."""
+        return self._path.depth()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -42,10 +53,16 @@ class Location:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`; none if the folder is absent."""
-        if not self.exists():
-            return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in found if name.startswith(prefix))
+        return self.matching(f"{prefix}*")
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder, relative to it, that match a glob. They arrive in one call."""
+        jvm, folder = self.spark._jvm, self.path.rstrip("/")
+        path_of, tools = (getattr(jvm, f"org.apache.hadoop.fs.{name}") for name in ("Path", "FileUtil"))
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+        found = tools.stat2Paths(self._files.globStatus(path_of(f"{literal}/{pattern}")))
+        paths = getattr(jvm, "scala.Predef").genericWrapArray(found).mkString("\0").split("\0") if found else []
+        return sorted(path[len(folder) + 1 :] for path in paths)
 
     def rename_to(self, target: Location) -> None:
         """Take a new name in one step; never replaces anything."""

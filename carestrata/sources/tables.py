@@ -8,24 +8,29 @@ writer at a time, and nothing is ever deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from carestrata.operators.columns import keep_columns
 from carestrata.operators.constraints import ConstraintViolation, require_filled, require_unique
-from carestrata.sources.storage import Location
+from carestrata.sources.storage import Location, sql_text
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
 _REQUIRED_PROPERTY = "required_columns"
 _VERSION_PREFIX = "version-"
+_SCHEMA_FILE = "_schema.json"
+_PARTITIONS_FILE = "_partitions.json"
+_COMPANION = "_companion"
+_REWRITES = "_rewrites"
 
 
 def stream_parquet(folder: Location, schema: StructType) -> DataFrame:
@@ -40,15 +45,31 @@ def newest_version(root: Location) -> Location | None:
     return root / versions[-1] if versions else None
 
 
+def read_version(version: Location) -> DataFrame:
+    """The rows of one version of a snapshot table."""
+    schema = StructType.fromJson(json.loads((version / _SCHEMA_FILE).read_text()))
+    return keep_columns(version.spark.read.schema(schema).parquet(version.path), schema.names)
+
+
+def read_folders(root: Location, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """The rows in some folders below `root`, which may be none."""
+    return root.spark.read.schema(schema).parquet(*(f"{root.path}/{folder}" for folder in folders))
+
+
+def batch_folders(root: Location) -> dict[str, str]:
+    """The folder that now holds each partition of the append table at `root`."""
+    pattern = f"{AppendTable.BATCH_COLUMN}=*"
+    folders = [*root.matching(pattern), *root.matching(f"{_REWRITES}/*/{pattern}")]
+    return {folder.rpartition("/")[2]: folder for folder in folders}
+
+
 def superseded_folders(root: Location) -> list[Location]:
     """The versions, or partitions of versions, that the table at `root` no longer reads."""
-    written = [
-        (part, f"{version}/{part}")
-        for version in root.names(_VERSION_PREFIX)
-        for part in [name for name in (root / version).names() if "=" in name] or [""]
-    ]
-    newest = dict(written)
-    return [root / folder for part, folder in written if folder != newest[part]]
+    current = _partition_folders(root)
+    if not current:
+        return [root / version for version in root.names(_VERSION_PREFIX)[:-1]]
+    written = root.matching(f"{_VERSION_PREFIX}*" + "/*=*" * len(next(iter(current))))
+    return [root / folder for folder in sorted(set(written) - set(current.values()))]
 
 
 @dataclass(frozen=True)
@@ -60,6 +81,7 @@ class Table:
     schema: StructType
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -67,11 +89,15 @@ class Table:
 
     @property
     def progress_folder(self) -> Location:
-        """Where the stream that feeds this table keeps its progress, so that both are kept or lost together."""
+        """Where the stream that feeds this table keeps its progress."""
         return self.root / "_progress"
 
     def read(self) -> DataFrame:
-        return self.spark.read.table(self.name)
+        return keep_columns(self.spark.read.table(self.name), self.schema.names)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a write under this number would be passed over as done."""
+        return False
 
     def describe(self) -> DataFrame:
         """One row per column as the catalog declares it, with the number of rows that fill it."""
@@ -90,18 +116,20 @@ class Table:
         ]
         return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    def _create(self, location: Location, partitioning: str = "") -> None:
+    def _create(self, name: str, location: Location, partitioning: str = "") -> None:
         location.make_folder()
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
+            f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(self.schema)}) USING parquet {partitioning} "
             f"LOCATION {location.sql} TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{','.join(self.required)}')"
         )
-        self._check_types(self.read(), "the catalog")
 
-    def _publish(self, rows: DataFrame, target: Location, *partition_by: str) -> None:
-        rows = keep_columns(rows, self.schema.names)
+    def _conformed(self, rows: DataFrame, *also: str) -> DataFrame:
+        rows = keep_columns(rows, [*self.schema.names, *also])
         self._check_types(rows, "the write")
+        return rows
+
+    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = (), companion: DataFrame | None = None) -> Location:
+        """Write and check rows in a hidden folder. A `companion` is kept inside it, so one rename publishes both."""
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(draft.path)
         may_be_null = [name for name in self.required if rows.schema[name].nullable]
@@ -110,38 +138,82 @@ class Table:
             require_filled(written, may_be_null)
             for name in self.unique:
                 require_unique(written, name)
-        draft.rename_to(target)
+        if companion is not None:
+            companion.write.parquet((draft / _COMPANION).path)
+        return draft
 
     def _check_types(self, rows: DataFrame, origin: str) -> None:
         declared = [(field.name, field.dataType.simpleString()) for field in self.schema]
         if differing := [column for column in declared if column not in rows.dtypes]:
             raise ConstraintViolation(f"{self.name} declares {differing}, but {origin} has {rows.dtypes}")
 
-    def _add_partitions(self, folders: Mapping[str, Location]) -> None:
+    def _add_partitions(self, name: str, folders: Mapping[str, str]) -> None:
         if folders:
-            clauses = " ".join(f"PARTITION ({part}) LOCATION {at.sql}" for part, at in folders.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+            places = {part: sql_text(f"{self.root.path}/{folder}") for part, folder in folders.items()}
+            clauses = (f"PARTITION ({part}) LOCATION {place}" for part, place in places.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
 class AppendTable(Table):
-    """An append-only table with one partition per batch, which makes a repeated append harmless."""
+    """An append-only table with one partition per batch, which makes a repeated append harmless.
+
+    Declaring it with further columns adds them; the rows stored before read null there.
+    """
 
     BATCH_COLUMN = "load_batch"
 
     def declare(self) -> Self:
-        self._create(self.root, f"PARTITIONED BY ({self.BATCH_COLUMN} bigint)")
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        self._create(self.name, self.root, f"PARTITIONED BY ({self.BATCH_COLUMN} bigint)")
+        known = self.spark.read.table(self.name)
+        if added := [field for field in self.schema if field.name not in known.columns]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_list(added)})")
+            known = self.spark.read.table(self.name)
+        self._check_types(known, "the catalog")
+        folders = batch_folders(self.root)
+        self._add_partitions(self.name, folders)
+        for part, folder in folders.items():
+            if folder != part:
+                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({part}) SET LOCATION {(self.root / folder).sql}")
         return self
 
+    def read(self) -> DataFrame:
+        return keep_columns(self.spark.read.table(self.name), [*self.schema.names, self.BATCH_COLUMN])
+
+    def batches(self) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in self.root.names(f"{self.BATCH_COLUMN}="))
+
     def has_batch(self, batch_id: int) -> bool:
         return (self.root / self._partition(batch_id)).exists()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, companion: DataFrame | None = None) -> None:
         """Add the rows, unless this batch is stored already."""
+        if not self.has_batch(batch_id):
+            self._draft(self._conformed(rows), companion=companion).rename_to(self.root / self._partition(batch_id))
+        self.register(batch_id)
+
+    def adopt_companion(self, source: AppendTable, batch_id: int) -> None:
+        """Take over, as this table's own batch, the companion that was published with another table's."""
         partition = self._partition(batch_id)
         if not self.has_batch(batch_id):
-            self._publish(rows, self.root / partition)
-        self._add_partitions({partition: self.root / partition})
+            (source.root / f"{partition}/{_COMPANION}").rename_to(self.root / partition)
+        self.register(batch_id)
+
+    def register(self, batch_id: int) -> None:
+        self._add_partitions(self.name, {self._partition(batch_id): self._partition(batch_id)})
+
+    def has_rewrite(self, reason: str) -> bool:
+        return bool(self.root.matching(f"{_REWRITES}/*-{reason}"))
+
+    def rewrite(self, batches: DataFrame, reason: str) -> None:
+        """Give whole batches, with their batch column, a new form.
+
+        The first files stay where they are, so a stream that follows the table sees no row twice.
+        """
+        rewrites = self.root / _REWRITES
+        rewrites.make_folder()
+        draft = self._draft(self._conformed(batches, self.BATCH_COLUMN), [self.BATCH_COLUMN])
+        draft.rename_to(rewrites / f"{len(rewrites.names()):09d}-{reason}")
+        self.declare()
 
     def stream(self) -> DataFrame:
         return stream_parquet(self.root, self.schema)
@@ -153,28 +225,33 @@ class AppendTable(Table):
 class _VersionedTable(Table):
     """A table whose writes are numbered folders, so that a write may read the table it replaces."""
 
-    def _versions(self) -> list[str]:
-        return self.root.names(_VERSION_PREFIX)
+    def _version_number(self) -> int:
+        return max((int(name.split("-")[1]) for name in self.root.names(_VERSION_PREFIX)), default=0)
 
     def _next_version(self, suffix: str = "") -> Location:
-        number = max((int(name.split("-")[1]) for name in self._versions()), default=0) + 1
-        return self.root / f"{_VERSION_PREFIX}{number:09d}{suffix}"
+        return self.root / f"{_VERSION_PREFIX}{self._version_number() + 1:09d}{suffix}"
 
 
 class SnapshotTable(_VersionedTable):
-    """A table whose whole contents are replaced in one step."""
+    """A table whose whole contents are replaced in one step.
+
+    The catalog knows only the version's folder, and Spark finds the partitions in it. So one statement switches
+    all of them, and a filter still prunes.
+    """
 
     def declare(self) -> Self:
         newest = newest_version(self.root)
-        self._create(newest or self.root / "empty")
+        self._create(self.name, newest or self.root / "empty")
         if newest:
             self._point_at(newest)
+        self._check_types(self.spark.read.table(self.name), "the catalog")
         return self
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's contents and return them as stored. On failure the old contents stay."""
-        version = self._next_version()
-        self._publish(rows, version)
+        draft, version = self._draft(self._conformed(rows), self.partition_by), self._next_version()
+        (draft / _SCHEMA_FILE).write_text(self.schema.json())
+        draft.rename_to(version)
         self._point_at(version)
         return self.read()
 
@@ -183,39 +260,77 @@ class SnapshotTable(_VersionedTable):
 
 
 class PartitionedTable(_VersionedTable):
-    """A table partitioned by its last column, a whole number; a batch replaces only the partitions it holds."""
+    """A table partitioned by whole numbers, in which a batch replaces only the partitions it holds.
 
-    @property
-    def partition_column(self) -> str:
-        return self.schema.names[-1]
+    Each version lists the folders of all current partitions, so its rename commits the batch. In the catalog the
+    table is a view, which one statement moves from version to version.
+    """
 
     def declare(self) -> Self:
-        self._create(self.root, f"PARTITIONED BY ({self.partition_column})")
-        self._point_at(self._partitions_in(self._versions()))
+        if self.spark.catalog.tableExists(self.name):
+            self._check_types(self.spark.read.table(self.name), "the catalog")
+        self._point_at(self._version_number())
         return self
 
+    def read(self, partitions: Collection[tuple[int, ...]] | None = None) -> DataFrame:
+        """The committed rows, whatever the catalog knows; if `partitions` are named, no other is even listed."""
+        folders = _partition_folders(self.root)
+        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+        return read_folders(self.root, (folders[partition] for partition in sorted(wanted)), self.schema)
+
+    def companion(self, schema: StructType) -> DataFrame | None:
+        """What was committed together with the latest batch, if anything was."""
+        version = newest_version(self.root)
+        return read_folders(version, [_COMPANION], schema) if version and (version / _COMPANION).exists() else None
+
     def has_batch(self, batch_id: int) -> bool:
-        return bool(self._versions_of(batch_id))
+        return bool(self.root.matching(f"{_VERSION_PREFIX}*-batch-{batch_id}"))
 
-    def partitions_of(self, batch_id: int) -> list[int]:
+    def partitions_of(self, batch_id: int) -> list[tuple[int, ...]]:
         """The partitions that a batch replaced."""
-        return [int(part.split("=")[1]) for part in self._partitions_in(self._versions_of(batch_id))]
-
-    def replace_partitions(self, rows: DataFrame, batch_id: int) -> None:
-        self._publish(rows, self._next_version(f"-batch-{batch_id}"), self.partition_column)
-        self._point_at(self._partitions_in(self._versions()[-1:]))
-
-    def _versions_of(self, batch_id: int) -> list[str]:
-        return [name for name in self._versions() if name.endswith(f"-batch-{batch_id}")]
-
-    def _partitions_in(self, versions: Collection[str]) -> dict[str, Location]:
-        """The newest folder of each partition among the given versions."""
-        prefix = f"{self.partition_column}="
-        newest = {part: name for name in versions for part in (self.root / name).names(prefix)}
-        return {part: self.root / f"{name}/{part}" for part, name in newest.items()}
-
-    def _point_at(self, folders: Mapping[str, Location]) -> None:
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        self._add_partitions({part: folder for part, folder in folders.items() if part not in known})
-        for part in known.intersection(folders):
-            self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({part}) SET LOCATION {folders[part].sql}")
+        return sorted(
+            map(_partition_values, self.root.matching(f"{_VERSION_PREFIX}*-batch-{batch_id}/{self._pattern}"))
+        )
+
+    def replace_partitions(self, rows: DataFrame, batch_id: int, companion: DataFrame | None = None) -> None:
+        # Folders are named after copies of the columns, so that the files keep all columns and can be read alone.
+        copies = {f"in_{name}": F.col(name) for name in self.partition_by}
+        draft = self._draft(self._conformed(rows).withColumns(copies), list(copies), companion)
+        version = self._next_version(f"-batch-{batch_id}")
+        written = (f"{version.path.rpartition('/')[2]}/{folder}" for folder in draft.matching(self._pattern))
+        folders = _partition_folders(self.root) | {_partition_values(folder): folder for folder in written}
+        (draft / _PARTITIONS_FILE).write_text(json.dumps(list(folders.values())))
+        draft.rename_to(version)
+        self._point_at(self._version_number())
+
+    @property
+    def _pattern(self) -> str:
+        return "/".join(["*=*"] * len(self.partition_by))
+
+    def _point_at(self, number: int) -> None:
+        """Register the newest version under a name of its own, turn the view to it and forget the earlier ones."""
+        database, name = self.name.split(".")
+        backing = f"{self.name}__v{number}"
+        self._create(backing, self.root, f"PARTITIONED BY ({', '.join(self.partition_by)})")
+        folders = _partition_folders(self.root).items()
+        self._add_partitions(backing, {", ".join(map("{}={}".format, self.partition_by, at)): to for at, to in folders})
+        columns = ", ".join(f"`{column}`" for column in self.schema.names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {backing}")
+        for earlier in self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__v*'").collect():
+            if not earlier.tableName.endswith(f"__v{number}"):
+                self.spark.sql(f"DROP TABLE {database}.{earlier.tableName}")
+
+
+def _partition_folders(root: Location) -> dict[tuple[int, ...], str]:
+    version = newest_version(root)
+    is_listed = version is not None and (version / _PARTITIONS_FILE).exists()
+    folders = json.loads((version / _PARTITIONS_FILE).read_text()) if is_listed else []
+    return {_partition_values(folder): folder for folder in folders}
+
+
+def _partition_values(folder: str) -> tuple[int, ...]:
+    return tuple(int(name.partition("=")[2]) for name in folder.split("/")[1:])
+
+
+def _column_list(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)

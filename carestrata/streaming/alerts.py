@@ -5,41 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from carestrata.feeds import READMISSION
 from carestrata.functions.measures import is_finite
 from carestrata.operators.joins import lookup_join
-from carestrata.plans.silver import clean_rows
+from carestrata.plans.keyed_tables import KEY_BUCKETS, PARTITION_COLUMNS, KeyedTable
+from carestrata.plans.silver import keyed_rows, typed_rows
 from carestrata.sources.lakehouse import Layer
 from carestrata.sources.scratch import materialize
-from carestrata.sources.tables import AppendTable
-from carestrata.streaming.triggers import start_available_now
+from carestrata.streaming.triggers import start_numbered
 
-_IDENTITY = ["readmission_bk_hash", "facility_id", "excess_readmission_ratio"]
-_COLUMNS = (
-    "readmission_bk_hash string, facility_id string, excess_readmission_ratio float, "
-    "facility_name string, state_code string, bed_count int"
-)
+_IDENTITY = {"readmission_bk_hash": "string", "facility_id": "string", "excess_readmission_ratio": "float"}
+_HOSPITAL = {"facility_name": "string", "state_code": "string", "bed_count": "int"}
 
 
 class ExcessAlerts:
-    """Appends one alert per result and ratio. The table is its own memory, so a repeat is never too late."""
+    """Adds one alert per result and ratio, marked with its `raised_batch`.
 
-    def __init__(self, layer: Layer, providers: DataFrame, lowest_ratio: float = 1.1):
+    The table is its own memory, so a repeat is never too late. A batch looks only into the partitions of its keys.
+    """
+
+    def __init__(self, layer: Layer, providers: DataFrame, lowest_ratio: float = 1.1, buckets: int = KEY_BUCKETS):
         rural = providers.where(F.col("cbsa_urban_rural_ind_std") == "R")
-        self._hospitals = materialize(
-            rural.select(F.col("provider_number").alias("facility_id"), "facility_name", "state_code", "bed_count")
-        )
+        self._hospitals = materialize(rural.select(F.col("provider_number").alias("facility_id"), *_HOSPITAL))
         self._lowest_ratio = lowest_ratio
-        self.table = layer.declare(AppendTable, "excess_alerts", StructType.fromDDL(_COLUMNS))
+        columns = {**_IDENTITY, **_HOSPITAL, "raised_batch": "int"}
+        self._keyed = KeyedTable(layer, "excess_alerts", READMISSION, columns, buckets)
+        self.table = self._keyed.table
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*_IDENTITY, *_HOSPITAL)
 
     def start(self, bronze: DataFrame) -> StreamingQuery:
         ratio = F.col("excess_readmission_ratio")
         is_high = is_finite(ratio) & (ratio >= F.lit(self._lowest_ratio).cast("float"))
-        high = clean_rows(bronze, READMISSION).where(is_high).select(*_IDENTITY)
-        return start_available_now(high, self.table, self._raise_new)
+        results = typed_rows(keyed_rows(bronze, READMISSION), READMISSION, *self._keyed.partition_values())
+        return start_numbered(
+            results.where(is_high).select(*_IDENTITY, *PARTITION_COLUMNS), self.table, self._raise_new
+        )
 
     def _raise_new(self, high: DataFrame, batch_id: int) -> None:
-        due = lookup_join(high.distinct(), self._hospitals, ["facility_id"], "inner")
-        self.table.append(due.join(self.table.read(), _IDENTITY, "left_anti"), batch_id)
+        if self.table.has_batch(batch_id):
+            self.table.declare()
+            return
+        due = materialize(lookup_join(high.distinct(), self._hospitals, ["facility_id"], "inner"))
+        new = materialize(due.join(self._keyed.rows_beside(due)[0], list(_IDENTITY), "left_anti"))
+        self._keyed.replace(self._keyed.rows_beside(new)[0], new.withColumn("raised_batch", F.lit(batch_id)), batch_id)

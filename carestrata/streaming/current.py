@@ -14,22 +14,25 @@ from carestrata.feeds import READMISSION
 from carestrata.functions.measures import total
 from carestrata.plans.gold import UNKNOWN_CONDITION
 from carestrata.plans.incremental import MergedSilver
+from carestrata.plans.keyed_tables import KEY_BUCKETS
 from carestrata.sources.lakehouse import Lakehouse
 from carestrata.sources.tables import SnapshotTable
-from carestrata.streaming.triggers import start_available_now
+from carestrata.streaming.triggers import start_numbered
+
+_GROUP = ("performance_year", "condition_name")
 
 
 def start_merging(bronze: DataFrame, merged: MergedSilver) -> StreamingQuery:
     """Merge each batch of a bronze stream into a silver table."""
-    return start_available_now(bronze, merged.table, merged.merge)
+    return start_numbered(bronze, merged.table, merged.merge)
 
 
-def condition_totals(readmissions: DataFrame, *also_by: str) -> DataFrame:
+def condition_totals(readmissions: DataFrame) -> DataFrame:
     """Results, results in excess, readmissions and discharges per year and condition."""
     return (
         readmissions.dropna(subset="performance_year")
         .fillna({"condition_name": UNKNOWN_CONDITION})
-        .groupBy("performance_year", "condition_name", *also_by)
+        .groupBy(*_GROUP)
         .agg(
             F.count("*").alias("measure_count"),
             F.count_if("is_excess_readmission").alias("excess_count"),
@@ -42,24 +45,31 @@ def condition_totals(readmissions: DataFrame, *also_by: str) -> DataFrame:
 class ConditionTotals:
     """The `condition_totals` of each key's winning row so far, as a gold table.
 
-    After a batch the partitions it touched are added up again, which takes back whatever a correction
-    replaced. A year's rows all lie in one partition, because the year is part of their key.
+    A batch adds its new winners and takes back the rows they replace. The moved totals are committed together with
+    the merge, so every batch counts exactly once, and the gold table is a copy of the latest.
     """
 
-    def __init__(self, lake: Lakehouse):
-        self.winners = MergedSilver(lake.silver, READMISSION)
-        self.table = lake.gold.declare(SnapshotTable, "condition_totals", self._by_partition().schema)
+    def __init__(self, lake: Lakehouse, buckets: int = KEY_BUCKETS):
+        self.winners = MergedSilver(lake.silver, READMISSION, buckets)
+        schema = condition_totals(self.winners.table.read(partitions=[])).schema
+        self.table = lake.gold.declare(SnapshotTable, "condition_totals", schema)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("key_year")
+        return self.table.read()
 
     def start(self, bronze: DataFrame) -> StreamingQuery:
-        return start_available_now(bronze, self.winners.table, self.update)
+        return start_numbered(bronze, self.winners.table, self.update)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.winners.merge(batch, batch_id)
-        touched = F.col("key_year").isin(self.winners.table.partitions_of(batch_id))
-        self.table.replace(self.table.read().where(~touched).unionByName(self._by_partition().where(touched)))
-
-    def _by_partition(self) -> DataFrame:
-        return condition_totals(self.winners.read("key_year"), "key_year")
+        self.winners.merge(batch, batch_id, self._moved)
+        self.table.replace(self._committed())
+
+    def _committed(self) -> DataFrame:
+        """Winners that were last merged without totals, or never, are added up in full."""
+        return self.winners.table.companion(self.table.schema) or condition_totals(self.winners.read())
+
+    def _moved(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        figures = [name for name in self.table.schema.names if name not in _GROUP]
+        taken_back = condition_totals(before).select(*_GROUP, *(-F.col(name) for name in figures))
+        signed = self._committed().union(condition_totals(after)).union(taken_back)
+        return signed.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in figures)).where("measure_count > 0")

@@ -13,87 +13,105 @@ from pyspark.sql.types import StringType, StructField, StructType
 from carestrata.sources.lakehouse import Layer
 from carestrata.sources.landing import CsvBatch, LandingZone, infer_columns
 from carestrata.sources.storage import Location
-from carestrata.sources.tables import AppendTable
-from carestrata.streaming.triggers import start_available_now
+from carestrata.sources.tables import AppendTable, read_folders
+from carestrata.streaming.triggers import files_taken, start_available_now
 
 FILES_PER_BATCH = 50_000
 
-_SCHEMA_FILE = "_schema.json"
 _ADDED_COLUMNS = "rescued_data string, source_data string, source_code string, load_timestamp timestamp"
 _FILE_LOG_COLUMNS = (
     "file_name string, status string, header_names string, missing_columns string, unknown_columns string, "
-    "data_lines bigint, load_timestamp timestamp"
+    "data_lines bigint, load_timestamp timestamp, file_path string"
 )
-# Streams number their batches from 0.
+# Loads number their batches from 0.
 _HISTORY_BATCH = -1
 
 
-def stored_schema(table_root: Location) -> StructType:
-    """The schema that the first load fixed for a bronze table."""
-    return StructType.fromJson(json.loads((table_root / _SCHEMA_FILE).read_text()))
+def stored_schema(table_root: Location) -> StructType | None:
+    """The schema that the first load fixed for a bronze table, with the columns added since; None before that."""
+    files = table_root.matching("_schema*.json")
+    return StructType.fromJson(json.loads((table_root / files[-1]).read_text())) if files else None
 
 
-def bronze_table(layer: Layer, feed: str, columns: Sequence[str]) -> AppendTable:
+def delivered_columns(schema: StructType) -> list[str]:
+    return schema.names[: schema.names.index("rescued_data")]
+
+
+def fix_schema(table_root: Location, columns: Sequence[str]) -> StructType:
+    """Store a bronze table's schema. A later one, which must be wider, takes its place."""
+    delivered = [StructField(name, StringType()) for name in columns]
+    schema = StructType([*delivered, *StructType.fromDDL(_ADDED_COLUMNS)])
+    if not delivered or len({*schema.names, AppendTable.BATCH_COLUMN}) <= len(schema):
+        raise ValueError(f"a feed needs columns that differ from each other and from {_ADDED_COLUMNS}: {columns}")
+    (table_root / f"_schema_{len(columns):05d}.json").write_text(schema.json())
+    return schema
+
+
+def bronze_table(layer: Layer, feed: str, columns: Sequence[str] = ()) -> AppendTable:
     """Declare a feed's bronze table. `columns` count only the first time; then the stored schema is used."""
-    schema_file = _schema_file(layer, feed)
-    if not schema_file.exists():
-        delivered = [StructField(name, StringType()) for name in columns]
-        schema = StructType([*delivered, *StructType.fromDDL(_ADDED_COLUMNS)])
-        if not delivered or len(set(schema.names)) < len(schema):
-            raise ValueError(f"feed {feed} needs columns that differ from each other and from {_ADDED_COLUMNS}")
-        schema_file.write_text(schema.json())
-    return layer.declare(AppendTable, feed, stored_schema(layer.root / feed))
+    root = layer.root / feed
+    return layer.declare(AppendTable, feed, stored_schema(root) or fix_schema(root, columns))
+
+
+def import_history(table: AppendTable, rows: DataFrame) -> None:
+    """Take over bronze rows that were loaded elsewhere. The same rows again change nothing; other rows are refused."""
+    if table.has_batch(_HISTORY_BATCH):
+        checksum = F.sum(F.xxhash64(*(name for name in rows.columns if name in table.schema.names)).cast("decimal(28)"))
+        imported = read_folders(table.root, [f"{table.BATCH_COLUMN}={_HISTORY_BATCH}"], table.schema)
+        if imported.agg(checksum).first() != rows.agg(checksum).first():
+            raise ValueError(f"{table.name} has already taken over another history")
+    table.append(rows, _HISTORY_BATCH)
 
 
 class BronzeLoader:
-    """Loads one feed's landing folder into `table`, and notes each file's header findings in `file_log`.
+    """Loads one feed's landing folder into `table`, and notes what it found in each file in `file_log`.
+
+    The log, not the stream's progress, decides whether a file is new. Progress that was lost or set back therefore
+    costs one more reading of the folder, but neither drops nor repeats a line.
 
-    Without `columns`, the first load takes them from the headers of the files that have landed by then.
+    Without `columns`, the first load takes them from the headers of the files that have landed by then. `folder`
+    names the zone's subfolder where it differs from the feed's name.
     """
 
-    def __init__(self, layer: Layer, zone: LandingZone, feed: str, columns: Sequence[str] = ()):
-        if not columns and not _schema_file(layer, feed).exists():
-            columns = infer_columns(zone.lines(feed))
+    def __init__(self, layer: Layer, zone: LandingZone, feed: str, columns: Sequence[str] = (), folder: str = ""):
         self.zone = zone
         self.feed = feed
+        self.folder = folder or feed
+        if not columns and not stored_schema(layer.root / feed):
+            columns = infer_columns(zone.lines(self.folder))
         self.table = bronze_table(layer, feed, columns)
         self.file_log = layer.declare(AppendTable, f"{feed}_files", StructType.fromDDL(_FILE_LOG_COLUMNS))
 
     @property
     def columns(self) -> list[str]:
-        names = self.table.schema.names
-        return names[: names.index("rescued_data")]
-
-    def import_history(self, rows: DataFrame) -> None:
-        """Take over, once, bronze rows that were loaded elsewhere."""
-        self.table.append(rows, _HISTORY_BATCH)
+        return delivered_columns(self.table.schema)
 
     def start(
         self, files_per_batch: int = FILES_PER_BATCH, after_batch: Callable[[int], None] | None = None
     ) -> StreamingQuery:
-        """Start loading the files not loaded before. `after_batch` is told the id of each stored batch."""
+        """Start loading the files not loaded before. `after_batch` is told the id of each handled batch."""
 
         def append(lines: DataFrame, batch_id: int) -> None:
-            self._store(lines, batch_id)
+            self._store(lines)
             if after_batch:
                 after_batch(batch_id)
 
-        return start_available_now(self.zone.stream_lines(self.feed, files_per_batch), self.table, append)
+        return start_available_now(self.zone.stream_lines(self.folder, files_per_batch), self.table, append)
 
     def run(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Load the new files to the end and return the whole bronze table."""
         self.start(files_per_batch).awaitTermination()
         return self.table.read()
 
-    def _store(self, lines: DataFrame, batch_id: int) -> None:
-        if self.file_log.has_batch(batch_id):
-            # The log is written last, so at most its entry in the catalog is still missing.
-            self.file_log.declare()
-            return
-        batch = CsvBatch(lines, self.columns, self.zone.arrivals)
-        self.table.append(batch.rows().withColumn("source_code", F.lit(self.feed)), batch_id)
-        self.file_log.append(batch.files, batch_id)
-
-
-def _schema_file(layer: Layer, feed: str) -> Location:
-    return layer.root / f"{feed}/{_SCHEMA_FILE}"
+    def _store(self, lines: DataFrame) -> None:
+        """A batch's log entries are published with its rows and then moved, so neither exists without the other."""
+        last, loaded = max(self.table.batches(), default=_HISTORY_BATCH), None
+        if last > _HISTORY_BATCH:
+            self.table.register(last)
+            self.file_log.adopt_companion(self.table, last)
+            loaded = self.file_log.read()
+        batch = CsvBatch(self.zone, self.folder, lines, self.columns, files_taken(self.table), loaded)
+        if batch.file_count:
+            rows = batch.rows().withColumn("source_code", F.lit(self.feed))
+            self.table.append(rows, last + 1, companion=batch.files.select(self.file_log.schema.names))
+            self.file_log.adopt_companion(self.table, last + 1)

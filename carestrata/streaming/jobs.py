@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.feeds import FEEDS, MEDICARE, PROVIDER, READMISSION, Feed
-from carestrata.plans.dataset import Dataset, for_each_feed
+from carestrata.plans.dataset import Dataset, Source, for_each_feed
 from carestrata.plans.incremental import MergedSilver
 from carestrata.plans.run import side_by_side
 from carestrata.sources.lakehouse import Lakehouse
@@ -33,22 +33,22 @@ class PlannedStop(Exception):
     """Breaks off a load on purpose."""
 
 
-def bronze_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_readmission(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Load the archived readmission files into bronze, then run again, which adds nothing."""
     return _loaded_twice(spark, data_dir, READMISSION)
 
 
-def bronze_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_provider(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Load the archived provider files into bronze, then run again, which adds nothing."""
     return _loaded_twice(spark, data_dir, PROVIDER)
 
 
-def bronze_medicare(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_medicare(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Load the archived spending files into bronze, then run again, which adds nothing."""
     return _loaded_twice(spark, data_dir, MEDICARE)
 
 
-def bronze_restart_after_stop(spark: SparkSession, data_dir: str, second_wave: datetime = SECOND_WAVE) -> DataFrame:
+def bronze_restart_after_stop(spark: SparkSession, data_dir: Source, second_wave: datetime = SECOND_WAVE) -> DataFrame:
     """Rehearse a recovery: break off all loads, resume them, land later files, and count each file's rows."""
     archive = Dataset(spark, data_dir).archive
     files = archive.withColumn("wave", F.when(F.col("arrived_at") < second_wave, 1).otherwise(2))
@@ -73,7 +73,7 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str, second_wave: d
     )
 
 
-def stream_silver_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_provider(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Keep silver providers current from bronze rows that arrive in any order."""
     replay = Replay(Dataset(spark, data_dir).bronze(PROVIDER))
     providers = MergedSilver(Lakehouse.scratch(spark).silver, PROVIDER)
@@ -83,7 +83,7 @@ def stream_silver_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.read("rows_seen")
 
 
-def stream_condition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_condition_totals(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Keep totals per year and condition current, taking back the figures that corrections replace."""
     replay = Replay(Dataset(spark, data_dir).bronze(READMISSION))
     totals = ConditionTotals(Lakehouse.scratch(spark))
@@ -93,7 +93,7 @@ def stream_condition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Watch all three bronze streams by load day: volume, rescued rows and rows without an identifier."""
     data = Dataset(spark, data_dir)
     replays = side_by_side(spark, [partial(Replay, data.bronze(feed)) for feed in FEEDS])
@@ -106,7 +106,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.table.read()
 
 
-def stream_excess_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_excess_alerts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Raise one alert for each high excess ratio that a rural hospital reports."""
     data = Dataset(spark, data_dir)
     replay = Replay(data.bronze(READMISSION))
@@ -114,10 +114,10 @@ def stream_excess_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in range(DELIVERIES):
         replay.deliver(delivery)
         alerts.start(replay.stream).awaitTermination()
-    return alerts.table.read().drop(AppendTable.BATCH_COLUMN)
+    return alerts.read()
 
 
-def _loaded_twice(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def _loaded_twice(spark: SparkSession, data_dir: Source, feed: Feed) -> DataFrame:
     zone = land_archive(Dataset(spark, data_dir).archive.where(F.col("feed") == feed.name))
     loader = BronzeLoader(Lakehouse.scratch(spark).bronze, zone, feed.name, feed.sources)
     loader.run()

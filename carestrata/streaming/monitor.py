@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -50,14 +51,23 @@ class LoadMonitor:
         self.table = layer.declare(SnapshotTable, "load_monitor", self._figures.schema)
 
     def start(self) -> StreamingQuery:
-        # A stream takes its number of state stores from this setting when it starts, and keeps its own copy.
-        settings, width = self.table.spark.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(width)
-        settings.set(width, _STATE_STORES)
-        try:
-            return start_available_now(self._figures, self.table, self._store, output_mode="complete")
-        finally:
-            settings.set(width, usual)
+        figures = _in_own_session(self._figures, {"spark.sql.shuffle.partitions": str(_STATE_STORES)})
+        return start_available_now(figures, self.table, self._store, output_mode="complete")
 
     def _store(self, figures: DataFrame, batch_id: int) -> None:
         self.table.replace(figures)
+
+
+def _in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same plan in a copy of its session with other settings, which no other query then sees."""
+    spark, view = rows.sparkSession, f"handed_over_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if own.conf.get(name, None) != value}
+    for name, value in (inherited | dict(settings)).items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

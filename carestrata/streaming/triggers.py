@@ -1,4 +1,4 @@
-"""Running a stream over what is there now."""
+"""Running a stream over what is there now, and reading the progress that it keeps beside its table."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from carestrata.sources.tables import Table
 
 
+class ProgressMismatch(RuntimeError):
+    """A stream's progress isn't the one by which its table was filled."""
+
+
 def start_available_now(
     stream: DataFrame, table: Table, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> StreamingQuery:
@@ -20,3 +24,28 @@ def start_available_now(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
     return writer.option("checkpointLocation", table.progress_folder.path).start()
+
+
+def start_numbered(stream: DataFrame, table: Table, write_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """`start_available_now` for a writer that recognizes a repeated batch by its id.
+
+    Progress that was lost or set back hands out old ids for new rows. So the table keeps a copy of how Spark planned
+    each batch, and refuses an id that comes with another plan rather than pass its rows over.
+    """
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        plan, copy = (table.progress_folder / f"offsets/{batch_id}").read_text(), table.root / f"_batches/{batch_id}"
+        if not copy.exists() and not table.has_batch(batch_id):
+            copy.write_text(plan)
+        elif not copy.exists() or copy.read_text() != plan:
+            advice = f"restore {table.progress_folder.path}, or fill a new table"
+            raise ProgressMismatch(f"{table.name} got its batch {batch_id} from another stream; {advice}")
+        write_batch(batch, batch_id)
+
+    return start_available_now(stream, table, checked)
+
+
+def files_taken(table: Table) -> DataFrame:
+    """The `address` of every file that the table's file stream has taken so far, those without content included."""
+    entries = table.spark.read.schema("path string").json((table.progress_folder / "sources/0").path)
+    return entries.dropna().toDF("address")
