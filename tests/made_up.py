@@ -26,6 +26,18 @@ SCHEMAS = {
     "landing_files": pa.schema(
         {"file_name": pa.string(), "feed": pa.string(), "arrived_at": INSTANT, "content": pa.string()}
     ),
+    "hospital_payments": pa.schema(
+        {
+            "payment_id": pa.int64(),
+            "facility_id": pa.string(),
+            "performance_year": pa.int32(),
+            "condition_code": pa.string(),
+            "stays": pa.int32(),
+            "dual_stays": pa.int32(),
+            "payment_cents": pa.int64(),
+            "reported_at": INSTANT,
+        }
+    ),
     "orders": pa.schema(
         {
             "o_orderkey": pa.int64(),
@@ -84,7 +96,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
             for _ in range(count)
         ]
         tables[f"raw_{feed.name}"] = rows + chance.sample(rows, count // 20)
-    return tables
+    return tables | {"hospital_payments": _payments(chance)}
 
 
 def _cells(chance: random.Random, feed: Feed) -> dict:
@@ -211,6 +223,22 @@ def _file(chance: random.Random, feed: Feed, header: list[str]) -> str:
     return text.getvalue().removesuffix(chance.choice(["", "\r\n"]))
 
 
+def _payments(chance: random.Random) -> list[dict]:
+    return [
+        {
+            "payment_id": number,
+            "facility_id": chance.choice([None, "", *[f"{chance.randrange(45):04d}F"] * 20]),
+            "performance_year": chance.choice([None, *range(2016, 2025)]),
+            "condition_code": chance.choice([None, "hf", "AMI", "HF", "PN", "THA/TKA", "HIP-KNEE", "OTHER"]),
+            "stays": chance.choice([None, 0, -3, 10, 40, 300]),
+            "dual_stays": chance.choice([None, 0, -1, 10, 50]),
+            "payment_cents": chance.choice([None, 0, -500, *chance.sample(range(10**9), 5)]),
+            "reported_at": at(chance.choice([2020, 2025])),
+        }
+        for number in chance.sample(range(10_000), 3000)
+    ]
+
+
 def _orders(chance: random.Random) -> list[dict]:
     return [
         {

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import os
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from carestrata.sources.lakehouse import Layer
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.storage import Location
 from carestrata.sources.tables import AppendTable
@@ -60,6 +62,39 @@ def test_rejected_files_are_reported_and_give_no_rows(folder, loader, caplog):
     assert "twice.csv" in caplog.text
 
 
+def test_files_without_a_line_are_logged_as_empty(folder, loader):
+    for name, content in {"zero.csv": b"", "blank.csv": b" \r\n\n", "mark.csv": b"\xef\xbb\xbf"}.items():
+        (folder / name).write_bytes(content)
+    assert loader.run().isEmpty()
+    (folder / "full.csv").write_text("id,name\n1,a\n")
+    assert loader.run().count() == 1
+    assert tuples(loader.file_log.read().select("file_name", "status", "data_lines")) == [
+        ("blank.csv", "empty", 0),
+        ("full.csv", "same", 1),
+        ("mark.csv", "empty", 0),
+        ("zero.csv", "empty", 0),
+    ]
+
+
+def test_a_copy_without_its_progress_takes_each_new_file_once(spark, lake, folder, loader, tmp_path_factory):
+    (folder / "a.csv").write_text("id,name\n1,a\n")
+    loader.run()
+    moved = tmp_path_factory.mktemp("moved")
+    shutil.copytree(lake.bronze.root.path.removeprefix("file:"), moved / "bronze", ignore=lambda *_: ["_progress"])
+    shutil.copytree(folder, moved / "new landing/visits")
+    (moved / "new landing/visits/b.csv").write_text("id,name\n2,b\n")
+    layer = Layer(f"{lake.bronze.database}_copy", Location(spark, f"{moved}/bronze"))
+    copy = BronzeLoader(layer, LandingZone(Location(spark, f"{moved}/new landing")), "visits")
+    for _ in range(2):
+        assert tuples(copy.run().select("id", "source_data")) == [("1", "a.csv"), ("2", "b.csv")]
+
+
+def test_landing_where_arrow_cannot_write_fails_before_any_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "uri", "unknownfs://store/landing")
+    with pytest.raises(OSError, match="can't reach unknownfs://store/landing"):
+        LandingZone(Location(spark, str(tmp_path)), escaped_names=True).unpack(spark.range(0))
+
+
 def test_reruns_add_only_new_files_however_old_their_date(folder, loader):
     (folder / "a.csv").write_text("id,name\n1,a\n1,a\n")
     assert [loader.run().count(), loader.run().count()] == [2, 2]

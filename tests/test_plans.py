@@ -7,13 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from carestrata.feeds import FEEDS, MEDICARE, READMISSION
+from carestrata.feeds import FEEDS, MEDICARE, PROVIDER, READMISSION
 from carestrata.history.corrections import rows_as_of
 from carestrata.jobs import JOBS
+from carestrata.operators import similarity
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.ranking import distribution
 from carestrata.plans import silver
+from carestrata.plans.dataset import Dataset
 from carestrata.sources.extracts import read_extract
+from carestrata.sources.scratch import stored
 from tests.made_up import at
 from tests.support import final_plan, settings
 
@@ -51,6 +54,37 @@ def test_the_top_hospitals_are_cut_before_their_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit \[performance_year.* 20, Partial", plan)
 
 
+def test_filters_reach_the_stored_tables(spark, lake, sample_dir):
+    for feed in (READMISSION, PROVIDER):
+        JOBS[f"silver_{feed.name}"](spark, sample_dir, target=lake)
+    plan = Dataset(spark, lake).results.where("facility_id = '1'")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(facility_id,1)" in plan and "EqualTo(provider_number,1)" in plan
+
+    JOBS["gold_readmission_fact"](spark, sample_dir, target=lake)
+    by_name = [
+        spark.table(f"{lake.silver.database}.readmission"), spark.table(f"{lake.gold.database}.readmission_fact")
+    ]
+    for rows in (*by_name, Dataset(spark, lake).readmissions, JOBS["gold_rural_vs_urban"](spark, lake)):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = final_plan(rows.where("performance_year = 2020"))
+        assert re.search(r"PartitionFilters: \[[^]]*performance_year#\d+ = 2020", plan) and "Join" not in plan
+
+
+def test_no_name_is_shuffled_with_its_signatures(spark, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return stored(rows)
+
+    monkeypatch.setattr(similarity, "stored", watched)
+    names = spark.range(30).selectExpr("concat('GENERAL HOSPITAL OF THE COUNTY, CAMPUS ', id) AS name")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        watched(similarity.edit_distance_join(names, names, [], "name", crowded_above=5))
+    shuffled = re.findall(r"Exchange\nInput.*signature.*", "".join(plans))
+    assert shuffled and not re.search("name#|_text#|blanked#", "".join(shuffled))
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, hot_key):
     rows = spark.range(0, 90_000, 1, 8).selectExpr(f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key", "id")

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from carestrata.feeds import MEDICARE, PROVIDER, READMISSION
 from carestrata.plans import silver
 from carestrata.plans.dataset import Dataset
 from carestrata.plans.incremental import MergedSilver
 from carestrata.sources.storage import Location
-from carestrata.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from carestrata.sources.tables import PartitionedTable, SnapshotTable
+from carestrata.streaming import monitor as monitor_module
 from carestrata.streaming.alerts import ExcessAlerts
 from carestrata.streaming.current import ConditionTotals, start_merging
 from carestrata.streaming.ingest import bronze_table
 from carestrata.streaming.monitor import LoadMonitor
+from carestrata.streaming.triggers import start_available_now
 from tests.made_up import at, bronze
 from tests.support import assert_same_rows, records, tuples
 
@@ -65,11 +71,11 @@ def test_totals_catch_up_after_a_stop_between_their_two_writes(lake, deliver, mo
     assert tuples(totals.read()) == [(2020, "Heart Failure", 1, 0, 10, 0)]
 
 
-@pytest.mark.parametrize("step", ["_publish", "_point_at"])
-def test_a_stopped_merge_counts_its_rows_once(lake, deliver, monkeypatch, step):
+@pytest.mark.parametrize("step", ["_draft", "_point_at"])
+def test_a_stopped_merge_counts_its_rows_once(spark, lake, deliver, monkeypatch, step):
     stream, merged = deliver(PROVIDER, {"prvdr_num": "1"}, {"prvdr_num": "1"}), MergedSilver(lake.silver, PROVIDER)
     run_into_a_stop(monkeypatch, PartitionedTable, step, lambda: start_merging(stream, merged))
-    assert merged.read().isEmpty()
+    assert spark.table(merged.table.name).isEmpty()
     start_merging(stream, merged).awaitTermination()
     start_merging(deliver(PROVIDER, {"prvdr_num": "1"}), merged).awaitTermination()
     assert tuples(merged.table.read().select("provider_number", "rows_seen")) == [("1", 3)]
@@ -88,10 +94,102 @@ def test_a_merge_rewrites_only_the_years_it_covers(spark, lake):
     merged = MergedSilver(lake.silver, READMISSION)
     merged.merge(bronze(spark, READMISSION, RESULT, RESULT | {"end_date": "06/30/2021"}), 1)
     merged.merge(bronze(spark, READMISSION, RESULT | {"start_date": "06/30/2020", "end_date": None}), 2)
-    assert (merged.table.partitions_of(2), merged.read().count()) == ([2020], 2)
+    assert ([year for year, _ in merged.table.partitions_of(2)], merged.read().count()) == ([2020], 2)
+
+
+def two_years(spark, readmissions: int, loaded: int, facility: str = "1"):
+    figures = {"facility_id": facility, "number_of_readmissions": str(readmissions), "load_timestamp": at(loaded)}
+    return bronze(spark, READMISSION, *(RESULT | figures | {"end_date": f"06/30/{year}"} for year in (2020, 2021)))
+
+
+def test_a_merge_that_stops_at_any_catalog_call_shows_all_old_or_all_new_rows(spark, lake, monkeypatch):
+    merged, run_statement = MergedSilver(lake.silver, READMISSION), SparkSession.sql
+    merged.merge(two_years(spark, 0, 2000), 0)
+    for batch_id in count(1):
+        allowed = iter(range(batch_id - 1))
+
+        def stopping(session, statement, allowed=allowed):
+            return stop() if next(allowed, None) is None else run_statement(session, statement)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(SparkSession, "sql", stopping)
+            try:
+                merged.merge(two_years(spark, batch_id, 2000 + batch_id), batch_id)
+                break
+            except OSError:
+                pass
+        assert tuples(merged.read().select("number_of_readmissions")) == [(batch_id,)] * 2
+        by_name = tuples(spark.table(merged.table.name).select("number_of_readmissions"))
+        assert by_name in ([(batch_id - 1,)] * 2, [(batch_id,)] * 2)
+        merged.merge(two_years(spark, batch_id, 2000 + batch_id), batch_id)
+    assert batch_id > 3
 
 
-def test_merging_in_any_order_equals_a_rebuild(spark, lake, messy_dir):
+@pytest.mark.parametrize("step", ["_draft", "_point_at"])
+def test_a_stopped_batch_may_be_replayed_after_a_later_one(spark, lake, monkeypatch, step):
+    totals = ConditionTotals(lake)
+    batches = {
+        1: two_years(spark, 1, 2021), 2: two_years(spark, 20, 2022), 3: two_years(spark, 300, 2023, facility="2")
+    }
+    totals.update(batches[1], 1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(PartitionedTable, step, stop)
+        totals.update(batches[2], 2)
+    for batch_id in (3, 2):
+        totals.update(batches[batch_id], batch_id)
+    winners = spark.table(totals.winners.table.name).select("facility_id", "number_of_readmissions", "rows_seen")
+    assert tuples(winners) == [("1", 20, 2)] * 2 + [("2", 300, 1)] * 2
+    assert tuples(totals.read()) == [(year, "Heart Failure", 2, 0, 320, 0) for year in (2020, 2021)]
+
+
+@pytest.mark.parametrize("kind", ["merged silver", "totals", "alerts"])
+def test_a_stream_with_fresh_progress_is_refused(spark, lake, deliver, kind):
+    if kind == "merged silver":
+        merged = MergedSilver(lake.silver, READMISSION)
+        start, table = partial(start_merging, merged=merged), merged.table
+    elif kind == "totals":
+        totals = ConditionTotals(lake)
+        start, table = totals.start, totals.winners.table
+    else:
+        alerts = ExcessAlerts(lake.gold, silver.current_rows(bronze(spark, PROVIDER), PROVIDER))
+        start, table = alerts.start, alerts.table
+    start(deliver(READMISSION, RESULT)).awaitTermination()
+    table.progress_folder.rename_to(table.root / "_mislaid")
+    with pytest.raises(StreamingQueryException, match="from another stream"):
+        start(deliver(READMISSION, RESULT | {"facility_id": "2"})).awaitTermination()
+
+
+def test_a_one_row_batch_reads_and_writes_a_small_part(spark, lake, deliver, monkeypatch):
+    high = [RESULT | {"facility_id": str(number), "excess_readmission_ratio": "1.5"} for number in range(640)]
+    sites = bronze(spark, PROVIDER, *({"prvdr_num": str(number), "cbsa_urbn_rrl_ind": "R"} for number in range(640)))
+    providers, totals = MergedSilver(lake.silver, PROVIDER, buckets=16), ConditionTotals(lake, buckets=16)
+    providers.merge(sites, 0)
+    alerts = ExcessAlerts(lake.gold, providers.read(), buckets=16)
+
+    def follow(*rows):
+        stream = deliver(READMISSION, *rows)
+        for follower in (totals, alerts):
+            follower.start(stream).awaitTermination()
+
+    def counted_read(table, partitions=None, read=PartitionedTable.read):
+        rows_read.append(read(table, partitions).count())
+        return read(table, partitions)
+
+    follow(*high)
+    rows_read = []
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "read", counted_read)
+        follow(high[0] | {"excess_readmission_ratio": "2", "number_of_readmissions": "5", "load_timestamp": at(2025)})
+        providers.merge(sites.limit(1), 1)
+    assert 0 < max(rows_read) < 64
+    assert [len(table.partitions_of(1)) for table in (providers.table, totals.winners.table, alerts.table)] == [1, 1, 1]
+    assert tuples(totals.read()) == [(2020, "Heart Failure", 640, 640, 5, 0)]
+    assert (providers.read().count(), alerts.read().count()) == (640, 641)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_merging_in_any_order_equals_a_rebuild(spark, lake, messy_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("carestrata.plans.incremental.BROADCAST_BYTES", broadcast_bytes)
     data, merged = Dataset(spark, messy_dir), MergedSilver(lake.silver, MEDICARE)
     for batch_id, batch in zip((3, 1, 2), data.bronze(MEDICARE).randomSplit([1.0] * 3, seed=1), strict=True):
         merged.merge(batch, batch_id)
@@ -108,7 +206,7 @@ def test_each_high_ratio_raises_one_alert(spark, lake, deliver, monkeypatch):
         return deliver(READMISSION, *rows)
 
     stream = results("1.1", "1.10", "1.0999", "inf", "NaN")
-    run_into_a_stop(monkeypatch, AppendTable, "_add_partitions", lambda: alerts.start(stream))
+    run_into_a_stop(monkeypatch, PartitionedTable, "_add_partitions", lambda: alerts.start(stream))
     alerts.start(results(" 1.1", "1.25", "0.9")).awaitTermination()
     raised = alerts.table.read().select("facility_id", "excess_readmission_ratio")
     assert tuples(raised) == [("1", pytest.approx(1.1)), ("1", 1.25)]
@@ -124,3 +222,15 @@ def test_the_monitor_counts_late_rows_and_survives_a_stop(lake, deliver, monkeyp
     run_into_a_stop(monkeypatch, SnapshotTable, "_point_at", monitor.start)
     monitor.start().awaitTermination()
     assert tuples(monitor.table.read().select(*figures)) == [(1, 0, 0, False), (20, 1, 1, False)]
+
+
+def test_the_monitor_leaves_the_callers_session_alone(spark, lake, deliver, monkeypatch):
+    width, seen = "spark.sql.shuffle.partitions", []
+
+    def watched(stream, *arguments, **options):
+        seen.extend(session.conf.get(width) for session in (spark, stream.sparkSession))
+        return start_available_now(stream, *arguments, **options)
+
+    monkeypatch.setattr(monitor_module, "start_available_now", watched)
+    LoadMonitor(lake.gold, {PROVIDER: deliver(PROVIDER, {})}).start().awaitTermination()
+    assert seen == ["8", "4"] and SparkSession.active() is spark

@@ -83,15 +83,23 @@ def test_an_append_counts_once_and_only_when_complete(spark, lake):
 
 
 def test_a_batch_replaces_only_its_partitions(spark, lake):
-    table = declare(lake.silver, PartitionedTable, required=("name", "number"))
+    table = declare(lake.silver, PartitionedTable, required=("name", "number"), partition_by=("number",))
     table.replace_partitions(things(spark, "('a', 1), ('b', 2)"), 7)
     table.replace_partitions(things(spark, "('c', 2), ('d', 3)"), 5)
     with pytest.raises(ConstraintViolation):
         table.replace_partitions(things(spark, "('e', 1), (NULL, 2)"), 6)
-    again = declare(in_new_catalog(lake.silver), PartitionedTable)
+    again = declare(in_new_catalog(lake.silver), PartitionedTable, partition_by=("number",))
     assert tuples(table.read()) == tuples(again.read()) == [("a", 1), ("c", 2), ("d", 3)]
-    assert (table.partitions_of(5), table.has_batch(7), table.has_batch(6)) == ([2, 3], True, False)
-    assert [tuples(spark.read.parquet(folder.path)) for folder in lake.superseded()] == [[("b",)]]
+    assert tuples(spark.table(table.name)) == tuples(spark.table(again.name)) == tuples(table.read())
+    assert (table.partitions_of(5), table.has_batch(7), table.has_batch(6)) == ([(2,), (3,)], True, False)
+    assert [tuples(spark.read.parquet(folder.path)) for folder in lake.superseded()] == [[("b", 2)]]
+
+
+def test_a_partitioned_snapshot_keeps_its_schema_with_nulls_or_no_rows(spark, lake):
+    for values, condition in (("('a', 1), (NULL, 2)", "true"), ("(NULL, 3)", "true"), ("('b', 4)", "false")):
+        rows = things(spark, values).where(condition)
+        for stored in (lake.gold.replace("things", rows, "name"), lake.gold.read("things")):
+            assert stored.dtypes == rows.dtypes and tuples(stored) == tuples(rows)
 
 
 def test_layers_lie_under_their_own_roots(spark, tmp_path):
