@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -30,7 +31,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in root.rglob("*.py"):
             archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    target = new_folder(spark) / "carestrata-modules.zip"
+    target = new_folder(spark) / f"carestrata-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     context.addPyFile(target.uri)
     _supplied_contexts.add(context)
