@@ -1,8 +1,9 @@
 """Which pairs of shingle sets are worth counting.
 
 Two similar sets share a shingle of their prefixes. The holders of one such shingle form a bucket, which for a group
-of near copies is the whole group. So buckets are first tied together along a few pairs per set, and only the pairs
-that this leaves in different groups are then searched exhaustively.
+of near copies is the whole group. So buckets are first tied together along a few pairs per set. Sets that this
+leaves outside are tried against ever larger parts of their buckets, and only those that still find no link meet
+the whole bucket. That last, exhaustive search is what makes the groups exact.
 """
 
 from __future__ import annotations
@@ -29,13 +30,16 @@ def hub_pairs(sets: DataFrame, percent: int) -> DataFrame:
     centrality = F.struct("rest", (-F.col("size")).alias("brevity"), "node", "size")
     with_hub = _entries(sets).withColumn("hub", F.max(centrality).over(cell))
     may_link = is_enough(F.least("rest", "hub.rest"), F.col("size") + F.col("hub.size"), percent)
-    return _distinct_pairs(with_hub.where("node != hub.node").where(may_link), "node", "hub.node")
+    ends = with_hub.where("node != hub.node").where(may_link)
+    return _distinct_pairs(ends, *(F.expr(f"struct({end} AS node, {end} AS group)") for end in ("node", "hub.node")))
 
 
-def pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair of sets with different `group` that the prefix, position and sketch bounds can't rule out.
+def pairs_between_groups(sets: DataFrame, percent: int, tile_rows: int) -> tuple[DataFrame, bool]:
+    """Pairs from different `group`s that prefix, position and sketch can't rule out, and whether these are all.
 
     Each bucket's sets meet only those outside its largest group, in tiles of bounded size that tasks share out.
+    While some bucket has more than `tile_rows` rows of tiles, only so many are searched and each outsider names just
+    its most promising partner.
     """
     entries = stored(_open_entries(sets, percent))
     per_group = entries.groupBy("shingle", "group").count()
@@ -44,16 +48,23 @@ def pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
         F.ceil(F.sum("count") / TILE_SETS).alias("tile_rows"),
         F.ceil((F.sum("count") - F.max("count")) / TILE_SETS).alias("tile_columns"),
     )
-    placed = lookup_join(entries, grids.where("tile_columns > 0"), ["shingle"], "inner")
-    everyone = _tiled(placed, "a", own="tile_row", every="tile_column")
-    outsiders = _tiled(placed.where("group != largest"), "b", own="tile_column", every="tile_row")
+    grids = stored(grids.where("tile_columns > 0"))
+    placed = lookup_join(entries, grids, ["shingle"], "inner")
+    searched = placed.where(F.pmod(F.xxhash64("node"), F.col("tile_rows")) < tile_rows)
+    searching = placed.where("group != largest").withColumn("tile_rows", F.least("tile_rows", F.lit(tile_rows)))
+    everyone = _tiled(searched, "a", own="tile_row", every="tile_column")
+    outsiders = _tiled(searching, "b", own="tile_column", every="tile_row")
 
     sizes = F.col("a.size") + F.col("b.size")
     odd_bins = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(SKETCH_WORDS))
     most_overlap = F.least("a.rest", "b.rest", (sizes - F.expr(f"a.unshared + b.unshared + {odd_bins}")) / 2)
     met = everyone.join(outsiders, ["shingle", "tile_row", "tile_column"])
     apart = met.where("a.group = a.largest OR a.group < b.group").where(is_enough(most_overlap, sizes, percent))
-    return _distinct_pairs(apart, "a.node", "b.node")
+    ends = [F.struct(f"{side}.node", f"{side}.group").alias(side) for side in "ab"]
+    if grids.where(F.col("tile_rows") > tile_rows).isEmpty():
+        return _distinct_pairs(apart, *ends), True
+    best = apart.groupBy(ends[1]).agg(F.max_by(ends[0], F.struct(most_overlap / sizes, "a.node")).alias("a"))
+    return _distinct_pairs(best, *ends), False
 
 
 def is_enough(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -90,5 +101,6 @@ def _tiled(entries: DataFrame, side: str, own: str, every: str) -> DataFrame:
     )
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other")).distinct()
+def _distinct_pairs(rows: DataFrame, *ends: Column) -> DataFrame:
+    ordered = rows.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+    return ordered.select("one.*", "other.*").toDF("one", "one_group", "other", "other_group").distinct()

@@ -8,6 +8,7 @@ the groups are those of comparing every pair, short of a hash collision between
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from carestrata.operators.joins import lookup_join
 from carestrata.sources.scratch import stored
 
 _ROW_OVERHEAD_BYTES = 64
+_SEARCH_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,20 @@ def near_duplicates(documents: DataFrame, *, width: int = 5, percent: int = 80,
     described = Shingling(width, percent, fragments).sets(texts, total_bytes)
     sets = stored(described.withColumn("node", F.monotonically_increasing_id())).withColumn("group", F.col("node"))
     linkable = sets.where("prefix IS NOT NULL")
+    links, merges = [], []
 
-    hub_links = _count_links(hub_pairs(linkable, percent), linkable, fragments, percent)
-    hub_groups = connected_components(hub_links, "one_group", "other_group")
-    grouped = _regroup(linkable, hub_groups)
-    last_links = _count_links(pairs_between_groups(grouped, percent), grouped, fragments, percent)
-    merged_groups = connected_components(last_links, "one_group", "other_group")
+    def connect(pairs: DataFrame) -> None:
+        links.append(_count_links(pairs, linkable, fragments, percent))
+        merges.append(connected_components(links[-1], "one_group", "other_group"))
 
-    final = _regroup(_regroup(sets.select("digest", "size", "node", "group"), hub_groups), merged_groups)
-    return _name_by_documents(rows, final, hub_links.union(last_links))
+    connect(hub_pairs(linkable, percent))
+    tile_rows, is_complete = 1, False
+    while not is_complete:
+        pairs, is_complete = pairs_between_groups(reduce(_regroup, merges, linkable), percent, tile_rows)
+        connect(pairs)
+        tile_rows *= _SEARCH_GROWTH
+    grouped = reduce(_regroup, merges, sets.select("digest", "size", "node", "group"))
+    return _name_by_documents(rows, grouped, reduce(DataFrame.union, links))
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -70,10 +77,10 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
 def _count_links(pairs: DataFrame, sets: DataFrame, fragments: int, percent: int) -> DataFrame:
     """Count each pair's overlap fragment by fragment, add the counts up and keep the similar pairs."""
-    segments = sets.select("node", "group", "size", F.posexplode("segments").alias("fragment", "segment"))
+    segments = sets.select("node", "size", F.posexplode("segments").alias("fragment", "segment"))
     parts = stored(pairs).withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
     for side in ("one", "other"):
-        named = segments.toDF(side, f"{side}_group", f"{side}_size", "fragment", f"{side}_segment")
+        named = segments.toDF(side, f"{side}_size", "fragment", f"{side}_segment")
         parts = lookup_join(parts, named, [side, "fragment"], "inner")
     partial_overlap = F.size(F.array_intersect("one_segment", "other_segment"))
     summed = parts.groupBy("one", "other", "one_group", "other_group", F.expr("one_size + other_size AS sizes")).agg(

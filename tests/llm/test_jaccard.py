@@ -76,11 +76,16 @@ def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
 
 
 def test_a_large_group_of_near_copies_is_linked_by_few_pairs(spark):
-    words = prose(5, 150).split()
-    copies = [(doc, " ".join([*words[: doc % 150], f"x{doc}", *words[doc % 150 + 1 :]])) for doc in range(3000)]
-    found = near_duplicates(documents(spark, copies))
-    assert tuples(found.members.groupBy("component_id").count()) == [(0, 3000)]
-    assert found.links.count() < 10 * len(copies)
+    """Without the original, a copy with three changes is similar only to those changed in one of the same places."""
+    words = [f"w{number}" for number in range(150)]
+
+    def copy(doc: int) -> str:
+        places = {10 + doc % 5 * 5 + 40 * change for change in range(1 if doc % 2 else 3)}
+        return " ".join(f"x{doc}" if place in places else word for place, word in enumerate(words))
+
+    found = near_duplicates(documents(spark, [(doc, copy(doc)) for doc in range(4000)]))
+    assert tuples(found.members.groupBy("component_id").count()) == [(0, 4000)]
+    assert found.links.count() < 10 * 4000
 
 
 def test_odd_rows(spark):
