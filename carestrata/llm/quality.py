@@ -7,6 +7,7 @@ maximum of those descriptions give one probability. The network sees nothing but
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ MOST_EXAMPLES = 1_000_000
 _PADDING = 256
 _CHUNKS_AT_ONCE = 32
 _TEXTS_PER_STEP = 32
+_USUAL_TEXT_BYTES = 8 << 10
 
 
 class QualityNetwork(NamedTuple):
@@ -65,10 +67,8 @@ class QualityNetwork(NamedTuple):
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> QualityNetwork:
         """The gradient of the mean cross-entropy. Only the patch at which a filter peaks passes any back."""
         patches, bounds = _chunk_patches(texts)
-        peaks = np.concatenate([responses.argmax(axis=0) for responses in self._responses(patches)])
-        peak_bytes = patches[np.arange(len(patches))[:, None], peaks]
-        peak_inputs = self.embedding[peak_bytes].reshape(len(patches), FILTERS, -1)
-        detected, described, summary, scores = self._combine(np.einsum("cfi,if->cf", peak_inputs, self.filters), bounds)
+        peaks, pooled = map(np.concatenate, zip(*map(_peaks, self._responses(patches)), strict=True))
+        detected, described, summary, scores = self._combine(pooled, bounds)
 
         errors, counts = (scores - labels) / len(labels), np.diff(bounds)
         owner = np.repeat(np.arange(len(labels)), counts)
@@ -78,10 +78,8 @@ class QualityNetwork(NamedTuple):
         to_described = errors[owner, None] * (by_mean / counts[owner, None] + by_greatest * is_greatest / ties[owner])
         to_hidden = to_described * (described > 0)
         to_pooled = to_hidden @ self.hidden.T * (1 - detected**2)
-        to_inputs = (to_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
         return QualityNetwork(
-            np.stack([np.bincount(peak_bytes.ravel(), part, _PADDING + 1) for part in to_inputs.T], axis=1),
-            np.einsum("cfi,cf->if", peak_inputs, to_pooled),
+            *self._convolution_gradients(patches, peaks, to_pooled),
             to_pooled.sum(axis=0),
             detected.T @ to_hidden,
             to_hidden.sum(axis=0),
@@ -89,11 +87,22 @@ class QualityNetwork(NamedTuple):
             errors.sum(keepdims=True),
         )
 
-    def _responses(self, patches: np.ndarray):
+    def _convolution_gradients(
+        self, patches: np.ndarray, peaks: np.ndarray, to_pooled: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients of embedding and filters, from sums by place in the patch, byte value and filter."""
+        by_byte = np.empty((FILTER_BYTES, _PADDING + 1, FILTERS))
+        for place, sums in enumerate(by_byte):
+            cells = np.take_along_axis(patches[:, :, place], peaks, axis=1) * FILTERS + np.arange(FILTERS)
+            sums.flat = np.bincount(cells.ravel(), to_pooled.ravel(), sums.size)
+        to_embedding = np.einsum("pbf,pef->be", by_byte, self.filters.reshape(FILTER_BYTES, -1, FILTERS))
+        return to_embedding, np.einsum("pbf,be->pef", by_byte, self.embedding).reshape(self.filters.shape)
+
+    def _responses(self, patches: np.ndarray) -> Iterator[np.ndarray]:
         """The filters' responses by position, chunk and filter, a few chunks at a time."""
         for first in range(0, len(patches), _CHUNKS_AT_ONCE):
             inputs = self.embedding.take(patches[first : first + _CHUNKS_AT_ONCE].swapaxes(0, 1), axis=0)
-            yield (inputs.reshape(-1, len(self.filters)) @ self.filters).reshape(CHUNK_STRIDE, -1, FILTERS)
+            yield inputs.reshape(CHUNK_STRIDE, -1, len(self.filters)) @ self.filters
 
     def _combine(self, pooled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         detected = np.tanh(pooled + self.filter_bias, dtype=np.float64)
@@ -116,16 +125,20 @@ def train_quality_network(
 
     The sample is drawn by a hash of the id and ends at `max_examples` rows or `max_bytes` of text. Rows with a null
     id or label teach nothing, and an id with several labels gets their mean. Without examples every score is 0.5.
+    A very long example takes part whole, but in fewer steps, so that it doesn't set the time that training takes.
     """
     if not 0 <= max_examples <= MOST_EXAMPLES:
         raise ValueError(f"max_examples must lie in 0..{MOST_EXAMPLES}")
     sample = _sample(documents, labels, max_examples, max_bytes)
     texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    random = np.random.default_rng(seed)
+    sizes, random = np.diff(from_binary(texts)[1]), np.random.default_rng(seed)
     network = QualityNetwork.untrained(random)
 
     def gradients() -> QualityNetwork:
         chosen = random.integers(len(targets), size=_TEXTS_PER_STEP)
+        chosen = chosen[random.random(len(chosen)) * sizes[chosen] <= _USUAL_TEXT_BYTES]
+        if not len(chosen):
+            return QualityNetwork(*map(np.zeros_like, network))
         return network.gradients(texts.take(chosen), targets[chosen])
 
     descend(network, gradients, steps if len(targets) else 0, rate=0.01)
@@ -155,6 +168,10 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int, max_byte
     return bounded_sample(examples.select("text", "label"), F.octet_length("text"), max_examples, max_bytes)
 
 
+def _peaks(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return responses.argmax(axis=0).astype(np.int16), responses.max(axis=0)
+
+
 def _chunk_patches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes under each filter position of each chunk, and the bounds between the texts' chunks."""
     content, text_bounds = from_binary(texts)

@@ -87,3 +87,9 @@ def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, sample_dir, monk
     for quality in (0, 1):
         marked = [row["doc_id"] for row in table(sample_dir, "labels") if row["quality"] == quality]
         assert np.mean([predicted[doc] == quality for doc in marked if doc in predicted]) >= 0.9
+
+
+def test_a_very_long_example_can_be_learned_from(spark):
+    rows = documents(spark, [(1, prose(1, 300_000)), (2, prose(2, 40)), (3, "### $$$"), (4, None)])
+    taught = train_quality_network(rows, documents(spark, [(1, 1), (2, 1), (3, 0), (4, 0)], LABELS), steps=100)
+    assert [score > 0.5 for _, score in tuples(score_quality(rows, taught))] == [True, True, False, False]
