@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time in DuckDB's SQL, as an independent check.
 
 Each package keeps these statements in its `sql` folder, one file per result. A statement may read any other
-by its file's name, and the data folder's tables by theirs.
+by its file's name, and the data folder's tables by theirs. They serve the tests and aren't part of a built package.
 """
 
 from __future__ import annotations
