@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.llm.jaccard.shingle_sets import LEVELS_PER_DOUBLING, SKETCH_WORDS
+from carestrata.llm.jaccard.frequencies import LEVELS_PER_DOUBLING
+from carestrata.llm.jaccard.shingle_sets import SKETCH_WORDS
 from carestrata.operators.joins import lookup_join
 from carestrata.sources.scratch import stored
 

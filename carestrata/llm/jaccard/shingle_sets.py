@@ -1,11 +1,7 @@
 """Each distinct text's shingles, cut into fragments, with the rarest of them as its prefix.
 
-Rarity is counted over the whole corpus without a row per shingle. Texts are dealt into blocks. A block sends its
-distinct shingles, already counted and in hash order, to the tallies that own their hash ranges, and gets back one
-byte per shingle in the same order. A shingle that every text holds thus costs one entry per block.
-
-A tally tells its shingles apart by 32 bits. Confusing two only makes both look more common, in every block alike,
-which can add candidates but can't lose one.
+Texts are dealt into blocks of bounded size. Each block is shingled twice, to ask how common its shingles are and to
+use the answers, since the compressed texts are much smaller than their shingles.
 """
 
 from __future__ import annotations
@@ -22,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.llm.common.batches import map_partitions
-from carestrata.llm.common.ragged import bounds_of, from_binary, ranges, to_binary
+from carestrata.llm.common.ragged import bounds_of, ranges
 from carestrata.llm.common.words import WHITE_SPACE, Words
+from carestrata.llm.jaccard.frequencies import QUESTIONS, Census, hash_range, levels_in
 
-LEVELS_PER_DOUBLING = 6
 SKETCH_WORDS = 8
 BLOCK_BYTES = 2 << 20
 TALLY_BYTES = 8 << 20
@@ -64,15 +60,9 @@ class Shingling:
         blocks, tallies = (max(cores, math.ceil(total_bytes / size)) for size in (BLOCK_BYTES, TALLY_BYTES))
         packed = map_partitions(texts.select("digest", "text"), _pack_unseen, "digest binary, packed binary")
         dealt = packed.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks))).repartition("block").distinct()
-        answers = (
-            dealt.groupBy("block")
-            .applyInArrow(
-                lambda block: self._ask(block, tallies), "asker long, tally long, tails binary, counts binary"
-            )
-            .groupBy("tally")
-            .applyInArrow(_answer, "asker long, tally long, levels binary")
-        )
-        paired = dealt.groupBy("block").cogroup(answers.groupBy("asker"))
+        census = Census.of(tallies)
+        questions = dealt.groupBy("block").applyInArrow(lambda block: self._ask(block, census), QUESTIONS)
+        paired = dealt.groupBy("block").cogroup(census.answer(questions).groupBy("asker"))
         return paired.applyInArrow(lambda block, levels: self._describe(block, levels), from_arrow_schema(_SETS))
 
     def _shingles(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -89,22 +79,12 @@ class Shingling:
         kept = np.flatnonzero(is_new[:-1])
         return shingles[kept], np.searchsorted(kept, bounds)
 
-    def _ask(self, block: pa.Table, tallies: int) -> pa.Table:
-        distinct, counts = np.unique(self._shingles(block)[0], return_counts=True)
-        owners = _hash_range(distinct, tallies)
-        bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=tallies))
-        return pa.table(
-            {
-                "asker": np.full(len(bounds) - 1, block["block"][0].as_py()),
-                "tally": owners[bounds[:-1]],
-                "tails": to_binary(distinct.astype(np.uint32), bounds),
-                "counts": to_binary(counts.astype(np.uint32), bounds),
-            }
-        )
+    def _ask(self, block: pa.Table, census: Census) -> pa.Table:
+        return census.ask(block["block"][0].as_py(), *np.unique(self._shingles(block)[0], return_counts=True))
 
     def _describe(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, bounds = self._shingles(block)
-        levels = from_binary(answers.sort_by("tally")["levels"])[0][np.unique(shingles, return_inverse=True)[1]]
+        levels = levels_in(answers)[np.unique(shingles, return_inverse=True)[1]]
         sets = [
             {"digest": digest} | self._describe_set(shingles[first:last], levels[first:last])
             for digest, first, last in zip(block["digest"].to_pylist(), bounds[:-1], bounds[1:], strict=True)
@@ -119,7 +99,7 @@ class Shingling:
             return sizes
         shared, levels = shingles[levels > 0], levels[levels > 0]
         rarest = np.argsort(levels, kind="stable")[: shared_count - least_overlap + 1]
-        cuts = np.searchsorted(_hash_range(shared, self.fragments), np.arange(1, self.fragments))
+        cuts = np.searchsorted(hash_range(shared, self.fragments), np.arange(1, self.fragments))
         signed, bins = shared.view(np.int64), 64 * SKETCH_WORDS
         return sizes | {
             "segments": np.split(signed, cuts),
@@ -129,11 +109,6 @@ class Shingling:
         }
 
 
-def _hash_range(hashes: np.ndarray, count: int) -> np.ndarray:
-    """Which of `count` equal ranges of the hash order each hash lies in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
-
-
 def _pack_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the texts for the shuffle, leaving out copies of those that the task has just sent."""
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -145,12 +120,3 @@ def _pack_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(seen) > _REMEMBERED_DIGESTS:
             seen.clear()
         seen.update(texts)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Each asked shingle's level: the scaled logarithm of the number of texts that hold it, so 0 for one text."""
-    tails, bounds = from_binary(questions["tails"], np.uint32)
-    same = np.unique(tails, return_inverse=True)[1]
-    totals = np.bincount(same, weights=from_binary(questions["counts"], np.uint32)[0])
-    levels = np.minimum(np.ceil(LEVELS_PER_DOUBLING * np.log2(totals)), 255).astype(np.uint8)
-    return questions.select(["asker", "tally"]).append_column("levels", to_binary(levels[same], bounds))

@@ -39,9 +39,10 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     assert_same_rows(records(jobs.near_duplicate_groups(spark, sample_dir)), stated(sample_dir, NEAR_DUPLICATE_GROUPS))
 
 
-def test_small_blocks_cells_and_tiles_change_nothing(spark, families, monkeypatch):
+def test_small_blocks_relays_cells_and_tiles_change_nothing(spark, families, monkeypatch):
     for name, value in {"BLOCK_BYTES": 9000, "TALLY_BYTES": 20_000}.items():
         monkeypatch.setattr(f"carestrata.llm.jaccard.shingle_sets.{name}", value)
+    monkeypatch.setattr("carestrata.llm.jaccard.frequencies.FAN_OUT", 3)
     monkeypatch.setattr(candidates, "CELL_DOUBLINGS", 2)
     monkeypatch.setattr(candidates, "TILE_SETS", 8)
     found = near_duplicates(documents(spark, families.items()))
