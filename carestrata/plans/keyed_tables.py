@@ -13,6 +13,7 @@ from carestrata.sources.lakehouse import Layer
 from carestrata.sources.tables import PartitionedTable
 
 KEY_BUCKETS = 8
+MOST_FOLDERS = 16
 PARTITION_COLUMNS = ("key_year", "key_bucket")
 
 
@@ -41,10 +42,25 @@ class KeyedTable:
 
     def rows_beside(self, incoming: DataFrame) -> tuple[DataFrame, int]:
         """The stored rows of the partitions that the incoming rows belong to, and the number of incoming rows."""
-        sizes = incoming.groupBy(*PARTITION_COLUMNS).count().collect()
-        return self.table.read([tuple(row[:-1]) for row in sizes]), sum(row[-1] for row in sizes)
+        sizes = _partition_sizes(incoming)
+        return self.table.read(sizes), sum(sizes.values())
 
     def replace(self, copied: DataFrame, changed: DataFrame, batch_id: int, companion: DataFrame | None = None) -> None:
         """Commit the new contents of some partitions. Only the `changed` rows are shuffled."""
-        gathered = changed.hint("rebalance", *PARTITION_COLUMNS)
-        self.table.replace_partitions(copied.unionByName(gathered), batch_id, companion)
+        self.table.replace_partitions(_together(copied, changed), batch_id, companion)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit further rows. Stored ones are copied only to unite a partition that lies in many folders."""
+        touched, folders = _partition_sizes(rows).keys(), self.table.folder_counts()
+        scattered = {partition for partition in touched if folders[partition] >= MOST_FOLDERS}
+        self.table.replace_partitions(
+            _together(self.table.read(scattered), rows), batch_id, extended=touched - scattered
+        )
+
+
+def _partition_sizes(rows: DataFrame) -> dict[tuple[int, ...], int]:
+    return {tuple(partition): size for *partition, size in rows.groupBy(*PARTITION_COLUMNS).count().collect()}
+
+
+def _together(copied: DataFrame, changed: DataFrame) -> DataFrame:
+    return copied.unionByName(changed.hint("rebalance", *PARTITION_COLUMNS))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,11 @@ def batch_folders(root: Location) -> dict[str, str]:
 
 def superseded_folders(root: Location) -> list[Location]:
     """The versions, or partitions of versions, that the table at `root` no longer reads."""
-    current = _partition_folders(root)
+    current = _current_folders(root)
     if not current:
         return [root / version for version in root.names(_VERSION_PREFIX)[:-1]]
-    written = root.matching(f"{_VERSION_PREFIX}*" + "/*=*" * len(next(iter(current))))
-    return [root / folder for folder in sorted(set(written) - set(current.values()))]
+    written = root.matching(f"{_VERSION_PREFIX}*" + "/*=*" * current[0].count("/"))
+    return [root / folder for folder in sorted(set(written) - set(current))]
 
 
 @dataclass(frozen=True)
@@ -274,9 +275,13 @@ class PartitionedTable(_VersionedTable):
 
     def read(self, partitions: Collection[tuple[int, ...]] | None = None) -> DataFrame:
         """The committed rows, whatever the catalog knows; if `partitions` are named, no other is even listed."""
-        folders = _partition_folders(self.root)
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return read_folders(self.root, (folders[partition] for partition in sorted(wanted)), self.schema)
+        folders = _current_folders(self.root)
+        wanted = (folder for folder in folders if partitions is None or _partition_values(folder) in partitions)
+        return read_folders(self.root, wanted, self.schema)
+
+    def folder_counts(self) -> Counter[tuple[int, ...]]:
+        """How many folders make up each partition."""
+        return Counter(map(_partition_values, _current_folders(self.root)))
 
     def companion(self, schema: StructType) -> DataFrame | None:
         """What was committed together with the latest batch, if anything was."""
@@ -292,14 +297,22 @@ class PartitionedTable(_VersionedTable):
             map(_partition_values, self.root.matching(f"{_VERSION_PREFIX}*-batch-{batch_id}/{self._pattern}"))
         )
 
-    def replace_partitions(self, rows: DataFrame, batch_id: int, companion: DataFrame | None = None) -> None:
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        companion: DataFrame | None = None,
+        extended: Collection[tuple[int, ...]] = (),
+    ) -> None:
+        """Commit the rows in place of their partitions' earlier ones, or beside them in the `extended` partitions."""
         # Folders are named after copies of the columns, so that the files keep all columns and can be read alone.
         copies = {f"in_{name}": F.col(name) for name in self.partition_by}
         draft = self._draft(self._conformed(rows).withColumns(copies), list(copies), companion)
         version = self._next_version(f"-batch-{batch_id}")
-        written = (f"{version.path.rpartition('/')[2]}/{folder}" for folder in draft.matching(self._pattern))
-        folders = _partition_folders(self.root) | {_partition_values(folder): folder for folder in written}
-        (draft / _PARTITIONS_FILE).write_text(json.dumps(list(folders.values())))
+        written = [f"{version.path.rpartition('/')[2]}/{folder}" for folder in draft.matching(self._pattern)]
+        replaced = set(map(_partition_values, written)).difference(extended)
+        kept = [folder for folder in _current_folders(self.root) if _partition_values(folder) not in replaced]
+        (draft / _PARTITIONS_FILE).write_text(json.dumps(kept + written))
         draft.rename_to(version)
         self._point_at(self._version_number())
 
@@ -307,13 +320,19 @@ class PartitionedTable(_VersionedTable):
     def _pattern(self) -> str:
         return "/".join(["*=*"] * len(self.partition_by))
 
+    def _catalog_partition(self, folder: str) -> str:
+        values = map("{}={}".format, self.partition_by, _partition_values(folder))
+        return ", ".join([*values, f"_version={int(folder.split('-')[1])}"])
+
     def _point_at(self, number: int) -> None:
         """Register the newest version under a name of its own, turn the view to it and forget the earlier ones."""
         database, name = self.name.split(".")
         backing = f"{self.name}__v{number}"
-        self._create(backing, self.root, f"PARTITIONED BY ({', '.join(self.partition_by)})")
-        folders = _partition_folders(self.root).items()
-        self._add_partitions(backing, {", ".join(map("{}={}".format, self.partition_by, at)): to for at, to in folders})
+        versioned = replace(self, schema=StructType([*self.schema, *StructType.fromDDL("_version int")]))
+        versioned._create(backing, self.root, f"PARTITIONED BY ({', '.join(self.partition_by)}, _version)")
+        self._add_partitions(
+            backing, {self._catalog_partition(folder): folder for folder in _current_folders(self.root)}
+        )
         columns = ", ".join(f"`{column}`" for column in self.schema.names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {backing}")
         for earlier in self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__v*'").collect():
@@ -321,11 +340,10 @@ class PartitionedTable(_VersionedTable):
                 self.spark.sql(f"DROP TABLE {database}.{earlier.tableName}")
 
 
-def _partition_folders(root: Location) -> dict[tuple[int, ...], str]:
+def _current_folders(root: Location) -> list[str]:
     version = newest_version(root)
     is_listed = version is not None and (version / _PARTITIONS_FILE).exists()
-    folders = json.loads((version / _PARTITIONS_FILE).read_text()) if is_listed else []
-    return {_partition_values(folder): folder for folder in folders}
+    return json.loads((version / _PARTITIONS_FILE).read_text()) if is_listed else []
 
 
 def _partition_values(folder: str) -> tuple[int, ...]:

@@ -20,7 +20,7 @@ _HOSPITAL = {"facility_name": "string", "state_code": "string", "bed_count": "in
 
 
 class ExcessAlerts:
-    """Adds one alert per result and ratio, marked with its `raised_batch`.
+    """Appends one alert per result and ratio, marked with its `raised_batch`.
 
     The table is its own memory, so a repeat is never too late. A batch looks only into the partitions of its keys.
     """
@@ -50,4 +50,4 @@ class ExcessAlerts:
             return
         due = materialize(lookup_join(high.distinct(), self._hospitals, ["facility_id"], "inner"))
         new = materialize(due.join(self._keyed.rows_beside(due)[0], list(_IDENTITY), "left_anti"))
-        self._keyed.replace(self._keyed.rows_beside(new)[0], new.withColumn("raised_batch", F.lit(batch_id)), batch_id)
+        self._keyed.append(new.withColumn("raised_batch", F.lit(batch_id)), batch_id)

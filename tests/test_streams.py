@@ -212,6 +212,16 @@ def test_each_high_ratio_raises_one_alert(spark, lake, deliver, monkeypatch):
     assert tuples(raised) == [("1", pytest.approx(1.1)), ("1", 1.25)]
 
 
+def test_alerts_are_appended_until_their_partition_is_scattered(spark, lake, deliver, monkeypatch):
+    monkeypatch.setattr("carestrata.plans.keyed_tables.MOST_FOLDERS", 2)
+    providers = bronze(spark, PROVIDER, {"prvdr_num": "1", "cbsa_urbn_rrl_ind": "R"})
+    alerts = ExcessAlerts(lake.gold, silver.current_rows(providers, PROVIDER))
+    for batch_id, folders in enumerate([1, 2, 1]):
+        alerts.start(deliver(READMISSION, RESULT | {"excess_readmission_ratio": str(2 + batch_id)})).awaitTermination()
+        assert alerts.table.folder_counts().total() == folders
+        assert tuples(spark.table(alerts.table.name).select("raised_batch")) == [(n,) for n in range(batch_id + 1)]
+
+
 def test_the_monitor_counts_late_rows_and_survives_a_stop(lake, deliver, monkeypatch):
     stream = deliver(PROVIDER, {"prvdr_num": "N", "rescued_data": "x"}, {"prvdr_num": "", "load_timestamp": at(2025)})
     monitor = LoadMonitor(lake.gold, {PROVIDER: stream})
