@@ -33,13 +33,13 @@ class Dataset:
     ):
         self.spark = spark
         self.lake = source if isinstance(source, Lakehouse) else Lakehouse.under(spark, source)
-        self._extracts = source.bronze.root.path if isinstance(source, Lakehouse) else source
+        self.extracts_folder = source.bronze.root.path if isinstance(source, Lakehouse) else source
         self._loaded_before = loaded_before
         self._stored_gold = stored_gold
 
     def extract(self, name: str) -> DataFrame:
         """A table that is no feed. Where the layers have separate roots, it lies in that of bronze."""
-        return read_extract(self.spark, self._extracts, name)
+        return read_extract(self.spark, self.extracts_folder, name)
 
     def bronze(self, feed: Feed) -> DataFrame:
         """The feed's whole history."""

@@ -126,15 +126,15 @@ def publish_side_tables(
     return first.join(side_tables.row_counts(lake, "final_rows"), ["table_name", "stored_as"])
 
 
-def configured_feed_run(spark: SparkSession, data_dir: str, target: Lakehouse | None = None) -> DataFrame:
+def configured_feed_run(spark: SparkSession, data_dir: Source, target: Lakehouse | None = None) -> DataFrame:
     """Run a feed known only from a settings file through the command line, then strictly; returns its silver rows."""
     # The command line lists all jobs, so it can only be imported once this module is complete.
     from carestrata import cli
 
-    lake = target or Lakehouse.scratch(spark)
+    lake, archive = target or Lakehouse.scratch(spark), Dataset(spark, data_dir).extracts_folder
     with resources.as_file(resources.files("carestrata.feeds") / "certification.json") as settings:
         feed = Feed.from_config(json.loads(settings.read_text()))
-        command = ["run", "--archive", data_dir, "--feed-config", settings.as_uri(), *cli.lakehouse_arguments(lake)]
+        command = ["run", "--archive", archive, "--feed-config", settings.as_uri(), *cli.lakehouse_arguments(lake)]
         cli.main(command, spark)
         refused = cli.main([*command, "--strict"], spark) == cli.REFUSED
     rows = lake.silver.read(feed.name).drop(feed.surrogate_column, "load_timestamp")

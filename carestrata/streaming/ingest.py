@@ -109,7 +109,8 @@ class BronzeLoader:
         if last > _HISTORY_BATCH:
             self.table.register(last)
             self.file_log.adopt_companion(self.table, last)
-            loaded = self.file_log.read()
+            # Logs from before paths were recorded have only names.
+            loaded = self.file_log.read().select(F.coalesce("file_path", "file_name").alias("file_path"))
         batch = CsvBatch(self.zone, self.folder, lines, self.columns, files_taken(self.table), loaded)
         if batch.file_count:
             rows = batch.rows().withColumn("source_code", F.lit(self.feed))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def test_silver_takes_one_shuffle_of_one_row_per_key_and_task(spark, sample_dir,
     assert "Python" not in plan and "Join" not in after_shuffle
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_silver_is_planned_alike_at_every_size(spark, sample_dir, scale):
+    data = Dataset(spark, str(Path(sample_dir).with_name(scale)))
+    plans = (data.silver(feed)._jdf.queryExecution().executedPlan().toString() for feed in FEEDS)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1]
+
+
 def test_a_past_moment_is_pushed_to_the_scan(spark, sample_dir):
     plan = final_plan(rows_as_of(read_extract(spark, sample_dir, "raw_medicare"), MEDICARE, at(2020)))
     assert re.search(r"PushedFilters: \[[^]]*LessThan\(load_timestamp", plan)
