@@ -16,7 +16,7 @@ STATED = sorted(sql_definitions.defined_names() & set(JOBS))
 OPEN_COLUMNS = {"readmission_sk", "provider_sk", "medicare_sk", "load_timestamp"}
 
 # Differences of large sums carry the floating-point error of those sums.
-TOLERANCES = {"gold_spending_gap": 1e-7}
+TOLERANCES = {"gold_spending_gap": 1e-7, "key_questions_report": 1e-7}
 
 
 @pytest.fixture(scope="module")
