@@ -20,6 +20,8 @@ class Form(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SETTING = r"""[\"']? ?[=:] ?[\"']?"""
+# Beside letters and digits, what a secret may hold. A plain word or a row of such marks is no secret.
+_MARKS = "_+/=!@#$%^&*-"
 
 FORMS = (
     Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}_.%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
@@ -27,10 +29,14 @@ FORMS = (
     Form(
         "secret",
         rf"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key){_SETTING}",
-        r"(?![a-z]++(?![\w+/=!@#$%^&*-]))[\w+/=!@#$%^&*-]{6,}+",
+        rf"(?![A-Z]?[a-z]++[!*]*+(?![\w{_MARKS}]))(?=(?:[{_MARKS}]*+[A-Za-z0-9]){{5}})[\w{_MARKS}]{{6,}}+",
     ),
     Form("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?"),
-    Form("card", r"(?<!\d[.,])", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"),
+    Form(
+        "card",
+        r"(?<!\d[.,])(?!(?:(?:19|20)\d\d[ -]){2})",
+        r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}",
+    ),
     Form("national_id", "", r"\d{3}-\d{2}-\d{4}"),
     Form("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form(

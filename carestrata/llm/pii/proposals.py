@@ -25,7 +25,7 @@ def with_proposals(attempts: DataFrame, key: bytes) -> DataFrame:
         "ipv4": _ipv4(identity, widening),
         "ipv6": _hexadecimal(identity),
         "phone": F.concat(_pick("23456789", -1), _alike(F.substr(identity, F.lit(2)))),
-        "secret": F.when(identity.rlike("^(?=.*[a-f])[0-9a-f]+$"), _hexadecimal(identity)),
+        "secret": _secret(identity, widening),
         "given_name": _by_script(identity, lambda script: _given_name(script, widening)),
         "surname": _by_script(identity, lambda script: _surname(script, identity, widening)),
     }
@@ -81,6 +81,11 @@ def _email(identity: Column, widening: Column) -> Column:
     return F.concat(_alike(F.regexp_replace(lengthened, "[^.]+$", "")), F.substring_index(identity, ".", -1))
 
 
+def _secret(identity: Column, widening: Column) -> Column:
+    lengthened = F.concat(identity, F.repeat(F.lit("0"), widening))
+    return F.when(identity.rlike("^(?=.*[a-f])[0-9a-f]+$"), _hexadecimal(lengthened)).otherwise(_alike(lengthened))
+
+
 def _card(identity: Column) -> Column:
     """The network's two digits stay, and the number passes the Luhn check exactly if the original does."""
 
