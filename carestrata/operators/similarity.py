@@ -16,9 +16,10 @@ Only signatures and the texts' numbers are shuffled, and each pair that meets is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
@@ -46,58 +47,59 @@ def edit_distance_join(
         raise ValueError("the distance must be at least 0 and less than the number of segments")
     changes = product(range(-max_distance, max_distance + 1), repeat=max_distance)
     growths = [growth for growth in changes if sum(map(abs, growth)) <= max_distance]
-    probes, targets = (
-        materialize(
-            side.select(*blocks, text).dropna().distinct().withColumn("_text_id", F.monotonically_increasing_id())
-        )
-        for side in (probes, targets)
-    )
-    sides = [(probes, _masks(growths, segments)), (targets, _masks([(0,) * max_distance], segments))]
-
-    def signatures(texts: DataFrame, masks: list[dict]) -> DataFrame:
-        masked = spread_for_copies(texts, len(masks)).select("*", F.posexplode(_listed(masks)).alias("mask_id", "mask"))
-        return _signed(masked, blocks, text, max_distance, segments).select("_text_id", "mask_id", "signature")
+    probing = _Side(probes, blocks, text, growths, segments)
+    targeted = _Side(targets, blocks, text, [(0,) * max_distance], segments)
 
     def large_buckets(side: DataFrame) -> DataFrame:
         return materialize(side.groupBy("signature").count().where(F.col("count") > crowded_above).drop("count"))
 
-    def divided(side: DataFrame, texts: DataFrame, masks: list[dict]) -> DataFrame:
-        crowd = lookup_join(side, crowded, ["signature"], "left_semi").groupBy("_text_id").agg(
-            F.collect_list("mask_id").alias("mask_ids")
-        )
-        masked = texts.join(crowd, "_text_id").withColumn("mask_id", F.explode("mask_ids"))
-        signed = _signed(
-            masked.withColumn("mask", _listed(masks)[F.col("mask_id")]), blocks, text, max_distance, segments
-        )
-        others = lookup_join(side, crowded, ["signature"], "left_anti").drop("mask_id")
-        return others.union(_with_deletions(signed, max_distance).select(others.columns))
-
-    asking = stored(signatures(*sides[0]))
-    filed = stored(lookup_join(signatures(*sides[1]), asking.select("signature"), ["signature"], "left_semi"))
+    asking = stored(probing.signatures())
+    filed = stored(lookup_join(targeted.signatures(), asking.select("signature"), ["signature"], "left_semi"))
     crowded = large_buckets(filed)
     if not crowded.isEmpty():
         crowded = large_buckets(lookup_join(asking, crowded, ["signature"], "left_semi"))
-        asking, filed = divided(asking, *sides[0]), divided(filed, *sides[1])
+        asking, filed = probing.divided(asking, crowded), targeted.divided(filed, crowded)
     pairs = (
         asking.selectExpr("signature", "_text_id AS probe_id")
         .join(filed.selectExpr("signature", "_text_id AS target_id"), "signature")
         .select("probe_id", "target_id")
         .distinct()
     )
-    pairs = lookup_join(pairs, probes.toDF(*blocks, "probe_text", "probe_id"), ["probe_id"], "inner")
-    pairs = lookup_join(pairs, targets.toDF(*blocks, "target_text", "target_id"), ["target_id", *blocks], "inner")
+    pairs = lookup_join(pairs, probing.named("probe"), ["probe_id"], "inner")
+    pairs = lookup_join(pairs, targeted.named("target"), ["target_id", *blocks], "inner")
     distance = F.levenshtein("probe_text", "target_text", max_distance).alias("edit_distance")
     return pairs.select(*blocks, "probe_text", "target_text", distance).where("edit_distance >= 0")
 
 
-def _masks(growths: Sequence[tuple[int, ...]], segments: int) -> list[dict]:
-    """Every choice of blanked segments with every growth of those segments."""
-    choices = product(combinations(range(segments), len(growths[0])), growths)
-    return [{"blank": blank, "growth": growth} for blank, growth in choices]
-
-
-def _listed(masks: list[dict]) -> Column:
-    return constant(masks, "array<struct<blank:array<int>,growth:array<int>>>")
+class _Side:
+    """The numbered distinct texts of one side, and its masks: each choice of blanked segments with each growth."""
+
+    def __init__(
+        self, rows: DataFrame, blocks: Sequence[str], text: str, growths: Sequence[tuple[int, ...]], segments: int
+    ):
+        distinct = rows.select(*blocks, text).dropna().distinct()
+        self._texts = materialize(distinct.withColumn("_text_id", F.monotonically_increasing_id()))
+        self._blocks, self._blanks = blocks, len(growths[0])
+        choices = product(combinations(range(segments), self._blanks), growths)
+        masks = [{"blank": blank, "growth": growth} for blank, growth in choices]
+        self._mask_count = len(masks)
+        self._masks = constant(masks, "array<struct<blank:array<int>,growth:array<int>>>")
+        self._signed = partial(_signed, blocks=blocks, text=text, blanks=self._blanks, segments=segments)
+
+    def named(self, role: str) -> DataFrame:
+        return self._texts.toDF(*self._blocks, f"{role}_text", f"{role}_id")
+
+    def signatures(self) -> DataFrame:
+        texts = spread_for_copies(self._texts, self._mask_count)
+        return self._signed(texts.select("*", F.posexplode(self._masks).alias("mask_id", "mask"))).drop("blanked")
+
+    def divided(self, signatures: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The signatures with the `crowded` ones made finer, for which each of their texts is fetched once."""
+        crowd, others = (lookup_join(signatures, crowded, ["signature"], how) for how in ("left_semi", "left_anti"))
+        masks = crowd.groupBy("_text_id").agg(F.collect_list("mask_id").alias("mask_ids"))
+        chosen = self._texts.join(masks, "_text_id").withColumn("mask_id", F.explode("mask_ids"))
+        finer = _with_deletions(self._signed(chosen.withColumn("mask", self._masks[F.col("mask_id")])), self._blanks)
+        return others.union(finer.select(others.columns))
 
 
 def _signed(masked: DataFrame, blocks: Sequence[str], text: str, blanks: int, segments: int) -> DataFrame:
