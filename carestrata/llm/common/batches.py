@@ -50,7 +50,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
 def map_texts(
@@ -68,3 +68,11 @@ def map_texts(
 
 def schema_text(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes)
+
+
+def _releasing_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand freed memory back to the system between batches, since a worker outlives many jobs and their peaks."""
+    for batch in batches:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        yield batch

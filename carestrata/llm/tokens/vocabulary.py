@@ -22,7 +22,7 @@ from tokenizers import Token, Tokenizer
 from carestrata.llm.common.ragged import from_binary, to_binary
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 48 << 20
 
 _ENTRY_OVERHEAD_BYTES = 150
 _MARKS = '.,;:!?)"#$%&*'
@@ -88,7 +88,8 @@ class Vocabulary:
 class WordTokenizer(ABC):
     """Turns each distinct word of some texts into a result, and remembers results while a worker lives.
 
-    Once REMEMBERED_BYTES are used, further words are computed each time they come.
+    The second half of REMEMBERED_BYTES is kept for words that a batch holds more than once. Beyond that, further
+    words are computed each time they come.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -112,6 +113,8 @@ class WordTokenizer(ABC):
         for place in places:
             results[place] = self._compute(words[place].decode(errors="replace"))
         if self._used_bytes < REMEMBERED_BYTES:
+            if self._used_bytes > REMEMBERED_BYTES // 2:
+                places = np.compress(np.bincount(occurrences)[places] > 1, places).tolist()
             learned = {words[place]: results[place] for place in places}
             self._known |= learned
             self._used_bytes += 3 * sum(map(len, learned)) + _ENTRY_OVERHEAD_BYTES * len(learned)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from carestrata.llm import jobs
-from carestrata.llm.tokens.counts import count_tokens, whole_tokens
+from carestrata.llm.tokens.counts import _Counter, count_tokens, whole_tokens
 from carestrata.llm.tokens.packing import OpenBins, assemble_sequences, pack_pieces
 from carestrata.llm.tokens.pieces import token_pieces
 from carestrata.llm.tokens.vocabulary import Vocabulary
@@ -69,6 +69,14 @@ def test_pieces_hold_the_tokenizers_ids(spark, vocabulary, awkward_rows):
     assert [tuple(row.values()) for row in records(pieces)] == wanted
 
 
+def test_a_full_memory_of_words_changes_no_count(monkeypatch):
+    monkeypatch.setattr("carestrata.llm.tokens.vocabulary.REMEMBERED_BYTES", 60_000)
+    vocabulary = Vocabulary.load("byte_bpe_50k.json")
+    counter, tokenizer = _Counter(vocabulary, whole_tokens(vocabulary)), vocabulary.tokenizer()
+    for text in [prose(0, 250), "", prose(0, 250), *(prose(seed, 2000) for seed in range(1, 5))]:
+        assert counter.count(pa.array([text.encode()])).tolist() == [len(ids_of(tokenizer, text))]
+
+
 def test_an_entry_that_the_merges_never_reach_is_no_shortcut(spark):
     entries = {"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(entries, [("b", "c"), ("a", "b"), ("ab", "c")]))
