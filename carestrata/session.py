@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No split is smaller than this, so the default of 4 MB would leave several row groups to one core.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream runs in a copy of the session; with these two it finds its generated code already compiled.
