@@ -8,17 +8,20 @@ the whole bucket. That last, exhaustive search is what makes the groups exact.
 
 from __future__ import annotations
 
+from itertools import count, takewhile
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.llm.jaccard.frequencies import LEVELS_PER_DOUBLING
 from carestrata.llm.jaccard.shingle_sets import SKETCH_WORDS
 from carestrata.operators.joins import lookup_join
-from carestrata.sources.scratch import stored
 
 CELL_DOUBLINGS = 8
 TILE_SETS = 1024
 
+_SEARCH_GROWTH = 32
+
 
 def hub_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pair each set with the hub of its cell in each of its buckets: the set with the most common shingles.
@@ -35,24 +38,42 @@ def hub_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return _distinct_pairs(ends, *(F.expr(f"struct({end} AS node, {end} AS group)") for end in ("node", "hub.node")))
 
 
-def pairs_between_groups(sets: DataFrame, percent: int, tile_rows: int) -> tuple[DataFrame, bool]:
-    """Pairs from different `group`s that prefix, position and sketch can't rule out, and whether these are all.
+def open_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """The entries of buckets with several groups, but for those too late to match even their bucket's smallest set."""
+    entries = _entries(sets, "group")
+    buckets = entries.groupBy("shingle").agg(
+        F.expr("min(size) AS smallest"), F.expr("min(group) < max(group) AS mixed")
+    )
+    in_mixed = lookup_join(entries, buckets.where("mixed"), ["shingle"], "inner")
+    in_reach = in_mixed.where(is_enough(F.col("rest"), F.col("size") + F.col("smallest"), percent))
+    sketches = sets.select("node", "unshared", "sketch")
+    return lookup_join(in_reach.select("shingle", "node", "group", "size", "rest"), sketches, ["node"], "inner")
+
+
+def search_depths(entries: DataFrame) -> list[int | None]:
+    """Growing numbers of tile rows to try, as far as the largest bucket has more, and last None for all of them."""
+    largest = entries.groupBy("shingle").count().agg(F.max("count")).first()[0]
+    depths = (_SEARCH_GROWTH**power for power in count())
+    return [*takewhile(lambda depth: depth * TILE_SETS < largest, depths), None] if largest else []
+
+
+def pairs_between_groups(entries: DataFrame, percent: int, tile_rows: int | None) -> DataFrame:
+    """Every pair of `open_entries` from different groups that position and sketch can't rule out.
 
     Each bucket's sets meet only those outside its largest group, in tiles of bounded size that tasks share out.
-    While some bucket has more than `tile_rows` rows of tiles, only so many are searched and each outsider names just
-    its most promising partner.
+    With `tile_rows`, only so many rows of tiles are searched, and each outsider names just its likeliest partner.
     """
-    entries = stored(_open_entries(sets, percent))
     per_group = entries.groupBy("shingle", "group").count()
     grids = per_group.groupBy("shingle").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"),
         F.ceil(F.sum("count") / TILE_SETS).alias("tile_rows"),
         F.ceil((F.sum("count") - F.max("count")) / TILE_SETS).alias("tile_columns"),
     )
-    grids = stored(grids.where("tile_columns > 0"))
-    placed = lookup_join(entries, grids, ["shingle"], "inner")
-    searched = placed.where(F.pmod(F.xxhash64("node"), F.col("tile_rows")) < tile_rows)
-    searching = placed.where("group != largest").withColumn("tile_rows", F.least("tile_rows", F.lit(tile_rows)))
+    searched = lookup_join(entries, grids.where("tile_columns > 0"), ["shingle"], "inner")
+    searching = searched.where("group != largest")
+    if tile_rows:
+        searched = searched.where(F.pmod(F.xxhash64("node"), F.col("tile_rows")) < tile_rows)
+        searching = searching.withColumn("tile_rows", F.least("tile_rows", F.lit(tile_rows)))
     everyone = _tiled(searched, "a", own="tile_row", every="tile_column")
     outsiders = _tiled(searching, "b", own="tile_column", every="tile_row")
 
@@ -62,10 +83,9 @@ def pairs_between_groups(sets: DataFrame, percent: int, tile_rows: int) -> tuple
     met = everyone.join(outsiders, ["shingle", "tile_row", "tile_column"])
     apart = met.where("a.group = a.largest OR a.group < b.group").where(is_enough(most_overlap, sizes, percent))
     ends = [F.struct(f"{side}.node", f"{side}.group").alias(side) for side in "ab"]
-    if grids.where(F.col("tile_rows") > tile_rows).isEmpty():
-        return _distinct_pairs(apart, *ends), True
-    best = apart.groupBy(ends[1]).agg(F.max_by(ends[0], F.struct(most_overlap / sizes, "a.node")).alias("a"))
-    return _distinct_pairs(best, *ends), False
+    if tile_rows:
+        apart = apart.groupBy(ends[1]).agg(F.max_by(ends[0], F.struct(most_overlap / sizes, "a.node")).alias("a"))
+    return _distinct_pairs(apart, *ends)
 
 
 def is_enough(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -81,18 +101,6 @@ def _entries(sets: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _open_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """The entries of buckets with several groups, but for those too late to match even their bucket's smallest set."""
-    entries = _entries(sets, "group")
-    buckets = entries.groupBy("shingle").agg(
-        F.expr("min(size) AS smallest"), F.expr("min(group) < max(group) AS mixed")
-    )
-    in_mixed = lookup_join(entries, buckets.where("mixed"), ["shingle"], "inner")
-    in_reach = in_mixed.where(is_enough(F.col("rest"), F.col("size") + F.col("smallest"), percent))
-    sketches = sets.select("node", "unshared", "sketch")
-    return lookup_join(in_reach.select("shingle", "node", "group", "size", "rest"), sketches, ["node"], "inner")
-
-
 def _tiled(entries: DataFrame, side: str, own: str, every: str) -> DataFrame:
     return entries.select(
         "shingle",

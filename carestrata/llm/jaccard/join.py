@@ -10,18 +10,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.common.documents import keyed_texts, only_kept
-from carestrata.llm.jaccard.candidates import hub_pairs, is_enough, pairs_between_groups
+from carestrata.llm.jaccard.candidates import hub_pairs, is_enough, open_entries, pairs_between_groups, search_depths
+from carestrata.llm.jaccard.groups import merged_groups
 from carestrata.llm.jaccard.shingle_sets import Shingling
-from carestrata.operators.components import connected_components
 from carestrata.operators.joins import lookup_join
 from carestrata.sources.scratch import stored
 
 _ROW_OVERHEAD_BYTES = 64
-_SEARCH_GROWTH = 32
+# Pairs, links and groups are far smaller than the texts that they come from.
+_TEXT_BYTES_PER_WRITER = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -54,20 +55,23 @@ def near_duplicates(documents: DataFrame, *, width: int = 5, percent: int = 80,
     described = Shingling(width, percent, fragments).sets(texts, total_bytes)
     sets = stored(described.withColumn("node", F.monotonically_increasing_id())).withColumn("group", F.col("node"))
     linkable = sets.where("prefix IS NOT NULL")
+    writers = max(documents.sparkSession.sparkContext.defaultParallelism, total_bytes // _TEXT_BYTES_PER_WRITER)
     links, merges = [], []
 
-    def connect(pairs: DataFrame) -> None:
-        links.append(_count_links(pairs, linkable, fragments, percent))
-        merges.append(connected_components(links[-1], "one_group", "other_group"))
+    def in_few_files(narrow: DataFrame) -> DataFrame:
+        return stored(narrow.coalesce(writers))
 
-    connect(hub_pairs(linkable, percent))
-    tile_rows, is_complete = 1, False
-    while not is_complete:
-        pairs, is_complete = pairs_between_groups(reduce(_regroup, merges, linkable), percent, tile_rows)
-        connect(pairs)
-        tile_rows *= _SEARCH_GROWTH
+    def connect(pairs: DataFrame) -> DataFrame:
+        links.append(in_few_files(_count_links(in_few_files(pairs), linkable, fragments, percent)))
+        merges.append(merged_groups(links[-1]))
+        return merges[-1]
+
+    entries = in_few_files(open_entries(_regroup(linkable, connect(hub_pairs(linkable, percent))), percent))
+    for tile_rows in search_depths(entries):
+        entries = _regroup(entries, connect(pairs_between_groups(entries, percent, tile_rows)))
     grouped = reduce(_regroup, merges, sets.select("digest", "size", "node", "group"))
-    return _name_by_documents(rows, grouped, reduce(DataFrame.union, links))
+    named = in_few_files(grouped.join(rows.groupBy("digest").agg(F.min(_rank()).alias("first")), "digest"))
+    return NearDuplicates(_members(rows, named), _between_documents(reduce(DataFrame.union, links), named))
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -78,7 +82,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 def _count_links(pairs: DataFrame, sets: DataFrame, fragments: int, percent: int) -> DataFrame:
     """Count each pair's overlap fragment by fragment, add the counts up and keep the similar pairs."""
     segments = sets.select("node", "size", F.posexplode("segments").alias("fragment", "segment"))
-    parts = stored(pairs).withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
+    parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
     for side in ("one", "other"):
         named = segments.toDF(side, f"{side}_size", "fragment", f"{side}_segment")
         parts = lookup_join(parts, named, [side, "fragment"], "inner")
@@ -86,26 +90,32 @@ def _count_links(pairs: DataFrame, sets: DataFrame, fragments: int, percent: int
     summed = parts.groupBy("one", "other", "one_group", "other_group", F.expr("one_size + other_size AS sizes")).agg(
         F.sum(partial_overlap).alias("n_shared")
     )
-    return stored(summed.where(is_enough(F.col("n_shared"), F.col("sizes"), percent)))
+    return summed.where(is_enough(F.col("n_shared"), F.col("sizes"), percent))
+
+
+def _regroup(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = lookup_join(rows, merges, ["group"])
+    return moved.withColumn("group", F.coalesce("merged_into", "group")).drop("merged_into")
 
 
-def _regroup(sets: DataFrame, components: DataFrame) -> DataFrame:
-    moved = lookup_join(sets, components.toDF("group", "component"), ["group"])
-    return moved.withColumn("group", F.coalesce("component", "group")).drop("component")
+def _rank() -> Column:
+    return F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
 
 
-def _name_by_documents(rows: DataFrame, sets: DataFrame, links: DataFrame) -> NearDuplicates:
-    rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
-    named = stored(sets.join(rows.groupBy("digest").agg(F.min(rank).alias("first")), "digest"))
+def _members(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """Each row with the leader of its text's group: the best of the group's texts' `first` rows."""
     led = lookup_join(named, named.groupBy("group").agg(F.min("first").alias("leader")), ["group"], "inner")
-    leader = F.when(F.col("size") > 0, F.col("leader")).otherwise(rank)
-    members = lookup_join(rows, led.select("digest", "size", "leader"), ["digest"]).select(
+    leader = F.when(F.col("size") > 0, F.col("leader")).otherwise(_rank())
+    return lookup_join(rows, led.select("digest", "size", "leader"), ["digest"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
-        (leader == rank).alias("kept"),
+        (leader == _rank()).alias("kept"),
         "text_hash",
     )
+
+
+def _between_documents(links: DataFrame, named: DataFrame) -> DataFrame:
     for side in ("one", "other"):
         links = lookup_join(links, named.selectExpr(f"node AS {side}", f"first.doc_id AS {side}_id"), [side])
-    return NearDuplicates(members, links.selectExpr("one_id", "other_id", "n_shared", "sizes - n_shared AS n_union"))
+    return links.selectExpr("one_id", "other_id", "n_shared", "sizes - n_shared AS n_union")

@@ -43,6 +43,7 @@ def test_small_blocks_relays_cells_and_tiles_change_nothing(spark, families, mon
     for name, value in {"BLOCK_BYTES": 9000, "TALLY_BYTES": 20_000}.items():
         monkeypatch.setattr(f"carestrata.llm.jaccard.shingle_sets.{name}", value)
     monkeypatch.setattr("carestrata.llm.jaccard.frequencies.FAN_OUT", 3)
+    monkeypatch.setattr("carestrata.llm.jaccard.groups.LINKS_PER_TASK", 300)
     monkeypatch.setattr(candidates, "CELL_DOUBLINGS", 2)
     monkeypatch.setattr(candidates, "TILE_SETS", 8)
     found = near_duplicates(documents(spark, families.items()))
