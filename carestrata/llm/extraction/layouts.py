@@ -35,6 +35,7 @@ class _Layout:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._style = self._pick("semantic", "semantic", "named", "named", "bare")
+        self._longest_remark = 25 if self._style == "bare" else 70
         self._paragraph_tag = self._pick(*["p"] * 7, "div")
         self._blocks: list[str] = []
 
@@ -43,6 +44,7 @@ class _Layout:
         middle = self._article() if self._chance(0.96) else ""
         if "<article" in middle and "<h1" in middle and self._chance(0.25):
             self._style = "bare"
+            middle += self._some(self._comments)
         middle = self._wrapped(middle + self._some(self._comments, self._sidebar, self._advert, chance=0.3))
         columns = self._random.sample([middle, self._some(self._sidebar), self._some(self._menu, chance=0.15)], 3)
         after = self._some(
@@ -188,7 +190,7 @@ class _Layout:
         return f"<p>{self._words(3, 14)}{self._pick('.', '')}</p>"
 
     def _remarks(self, count: int) -> str:
-        return "".join(f"<p>{self._words(4, 25 if self._style == 'bare' else 70)}.</p>" for _ in range(count))
+        return "".join(f"<p>{self._words(4, self._longest_remark)}.</p>" for _ in range(count))
 
     def _prose(self) -> str:
         return self._words(10, self._pick(30, 80, 200)) + self._pick(".", ".", ".", "")
