@@ -18,7 +18,10 @@ import carestrata
 from carestrata.sources.scratch import new_folder
 
 SLICE_BYTES = 2 << 20
+# A task holds several copies of its batch outside the heap, in the executor and in its Python worker.
+BATCH_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -49,7 +52,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_package(rows.sparkSession)
+    """`mapInArrow` for a function of this package. A session that sets no limit to Arrow batches gets BATCH_BYTES."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
