@@ -31,17 +31,23 @@ class NearDuplicates:
 
     `links` has counted links between distinct texts, enough to connect every group: `one_id`, `other_id` (the
     smallest `doc_id` of each text), `n_shared` and `n_union`.
+
+    After a join with `every_link`, `links` has each similar pair of distinct texts once. `members` then also has
+    `text_id`, under which `links` names the row's text, and `n_links`, the number of other rows similar to it.
     """
 
     members: DataFrame
     links: DataFrame
 
 
-def near_duplicates(documents: DataFrame, *, width: int = 5, percent: int = 80, fragments: int = 4) -> NearDuplicates:
+def near_duplicates(
+    documents: DataFrame, *, width: int = 5, percent: int = 80, fragments: int = 4, every_link: bool = False
+) -> NearDuplicates:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of at least `percent`.
 
     Words are parted by ASCII white space, with A-Z in lower case. A shorter text is one shingle. `component_id` is
     the smallest `doc_id` that links reach, and the document that has it is `kept`; null ids come last.
+    `every_link` also counts the pairs that are connected already, whose number can be the square of a group's size.
 
     Null and blank texts have no shingles and link with nothing. Texts of any length count whole. Repeated rows
     each get the same result, and rows that share only an id are judged apart. Other columns are ignored; no rows
@@ -66,12 +72,19 @@ def near_duplicates(documents: DataFrame, *, width: int = 5, percent: int = 80,
         merges.append(merged_groups(links[-1]))
         return merges[-1]
 
-    entries = in_few_files(open_entries(_regroup(linkable, connect(hub_pairs(linkable, percent))), percent))
-    for tile_rows in search_depths(entries):
-        entries = _regroup(entries, connect(pairs_between_groups(entries, percent, tile_rows)))
+    if every_link:
+        pairs = stored(pairs_between_groups(in_few_files(open_entries(linkable, percent)), percent, None))
+        links.append(stored(_count_links(pairs, linkable, fragments, percent)))
+        merges.append(merged_groups(links[-1]))
+    else:
+        entries = in_few_files(open_entries(_regroup(linkable, connect(hub_pairs(linkable, percent))), percent))
+        for tile_rows in search_depths(entries):
+            entries = _regroup(entries, connect(pairs_between_groups(entries, percent, tile_rows)))
     grouped = reduce(_regroup, merges, sets.select("digest", "size", "node", "group"))
     named = in_few_files(grouped.join(rows.groupBy("digest").agg(F.min(_rank()).alias("first")), "digest"))
-    return NearDuplicates(_members(rows, named), _between_documents(reduce(DataFrame.union, links), named))
+    counted = reduce(DataFrame.union, links)
+    members = _members(_with_link_counts(rows, counted, named) if every_link else rows, named)
+    return NearDuplicates(members, _between_documents(counted, named))
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -111,8 +124,19 @@ def _members(rows: DataFrame, named: DataFrame) -> DataFrame:
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
         (leader == _rank()).alias("kept"),
-        "text_hash",
+        *rows.drop("doc_id", "digest", "n_bytes").columns,
+    )
+
+
+def _with_link_counts(rows: DataFrame, links: DataFrame, named: DataFrame) -> DataFrame:
+    """Add `text_id` and `n_links`. A link to a text counts for all its copies, which are never paired up."""
+    texts = named.join(rows.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
+    both_ways = links.selectExpr("stack(2, one, other, other, one) AS (node, partner)")
+    weighed = lookup_join(both_ways, texts.selectExpr("node AS partner", "copies"), ["partner"])
+    per_text = texts.join(weighed.groupBy("node").agg(F.sum("copies").alias("partners")), "node", "left").selectExpr(
+        "digest", "first.doc_id AS text_id", "IF(size > 0, copies - 1, 0) + coalesce(partners, 0) AS n_links"
     )
+    return lookup_join(rows, per_text, ["digest"])
 
 
 def _between_documents(links: DataFrame, named: DataFrame) -> DataFrame:

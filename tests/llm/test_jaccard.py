@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -59,6 +60,26 @@ def test_the_exhaustive_search_alone_finds_every_group(spark, families, monkeypa
     assert groups(found) == near_groups(families, width=3, percent=90)
 
 
+def test_every_link_is_listed_and_counted_on_request(spark, families, monkeypatch):
+    monkeypatch.setattr(candidates, "TILE_SETS", 8)
+    texts = families | {1000: None, 1001: "", 1002: ""}
+    sets = {doc: shingle_set(text) for doc, text in texts.items()}
+    first = {text or "": doc for doc, text in sorted(texts.items(), reverse=True)}
+
+    def are_linked(one: int, other: int) -> bool:
+        shared = len(sets[one] & sets[other])
+        return one != other and shared > 0 and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared)
+
+    found = near_duplicates(documents(spark, texts.items()), every_link=True)
+    assert groups(found) == near_groups(texts)
+    assert tuples(found.links.selectExpr("least(one_id, other_id)", "greatest(one_id, other_id)")) == [
+        pair for pair in combinations(sorted(first.values()), 2) if are_linked(*pair)
+    ]
+    assert tuples(found.members.select("doc_id", "text_id", "n_links")) == [
+        (doc, first[texts[doc] or ""], sum(are_linked(doc, other) for other in texts)) for doc in sorted(texts)
+    ]
+
+
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     words, long = [f"w{number}" for number in range(200)], prose(1, 100_000)
     texts = {
@@ -106,6 +127,7 @@ def test_odd_rows(spark):
     assert tuples(drop_near_duplicates(rows)) == tuples(rows.dropna(subset="doc_id").distinct())
 
 
-def test_no_rows_give_no_rows(spark):
-    found = near_duplicates(documents(spark, []))
+@pytest.mark.parametrize("every_link", [False, True])
+def test_no_rows_give_no_rows(spark, every_link):
+    found = near_duplicates(documents(spark, []), every_link=every_link)
     assert found.members.isEmpty() and found.links.isEmpty()
