@@ -1,4 +1,4 @@
-"""Finding the mentions of people, contact data, account numbers and secrets in a text."""
+"""Finding the mentions of people, addresses, contact data, account numbers and secrets in a text."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.pii.lexicon import SCRIPTS, TITLES
+from carestrata.llm.pii.lexicon import SCRIPTS, STREET_WORDS, TITLES
 
 
 class Form(NamedTuple):
@@ -22,6 +22,9 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SETTING = r"""[\"']? ?[=:] ?[\"']?"""
 # Beside letters and digits, what a secret may hold. A plain word or a row of such marks is no secret.
 _MARKS = "_+/=!@#$%^&*-"
+_NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_STREET = {language: "|".join(words.split()) for language, words in STREET_WORDS.items()}
+_NAMED_AFTER = rf"(?:(?:de la|de[ls]?|du) )?{_NAME}(?: {_NAME})?"
 
 FORMS = (
     Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}_.%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
@@ -46,6 +49,10 @@ FORMS = (
     ),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
+    Form("street", "", rf"\d{{1,5}}+[A-Za-z]? (?:{_NAME} ){{1,3}}(?!St \p{{Lu}})(?:{_STREET['en']})"),
+    Form("street", "", rf"\d{{1,4}}+,? (?:{_STREET['fr']}) {_NAMED_AFTER}"),
+    Form("street", "", rf"(?:{_STREET['es']}) {_NAMED_AFTER},? \d{{1,3}}+"),
+    Form("street", "", rf"\p{{Lu}}\p{{Ll}}{{6,30}}+(?= \d)(?<={_STREET['de']}) \d{{1,3}}+[a-z]?"),
 )
 
 # Kinds whose punctuation and spacing are no part of what they identify.
@@ -53,7 +60,6 @@ LAID_OUT_KINDS = ("iban", "card", "national_id", "phone")
 NAME_KINDS = ("given_name", "surname")
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _TITLE = {gender: rf"(?:{'|'.join(words.split())})\.? " for gender, words in TITLES.items()}
 _GIVEN_NAMES = {
     gender: [name for script in SCRIPTS.values() for name in script.given_names[gender].split()]

@@ -1,4 +1,4 @@
-"""The names, titles and letters from which people are recognized and surrogates are made."""
+"""The names, titles, street words and letters from which entities are recognized and surrogates are made."""
 
 from __future__ import annotations
 
@@ -64,6 +64,14 @@ TITLES = {
     "unknown": "Dr Prof",
 }
 
+# Words for kinds of street, by language.
+STREET_WORDS = {
+    "de": "allee gasse strasse straße",
+    "en": "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street",
+    "es": "Avenida Calle Paseo",
+    "fr": "avenue boulevard impasse rue",
+}
+
 # A character is replaced from the first alphabet whose pattern it matches; other characters stay.
 ALPHABETS = {
     r"\p{N}": "0123456789",

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.pii.lexicon import ALPHABETS, SCRIPTS, Script
+from carestrata.llm.pii.lexicon import ALPHABETS, SCRIPTS, STREET_WORDS, Script
 from carestrata.sources.inline import constant
 
 # After this many collisions, and again after each as many more, a kind whose format allows it draws from a wider space.
@@ -26,6 +26,7 @@ def with_proposals(attempts: DataFrame, key: bytes) -> DataFrame:
         "ipv6": _hexadecimal(identity),
         "phone": F.concat(_pick("23456789", -1), _alike(F.substr(identity, F.lit(2)))),
         "secret": _secret(identity, widening),
+        "street": _street(identity),
         "given_name": _by_script(identity, lambda script: _given_name(script, widening)),
         "surname": _by_script(identity, lambda script: _surname(script, identity, widening)),
     }
@@ -86,6 +87,14 @@ def _secret(identity: Column, widening: Column) -> Column:
     return F.when(identity.rlike("^(?=.*[a-f])[0-9a-f]+$"), _hexadecimal(lengthened)).otherwise(_alike(lengthened))
 
 
+def _street(identity: Column) -> Column:
+    """The word for the kind of street stays; its name and the house number change."""
+    de, en, es, fr = ("|".join(STREET_WORDS[language].lower().split()) for language in ("de", "en", "es", "fr"))
+    word = F.lit(rf"(?:{de})(?= \d)| (?:{en})$|^(?:{es}) | (?:{fr}) ")
+    rewritten = F.overlay(_alike(identity), F.regexp_substr(identity, word), F.regexp_instr(identity, word))
+    return F.regexp_replace(rewritten, r"\b0", "1")
+
+
 def _card(identity: Column) -> Column:
     """The network's two digits stay, and the number passes the Luhn check exactly if the original does."""
 
