@@ -22,6 +22,7 @@ from carestrata.llm.quality import score_quality, train_quality_network
 from carestrata.llm.tokens.counts import count_tokens
 from carestrata.llm.tokens.packing import pack_pieces
 from carestrata.llm.tokens.pieces import token_pieces
+from carestrata.llm.tokens.sentence_pieces import PieceModel
 from carestrata.llm.tokens.vocabulary import Vocabulary
 from carestrata.sources.extracts import read_extract
 
@@ -102,7 +103,8 @@ def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than `limit` tokens."""
-    counts = count_tokens(read_extract(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
+    vocabulary = (PieceModel if tokenizer.endswith(".model") else Vocabulary).load(tokenizer)
+    counts = count_tokens(read_extract(spark, data_dir, "documents"), vocabulary)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

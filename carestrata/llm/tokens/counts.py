@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from carestrata.llm.common.batches import map_texts
 from carestrata.llm.common.documents import utf8
 from carestrata.llm.common.ragged import bounds_of
+from carestrata.llm.tokens.sentence_pieces import PieceCounter, PieceModel
 from carestrata.llm.tokens.vocabulary import Vocabulary, WordTokenizer
 
 
-def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary | PieceModel) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` and `n_tokens` of its whole `text`.
 
-    No special tokens are added, and a special string in a text is the one token that the tokenizer makes of it.
+    No special tokens are added, and a special string in a text counts as the tokenizer's library reads it.
     Null and empty texts count 0, and nothing is truncated. Repeated rows and null ids pass through, other
     columns are ignored, and no rows give no rows.
     """
-    counter = documents.sparkSession.sparkContext.broadcast(_Counter(vocabulary, whole_tokens(vocabulary)))
+    counter = documents.sparkSession.sparkContext.broadcast(_counter_for(vocabulary))
     texts = documents.select(
         "doc_id", F.octet_length(utf8("text")).cast("long").alias("n_bytes"), utf8("text").alias("text")
     )
@@ -38,6 +39,12 @@ def whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
     return frozenset(entry for entry in tokenizer.get_vocab(with_added_tokens=False) if len(merge(entry)) == 1)
 
 
+def _counter_for(vocabulary: Vocabulary | PieceModel) -> _Counter | PieceCounter:
+    if isinstance(vocabulary, PieceModel):
+        return PieceCounter(vocabulary)
+    return _Counter(vocabulary, whole_tokens(vocabulary))
+
+
 class _Counter(WordTokenizer):
     def __init__(self, vocabulary: Vocabulary, whole: frozenset[str]):
         super().__init__(vocabulary)

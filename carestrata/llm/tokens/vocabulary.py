@@ -43,6 +43,10 @@ _PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if unicoded
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS.replace('İ', '')}]+")
 
 
+def tokenizer_file(name: str, folder: str | None) -> Path:
+    return Path(folder or os.environ[FOLDER_VARIABLE]) / name
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The JSON definition of a `tokenizers` tokenizer, which travels to the executors in place of its file."""
@@ -53,7 +57,7 @@ class Vocabulary:
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Vocabulary:
         """Read a file from `folder`, by default the one in the environment variable TOKENIZER_DIR."""
-        return cls.of((Path(folder or os.environ[FOLDER_VARIABLE]) / name).read_text(encoding="utf-8"))
+        return cls.of(tokenizer_file(name, folder).read_text(encoding="utf-8"))
 
     @classmethod
     def of(cls, definition: str) -> Vocabulary:

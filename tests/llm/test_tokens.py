@@ -5,18 +5,21 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from carestrata.llm import jobs
 from carestrata.llm.tokens.counts import _Counter, count_tokens, whole_tokens
 from carestrata.llm.tokens.packing import OpenBins, assemble_sequences, pack_pieces
 from carestrata.llm.tokens.pieces import token_pieces
+from carestrata.llm.tokens.sentence_pieces import PieceModel
 from carestrata.llm.tokens.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 from tests.support import records, tuples
@@ -59,6 +62,17 @@ def test_counts_equal_the_tokenizers(spark, vocabulary, awkward_rows):
     assert [tuple(row) for row in count_tokens(documents(spark, awkward_rows), vocabulary).collect()] == wanted
 
 
+@pytest.mark.parametrize("by_word", [True, False])
+def test_counts_equal_those_of_a_sentencepiece_model(spark, awkward_rows, by_word):
+    model = PieceModel.load("piece_bpe_32k.model")
+    assert model.keeps_words_apart and "▁the" in model.whole and not {"<s>", "<0x41>"} & model.whole
+    encode = SentencePieceProcessor(model_proto=model.definition).encode
+    rows = [*awkward_rows, (7, "<s> a▁ ▁▁b <0x41></s> ")]
+    wanted = [(doc, len((text or "").encode()), len(encode(text or ""))) for doc, text in rows]
+    counts = count_tokens(documents(spark, rows), replace(model, keeps_words_apart=by_word))
+    assert [tuple(row) for row in counts.collect()] == wanted
+
+
 def test_pieces_hold_the_tokenizers_ids(spark, vocabulary, awkward_rows):
     tokenizer, wanted = vocabulary.tokenizer(), []
     for doc, text in awkward_rows:
