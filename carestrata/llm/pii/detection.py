@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.pii.lexicon import SCRIPTS, STREET_WORDS, TITLES
+from carestrata.llm.pii.lexicon import INTRODUCTIONS, SCRIPTS, STREET_WORDS, TITLES
 
 
 class Form(NamedTuple):
@@ -29,6 +29,10 @@ _NAMED_AFTER = rf"(?:(?:de la|de[ls]?|du) )?{_NAME}(?: {_NAME})?"
 FORMS = (
     Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}_.%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     Form("secret", r"A[KS]IA(?=[A-Z0-9]{16})|gh[pousr]_|sk-(?=\w{20})|xox[abp]-", r"[\w-]{16,}+"),
+    Form("secret", r"AIza|github_pat_|glpat-|[rs]k_(?:live|test)_", r"[\w-]{20,}+"),
+    Form("secret", "(?:Bearer )?eyJ", r"[\w-]{8,}+(?:\.[\w-]{8,}+){2}"),
+    Form("secret", "Bearer ", r"(?=[\w+/-]{0,63}\d)[\w+/-]{16,}+(?:\.[\w+/-]{8,}+)*+"),
+    Form("secret", r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\r?\n", r"[A-Za-z0-9+/=\r\n]{32,}+"),
     Form(
         "secret",
         rf"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key){_SETTING}",
@@ -47,6 +51,7 @@ FORMS = (
         "",
         r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}|\p{XDigit}{4}(?=[\p{XDigit}:]{0,30}::)(?:::?\p{XDigit}{1,4}+){1,6}",
     ),
+    Form("mac", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
     Form("street", "", rf"\d{{1,5}}+[A-Za-z]? (?:{_NAME} ){{1,3}}(?!St \p{{Lu}})(?:{_STREET['en']})"),
@@ -67,9 +72,12 @@ _GIVEN_NAMES = {
 }
 _KNOWN_NAME = "|".join(name for names in _GIVEN_NAMES.values() for name in names)
 _TITLE_INITIALS = "".join(sorted({word[0] for words in TITLES.values() for word in words.split()}))
+_INTRODUCED = rf"(?<=(?iu:{'|'.join(INTRODUCTIONS)})\s{{1,4}})"
+_OWNS_ADDRESS = rf"(?=({_NAME}) ({_NAME})(?: <[^\s<>@]{{1,64}}+@|[^@]{{1,80}}?(?iu:\1[._-]?\2)\d*+@))"
+_OPENING = rf"(?:{'|'.join(_TITLE.values())}){{1,3}}|(?:{_KNOWN_NAME}) |(?:{_INTRODUCED}|{_OWNS_ADDRESS}){_NAME} "
 _PERSON = (
     rf"(?=[\p{{Lu}}{_TITLE_INITIALS}]){_START}(?=\p{{L}}++\.? \p{{Lu}})"
-    rf"(?:(?:{'|'.join(_TITLE.values())}){{1,3}}|(?:{_KNOWN_NAME}) )(?:{_NAME} )?(?:\p{{Lu}}\. )?{_NAME}{_END}"
+    rf"(?:{_OPENING})(?:{_NAME} )?(?:\p{{Lu}}\. )?{_NAME}{_END}"
 )
 _STRUCTURED = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
 
@@ -77,8 +85,9 @@ _STRUCTURED = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
 def split_at_mentions(documents: DataFrame) -> DataFrame:
     """`doc_id`, the `mentions` in each text, the `gaps` around them, and the `people` that it names.
 
-    A person is a title or a common given name followed by a surname. Each part of such a name is then a mention
-    wherever the same text has it, alone or in capitals too. A null text has null gaps.
+    A person is a title or a common given name followed by a surname, or any full name that is introduced as one,
+    labels an email address or is spelled by one soon after. Each part of such a name is then a mention wherever
+    the same text has it, alone or in capitals too. A null text has null gaps.
     """
     text = F.col("text").cast("string")
     people = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))

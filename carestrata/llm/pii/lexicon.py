@@ -64,6 +64,21 @@ TITLES = {
     "unknown": "Dr Prof",
 }
 
+# Words after which two capitalized ones are a person's name, common or not.
+INTRODUCTIONS = (
+    "my name is",
+    "full name:",
+    "patient name:",
+    "regards,",
+    "sincerely,",
+    "ich heiße",
+    "mein Name ist",
+    "je m'appelle",
+    "me llamo",
+    "меня зовут",
+    "ονομάζομαι",
+)
+
 # Words for kinds of street, by language.
 STREET_WORDS = {
     "de": "allee gasse strasse straße",

@@ -24,6 +24,7 @@ def with_proposals(attempts: DataFrame, key: bytes) -> DataFrame:
         "iban": _iban(identity),
         "ipv4": _ipv4(identity, widening),
         "ipv6": _hexadecimal(identity),
+        "mac": _hexadecimal(identity),
         "phone": F.concat(_pick("23456789", -1), _alike(F.substr(identity, F.lit(2)))),
         "secret": _secret(identity, widening),
         "street": _street(identity),
