@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds.spec import Feed
-from carestrata.operators.joins import BROADCAST_BYTES
+from carestrata.operators.joins import BROADCAST_BYTES, lookup_join
 from carestrata.operators.latest import merge_latest
 from carestrata.plans.keyed_tables import KEY_BUCKETS, KeyedTable
 from carestrata.plans.silver import keyed_rows
 from carestrata.sources.lakehouse import Layer
 from carestrata.sources.scratch import materialize
 
+Summary = Callable[[DataFrame, DataFrame], DataFrame]
+
 _BYTES_PER_KEY = 64
 _COMBINED = {
     "inserted_batch": F.coalesce,
@@ -22,6 +24,11 @@ _COMBINED = {
 }
 
 
+def merged_table(feed: Feed) -> str:
+    """The name of the silver table that the feed's batches are merged into."""
+    return f"{feed.name}_merged"
+
+
 class MergedSilver:
     """One row per key, equal to what a rebuild gives, whatever the order of the batches.
 
@@ -42,7 +49,7 @@ class MergedSilver:
             "winning_batch": "int",
             "rows_seen": "bigint",
         }
-        self._keyed = KeyedTable(layer, f"{feed.name}_merged", feed, columns, buckets)
+        self._keyed = KeyedTable(layer, merged_table(feed), feed, columns, buckets)
         self.table = self._keyed.table
 
     def read(self, *bookkeeping: str) -> DataFrame:
@@ -50,9 +57,7 @@ class MergedSilver:
         names = [self.feed.hash_column, *self.feed.types, "source_file", "loaded_at", *bookkeeping]
         return self.table.read().select(*names)
 
-    def merge(
-        self, bronze: DataFrame, batch_id: int, summarize: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    ) -> None:
+    def merge(self, bronze: DataFrame, batch_id: int, summarize: Summary | None = None) -> None:
         """Insert new keys and replace beaten rows, in one commit.
 
         A batch id that was merged before changes nothing, so all ids must come from one stream or one caller.
@@ -72,7 +77,19 @@ class MergedSilver:
         merged = merge_latest(compared, incoming, key, precedence, _COMBINED)
         self._keyed.replace(copied, merged, batch_id, summarize and summarize(compared, merged))
 
-    def _winners(self, bronze: DataFrame, batch_id: int) -> DataFrame:
+    def withdraw(self, files: DataFrame, standing: DataFrame, summarize: Summary | None = None) -> None:
+        """Give each key that one of the `files` had won to its best `standing` bronze row, or drop it if it has none.
+
+        Only those keys' partitions are rewritten, in one commit. A restored row has no `winning_batch`, and its
+        `rows_seen` still counts the withdrawn rows. `summarize` is as for `merge`.
+        """
+        key, history = self.feed.hash_column, list(_COMBINED)
+        fallen = materialize(lookup_join(self.table.read(), files.toDF("source_file"), ["source_file"], "left_semi"))
+        rivals = lookup_join(keyed_rows(standing, self.feed), fallen.select(key), [key], "left_semi")
+        restored = materialize(self._winners(rivals, None).drop(*history).join(fallen.select(key, *history), key))
+        self._keyed.repair(fallen, restored, [key], summarize and summarize(fallen, restored))
+
+    def _winners(self, bronze: DataFrame, batch_id: int | None) -> DataFrame:
         feed = self.feed
         best = (
             keyed_rows(bronze, feed)
@@ -87,7 +104,7 @@ class MergedSilver:
             F.col("load_timestamp").alias("loaded_at"),
             F.struct(*feed.sources).alias("delivered"),
             F.lit(batch_id).alias("inserted_batch"),
-            F.lit(batch_id).alias("winning_batch"),
+            F.lit(batch_id).cast("int").alias("winning_batch"),
             "rows_seen",
             *self._keyed.partition_values(),
         )

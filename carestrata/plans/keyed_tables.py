@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,18 @@ class KeyedTable:
             _together(self.table.read(scattered), rows), batch_id, extended=touched - scattered
         )
 
+    def repair(
+        self, removed: DataFrame, added: DataFrame, identity: Sequence[str], companion: DataFrame | None = None
+    ) -> None:
+        """Commit the exchange of some stored rows for others of the same keys, without using up a batch id."""
+        touched = _partition_sizes(removed).keys()
+        if not touched:
+            # An earlier attempt may have stopped before it told the catalog.
+            self.table.declare()
+            return
+        kept = self.table.read(touched).join(removed, list(identity), "left_anti")
+        self.table.replace_partitions(_together(kept, added), None, companion, cleared=touched)
+
 
 def _partition_sizes(rows: DataFrame) -> dict[tuple[int, ...], int]:
     return {tuple(partition): size for *partition, size in rows.groupBy(*PARTITION_COLUMNS).count().collect()}

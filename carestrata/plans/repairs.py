@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.feeds import Feed
+from carestrata.feeds import PROVIDER, READMISSION, Feed
 from carestrata.functions.delimited import normal_name, normalize_name
 from carestrata.functions.json_objects import object_members, without_keys
 from carestrata.plans import silver
+from carestrata.plans.incremental import MergedSilver, merged_table
 from carestrata.plans.run import history_table
 from carestrata.sources.lakehouse import Lakehouse
 from carestrata.sources.scratch import stored
+from carestrata.streaming.alerts import ExcessAlerts
+from carestrata.streaming.current import ConditionTotals
 from carestrata.streaming.ingest import delivered_columns, fix_schema
 
 
@@ -51,11 +54,24 @@ def withdraw_files(lake: Lakehouse, feed: Feed, files: DataFrame) -> DataFrame:
     """Take the files named in a one-column frame out of silver for good; returns the winning rows with their files.
 
     Bronze keeps every row. The names are recorded first, so that a stopped withdrawal is completed by any later
-    rebuild. Rows that stay keep their surrogate keys.
+    rebuild. Rows that stay keep their surrogate keys. The merged table, totals and alerts follow where they exist;
+    their streams must not be running, and after a stop they need the withdrawal repeated.
     """
     layer, record = lake.silver, silver.withdrawals_table(feed)
     names = files.toDF("source_data").dropna()
-    layer.replace(record, (names.union(layer.read(record)) if layer.has(record) else names).distinct())
-    winners = stored(silver.current_rows(silver.standing_rows(layer, feed, history_table(lake, feed).read()), feed))
+    withdrawn = layer.replace(record, (names.union(layer.read(record)) if layer.has(record) else names).distinct())
+    standing = silver.standing_rows(layer, feed, history_table(lake, feed).read())
+    winners = stored(silver.current_rows(standing, feed))
     silver.store(layer, feed, winners, stable_keys=True)
+    _repair_streamed_tables(lake, feed, withdrawn, standing)
     return winners
+
+
+def _repair_streamed_tables(lake: Lakehouse, feed: Feed, withdrawn: DataFrame, standing: DataFrame) -> None:
+    has_results = feed.name == READMISSION.name
+    if has_results and lake.gold.has(ConditionTotals.NAME):
+        ConditionTotals(lake).withdraw(withdrawn, standing)
+    elif lake.silver.has(merged_table(feed)):
+        MergedSilver(lake.silver, feed).withdraw(withdrawn, standing)
+    if has_results and lake.gold.has(ExcessAlerts.NAME):
+        ExcessAlerts(lake.gold, silver.declare_table(lake.silver, PROVIDER).read()).retract_unfounded(standing)

@@ -82,14 +82,16 @@ def follow_bronze(lake: Lakehouse, buckets: int = KEY_BUCKETS) -> None:
     """Bring the streamed tables up to date with the bronze batches that they haven't seen.
 
     Alerts go by the silver providers as they are now, so build those first. `buckets` sizes new tables.
+    Only the load monitor sees the rows of withdrawn files.
     """
     streams = {feed: history_table(lake, feed).stream() for feed in FEEDS}
+    standing = {feed: silver.standing_rows(lake.silver, feed, stream) for feed, stream in streams.items()}
     alerts = ExcessAlerts(lake.gold, silver.declare_table(lake.silver, PROVIDER).read(), buckets=buckets)
     queries = [
         LoadMonitor(lake.gold, streams).start(),
-        alerts.start(streams[READMISSION]),
-        ConditionTotals(lake, buckets).start(streams[READMISSION]),
-        *(start_merging(streams[feed], MergedSilver(lake.silver, feed, buckets)) for feed in (PROVIDER, MEDICARE)),
+        alerts.start(standing[READMISSION]),
+        ConditionTotals(lake, buckets).start(standing[READMISSION]),
+        *(start_merging(standing[feed], MergedSilver(lake.silver, feed, buckets)) for feed in (PROVIDER, MEDICARE)),
     ]
     side_by_side(lake.spark, [query.awaitTermination for query in queries])
 

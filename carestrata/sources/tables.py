@@ -300,17 +300,21 @@ class PartitionedTable(_VersionedTable):
     def replace_partitions(
         self,
         rows: DataFrame,
-        batch_id: int,
+        batch_id: int | None,
         companion: DataFrame | None = None,
         extended: Collection[tuple[int, ...]] = (),
+        cleared: Collection[tuple[int, ...]] = (),
     ) -> None:
-        """Commit the rows in place of their partitions' earlier ones, or beside them in the `extended` partitions."""
+        """Commit the rows in place of their partitions' earlier ones, or beside them in the `extended` partitions.
+
+        The `cleared` partitions lose their earlier rows even if they get no new ones. A repair has no `batch_id`.
+        """
         # Folders are named after copies of the columns, so that the files keep all columns and can be read alone.
         copies = {f"in_{name}": F.col(name) for name in self.partition_by}
         draft = self._draft(self._conformed(rows).withColumns(copies), list(copies), companion)
-        version = self._next_version(f"-batch-{batch_id}")
+        version = self._next_version("-repair" if batch_id is None else f"-batch-{batch_id}")
         written = [f"{version.path.rpartition('/')[2]}/{folder}" for folder in draft.matching(self._pattern)]
-        replaced = set(map(_partition_values, written)).difference(extended)
+        replaced = set(map(_partition_values, written)).difference(extended).union(cleared)
         kept = [folder for folder in _current_folders(self.root) if _partition_values(folder) not in replaced]
         (draft / _PARTITIONS_FILE).write_text(json.dumps(kept + written))
         draft.rename_to(version)

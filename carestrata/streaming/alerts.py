@@ -10,7 +10,7 @@ from carestrata.feeds import READMISSION
 from carestrata.functions.measures import is_finite
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.keyed_tables import KEY_BUCKETS, PARTITION_COLUMNS, KeyedTable
-from carestrata.plans.silver import keyed_rows, typed_rows
+from carestrata.plans.silver import clean_rows, keyed_rows, typed_rows
 from carestrata.sources.lakehouse import Layer
 from carestrata.sources.scratch import materialize
 from carestrata.streaming.triggers import start_numbered
@@ -25,12 +25,14 @@ class ExcessAlerts:
     The table is its own memory, so a repeat is never too late. A batch looks only into the partitions of its keys.
     """
 
+    NAME = "excess_alerts"
+
     def __init__(self, layer: Layer, providers: DataFrame, lowest_ratio: float = 1.1, buckets: int = KEY_BUCKETS):
         rural = providers.where(F.col("cbsa_urban_rural_ind_std") == "R")
         self._hospitals = materialize(rural.select(F.col("provider_number").alias("facility_id"), *_HOSPITAL))
         self._lowest_ratio = lowest_ratio
         columns = {**_IDENTITY, **_HOSPITAL, "raised_batch": "int"}
-        self._keyed = KeyedTable(layer, "excess_alerts", READMISSION, columns, buckets)
+        self._keyed = KeyedTable(layer, self.NAME, READMISSION, columns, buckets)
         self.table = self._keyed.table
 
     def read(self) -> DataFrame:
@@ -44,6 +46,12 @@ class ExcessAlerts:
             results.where(is_high).select(*_IDENTITY, *PARTITION_COLUMNS), self.table, self._raise_new
         )
 
+    def retract_unfounded(self, standing: DataFrame) -> None:
+        """Drop the alerts whose ratio no `standing` bronze row reports. A later delivery may raise them again."""
+        reported = clean_rows(standing, READMISSION).select(*_IDENTITY).distinct()
+        unfounded = materialize(self.table.read().join(reported, list(_IDENTITY), "left_anti"))
+        self._keyed.repair(unfounded, unfounded.limit(0), list(_IDENTITY))
+
     def _raise_new(self, high: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             self.table.declare()

@@ -49,10 +49,12 @@ class ConditionTotals:
     the merge, so every batch counts exactly once, and the gold table is a copy of the latest.
     """
 
+    NAME = "condition_totals"
+
     def __init__(self, lake: Lakehouse, buckets: int = KEY_BUCKETS):
         self.winners = MergedSilver(lake.silver, READMISSION, buckets)
         schema = condition_totals(self.winners.table.read(partitions=[])).schema
-        self.table = lake.gold.declare(SnapshotTable, "condition_totals", schema)
+        self.table = lake.gold.declare(SnapshotTable, self.NAME, schema)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -64,6 +66,11 @@ class ConditionTotals:
         self.winners.merge(batch, batch_id, self._moved)
         self.table.replace(self._committed())
 
+    def withdraw(self, files: DataFrame, standing: DataFrame) -> None:
+        """Take back what the `files` added, and count the `standing` bronze rows that win in their place."""
+        self.winners.withdraw(files, standing, self._moved)
+        self.table.replace(self._committed())
+
     def _committed(self) -> DataFrame:
         """Winners that were last merged without totals, or never, are added up in full."""
         return self.winners.table.companion(self.table.schema) or condition_totals(self.winners.read())
