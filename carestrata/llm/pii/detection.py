@@ -65,6 +65,8 @@ LAID_OUT_KINDS = ("iban", "card", "national_id", "phone")
 NAME_KINDS = ("given_name", "surname")
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# No mention starts with a lower-case word that another word follows, so most words are spared trying every form.
+_NOT_PROSE = r"(?!\p{Ll}++[,.]? \p{L})"
 _TITLE = {gender: rf"(?:{'|'.join(words.split())})\.? " for gender, words in TITLES.items()}
 _GIVEN_NAMES = {
     gender: [name for script in SCRIPTS.values() for name in script.given_names[gender].split()]
@@ -95,7 +97,8 @@ def split_at_mentions(documents: DataFrame) -> DataFrame:
     named = documents.select("doc_id", text.alias("text"), F.explode(F.array(people)).alias("people"))
     parts = F.flatten(F.transform("people", _name_parts))
     spellings = F.sort_array(F.array_union(parts, F.transform(parts, lambda part: F.upper(part))), asc=False)
-    pattern = F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_STRUCTURED), spellings), F.lit(f"){_END}"))
+    choices = F.concat_ws("|", F.lit(_STRUCTURED), spellings)
+    pattern = F.concat(F.lit(f"{_START}{_NOT_PROSE}(?:"), choices, F.lit(f"){_END}"))
     found = named.withColumn("mentions", F.explode(F.array(F.regexp_extract_all("text", pattern, 0))))
     gaps = F.when(F.size("mentions") > 0, F.split("text", pattern)).when(F.isnotnull("text"), F.array("text"))
     return found.select("doc_id", "people", "mentions", gaps.alias("gaps"))
