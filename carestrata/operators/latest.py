@@ -32,18 +32,33 @@ def merge_latest(
     key: str,
     precedence: Sequence[str],
     combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+    *,
+    summed: Sequence[str] = (),
+    clustered_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Upsert between two frames with the same columns and one row per key each.
+    """Upsert into a frame with one row per key, from a frame with the same columns, in one shuffle.
 
-    An incoming row replaces a stored one only if it is strictly greater in the `precedence` columns. The
-    columns in `combine` are computed from the stored and the incoming value, either of which may be null.
+    A key's greatest incoming row replaces the stored one only if it is strictly greater in the `precedence` columns.
+    The columns in `combine` are computed from the values of these two, either of which may be null. The `summed` ones
+    are added up over all rows of the key.
+
+    Given a number of `tasks`, each gets a range of the `clustered_by` columns, which must follow from the key, so that
+    the result can be written by them as it is. A frequent key's rows are then not reduced before the shuffle.
     """
-    old = stored.select(key, F.struct(*stored.columns).alias("old"))
-    new = incoming.select(key, F.struct(*stored.columns).alias("new"))
+    group, is_new = [*clustered_by, key], F.col("_is_new")
+    both = stored.withColumn("_is_new", F.lit(False)).union(incoming.select(*stored.columns, F.lit(True)))
+    if tasks:
+        both = both.repartitionByRange(tasks, *group)
+    row = F.struct(*stored.columns)
+    paired = both.groupBy(*group).agg(
+        F.first(F.when(~is_new, row), ignorenulls=True).alias("old"),
+        F.max_by(row, F.when(is_new, F.struct(*precedence))).alias("new"),
+        *(F.sum(name).alias(name) for name in summed),
+    )
     old_rank, new_rank = (", ".join(f"{side}.`{name}`" for name in precedence) for side in ("old", "new"))
     replaces = f"old IS NULL OR (new IS NOT NULL AND struct({new_rank}) > struct({old_rank}))"
-    values = {name: F.col(f"kept.`{name}`") for name in stored.columns}
+    values = {name: F.col(name if name in summed else f"kept.`{name}`") for name in stored.columns}
     for name, function in (combine or {}).items():
         values[name] = function(F.col(f"old.`{name}`"), F.col(f"new.`{name}`")).alias(name)
-    paired = old.join(new, key, "full").withColumn("kept", F.expr(f"IF({replaces}, new, old)"))
-    return paired.select(*values.values())
+    return paired.withColumn("kept", F.expr(f"IF({replaces}, new, old)")).select(*values.values())

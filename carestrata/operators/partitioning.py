@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FEW_ROWS = 10_000
 
 _FEWEST_ROWS_PER_TASK = 100_000
+_MOST_ROWS_PER_TASK = 200_000
+_KEY_SLOTS = 4096
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -19,3 +25,24 @@ def spread_for_copies(rows: DataFrame, copies: int) -> DataFrame:
     """Spread distinct, materialized rows over enough tasks for a step that makes many rows out of each."""
     tasks = math.ceil(rows.count() * copies / _FEWEST_ROWS_PER_TASK)
     return rows.repartition(min(tasks, shuffle_width(rows)), *rows.columns) if tasks > 1 else rows
+
+
+def task_count(rows: DataFrame, count: int) -> int:
+    """Tasks for a step that holds `count` rows in memory: enough to use the cores, and more as the rows grow."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / _MOST_ROWS_PER_TASK), min(cores, count // FEW_ROWS), 1)
+
+
+def with_floods_reduced(rows: DataFrame, count: int, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Prepare `count` stored rows for a plain shuffle by key: those of very frequent keys go through `reduce` first.
+
+    Keys are counted in a fixed number of slots, so finding the frequent ones moves no rows.
+    """
+    if count <= FEW_ROWS:
+        return rows
+    slot = F.pmod(F.xxhash64(key), F.lit(_KEY_SLOTS))
+    overfull = rows.groupBy(slot).count().where(F.col("count") > FEW_ROWS + 2 * count // _KEY_SLOTS).collect()
+    if not overfull:
+        return rows
+    is_flooded = slot.isin([number for number, _ in overfull])
+    return rows.where(~is_flooded).unionByName(reduce(rows.where(is_flooded)))

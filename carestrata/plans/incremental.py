@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds.spec import Feed
 from carestrata.operators.joins import BROADCAST_BYTES, lookup_join
 from carestrata.operators.latest import merge_latest
-from carestrata.plans.keyed_tables import KEY_BUCKETS, KeyedTable
-from carestrata.plans.silver import keyed_rows
+from carestrata.operators.partitioning import task_count, with_floods_reduced
+from carestrata.operators.sieve import KeySieve
+from carestrata.plans.keyed_tables import KEY_BUCKETS, PARTITION_COLUMNS, KeyedTable
+from carestrata.plans.silver import keyed_rows, require_readable
 from carestrata.sources.lakehouse import Layer
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import materialize, staged
 
 Summary = Callable[[DataFrame, DataFrame], DataFrame]
 
-_BYTES_PER_KEY = 64
-_COMBINED = {
-    "inserted_batch": F.coalesce,
-    "rows_seen": lambda stored, incoming: F.zeroifnull(stored) + F.zeroifnull(incoming),
-}
+_BOOKKEEPING = ("inserted_batch", "winning_batch", "rows_seen", *PARTITION_COLUMNS)
 
 
 def merged_table(feed: Feed) -> str:
@@ -34,7 +33,8 @@ class MergedSilver:
 
     Beside the business columns a row keeps its origin (`source_file`, `loaded_at` and the `delivered` text,
     which together settle later comparisons), `inserted_batch`, `winning_batch` and `rows_seen`. A batch reads and
-    rewrites only the partitions that its keys lie in, and compares only the stored rows that have those keys.
+    rewrites only the partitions that its keys lie in, and compares only the stored rows that may have those keys.
+    These and the batch are shuffled once, as delivered text, and parsed afterwards.
     """
 
     def __init__(self, layer: Layer, feed: Feed, buckets: int = KEY_BUCKETS):
@@ -61,21 +61,37 @@ class MergedSilver:
         """Insert new keys and replace beaten rows, in one commit.
 
         A batch id that was merged before changes nothing, so all ids must come from one stream or one caller.
-        `summarize` gets the compared rows before and after, and its result is committed as the batch's companion.
+        `summarize` gets the touched partitions before and after; its result is committed as the batch's companion.
         """
         if self.table.has_batch(batch_id):
             # The earlier attempt may have stopped before it told the catalog.
             self.table.declare()
             return
-        key, incoming = self.feed.hash_column, materialize(self._winners(bronze, batch_id))
-        compared, key_count = self._keyed.rows_beside(incoming)
-        copied = compared.limit(0)
-        if key_count * _BYTES_PER_KEY <= BROADCAST_BYTES:
-            keys = F.broadcast(incoming.select(key))
-            compared, copied = compared.join(keys, key, "left_semi"), compared.join(keys, key, "left_anti")
-        precedence = ["loaded_at", "source_file", *self.feed.tie_breakers, "delivered"]
-        merged = merge_latest(compared, incoming, key, precedence, _COMBINED)
-        self._keyed.replace(copied, merged, batch_id, summarize and summarize(compared, merged))
+        feed, key, incoming = self.feed, self.feed.hash_column, staged(self._placed(bronze))
+        if feed.strict:
+            require_readable(self._winners(incoming), feed)
+        held, count = self._keyed.rows_beside(incoming)
+        compared, copied = held, held.limit(0)
+        if self.table.folder_counts():
+            compared, copied = KeySieve(incoming, [key], count, BROADCAST_BYTES).split(held)
+
+        origin = self._origin()
+        if list(origin) == feed.precedence:
+            incoming = with_floods_reduced(incoming, count, key, self._winners)
+        else:
+            # Within a batch, this feed's rows rank by something that the table doesn't keep.
+            incoming = self._winners(incoming)
+        merged = merge_latest(
+            compared.select(key, *(value.alias(name) for name, value in origin.items()), *_BOOKKEEPING),
+            incoming.withColumns(dict.fromkeys(["inserted_batch", "winning_batch"], F.lit(batch_id))),
+            key,
+            list(origin),
+            {"inserted_batch": F.coalesce},
+            summed=["rows_seen"],
+            clustered_by=PARTITION_COLUMNS,
+            tasks=task_count(incoming, 2 * count),
+        )
+        self._keyed.replace(copied, self._typed(merged), batch_id, summarize and partial(summarize, held))
 
     def withdraw(self, files: DataFrame, standing: DataFrame, summarize: Summary | None = None) -> None:
         """Give each key that one of the `files` had won to its best `standing` bronze row, or drop it if it has none.
@@ -83,28 +99,44 @@ class MergedSilver:
         Only those keys' partitions are rewritten, in one commit. A restored row has no `winning_batch`, and its
         `rows_seen` still counts the withdrawn rows. `summarize` is as for `merge`.
         """
-        key, history = self.feed.hash_column, list(_COMBINED)
+        key, history = self.feed.hash_column, ["inserted_batch", "rows_seen"]
         fallen = materialize(lookup_join(self.table.read(), files.toDF("source_file"), ["source_file"], "left_semi"))
-        rivals = lookup_join(keyed_rows(standing, self.feed), fallen.select(key), [key], "left_semi")
-        restored = materialize(self._winners(rivals, None).drop(*history).join(fallen.select(key, *history), key))
+        rivals = lookup_join(self._placed(standing), fallen.select(key), [key], "left_semi")
+        best = self._winners(rivals).drop(*history).join(fallen.select(key, *history), key)
+        restored = materialize(self._typed(best.withColumn("winning_batch", F.lit(None).cast("int"))))
         self._keyed.repair(fallen, restored, [key], summarize and summarize(fallen, restored))
 
-    def _winners(self, bronze: DataFrame, batch_id: int | None) -> DataFrame:
-        feed = self.feed
-        best = (
-            keyed_rows(bronze, feed)
-            .groupBy(feed.hash_column)
-            .agg(F.max(F.struct(*feed.precedence)).alias("best"), F.count("*").alias("rows_seen"))
-            .select(feed.hash_column, "best.*", "rows_seen")
+    def _placed(self, bronze: DataFrame) -> DataFrame:
+        """Bronze rows with their hash and partition, each seen once."""
+        feed, once = self.feed, F.lit(1).cast("bigint").alias("rows_seen")
+        columns = [feed.hash_column, *feed.precedence, once, *self._keyed.partition_values()]
+        return keyed_rows(bronze, feed).select(*columns)
+
+    def _winners(self, placed: DataFrame) -> DataFrame:
+        group = [self.feed.hash_column, *PARTITION_COLUMNS]
+        return (
+            placed.groupBy(*group)
+            .agg(F.max(F.struct(*self.feed.precedence)).alias("best"), F.sum("rows_seen").alias("rows_seen"))
+            .select(*group, "best.*", "rows_seen")
         )
-        return best.select(
+
+    def _origin(self) -> dict[str, Column]:
+        """The bronze columns of a stored row, in the order in which they settle a comparison."""
+        feed = self.feed
+        return {
+            "load_timestamp": F.col("loaded_at"),
+            "source_data": F.col("source_file"),
+            **dict(zip(feed.tie_values, map(F.col, dict.fromkeys(feed.tie_breakers)), strict=True)),
+            **{name: F.col("delivered")[name] for name in feed.sources},
+        }
+
+    def _typed(self, winners: DataFrame) -> DataFrame:
+        feed = self.feed
+        return winners.select(
             feed.hash_column,
             *feed.values.values(),
             F.col("source_data").alias("source_file"),
             F.col("load_timestamp").alias("loaded_at"),
             F.struct(*feed.sources).alias("delivered"),
-            F.lit(batch_id).alias("inserted_batch"),
-            F.lit(batch_id).cast("int").alias("winning_batch"),
-            "rows_seen",
-            *self._keyed.partition_values(),
+            *_BOOKKEEPING,
         )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.feeds.spec import Feed
 from carestrata.sources.lakehouse import Layer
-from carestrata.sources.tables import PartitionedTable
+from carestrata.sources.tables import Companion, PartitionedTable
 
 KEY_BUCKETS = 8
 MOST_FOLDERS = 16
@@ -45,9 +45,9 @@ class KeyedTable:
         sizes = _partition_sizes(incoming)
         return self.table.read(sizes), sum(sizes.values())
 
-    def replace(self, copied: DataFrame, changed: DataFrame, batch_id: int, companion: DataFrame | None = None) -> None:
-        """Commit the new contents of some partitions. Only the `changed` rows are shuffled."""
-        self.table.replace_partitions(_together(copied, changed), batch_id, companion)
+    def replace(self, copied: DataFrame, changed: DataFrame, batch_id: int, companion: Companion | None = None) -> None:
+        """Commit the new contents of some partitions. Nothing is shuffled, so `changed` should be clustered by them."""
+        self.table.replace_partitions(copied.unionByName(changed), batch_id, companion)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Commit further rows. Stored ones are copied only to unite a partition that lies in many folders."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,3 +27,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Results don't depend on these settings, so any other session works too."""
     builder = SparkSession.builder.appName("carestrata").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which no other query then sees."""
+    own = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if own.conf.get(name, None) != value}
+    for name, value in (inherited | dict(settings)).items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    return own
+
+
+def handed_over(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan as a frame of another session."""
+    spark, view = rows.sparkSession, f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.sources.splits import PARQUET_OPTIONS, in_small_splits
 from carestrata.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,3 +44,10 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = new_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `stored`, but read `in_small_splits`, for rows that are going to be sorted or shuffled."""
+    folder = new_folder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(folder.path)
+    return in_small_splits(rows.sparkSession, lambda spark: spark.read.schema(rows.schema).parquet(folder.path))

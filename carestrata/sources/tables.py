@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -21,8 +21,12 @@ from pyspark.sql.types import StructField, StructType
 
 from carestrata.operators.columns import keep_columns
 from carestrata.operators.constraints import ConstraintViolation, require_filled, require_unique
+from carestrata.sources.splits import PARQUET_OPTIONS, in_small_splits
 from carestrata.sources.storage import Location, sql_text
 
+# Rows that are published with a write, or a function that derives them from the rows as written.
+Companion = DataFrame | Callable[[DataFrame], DataFrame]
+
 # By default a file stream ignores files that are a week older than the newest it has seen.
 NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
@@ -36,8 +40,12 @@ _REWRITES = "_rewrites"
 
 def stream_parquet(folder: Location, schema: StructType) -> DataFrame:
     """The rows of all Parquet files that appear below a folder."""
-    reader = folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_FILE_IS_TOO_OLD)
-    return reader.parquet(folder.path)
+
+    def stream(spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_FILE_IS_TOO_OLD)
+        return reader.parquet(folder.path)
+
+    return in_small_splits(folder.spark, stream)
 
 
 def newest_version(root: Location) -> Location | None:
@@ -54,7 +62,12 @@ def read_version(version: Location) -> DataFrame:
 
 def read_folders(root: Location, folders: Iterable[str], schema: StructType) -> DataFrame:
     """The rows in some folders below `root`, which may be none."""
-    return root.spark.read.schema(schema).parquet(*(f"{root.path}/{folder}" for folder in folders))
+    paths = [f"{root.path}/{folder}" for folder in folders]
+
+    def read(spark: SparkSession) -> DataFrame:
+        return spark.read.schema(schema).parquet(*paths)
+
+    return in_small_splits(root.spark, read) if paths else read(root.spark)
 
 
 def batch_folders(root: Location) -> dict[str, str]:
@@ -129,16 +142,18 @@ class Table:
         self._check_types(rows, "the write")
         return rows
 
-    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = (), companion: DataFrame | None = None) -> Location:
+    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = (), companion: Companion | None = None) -> Location:
         """Write and check rows in a hidden folder. A `companion` is kept inside it, so one rename publishes both."""
         draft = self.root / f"_drafts/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(draft.path)
         may_be_null = [name for name in self.required if rows.schema[name].nullable]
         if may_be_null or self.unique:
             written = self.spark.read.schema(self.schema).parquet(draft.path)
             require_filled(written, may_be_null)
             for name in self.unique:
                 require_unique(written, name)
+        if callable(companion):
+            companion = companion(self.spark.read.schema(self.schema).parquet(draft.path))
         if companion is not None:
             companion.write.parquet((draft / _COMPANION).path)
         return draft
@@ -301,7 +316,7 @@ class PartitionedTable(_VersionedTable):
         self,
         rows: DataFrame,
         batch_id: int | None,
-        companion: DataFrame | None = None,
+        companion: Companion | None = None,
         extended: Collection[tuple[int, ...]] = (),
         cleared: Collection[tuple[int, ...]] = (),
     ) -> None:

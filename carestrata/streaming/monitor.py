@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carestrata.feeds import Feed
 from carestrata.functions.instants import utc_date
 from carestrata.plans.dataset import for_each_feed
+from carestrata.session import handed_over, session_like
 from carestrata.sources.lakehouse import Layer
 from carestrata.sources.tables import SnapshotTable
 from carestrata.streaming.triggers import start_available_now
@@ -51,23 +51,9 @@ class LoadMonitor:
         self.table = layer.declare(SnapshotTable, "load_monitor", self._figures.schema)
 
     def start(self) -> StreamingQuery:
-        figures = _in_own_session(self._figures, {"spark.sql.shuffle.partitions": str(_STATE_STORES)})
+        own = session_like(self._figures.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_STORES)})
+        figures = handed_over(self._figures, own)
         return start_available_now(figures, self.table, self._store, output_mode="complete")
 
     def _store(self, figures: DataFrame, batch_id: int) -> None:
         self.table.replace(figures)
-
-
-def _in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same plan in a copy of its session with other settings, which no other query then sees."""
-    spark, view = rows.sparkSession, f"handed_over_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if own.conf.get(name, None) != value}
-    for name, value in (inherited | dict(settings)).items():
-        if spark.conf.isModifiable(name) or not name.startswith("spark."):
-            own.conf.set(name, value)
-    rows.createGlobalTempView(view)
-    try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.scratch import new_folder
+from carestrata.sources.splits import PARQUET_OPTIONS
 from carestrata.sources.tables import stream_parquet
 
 DELIVERIES = 3
@@ -26,7 +27,7 @@ class Replay:
         folder = new_folder(rows.sparkSession)
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(self._waiting.path)
+        dealt.write.partitionBy("delivery").options(**PARQUET_OPTIONS).parquet(self._waiting.path)
         self._arrived.make_folder()
         self.stream = stream_parquet(self._arrived, rows.schema)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -59,6 +59,17 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[tuple[str, int]]:
+    """The schema and the number of rows of each shuffle in one run of a frame."""
+    run = rows.select("*")
+    run.collect()
+    return [
+        (step.schema().catalogString(), step.metrics().apply("shuffleRecordsWritten").value())
+        for step in _steps(run._jdf.queryExecution().executedPlan())
+        if step.nodeName() == "Exchange"
+    ]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}
@@ -71,6 +82,17 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def _steps(plan) -> Iterator:
+    yield plan
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        yield from _steps(plan.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _steps(plan.plan())
+    for number in range(children.size()):
+        yield from _steps(children.apply(number))
+
+
 def _sort_key(row: Sequence) -> list:
     def comparable(value):
         if isinstance(value, float):
