@@ -25,3 +25,8 @@ def key_text(parts: Sequence[Column], *, unambiguous: bool = False) -> Column:
 def business_key(parts: Sequence[Column], *, unambiguous: bool = False) -> Column:
     """The lowercase hex MD5 of the key's text; never null."""
     return F.md5(key_text(parts, unambiguous=unambiguous))
+
+
+def key_digits(packed: Column) -> Column:
+    """The business key that `unhex` has packed into half the bytes."""
+    return F.translate(F.hex(packed), "ABCDEF", "abcdef")

@@ -22,10 +22,13 @@ TRACKED = ("facility_name", "cbsa_urban_rural_ind_std", "bed_count", "program_te
 _IDENTIFIED = "provider_number != ''"
 
 
-def versions(bronze: DataFrame) -> DataFrame:
-    """One row per stretch of loads in which a provider's `TRACKED` values stayed the same."""
+def versions(bronze: DataFrame, per_load: DataFrame | None = None) -> DataFrame:
+    """One row per stretch of loads in which a provider's `TRACKED` values stayed the same.
+
+    A caller that has the history's `rows_per_load` already can pass them.
+    """
     timeline, tracked = Timeline(bronze, "provider_number", "load_timestamp"), F.struct(*TRACKED)
-    loads = timeline.with_lag(rows_per_load(bronze, PROVIDER).where(_IDENTIFIED), "previous", tracked)
+    loads = timeline.with_lag((per_load or rows_per_load(bronze, PROVIDER)).where(_IDENTIFIED), "previous", tracked)
     is_start = ~tracked.eqNullSafe(F.col("previous"))
     starts = timeline.with_sums(loads, {"loads": F.lit(1), "starts": is_start.cast("int")}).where(is_start)
     return timeline.with_lead(starts, "next", F.struct("load_timestamp", "loads_through")).selectExpr(

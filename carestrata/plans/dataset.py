@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carestrata.feeds import FEEDS, MEDICARE, PROVIDER, READMISSION, Feed
 from carestrata.plans import gold
-from carestrata.plans.silver import current_rows, standing_rows
+from carestrata.plans.silver import current_rows, standing_rows, typed_rows
 from carestrata.sources.extracts import read_extract
 from carestrata.sources.lakehouse import Lakehouse, Layer
 from carestrata.sources.tables import batch_folders, read_folders
@@ -34,8 +34,9 @@ class Dataset:
         self.spark = spark
         self.lake = source if isinstance(source, Lakehouse) else Lakehouse.under(spark, source)
         self.extracts_folder = source.bronze.root.path if isinstance(source, Lakehouse) else source
-        self._loaded_before = loaded_before
+        self.loaded_before = loaded_before
         self._stored_gold = stored_gold
+        self._supplied: dict[Feed, DataFrame] = {}
 
     def extract(self, name: str) -> DataFrame:
         """A table that is no feed. Where the layers have separate roots, it lies in that of bronze."""
@@ -46,7 +47,7 @@ class Dataset:
         root = self.lake.bronze.root / feed.name
         schema = stored_schema(root)
         rows = read_folders(root, batch_folders(root).values(), schema) if schema else self.extract(f"raw_{feed.name}")
-        return rows.where(F.col("load_timestamp") < self._loaded_before) if self._loaded_before else rows
+        return rows.where(F.col("load_timestamp") < self.loaded_before) if self.loaded_before else rows
 
     def standing(self, feed: Feed) -> DataFrame:
         """The feed's history without the files that were withdrawn."""
@@ -54,8 +55,12 @@ class Dataset:
 
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's hash and business columns, one row per key."""
-        rows = self._stored(self.lake.silver, feed.name) or current_rows(self.standing(feed), feed)
-        return rows.drop(feed.surrogate_column, *feed.lineage)
+        at_hand = self._supplied.get(feed) or self._stored(self.lake.silver, feed.name)
+        return (at_hand or current_rows(self.standing(feed), feed)).drop(feed.surrogate_column, *feed.lineage)
+
+    def supply(self, feed: Feed, winners: Callable[[], DataFrame]) -> None:
+        """Unless the feed's silver is stored, get its winning keyed rows now, for all that is derived from then on."""
+        self._supplied[feed] = self._stored(self.lake.silver, feed.name) or typed_rows(winners(), feed)
 
     @cached_property
     def archive(self) -> DataFrame:
@@ -103,7 +108,7 @@ class Dataset:
         return self._stored(self.lake.gold, "hospital_scorecard") or gold.hospital_scorecard(self.readmissions)
 
     def _stored(self, layer: Layer, name: str) -> DataFrame | None:
-        is_wanted = not self._loaded_before and (self._stored_gold or layer is not self.lake.gold)
+        is_wanted = not self.loaded_before and (self._stored_gold or layer is not self.lake.gold)
         return layer.read(name) if is_wanted and layer.has(name) else None
 
 

@@ -120,9 +120,9 @@ def publish_side_tables(
 ) -> DataFrame:
     """Publish the history, strict load, summaries and model errors twice, and list each table's name and rows."""
     lake = target or Lakehouse.scratch(spark)
-    side_tables.publish(Dataset(spark, data_dir, loaded_before=first_until), lake)
+    groundwork = side_tables.publish(Dataset(spark, data_dir, loaded_before=first_until), lake)
     first = materialize(side_tables.row_counts(lake, "first_rows"))
-    side_tables.publish(Dataset(spark, data_dir), lake)
+    side_tables.publish(Dataset(spark, data_dir), lake, groundwork)
     return first.join(side_tables.row_counts(lake, "final_rows"), ["table_name", "stored_as"])
 
 

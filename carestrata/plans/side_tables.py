@@ -2,36 +2,79 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass, field
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.feeds import PROVIDER, READMISSION
+from carestrata.feeds import MEDICARE, PROVIDER, READMISSION, Feed
 from carestrata.history import providers
 from carestrata.models import prediction
+from carestrata.operators.latest import latest_per_key
+from carestrata.plans import silver
 from carestrata.plans.dataset import Dataset
 from carestrata.plans.run import side_by_side
 from carestrata.quality import quarantine, sketches
 from carestrata.sources.lakehouse import Lakehouse
 
 _MODELS = {
-    "excess_risk_model": lambda data: prediction.excess_risk(data.fact),
+    # Only errors are published, so the results needn't carry their hashes through the joins.
+    "excess_risk_model": lambda data: prediction.excess_risk(data.fact.withColumn(READMISSION.hash_column, F.lit(""))),
     "next_year_ratio_forecast": lambda data: prediction.ratio_forecast(data.scorecard),
     "county_rate_imputation": lambda data: prediction.imputed_rates(data.county_years),
 }
 
 
-def publish(data: Dataset, lake: Lakehouse) -> None:
-    """Replace all side tables of the lakehouse by what the data give."""
+@dataclass
+class Groundwork:
+    """What a publication has worked out from the rows loaded before a moment, or from all."""
+
+    loaded_before: datetime | None = None
+    results: quarantine.CheckedRows = field(default_factory=quarantine.CheckedRows)
+    provider_loads: DataFrame | None = None
+    regions: DataFrame | None = None
+
+
+def publish(data: Dataset, lake: Lakehouse, earlier: Groundwork | None = None) -> Groundwork:
+    """Replace all side tables of the lakehouse by what the data give. All tables share one shuffle of each feed.
+
+    `earlier` is what a publication of the same source up to an earlier moment returned. It is carried on, so only the
+    rows loaded since are checked and ranked; every table and model is still made from all rows.
+    """
     lake.create()
-    tasks = [
-        lambda: lake.silver.replace("provider_history", providers.versions(data.standing(PROVIDER))),
-        lambda: quarantine.load_strictly(lake.silver, data.standing(READMISSION)),
-        lambda: lake.gold.replace("facility_summaries", sketches.distinct_summaries(data.bronze(READMISSION))),
-        *(lambda model=model: _MODELS[model](data).report(lake.gold, model) for model in _MODELS),
-    ]
-    side_by_side(lake.spark, tasks)
+    work = earlier if earlier and earlier.loaded_before else Groundwork()
+
+    def unseen(feed: Feed) -> DataFrame:
+        is_seen = F.col("load_timestamp") < F.lit(work.loaded_before)
+        return data.standing(feed).where(~is_seen.eqNullSafe(True))
+
+    def history() -> None:
+        keyed = silver.keyed_rows(unseen(PROVIDER), PROVIDER)
+        loads = work.provider_loads = silver.updated_winners(work.provider_loads, keyed, PROVIDER, "load_timestamp")
+        versions = providers.versions(data.standing(PROVIDER), silver.typed_rows(loads, PROVIDER))
+        lake.silver.replace("provider_history", versions)
+        data.supply(PROVIDER, lambda: latest_per_key(loads, [PROVIDER.hash_column], ["load_timestamp"]))
+
+    def strict_load() -> None:
+        quarantine.load_strictly(lake.silver, unseen(READMISSION), work.results)
+        data.supply(READMISSION, work.results.lenient_winners)
+
+    def regions() -> DataFrame:
+        work.regions = silver.updated_winners(work.regions, silver.keyed_rows(unseen(MEDICARE), MEDICARE), MEDICARE)
+        return work.regions
+
+    def summaries() -> None:
+        lake.gold.replace("facility_summaries", sketches.distinct_summaries(data.bronze(READMISSION)))
+
+    def errors(model: str) -> None:
+        _MODELS[model](data).report(lake.gold, model)
+
+    side_by_side(lake.spark, [history, strict_load, partial(data.supply, MEDICARE, regions), summaries])
+    side_by_side(lake.spark, [partial(errors, model) for model in _MODELS])
+    work.loaded_before = data.loaded_before
+    return work
 
 
 def row_counts(lake: Lakehouse, name: str) -> DataFrame:

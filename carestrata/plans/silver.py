@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds.spec import Feed
+from carestrata.functions.keys import key_digits
 from carestrata.operators.columns import column, keep_columns, with_audit_stamp
 from carestrata.operators.constraints import ConstraintViolation
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.latest import latest_per_key
+from carestrata.operators.sieve import KeySieve
 from carestrata.operators.surrogate_keys import with_stable_keys, with_unique_keys
 from carestrata.sources.lakehouse import Layer
+from carestrata.sources.scratch import staged
 from carestrata.sources.tables import SnapshotTable
 
 YEAR = "performance_year"
@@ -51,6 +54,24 @@ def rows_per_load(bronze: DataFrame, feed: Feed) -> DataFrame:
     return typed_rows(latest_per_key(keyed_rows(bronze, feed), keys, feed.precedence), feed)
 
 
+def winning_rows(keyed: DataFrame, feed: Feed, *per: str) -> DataFrame:
+    """The winner among the keyed rows of each key and value of `per`. Hashes cross the shuffle as bytes."""
+    key = feed.hash_column
+    packed = latest_per_key(keyed.withColumn(key, F.unhex(key)), [key, *per], feed.precedence)
+    return packed.withColumn(key, key_digits(F.col(key)))
+
+
+def updated_winners(winners: DataFrame | None, keyed: DataFrame, feed: Feed, *per: str) -> DataFrame:
+    """The `winning_rows` among earlier winners, if any, and further rows; they can be read again without a shuffle.
+
+    Only the earlier winners that may have a rival are compared anew.
+    """
+    if winners is None:
+        return staged(winning_rows(keyed, feed, *per))
+    contested, settled = KeySieve(keyed, [feed.hash_column], keyed.count()).split(winners)
+    return settled.unionByName(staged(winning_rows(contested.unionByName(keyed), feed, *per)))
+
+
 def withdrawals_table(feed: Feed) -> str:
     """The name of the silver table that lists, as `source_data`, the feed's files that no longer count."""
     return f"{feed.name}_withdrawn"

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from carestrata.feeds import READMISSION
 from carestrata.functions.parsing import NUMBER_SHAPES
 from carestrata.functions.text import names_where, null_if_empty
-from carestrata.operators.latest import latest_per_key
 from carestrata.operators.surrogate_keys import with_unique_keys
 from carestrata.plans import silver
 from carestrata.sources.lakehouse import Layer
-from carestrata.sources.scratch import stored
+from carestrata.sources.scratch import staged
 
 LOADED_TABLE = "readmission_strict"
 QUARANTINE_TABLE = "readmission_quarantine"
@@ -39,18 +38,50 @@ def faults() -> Column:
     )
 
 
-def load_strictly(layer: Layer, bronze: DataFrame) -> DataFrame:
+class CheckedRows:
+    """The bronze rows that were added so far: `faulty`, `faultless`, and the `winners` among the latter."""
+
+    def __init__(self) -> None:
+        self._rows: DataFrame | None = None
+        self.winners: DataFrame | None = None
+
+    @property
+    def faulty(self) -> DataFrame:
+        return self._rows.where("is_faulty")
+
+    @property
+    def faultless(self) -> DataFrame:
+        return self._rows.where("NOT is_faulty")
+
+    def add(self, bronze: DataFrame) -> None:
+        """Check further rows and give each a `row_id` of its own."""
+        keyed = silver.keyed_rows(bronze, READMISSION, "rescued_data").withColumn("faults", faults())
+        highest = self._rows.agg(F.zeroifnull(F.max("row_id"))).first()[0] if self._rows else 0
+        marks = {"row_id": F.col("row_id") + highest, "is_faulty": F.isnotnull("faults")}
+        added = staged(with_unique_keys(keyed, "row_id").withColumns(marks), "is_faulty")
+        self._rows = self._rows.unionByName(added) if self._rows else added
+        self.winners = self._winners_with(added.where("NOT is_faulty"))
+
+    def lenient_winners(self) -> DataFrame:
+        """The rows that win when the faulty ones take part too, as in ordinary silver."""
+        return self._winners_with(self.faulty)
+
+    def _winners_with(self, rows: DataFrame) -> DataFrame:
+        return silver.updated_winners(self.winners, rows.drop("rescued_data", "faults", "is_faulty"), READMISSION)
+
+
+def load_strictly(layer: Layer, bronze: DataFrame, checked: CheckedRows | None = None) -> DataFrame:
     """Replace LOADED_TABLE with the winners among faultless rows, and QUARANTINE_TABLE with the faulty raw rows.
 
     Returns every bronze row in silver form with its `faults` and `outcome`: loaded, superseded or
     quarantined. Rows are numbered once, so that exactly one of several equal rows is the loaded one. Only
     faultless rows, and of those only the columns that the caller reads, are joined with the winners' numbers.
+
+    Rows that were `checked` for an earlier load count too, and `bronze` is added to them.
     """
-    feed = READMISSION
-    keyed = silver.keyed_rows(bronze, feed, "rescued_data").withColumn("faults", faults())
-    checked = stored(with_unique_keys(keyed, "row_id").withColumn("is_faulty", F.isnotnull("faults")), "is_faulty")
-    faulty, faultless = checked.where("is_faulty"), checked.where("NOT is_faulty")
-    winners = stored(silver.typed_rows(latest_per_key(faultless, [feed.hash_column], feed.precedence), feed, "row_id"))
+    feed, checked = READMISSION, checked or CheckedRows()
+    checked.add(bronze)
+    faulty, faultless, winners = checked.faulty, checked.faultless, silver.typed_rows(checked.winners, feed, "row_id")
     layer.replace(QUARANTINE_TABLE, faulty.drop("row_id", "is_faulty"))
     silver.store(layer, feed, winners, name=LOADED_TABLE)
 

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from carestrata.feeds import READMISSION
+from carestrata.jobs import JOBS
+from carestrata.plans import silver
+from carestrata.plans.dataset import Dataset
+from carestrata.quality import quarantine
 from carestrata.streaming.current import ConditionTotals
-from tests.made_up import at, bronze
-from tests.support import settings, shuffles, tuples
+from tests.made_up import at, bronze, write_folder
+from tests.support import assert_same_rows, expected, records, settings, shuffles, tuples
 
 # Only a shuffle of whole results carries this column.
 WHOLE_ROW = "predicted_readmission_rate"
@@ -40,3 +44,23 @@ def test_totals_shuffle_each_streamed_row_once(spark, lake, shuffled):
     totals.update(bronze(spark, READMISSION, *results(range(290, 590), 2, 2022)), 1)
     assert tuples(totals.read()) == [(2020, "Heart Failure", 590, 0, 890, 0)]
     assert 610 <= shuffled(WHOLE_ROW) < 620
+
+
+def folder_with(spark, folder, rows: list[dict]) -> str:
+    return write_folder(folder, {"raw_readmission": records(bronze(spark, READMISSION, *rows))})
+
+
+def test_two_publications_shuffle_the_history_once(spark, tmp_path, shuffled):
+    folder = folder_with(spark, tmp_path, results(range(400)) + results(range(395, 405), 2, 2026))
+    counts = JOBS["publish_side_tables"](spark, folder).where("table_name = 'readmission_strict'")
+    assert tuples(counts.select("first_rows", "final_rows")) == [(400, 405)]
+    assert 415 <= shuffled(WHOLE_ROW) < 425
+
+
+def test_rows_checked_in_two_parts_give_the_same_outcomes_and_winners(spark, lake, messy_dir):
+    data, checked = Dataset(spark, messy_dir), quarantine.CheckedRows()
+    history = data.bronze(READMISSION)
+    checked.add(history.where("source_data = 'a.csv'"))
+    outcomes = quarantine.load_strictly(lake.silver, history.where("source_data != 'a.csv'"), checked)
+    assert_same_rows(records(outcomes), records(expected(messy_dir, "strict_load_quarantine")))
+    assert_same_rows(records(silver.typed_rows(checked.lenient_winners(), READMISSION)), records(data.readmissions))
