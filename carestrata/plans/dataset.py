@@ -14,6 +14,7 @@ from carestrata.plans import gold
 from carestrata.plans.silver import current_rows, standing_rows, typed_rows
 from carestrata.sources.extracts import read_extract
 from carestrata.sources.lakehouse import Lakehouse, Layer
+from carestrata.sources.splits import in_small_splits
 from carestrata.sources.tables import batch_folders, read_folders
 from carestrata.streaming.ingest import stored_schema
 
@@ -45,8 +46,11 @@ class Dataset:
     def bronze(self, feed: Feed) -> DataFrame:
         """The feed's whole history."""
         root = self.lake.bronze.root / feed.name
-        schema = stored_schema(root)
-        rows = read_folders(root, batch_folders(root).values(), schema) if schema else self.extract(f"raw_{feed.name}")
+        if schema := stored_schema(root):
+            rows = read_folders(root, batch_folders(root).values(), schema)
+        else:
+            name = f"raw_{feed.name}"
+            rows = in_small_splits(self.spark, lambda spark: read_extract(spark, self.extracts_folder, name))
         return rows.where(F.col("load_timestamp") < self.loaded_before) if self.loaded_before else rows
 
     def standing(self, feed: Feed) -> DataFrame:

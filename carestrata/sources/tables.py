@@ -193,7 +193,8 @@ class AppendTable(Table):
         return self
 
     def read(self) -> DataFrame:
-        return keep_columns(self.spark.read.table(self.name), [*self.schema.names, self.BATCH_COLUMN])
+        rows = in_small_splits(self.spark, lambda spark: spark.read.table(self.name))
+        return keep_columns(rows, [*self.schema.names, self.BATCH_COLUMN])
 
     def batches(self) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self.root.names(f"{self.BATCH_COLUMN}="))

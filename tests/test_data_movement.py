@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from carestrata.feeds import READMISSION
+from carestrata.feeds import PROVIDER, READMISSION
 from carestrata.jobs import JOBS
-from carestrata.plans import silver
+from carestrata.plans import run, silver
 from carestrata.plans.dataset import Dataset
 from carestrata.quality import quarantine
 from carestrata.streaming.current import ConditionTotals
@@ -64,3 +65,15 @@ def test_rows_checked_in_two_parts_give_the_same_outcomes_and_winners(spark, lak
     outcomes = quarantine.load_strictly(lake.silver, history.where("source_data != 'a.csv'"), checked)
     assert_same_rows(records(outcomes), records(expected(messy_dir, "strict_load_quarantine")))
     assert_same_rows(records(silver.typed_rows(checked.lenient_winners(), READMISSION)), records(data.readmissions))
+
+
+def test_no_task_gets_a_large_bronze_file_whole(spark, lake):
+    noise = "array_join(transform(sequence(1, 16), part -> sha2(concat(id, '/', part), 512)), '')"
+    rows = spark.range(0, 40_000, 1, 1).crossJoin(F.broadcast(bronze(spark, PROVIDER, {})))
+    table = run.history_table(lake, PROVIDER)
+    table.append(rows.withColumn("prvdr_num", F.expr(noise)), 0)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        history = table.read()
+        shares = [count for _, count in history.groupBy(F.spark_partition_id()).count().collect()]
+        assert history.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == "128m"
+    assert sum(shares) == 40_000 and max(shares) < 25_000
