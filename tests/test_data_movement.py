@@ -10,6 +10,7 @@ from carestrata.feeds import PROVIDER, READMISSION
 from carestrata.jobs import JOBS
 from carestrata.plans import run, silver
 from carestrata.plans.dataset import Dataset
+from carestrata.plans.incremental import MergedSilver
 from carestrata.quality import quarantine
 from carestrata.streaming.current import ConditionTotals
 from tests.made_up import at, bronze, write_folder
@@ -77,3 +78,21 @@ def test_no_task_gets_a_large_bronze_file_whole(spark, lake):
         shares = [count for _, count in history.groupBy(F.spark_partition_id()).count().collect()]
         assert history.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == "128m"
     assert sum(shares) == 40_000 and max(shares) < 25_000
+
+
+def test_a_batch_with_too_many_keys_to_broadcast_leaves_other_rows_in_place(spark, lake, shuffled, monkeypatch):
+    monkeypatch.setattr("carestrata.plans.incremental.BROADCAST_BYTES", 4096)
+    merged = MergedSilver(lake.silver, READMISSION)
+    merged.merge(bronze(spark, READMISSION, *results(range(300), 1, 2023)), 1)
+    merged.merge(bronze(spark, READMISSION, *results(range(290, 590), 2, 2022), *results([0], 3, 2024)), 2)
+    batches = merged.table.read().groupBy("inserted_batch", "winning_batch", "rows_seen", "number_of_readmissions")
+    assert tuples(batches.count()) == [(1, 1, 1, 1, 289), (1, 1, 2, 1, 10), (1, 2, 2, 3, 1), (2, 2, 1, 2, 290)]
+    assert 612 <= shuffled(WHOLE_ROW) < 625
+
+
+def test_a_key_that_floods_a_batch_is_reduced_before_it_moves(spark, lake, shuffled):
+    merged = MergedSilver(lake.silver, READMISSION)
+    merged.merge(bronze(spark, READMISSION, *results([1] * 12_000), *results([1, 2], 7, 2022)), 1)
+    winners = merged.table.read().select("facility_id", "number_of_readmissions", "rows_seen")
+    assert tuples(winners) == [("1", 7, 12_001), ("2", 7, 1)]
+    assert shuffled(WHOLE_ROW) < 1000
