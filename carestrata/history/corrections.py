@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carestrata.feeds import MEDICARE, READMISSION, Feed
 from carestrata.functions.instants import utc_date
+from carestrata.functions.keys import key_digits
 from carestrata.operators.timeline import Timeline
 from carestrata.plans.silver import clean_rows, current_rows, rows_per_load
 
@@ -27,10 +28,11 @@ def rows_as_of(bronze: DataFrame, feed: Feed, moment: datetime) -> DataFrame:
 
 def with_changes(before: DataFrame, after: DataFrame, feed: Feed) -> DataFrame:
     """The silver rows `after` a refresh, with their `change_type` and their `previous` values as a struct."""
-    values, previous = F.struct(*feed.types), F.col("previous")
+    key, values, previous = feed.hash_column, F.struct(*feed.types), F.col("previous")
     change = F.when(previous.isNull(), "inserted").when(previous == values, "unchanged").otherwise("updated")
-    earlier = before.select(feed.hash_column, values.alias("previous"))
-    return after.join(earlier, feed.hash_column, "left").withColumn("change_type", change)
+    earlier = before.select(F.unhex(key).alias(key), values.alias("previous"))
+    paired = after.withColumn(key, F.unhex(key)).join(earlier, key, "left")
+    return paired.withColumns({key: key_digits(F.col(key)), "change_type": change})
 
 
 def withdrawal_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -43,9 +43,14 @@ def clean_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     return typed_rows(keyed_rows(bronze, feed), feed)
 
 
-def current_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The winning row of each key, with the file and time it was loaded from."""
-    return typed_rows(latest_per_key(keyed_rows(bronze, feed), [feed.hash_column], feed.precedence), feed)
+def current_rows(bronze: DataFrame, feed: Feed, *, packed: bool = False) -> DataFrame:
+    """The winning row of each key, with the file and time it was loaded from.
+
+    With `packed` hashes less is sorted and shuffled, but a join on the hash can no longer share the shuffle.
+    """
+    keyed = keyed_rows(bronze, feed)
+    winners = winning_rows(keyed, feed) if packed else latest_per_key(keyed, [feed.hash_column], feed.precedence)
+    return typed_rows(winners, feed)
 
 
 def rows_per_load(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -133,4 +138,4 @@ def rebuild(
     """`store` the current rows of the whole bronze history, less the withdrawn files."""
     standing = standing_rows(layer, feed, bronze)
     require_readable(standing, feed)
-    return store(layer, feed, current_rows(standing, feed), stable_keys=stable_keys, at=at)
+    return store(layer, feed, current_rows(standing, feed, packed=not stable_keys), stable_keys=stable_keys, at=at)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carestrata.feeds import PROVIDER, READMISSION
+from carestrata.history import corrections
 from carestrata.jobs import JOBS
 from carestrata.plans import run, silver
 from carestrata.plans.dataset import Dataset
@@ -96,3 +97,15 @@ def test_a_key_that_floods_a_batch_is_reduced_before_it_moves(spark, lake, shuff
     winners = merged.table.read().select("facility_id", "number_of_readmissions", "rows_seen")
     assert tuples(winners) == [("1", 7, 12_001), ("2", 7, 1)]
     assert shuffled(WHOLE_ROW) < 1000
+
+
+def test_a_refresh_sorts_and_shuffles_hashes_as_bytes(spark, lake, shuffled):
+    history = bronze(spark, READMISSION, *results([1, 2]), *results([2, 3], 2, 2022))
+    before = silver.rebuild(lake.silver, READMISSION, history.where("source_data = '2021.csv'"))
+    after = silver.rebuild(lake.silver, READMISSION, history)
+    changes = lake.gold.replace("changes", corrections.with_changes(before, after, READMISSION))
+    key = READMISSION.hash_column
+    kinds = changes.select("facility_id", "change_type")
+    assert tuples(kinds) == [("1", "unchanged"), ("2", "updated"), ("3", "inserted")]
+    assert tuples(changes.select(key)) == tuples(history.select(READMISSION.key_hash).distinct())
+    assert shuffled(f"{key}:binary") and not shuffled(f"{key}:string")
