@@ -95,7 +95,7 @@ class Dataset:
     @cached_property
     def fact(self) -> DataFrame:
         return self._stored(self.lake.gold, "readmission_fact") or gold.readmission_fact(
-            self.results, self.county_years
+            self.readmissions, self.providers, self.county_years
         )
 
     @cached_property

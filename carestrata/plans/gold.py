@@ -61,14 +61,15 @@ def rated_results(readmissions: DataFrame) -> DataFrame:
     return rated.withColumn("ratio", ratio.cast("double"))
 
 
-def hospital_results(readmissions: DataFrame, providers: DataFrame) -> DataFrame:
-    """Every result with its provider's size, area type and county; results without a provider stay."""
+def hospital_results(readmissions: DataFrame, providers: DataFrame, *also: str) -> DataFrame:
+    """Every result with its provider's size, area type, county and `also` columns; results without a provider stay."""
     sites = providers.select(
         F.col("provider_number").alias("facility_id"),
         F.lit(True).alias("is_registered"),
         "bed_count",
         "cbsa_urban_rural_ind_std",
         county_code(),
+        *also,
     )
     results = readmissions.withColumn("ratio", finite(F.col("excess_readmission_ratio")))
     return lookup_join(results, sites, ["facility_id"]).select(
@@ -85,13 +86,22 @@ def hospital_results(readmissions: DataFrame, providers: DataFrame) -> DataFrame
         "bed_count",
         area_type(F.col("cbsa_urban_rural_ind_std")).alias("area_type"),
         "county_code",
+        *also,
     )
 
 
-def readmission_fact(results: DataFrame, counties: DataFrame) -> DataFrame:
-    """`hospital_results` with the Medicaid share of the hospital's county in that year."""
-    shares = counties.select(*COUNTY_YEAR, "dual_eligible_pct", "dual_band")
-    return lookup_join(results, shares, COUNTY_YEAR).fillna({"dual_band": "unknown"})
+def readmission_fact(readmissions: DataFrame, providers: DataFrame, counties: DataFrame) -> DataFrame:
+    """`hospital_results` with the Medicaid share of the hospital's county in that year.
+
+    Each provider brings along its county's shares of all years, so that the results are joined only once.
+    """
+    of_year = F.struct("performance_year", F.struct("dual_eligible_pct", "dual_band"))
+    shares = counties.groupBy("county_code").agg(F.map_from_entries(F.collect_list(of_year)).alias("shares"))
+    sites = lookup_join(providers.select("*", county_code()), shares, ["county_code"])
+    results = hospital_results(readmissions, sites, "shares")
+    share = F.try_element_at("shares", "performance_year")
+    fact = results.withColumns({name: share[name] for name in ("dual_eligible_pct", "dual_band")})
+    return fact.drop("shares").fillna({"dual_band": "unknown"})
 
 
 def with_county_types(counties: DataFrame, providers: DataFrame) -> DataFrame:

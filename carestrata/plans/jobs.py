@@ -110,7 +110,7 @@ def key_questions_report(spark: SparkSession, data_dir: Source, target: Lakehous
         imports = [partial(import_history, run.history_table(lake, feed), data.standing(feed)) for feed in FEEDS]
         run.side_by_side(spark, imports)
         run.build_silver(lake)
-        run.side_by_side(spark, [partial(run.build_gold, lake), partial(run.build_dashboard, lake)])
+        run.build_dashboard(lake, run.build_gold(lake))
     reopened = Lakehouse.at(spark, *(layer.root.path for layer in lake.layers))
     return key_questions.yearly_answers(*map(reopened.gold.read, tables))
 

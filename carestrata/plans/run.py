@@ -67,15 +67,14 @@ def build_gold(lake: Lakehouse) -> DataFrame:
     )
     counties = gold.county_table(gold.county_years(medicare), providers, readmissions)
     counties = lake.gold.replace("county_year", counties, YEAR)
-    results = gold.hospital_results(readmissions, providers)
-    return lake.gold.replace("readmission_fact", gold.readmission_fact(results, counties), YEAR)
+    return lake.gold.replace("readmission_fact", gold.readmission_fact(readmissions, providers, counties), YEAR)
 
 
-def build_dashboard(lake: Lakehouse) -> None:
-    """Replace the scorecard and summary tables that the dashboard reads."""
+def build_dashboard(lake: Lakehouse, fact: DataFrame | None = None) -> None:
+    """Replace the scorecard and summary tables that the dashboard reads. A fresh `fact` table saves a join."""
     readmissions, providers = (silver.declare_table(lake.silver, feed).read() for feed in (READMISSION, PROVIDER))
     lake.gold.replace("hospital_scorecard", gold.hospital_scorecard(readmissions), YEAR)
-    lake.gold.replace("dashboard_cube", gold.dashboard_cube(gold.hospital_results(readmissions, providers)))
+    lake.gold.replace("dashboard_cube", gold.dashboard_cube(fact or gold.hospital_results(readmissions, providers)))
 
 
 def follow_bronze(lake: Lakehouse, buckets: int = KEY_BUCKETS) -> None:

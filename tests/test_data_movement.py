@@ -109,3 +109,9 @@ def test_a_refresh_sorts_and_shuffles_hashes_as_bytes(spark, lake, shuffled):
     assert tuples(kinds) == [("1", "unchanged"), ("2", "updated"), ("3", "inserted")]
     assert tuples(changes.select(key)) == tuples(history.select(READMISSION.key_hash).distinct())
     assert shuffled(f"{key}:binary") and not shuffled(f"{key}:string")
+
+
+def test_the_fact_table_joins_its_results_once(spark, messy_dir, shuffled):
+    fact = records(JOBS["gold_readmission_fact"](spark, messy_dir))
+    assert_same_rows(fact, records(expected(messy_dir, "gold_readmission_fact")))
+    assert shuffled("condition_name") == len(fact)
