@@ -11,6 +11,8 @@ from carestrata.feeds.readmission import exceeds_expectation
 from carestrata.functions.measures import finite, is_finite, total
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.latest import first_per_key
+from carestrata.operators.partitioning import task_count, with_floods_reduced
+from carestrata.sources.scratch import staged
 
 UNKNOWN_CONDITION = "Unknown"
 
@@ -171,9 +173,11 @@ def hospital_scorecard(readmissions: DataFrame) -> DataFrame:
 def dashboard_cube(results: DataFrame) -> DataFrame:
     """Every subtotal of the results over the `CUBE_DIMENSIONS`; `rolled_up` has a bit for each one left out.
 
-    Rows are first added up per hospital and cell, so that only those sums are copied sixteen times.
+    Subtotals are added up from the sums of the finest cells. Only the number of hospitals can't be.
     """
-    hospital_cells = results.groupBy("facility_id", *CUBE_DIMENSIONS).agg(
+    figures = ["is_excess", "number_of_discharges", "number_of_readmissions", "ratio"]
+    rows = staged(results.select("facility_id", *CUBE_DIMENSIONS, *figures))
+    sums = rows.groupBy(*CUBE_DIMENSIONS).agg(
         F.count("*").alias("measure_count"),
         F.count_if("is_excess").alias("excess_count"),
         F.sum("number_of_discharges").alias("discharges"),
@@ -181,11 +185,29 @@ def dashboard_cube(results: DataFrame) -> DataFrame:
         F.sum("ratio").alias("ratio_sum"),
         F.count("ratio").alias("rated"),
     )
-    cells = hospital_cells.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    parts = _in_every_subtotal(sums).unionByName(_hospital_counts(rows), allowMissingColumns=True)
+    return parts.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         F.sum("measure_count").alias("measure_count"),
-        F.count_distinct("facility_id").alias("facility_count"),
-        *(total(name).alias(name) for name in ("excess_count", "discharges", "readmissions")),
+        *(total(name).alias(name) for name in ("facility_count", "excess_count", "discharges", "readmissions")),
         F.try_divide(F.sum("ratio_sum"), F.sum("rated")).alias("mean_ratio"),
     )
-    return cells.select("rolled_up", *cells.drop("rolled_up").columns)
+
+
+def _hospital_counts(rows: DataFrame) -> DataFrame:
+    """The exact `facility_count` of each subtotal.
+
+    A hospital's rows meet in one task before they are copied, so repeats are dropped there and no copy is shuffled.
+    """
+    count, cells = rows.count(), rows.select("facility_id", *CUBE_DIMENSIONS).dropna(subset="facility_id")
+    cells = with_floods_reduced(cells, count, "facility_id", DataFrame.distinct)
+    # Sixteen narrow copies take about as much memory as four whole rows.
+    by_hospital = cells.repartition(task_count(cells, 4 * count), "facility_id")
+    members = _in_every_subtotal(by_hospital).distinct()
+    return members.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(F.count("*").alias("facility_count"))
+
+
+def _in_every_subtotal(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every value of `rolled_up`, with null in the dimensions that it leaves out."""
+    copies = rows.withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(CUBE_DIMENSIONS))))))
+    bits = enumerate(reversed(CUBE_DIMENSIONS))
+    return copies.withColumns({name: F.when(F.bit_get("rolled_up", F.lit(at)) == 0, F.col(name)) for at, name in bits})

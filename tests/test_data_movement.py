@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carestrata.feeds import PROVIDER, READMISSION
 from carestrata.history import corrections
 from carestrata.jobs import JOBS
-from carestrata.plans import run, silver
+from carestrata.plans import gold, run, silver
 from carestrata.plans.dataset import Dataset
 from carestrata.plans.incremental import MergedSilver
 from carestrata.quality import quarantine
@@ -115,3 +115,25 @@ def test_the_fact_table_joins_its_results_once(spark, messy_dir, shuffled):
     fact = records(JOBS["gold_readmission_fact"](spark, messy_dir))
     assert_same_rows(fact, records(expected(messy_dir, "gold_readmission_fact")))
     assert shuffled("condition_name") == len(fact)
+
+
+def test_the_cube_shuffles_no_copies_of_its_hospitals(spark):
+    rows = spark.range(0, 24_000, 1, 4).selectExpr(
+        "IF(id < 12000, 'network', string(id % 3000)) AS facility_id",
+        "int(2000 + id DIV 3000) AS performance_year",
+        "IF(id % 2 = 0, 'ZA', NULL) AS state_code",
+        "'rural' AS area_type",
+        "'Pneumonia' AS condition_name",
+        "true AS is_excess",
+        "2 AS number_of_discharges",
+        "1 AS number_of_readmissions",
+        "1.5D AS ratio",
+    )
+    cube = gold.dashboard_cube(rows)
+    plain = rows.cube(*gold.CUBE_DIMENSIONS).agg(
+        F.grouping_id().alias("rolled_up"),
+        F.count("*").alias("measure_count"),
+        F.count_distinct("facility_id").alias("facility_count"),
+    )
+    assert_same_rows(records(cube), records(plain))
+    assert 12_000 < sum(count for schema, count in shuffles(cube) if "facility_id" in schema) < 12_100
