@@ -16,7 +16,7 @@ from urllib.parse import quote
 
 from pyarrow import ArrowException
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.delimited import (
@@ -29,12 +29,15 @@ from carestrata.functions.delimited import (
 from carestrata.operators.joins import BROADCAST_BYTES
 from carestrata.operators.latest import first_per_key
 from carestrata.sources.scratch import materialize
+from carestrata.sources.splits import in_small_splits
 from carestrata.sources.storage import Location
 from carestrata.sources.tables import NO_FILE_IS_TOO_OLD
 
 log = logging.getLogger(__name__)
 
 MOST_INFERRED_COLUMNS = 10_000
+# Most deliveries are a few kilobytes, less than a task costs to start and to report on.
+FILES_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,11 @@ class LandingZone:
 
     def stream_lines(self, feed: str, files_per_batch: int) -> DataFrame:
         """The non-blank lines of the feed's files as a stream; a batch always holds whole files."""
-        reader = self.root.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_TOO_OLD)
-        return self._lines(reader, feed)
+
+        def stream(spark: SparkSession) -> DataFrame:
+            return self._lines(spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_TOO_OLD), feed)
+
+        return in_small_splits(self.root.spark, stream, FILES_PER_TASK)
 
     def unpack(self, archive: DataFrame) -> None:
         """Land archived files (feed, file_name, content). The executors write them; none is replaced."""

@@ -13,7 +13,10 @@ from carestrata.plans import gold, run, silver
 from carestrata.plans.dataset import Dataset
 from carestrata.plans.incremental import MergedSilver
 from carestrata.quality import quarantine
+from carestrata.sources.landing import LandingZone
+from carestrata.sources.storage import Location
 from carestrata.streaming.current import ConditionTotals
+from carestrata.streaming.ingest import BronzeLoader
 from tests.made_up import at, bronze, write_folder
 from tests.support import assert_same_rows, expected, records, settings, shuffles, tuples
 
@@ -137,3 +140,16 @@ def test_the_cube_shuffles_no_copies_of_its_hospitals(spark):
     )
     assert_same_rows(records(cube), records(plain))
     assert 12_000 < sum(count for schema, count in shuffles(cube) if "facility_id" in schema) < 12_100
+
+
+def test_small_files_do_not_get_a_task_each(spark, lake, tmp_path):
+    files, tracker = 40 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    (tmp_path / "visits").mkdir()
+    for number in range(files):
+        (tmp_path / f"visits/{number}.csv").write_text(f"id\n{number}\n")
+    loader = BronzeLoader(lake.bronze, LandingZone(Location(spark, str(tmp_path))), "visits", ["id"])
+    load = loader.start()
+    load.awaitTermination()
+    stages = (stage for job in tracker.getJobIdsForGroup(str(load.runId)) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= files / 4
+    assert tuples(loader.table.read().select("id")) == sorted((str(number),) for number in range(files))
