@@ -15,7 +15,7 @@ from carestrata.plans.dataset import Dataset, Source
 from carestrata.plans.incremental import MergedSilver
 from carestrata.sources.inline import inline_table
 from carestrata.sources.lakehouse import Lakehouse
-from carestrata.sources.scratch import materialize, stored
+from carestrata.sources.scratch import materialize, staged
 from carestrata.streaming.ingest import BronzeLoader, import_history
 from carestrata.streaming.replay import land_archive
 
@@ -82,13 +82,13 @@ def withdraw_bad_deliveries(
     lake, feed, loaded = target or Lakehouse.scratch(spark), READMISSION, F.col("load_timestamp")
     table = run.history_table(lake, feed)
     import_history(table, Dataset(spark, data_dir).bronze(feed))
-    before = stored(silver.current_rows(silver.standing_rows(lake.silver, feed, table.read()), feed))
+    before = staged(silver.current_rows(silver.standing_rows(lake.silver, feed, table.read()), feed, packed=True))
     silver.store(lake.silver, feed, before)
     if files is None:
         faulty = table.read().where((loaded >= loaded_from) & (loaded < loaded_until)).select("source_data")
     else:
         faulty = inline_table(spark, zip(files), "source_data string")
-    return corrections.withdrawal_outcomes(before, repairs.withdraw_files(lake, feed, faulty))
+    return corrections.withdrawal_outcomes(before, repairs.withdraw_files(lake, feed, faulty, before))
 
 
 def stable_provider_keys(spark: SparkSession, data_dir: Source, first_build: datetime = FIRST_BUILD) -> DataFrame:

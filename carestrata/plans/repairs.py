@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from carestrata.feeds import PROVIDER, READMISSION, Feed
 from carestrata.functions.delimited import normal_name, normalize_name
 from carestrata.functions.json_objects import object_members, without_keys
+from carestrata.operators.columns import with_audit_stamp
+from carestrata.operators.joins import lookup_join
+from carestrata.operators.sieve import KeySieve
 from carestrata.plans import silver
 from carestrata.plans.incremental import MergedSilver, merged_table
 from carestrata.plans.run import history_table
 from carestrata.sources.lakehouse import Lakehouse
-from carestrata.sources.scratch import stored
+from carestrata.sources.scratch import staged
+from carestrata.sources.splits import in_small_splits
 from carestrata.streaming.alerts import ExcessAlerts
 from carestrata.streaming.current import ConditionTotals
 from carestrata.streaming.ingest import delivered_columns, fix_schema
@@ -50,23 +54,43 @@ def promote_column(lake: Lakehouse, feed: Feed, name: str) -> None:
     table.rewrite(backfilled, name)
 
 
-def withdraw_files(lake: Lakehouse, feed: Feed, files: DataFrame) -> DataFrame:
+def withdraw_files(lake: Lakehouse, feed: Feed, files: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Take the files named in a one-column frame out of silver for good; returns the winning rows with their files.
 
     Bronze keeps every row. The names are recorded first, so that a stopped withdrawal is completed by any later
     rebuild. Rows that stay keep their surrogate keys. The merged table, totals and alerts follow where they exist;
     their streams must not be running, and after a stop they need the withdrawal repeated.
+
+    Silver doesn't say which file a row came from, so all keys are decided anew, unless the caller has the stored
+    `winners` of the present history from which silver was built.
     """
     layer, record = lake.silver, silver.withdrawals_table(feed)
     names = files.toDF("source_data").dropna()
     withdrawn = layer.replace(record, (names.union(layer.read(record)) if layer.has(record) else names).distinct())
     standing = silver.standing_rows(layer, feed, history_table(lake, feed).read())
-    winners = stored(silver.current_rows(standing, feed))
-    silver.store(layer, feed, winners, stable_keys=True)
+    if winners is None:
+        winners = staged(silver.current_rows(standing, feed, packed=True))
+        silver.store(layer, feed, winners, stable_keys=True)
+    else:
+        winners = _repair_silver(lake, feed, winners, withdrawn)
     _repair_streamed_tables(lake, feed, withdrawn, standing)
     return winners
 
 
+def _repair_silver(lake: Lakehouse, feed: Feed, winners: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Decide anew the keys that a withdrawn file may have won, and copy the other rows without a shuffle."""
+    key, table = feed.hash_column, silver.declare_table(lake.silver, feed, check_unique=True)
+    fallen = lookup_join(winners, withdrawn, ["source_data"], "left_semi")
+    sieve = KeySieve(fallen, [key], fallen.count())
+    rivals, _ = sieve.split(history_table(lake, feed).read().withColumn(key, feed.key_hash))
+    restored = staged(silver.current_rows(silver.standing_rows(lake.silver, feed, rivals), feed, packed=True))
+    contested, copied = sieve.split(in_small_splits(lake.spark, lambda spark: spark.read.table(table.name)))
+    numbered = restored.join(contested.select(key, feed.surrogate_column), key, "left")
+    table.replace(with_audit_stamp(copied.unionByName(numbered), f"bronze.{feed.name}"))
+    _, settled = sieve.split(winners)
+    return settled.unionByName(restored)
+
+
 def _repair_streamed_tables(lake: Lakehouse, feed: Feed, withdrawn: DataFrame, standing: DataFrame) -> None:
     has_results = feed.name == READMISSION.name
     if has_results and lake.gold.has(ConditionTotals.NAME):

@@ -15,6 +15,7 @@ from carestrata.plans.incremental import MergedSilver
 from carestrata.quality import quarantine
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.storage import Location
+from carestrata.sources.tables import read_version
 from carestrata.streaming.current import ConditionTotals
 from carestrata.streaming.ingest import BronzeLoader
 from tests.made_up import at, bronze, write_folder
@@ -153,3 +154,15 @@ def test_small_files_do_not_get_a_task_each(spark, lake, tmp_path):
     stages = (stage for job in tracker.getJobIdsForGroup(str(load.runId)) for stage in tracker.getJobInfo(job).stageIds)
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= files / 4
     assert tuples(loader.table.read().select("id")) == sorted((str(number),) for number in range(files))
+
+
+def test_a_withdrawal_shuffles_only_the_keys_it_concerns(spark, lake, tmp_path, shuffled):
+    folder = folder_with(spark, tmp_path, results(range(400)) + results(range(395, 403), 2, 2023))
+    outcomes = JOBS["withdraw_bad_deliveries"](spark, folder, target=lake)
+    assert tuples(outcomes.groupBy("outcome").count()) == [("kept", 395), ("removed", 3), ("restored", 5)]
+    assert 408 < shuffled(WHOLE_ROW) < 430
+
+    first, repaired = read_version(lake.silver.root / "readmission/version-000000001"), lake.silver.read("readmission")
+    rebuilt = silver.current_rows(bronze(spark, READMISSION, *results(range(400))), READMISSION)
+    wanted = rebuilt.join(first.select(READMISSION.hash_column, "readmission_sk"), READMISSION.hash_column)
+    assert_same_rows(records(repaired), records(wanted.drop("source_data", "load_timestamp")))
