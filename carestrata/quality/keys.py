@@ -9,8 +9,9 @@ from carestrata.feeds import Feed
 from carestrata.functions.measures import varies
 from carestrata.functions.text import names_where
 from carestrata.operators.joins import lookup_join
+from carestrata.operators.sieve import KeySieve
 from carestrata.plans.silver import clean_rows, keyed_rows
-from carestrata.sources.scratch import stored
+from carestrata.sources.scratch import staged, stored
 
 # The silver columns that say what a row is really about; the business keys are coarser.
 IDENTITIES = {
@@ -36,16 +37,21 @@ def collisions(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 
 def tied_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The hashes whose latest load holds differing rows, and the delivered columns in which they differ."""
+    """The hashes whose latest load holds differing rows, and the delivered columns in which they differ.
+
+    Ties are found from hashes and times alone, and only rows that may be in one are shuffled whole.
+    """
     load = ["bk_hash", "load_timestamp"]
-    rows = stored(keyed_rows(bronze, feed).withColumnRenamed(feed.hash_column, "bk_hash"))
+    rows = staged(keyed_rows(bronze, feed).withColumnRenamed(feed.hash_column, "bk_hash"))
     latest_loads = (
         rows.groupBy(*load)
         .count()
         .groupBy("bk_hash")
         .agg(F.max("load_timestamp").alias("load_timestamp"), F.max_by("count", "load_timestamp").alias("tied_rows"))
     )
-    tied = lookup_join(rows, latest_loads.where("tied_rows > 1"), load, "inner")
+    tied_loads = stored(latest_loads.where("tied_rows > 1"))
+    candidates, _ = KeySieve(tied_loads, load, tied_loads.count()).split(rows)
+    tied = lookup_join(candidates, tied_loads, load, "inner")
     # Wrapped in a struct, a null takes part in the comparison like any other value.
     differing = names_where({name: varies(F.struct(name)) for name in feed.sources})
     ties = tied.groupBy(*load, "tied_rows").agg(

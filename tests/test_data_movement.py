@@ -12,7 +12,7 @@ from carestrata.jobs import JOBS
 from carestrata.plans import gold, run, silver
 from carestrata.plans.dataset import Dataset
 from carestrata.plans.incremental import MergedSilver
-from carestrata.quality import quarantine
+from carestrata.quality import keys, quarantine
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.storage import Location
 from carestrata.sources.tables import read_version
@@ -166,3 +166,10 @@ def test_a_withdrawal_shuffles_only_the_keys_it_concerns(spark, lake, tmp_path,
     rebuilt = silver.current_rows(bronze(spark, READMISSION, *results(range(400))), READMISSION)
     wanted = rebuilt.join(first.select(READMISSION.hash_column, "readmission_sk"), READMISSION.hash_column)
     assert_same_rows(records(repaired), records(wanted.drop("source_data", "load_timestamp")))
+
+
+def test_only_tied_rows_are_shuffled_whole(spark, lake, shuffled):
+    history = bronze(spark, READMISSION, *results(range(400)), *results([1, 2], 2), *results([2], 3, 2022))
+    conflicts = lake.gold.replace("conflicts", keys.tied_conflicts(history, READMISSION))
+    assert tuples(conflicts.drop("bk_hash", "load_timestamp")) == [(2, 2, 1, "number_of_readmissions")]
+    assert 0 < shuffled(WHOLE_ROW) < 20
