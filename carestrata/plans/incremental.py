@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.feeds.spec import Feed
+from carestrata.functions.keys import key_digits
 from carestrata.operators.joins import BROADCAST_BYTES, lookup_join
 from carestrata.operators.latest import merge_latest
 from carestrata.operators.partitioning import task_count, with_floods_reduced
@@ -34,11 +35,16 @@ class MergedSilver:
     Beside the business columns a row keeps its origin (`source_file`, `loaded_at` and the `delivered` text,
     which together settle later comparisons), `inserted_batch`, `winning_batch` and `rows_seen`. A batch reads and
     rewrites only the partitions that its keys lie in, and compares only the stored rows that may have those keys.
-    These and the batch are shuffled once, as delivered text, and parsed afterwards.
+    These and the batch are shuffled once, as delivered text with the hash in bytes, and parsed afterwards.
+
+    Text is stored once: where a business column holds a cell verbatim, its field in `delivered` is null.
     """
 
     def __init__(self, layer: Layer, feed: Feed, buckets: int = KEY_BUCKETS):
         self.feed = feed
+        self._texts = {
+            entry.source: entry.name for entry in feed.fields if entry.dtype == entry.source_type == "string"
+        }
         columns = {
             feed.hash_column: "string",
             **feed.types,
@@ -81,16 +87,17 @@ class MergedSilver:
         else:
             # Within a batch, this feed's rows rank by something that the table doesn't keep.
             incoming = self._winners(incoming)
+        packed, batch = F.unhex(key), F.lit(batch_id)
         merged = merge_latest(
-            compared.select(key, *(value.alias(name) for name, value in origin.items()), *_BOOKKEEPING),
-            incoming.withColumns(dict.fromkeys(["inserted_batch", "winning_batch"], F.lit(batch_id))),
+            compared.select(packed.alias(key), *(value.alias(name) for name, value in origin.items()), *_BOOKKEEPING),
+            incoming.withColumns({key: packed, "inserted_batch": batch, "winning_batch": batch}),
             key,
             list(origin),
             {"inserted_batch": F.coalesce},
             summed=["rows_seen"],
             clustered_by=PARTITION_COLUMNS,
             tasks=task_count(incoming, 2 * count),
-        )
+        ).withColumn(key, key_digits(F.col(key)))
         self._keyed.replace(copied, self._typed(merged), batch_id, summarize and partial(summarize, held))
 
     def withdraw(self, files: DataFrame, standing: DataFrame, summarize: Summary | None = None) -> None:
@@ -123,20 +130,24 @@ class MergedSilver:
     def _origin(self) -> dict[str, Column]:
         """The bronze columns of a stored row, in the order in which they settle a comparison."""
         feed = self.feed
+        cells = {source: F.col("delivered")[source] for source in feed.sources}
+        cells |= {source: F.coalesce(cells[source], name) for source, name in self._texts.items()}
         return {
             "load_timestamp": F.col("loaded_at"),
             "source_data": F.col("source_file"),
             **dict(zip(feed.tie_values, map(F.col, dict.fromkeys(feed.tie_breakers)), strict=True)),
-            **{name: F.col("delivered")[name] for name in feed.sources},
+            **cells,
         }
 
     def _typed(self, winners: DataFrame) -> DataFrame:
         feed = self.feed
+        cells = {source: F.col(source) for source in feed.sources}
+        cells |= {source: F.nullif(cells[source], feed.values[name]) for source, name in self._texts.items()}
         return winners.select(
             feed.hash_column,
             *feed.values.values(),
             F.col("source_data").alias("source_file"),
             F.col("load_timestamp").alias("loaded_at"),
-            F.struct(*feed.sources).alias("delivered"),
+            F.struct(*(cell.alias(source) for source, cell in cells.items())).alias("delivered"),
             *_BOOKKEEPING,
         )

@@ -1,4 +1,4 @@
-"""Reading files so that neither a task's share nor the work per file grows with the table."""
+"""Reading and writing files so that neither a task's share nor the work per file grows with the table."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from carestrata.session import handed_over, session_like
 SPLIT_BYTES = 16 << 20
 # A row group can't be split among tasks, so none is larger than a split.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": SPLIT_BYTES}
+# An open Parquet file has buffers that can't spill, so a task keeps only a few.
+_MOST_OPEN_FILES = 8
 
 
 def in_small_splits(
@@ -32,6 +34,16 @@ def in_small_splits(
     return handed_over(read(session_like(spark, settings)), spark)
 
 
+def for_direct_write(rows: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write in which the large tasks hold only a few partitions each.
+
+    By default a task sorts all its rows by partition before it writes them. Here they go straight to their files, and
+    only a task that meets many partitions sorts what it has left. The caller's session stays as it is.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES)}
+    return handed_over(rows, session_like(rows.sparkSession, settings))
+
+
 def _amount(setting: str) -> int:
     number, unit = re.match(r"(\d+)([kmgtp]?)", setting.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)

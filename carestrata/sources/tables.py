@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from carestrata.operators.columns import keep_columns
 from carestrata.operators.constraints import ConstraintViolation, require_filled, require_unique
-from carestrata.sources.splits import PARQUET_OPTIONS, in_small_splits
+from carestrata.sources.splits import PARQUET_OPTIONS, for_direct_write, in_small_splits
 from carestrata.sources.storage import Location, sql_text
 
 # Rows that are published with a write, or a function that derives them from the rows as written.
@@ -327,7 +327,7 @@ class PartitionedTable(_VersionedTable):
         """
         # Folders are named after copies of the columns, so that the files keep all columns and can be read alone.
         copies = {f"in_{name}": F.col(name) for name in self.partition_by}
-        draft = self._draft(self._conformed(rows).withColumns(copies), list(copies), companion)
+        draft = self._draft(for_direct_write(self._conformed(rows).withColumns(copies)), list(copies), companion)
         version = self._next_version("-repair" if batch_id is None else f"-batch-{batch_id}")
         written = [f"{version.path.rpartition('/')[2]}/{folder}" for folder in draft.matching(self._pattern)]
         replaced = set(map(_partition_values, written)).difference(extended).union(cleared)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -103,6 +105,60 @@ def test_a_key_that_floods_a_batch_is_reduced_before_it_moves(spark, lake, shuff
     assert shuffled(WHOLE_ROW) < 1000
 
 
+def test_a_merge_writes_its_rows_without_sorting_them_again(spark, lake, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        rows, twin = writer._df, f"{lake.silver.database}.twin_{len(plans)}"
+        if "in_key_year" in rows.columns:
+            rows.limit(0).write.partitionBy("in_key_year", "in_key_bucket").saveAsTable(twin)
+            plans.append(rows.sparkSession.sql(f"EXPLAIN INSERT INTO {twin} TABLE {{rows}}", rows=rows).first().plan)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    merged = MergedSilver(lake.silver, READMISSION, buckets=16)
+    merged.merge(bronze(spark, READMISSION, *results(range(300))), 1)
+    merged.merge(bronze(spark, READMISSION, *results(range(290, 590), 2, 2022)), 2)
+    assert [("WriteFiles" in plan, "Sort [in_key_year" in plan) for plan in plans] == [(True, False)] * 2
+    assert tuples(merged.read().groupBy("number_of_readmissions").count()) == [(1, 290), (2, 300)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_merge_shuffles_hashes_as_bytes(spark, lake, shuffled):
+    history = bronze(spark, READMISSION, *results([1, 2]), *results([2, 3], 2, 2022))
+    merged, key = MergedSilver(lake.silver, READMISSION), READMISSION.hash_column
+    for year in (2021, 2022):
+        merged.merge(history.where(f"source_data = '{year}.csv'"), year)
+    assert tuples(merged.read().select(key)) == tuples(history.select(READMISSION.key_hash).distinct())
+    assert (shuffled(f"{key}:binary"), shuffled(f"{key}:string")) == (5, 0)
+
+
+def named(spark, *names: str | None):
+    rows = (row | {"facility_name": name} for row, name in zip(results(range(len(names))), names, strict=True))
+    return bronze(spark, READMISSION, *rows)
+
+
+def test_a_merge_stores_unchanged_text_once_and_still_breaks_ties_by_it(spark, lake):
+    merged = MergedSilver(lake.silver, replace(READMISSION, case_rules={"facility_name": "upper"}))
+    merged.merge(named(spark, "B", "B", "B", "b", "N/A", "", None), 1)
+    texts = merged.table.read().select("facility_id", F.col("delivered.facility_name").alias("name"))
+    assert [name for _, name in tuples(texts)] == [None, None, None, "b", "N/A", "", None]
+
+    merged.merge(named(spark, "A", "B", "C", "C", "C", None, ""), 2)
+    winners = tuples(merged.read("winning_batch").select("facility_id", "facility_name", "winning_batch"))
+    assert [row[1:] for row in winners] == [("B", 1), ("B", 1), ("C", 2), ("B", 1), (None, 1), (None, 1), (None, 2)]
+
+
+def test_rows_stored_with_all_their_delivered_text_are_merged_alike(spark, lake):
+    merged = MergedSilver(lake.silver, READMISSION)
+    merged.merge(named(spark, "B", "B", "B"), 1)
+    in_full = F.col("delivered").withField("facility_name", F.col("facility_name"))
+    merged.table.replace_partitions(merged.table.read().withColumn("delivered", in_full), None)
+    merged.merge(named(spark, "A", "B", "C"), 2)
+    winners = merged.read("winning_batch").select("facility_id", "facility_name", "winning_batch")
+    assert tuples(winners) == [("0", "B", 1), ("1", "B", 1), ("2", "C", 2)]
+
+
 def test_a_refresh_sorts_and_shuffles_hashes_as_bytes(spark, lake, shuffled):
     history = bronze(spark, READMISSION, *results([1, 2]), *results([2, 3], 2, 2022))
     before = silver.rebuild(lake.silver, READMISSION, history.where("source_data = '2021.csv'"))
